@@ -42,7 +42,7 @@ class VisitorCohorts:
             lookup(seen, stored, "anonymous_id", match_nulls=True).where(is_new | is_moved),
             SCHEMA.names,
             inserted_batch=F.coalesce("inserted_batch", F.lit(batch)),
-            updated_batch=F.when(is_moved, F.lit(batch)),
+            updated_batch=F.when(F.col("inserted_batch") != batch, F.lit(batch)),
         )
         self.table.upsert(changes, merged=batch.isoformat(), finished=finished)
 

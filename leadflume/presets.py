@@ -1,6 +1,6 @@
 """Default arguments of the ready-made queries.
 
-Nothing in the library reads the clock, so results are reproducible. These defaults pin one reporting day; pass your
+Only the command line reads the clock, so results are reproducible. These defaults pin one reporting day; pass your
 own dates for any other.
 """
 

@@ -1,5 +1,7 @@
 """The work of inside sales reps: the contacts assigned to them (the summary table) and their activity (the detail)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +35,16 @@ def assigned_contacts(summary: DataFrame, selection: Selection) -> DataFrame:
     return select_activity(summary, "first_task_create_date", selection)
 
 
-def headline(assigned: DataFrame) -> DataFrame:
-    """Exactly one row: distinct contacts, converted rows, their ratio, mean hours to first contact and open tasks.
+def headline(assigned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct contacts, converted rows, their ratio, mean hours to first contact and open tasks.
 
     A contact can be assigned and converted more than once, so the ratio can exceed 1. Null ids are one contact.
+    Without `by` there is exactly one row, even over no contacts.
     """
     hours = F.col(CONTACT_HOURS)
     customers = F.count_distinct("contact_id") + F.least(F.count_if(F.col("contact_id").isNull()), F.lit(1))
     converters = F.count_if(is_converted())
-    return assigned.agg(
+    return assigned.groupBy(*by).agg(
         customers.alias("customers"),
         converters.alias("converters"),
         ratio(converters, customers).alias("conversion"),

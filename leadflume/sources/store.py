@@ -10,6 +10,7 @@ reading one version while the next is published.
 """
 
 import json
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ from leadflume.sources.files import Location
 from leadflume.sources.schemas import check_schema
 
 MARKERS = "_published"
+VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
 
 
 @dataclass
@@ -114,6 +116,13 @@ class Store:
         """Write and publish `tables` in place of whatever readers saw before."""
         return self.draft().write(tables, partition_by).publish()
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier and stopped runs that the current version's marker does not point into."""
+        current = self.current()
+        in_use = self.marker(current.number).read_text()
+        runs = (VERSION_NAME.fullmatch(name) for name in sorted(Location(self.spark, self.root).names()))
+        return [f"{self.root}/{run[0]}" for run in runs if run and int(run[1]) <= current.number and run[0] not in in_use]
+
     def read_parts(self, parts: list[str], schema: StructType) -> DataFrame:
         """The rows of some Parquet folders below the root, as one table."""
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))

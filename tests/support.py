@@ -2,19 +2,26 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadflume.sources.schemas import DATE, DECIMAL, EXTRACT_SCHEMAS, TIME
+from leadflume.sources.store import Version
 
 PARSERS = {DATE: date.fromisoformat, TIME: datetime.fromisoformat, DECIMAL: Decimal}
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -71,12 +78,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order. Doubles may differ by rounding error."""
-    found, wanted = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_order) for side in (actual, expected)
-    )
-    for left, right in zip(found, wanted):
-        assert left == right or (len(left) == len(right) and all(map(_close, left, right))), f"{left} != {right}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    found, wanted = (Counter(rows_of(side) if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    surplus, missing = (sorted(rest.elements(), key=_order) for rest in (found - wanted, wanted - found))
+    assert len(surplus) == len(missing), f"surplus rows {surplus[:3]}, missing rows {missing[:3]}"
+    for left, right in zip(surplus, missing):
+        assert len(left) == len(right) and all(map(_close, left, right)), f"{left} != {right}"
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
@@ -87,6 +93,37 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(result, run_sql(folder, sql))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was really run, after adaptive execution."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_publish(number: int, *, after: bool = False) -> Iterator[None]:
+    """Kill the job just before, or just after, it publishes for the given time, counted from 1."""
+    publish, calls = Version.publish, count(1)
+
+    def interrupted(version: Version, **notes) -> Version:
+        if next(calls) != number:
+            return publish(version, **notes)
+        if after:
+            publish(version, **notes)
+        raise Stopped
+
+    with patch.object(Version, "publish", interrupted), pytest.raises((Stopped, StreamingQueryException)):
+        yield
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return [isinstance(value, float) for value in row], exact, [f"{v:.6e}" for v in row if isinstance(v, float)]
