@@ -27,8 +27,8 @@ START, SUCCESS = "START", "SUCCESS"
 def touch_credit(contacts: DataFrame, visits: DataFrame) -> DataFrame:
     """Each month's leads credited to paid, unpaid or untracked traffic: by first touch, last touch and equal shares.
 
-    A touch is a day on which the lead's cookie was seen, up to the lead's creation. Touches and leads go on one timeline
-    of days per cookie, so many leads on one busy cookie cost no more than its calendar.
+    A touch is a day on which the lead's cookie was seen, up to the lead's creation. Touches and leads go on one
+    timeline of days per cookie, so many leads on one busy cookie cost no more than its calendar.
     """
     key = ["anonymous_id", "dau_date"]
     leads = not_null(from_marketing(contacts), "create_date").withColumnRenamed("create_date", "dau_date")

@@ -39,7 +39,7 @@ def reach(sketches: DataFrame) -> DataFrame:
 def city_overlap(visits: DataFrame, geo: DataFrame) -> DataFrame:
     """For each pair of visited cities, the visitors who looked at either and at both.
 
-    Pairs are formed between the cities' sketches, of which there are no more than geo has cities, and never per visitor.
+    Pairs are formed between the cities' sketches, at most one per city of geo, and never per visitor.
     """
     cities = geo.where(F.col("city") != UNSPECIFIED).select("city")
     placed = lookup_dimension(not_null(visits, "anonymous_id"), cities, "city", "left_semi")

@@ -85,8 +85,8 @@ def milestones(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def last_tour_before_close(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each won marketing deal with the number of its contact's tours up to the close, and the last of them.
 
-    Joining deals to tours would be quadratic for an agent with many of both. Tours and closes go on one timeline of days
-    per contact instead, and each deal looks up the running figures of its closing day.
+    Joining deals to tours would be quadratic for an agent with many of both. Tours and closes go on one timeline of
+    days per contact instead, and each deal looks up the running figures of its closing day.
     """
     key = ["contact_id", "close_date"]
     wins = closed_won(from_marketing(tables["deals"])).select("deal_id", *key)

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflume.analytics import attribution, audience, cohorts, comparisons, deal_book, journeys, pacing, visitors
-from leadflume.facts.queries import fact_session_traffic, fact_web_traffic
-from leadflume.facts.table import build_events, build_facts
+from leadflume.facts.queries import fact_session_traffic
+from leadflume.facts.table import build_events, build_facts, facts_for_totals
 from leadflume.presets import TODAY, YESTERDAY
-from leadflume.rules import LEADS, SPEND
+from leadflume.rules import LEADS, SPEND, TRAFFIC
 from leadflume.sources.extracts import Extracts, read_extract
 from leadflume.sources.scratch import scratch_folder
 from leadflume.sources.store import Store
@@ -31,7 +31,7 @@ def stage_velocity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def period_to_date_change(spark: SparkSession, input_dir: str, today: date = TODAY) -> DataFrame:
     """Week-, month- and quarter-to-date totals per measure and city, against the same days of the period before."""
-    return pacing.change_to_date(build_facts(Extracts(spark, input_dir)), today)
+    return pacing.change_to_date(facts_for_totals(Extracts(spark, input_dir), ["funnel_date"]), today)
 
 
 def rolling_cost_per_lead(spark: SparkSession, input_dir: str, days: int = 28) -> DataFrame:
@@ -56,12 +56,13 @@ def geo_rollup_costs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def attribution_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far explicit and blended attribution disagree, per cohort month, measure and product."""
-    return comparisons.attribution_gap(build_facts(Extracts(spark, input_dir)))
+    return comparisons.attribution_gap(facts_for_totals(Extracts(spark, input_dir), ["cohort_month"]))
 
 
 def traffic_definition_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """Visitor-based against session-based traffic per month and city, for judging a switch of trackers."""
-    return comparisons.tracker_gap(fact_web_traffic(spark, input_dir), fact_session_traffic(spark, input_dir))
+    visitor_facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_month"], [TRAFFIC])
+    return comparisons.tracker_gap(visitor_facts, fact_session_traffic(spark, input_dir))
 
 
 def visitor_retention(spark: SparkSession, input_dir: str) -> DataFrame:

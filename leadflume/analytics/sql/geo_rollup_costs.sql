@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(region, city, unit) WHEN 0 THEN 'unit' WHEN 1 THEN 'city' WHEN 3 THEN 'region' ELSE 'all' END AS geo_level,
+    CASE grouping(region, city, unit) WHEN 0 THEN 'unit' WHEN 1 THEN 'city' WHEN 3 THEN 'region' ELSE 'all' END
+        AS geo_level,
     region, city, unit,
     CAST(sum(value) FILTER (measure = 'marketing spend') AS DECIMAL(20, 4)) AS marketing_spend,
     CAST(sum(value) FILTER (measure = 'leads') AS DECIMAL(20, 4)) AS leads,

@@ -12,7 +12,8 @@ WITH touches AS (
     WHERE acquisition_channel = 'Marketing' AND create_date IS NOT NULL
 )
 SELECT
-    lead_month, channel, count(*) FILTER (place = 1) AS first_touch, count(*) FILTER (place = touch_count) AS last_touch,
+    lead_month, channel, count(*) FILTER (place = 1) AS first_touch,
+    count(*) FILTER (place = touch_count) AS last_touch,
     sum(1 / touch_count) AS equal_share
 FROM credits
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH contracts AS (
-    SELECT *, coalesce(lease_term, CASE WHEN product ILIKE '%team%' THEN 12 WHEN product ILIKE '%share%' THEN 3 END) AS term
+    SELECT *,
+        coalesce(lease_term, CASE WHEN product ILIKE '%team%' THEN 12 WHEN product ILIKE '%share%' THEN 3 END) AS term
     FROM deals
     WHERE acquisition_channel = 'Marketing' AND pipeline_stage = 'Closed Won'
         AND close_date IS NOT NULL AND monthly_amount IS NOT NULL

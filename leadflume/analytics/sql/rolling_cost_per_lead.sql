@@ -15,5 +15,6 @@ SELECT
     CAST(coalesce(sum(value) FILTER (measure = 'leads'), 0) AS DECIMAL(20, 4)) AS leads,
     CAST(marketing_spend AS DOUBLE) / nullif(leads, 0) AS cost_per_lead
 FROM grid g
-LEFT JOIN daily d ON d.city = g.city AND d.product = g.product AND d.funnel_date BETWEEN report_date - 27 AND report_date
+LEFT JOIN daily d ON d.city = g.city AND d.product = g.product
+    AND d.funnel_date BETWEEN report_date - 27 AND report_date
 GROUP BY report_date, g.city, g.product

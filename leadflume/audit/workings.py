@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflume.facts.scope import CRM_MEASURES
-from leadflume.facts.table import build_facts
+from leadflume.facts.table import build_facts, facts_for_totals
 from leadflume.functions.calendar import period_start, within_days_reached
 from leadflume.functions.labels import count_label, dollar_label, percent_label
 from leadflume.functions.numbers import log_width, or_zero, percent, ratio, total, truncated
@@ -53,7 +53,8 @@ def stages_by_tour_basis(spark: SparkSession, input_dir: str, selection: Selecti
     """A selection's CRM stages by event date, with tours counted as scheduled and as booked."""
     facts = select_facts(_crm_facts(spark, input_dir), replace(selection, date_basis="event"))
     return union_all(
-        funnel.stage_totals(facts, funnel_order(basis)).withColumn("tour_basis", F.lit(basis)) for basis in TOUR_MEASURES
+        funnel.stage_totals(facts, funnel_order(basis)).withColumn("tour_basis", F.lit(basis))
+        for basis in TOUR_MEASURES
     )
 
 
@@ -72,7 +73,8 @@ def month_to_date_cuts(spark: SparkSession, input_dir: str, today: date = TODAY)
 
 def monthly_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each measure's exact total per event month, over all time."""
-    return build_facts(Extracts(spark, input_dir)).groupBy("measure", "funnel_month").agg(total("value").alias("total"))
+    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_month"])
+    return facts.groupBy("measure", "funnel_month").agg(total("value").alias("total"))
 
 
 def ordered_totals(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
@@ -100,8 +102,8 @@ def dense_trend(spark: SparkSession, input_dir: str, selection: Selection = WEEK
 
 def quarterly_funnels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The step conversions of each cohort quarter, which a funnel over a longer range averages away."""
-    stages = funnel_order()
-    return funnel.segmented_funnel(build_facts(Extracts(spark, input_dir), stages), stages, ["cohort_quarter"])
+    stages, quarter = funnel_order(), ["cohort_quarter"]
+    return funnel.segmented_funnel(facts_for_totals(Extracts(spark, input_dir), quarter, stages), stages, quarter)
 
 
 def product_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -158,7 +160,7 @@ def _crm_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, input_dir: str, selection: Selection) -> DataFrame:
-    return select_facts(build_facts(Extracts(spark, input_dir)), selection)
+    return select_facts(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection)
 
 
 def _under_each(facts: DataFrame, selection: Selection, switch: str, settings: Iterable[str]) -> DataFrame:

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from leadflume import catalog
 from leadflume.functions.calendar import GRAINS
 from leadflume.plans import dashboard, quality
+from leadflume.plans import queries as jobs
 from leadflume.plans.snapshot import MAX_AGE, read_snapshot, refresh_snapshot
 from leadflume.selection import DATE_COLUMNS, PRODUCT_COLUMNS, TOUR_MEASURES, Selection
 from leadflume.session import build_session
 from leadflume.sources.extracts import Extracts
 from leadflume.sources.store import Store
+from leadflume.sources.warehouse import Warehouse
+from leadflume.streaming.crm import DealFacts, EngagementTrend, TourBookings
+from leadflume.streaming.job import read_stream
+from leadflume.streaming.web import CohortSizes, DailyVisitors, SessionMarkets
 
 SWITCHES = {"date_basis": DATE_COLUMNS, "grain": GRAINS, "attribution": PRODUCT_COLUMNS, "tour_basis": TOUR_MEASURES}
 PATHS = {
@@ -27,11 +32,22 @@ PATHS = {
 }
 PREVIEW_ROWS = 50
 
+# Each streaming job, the extracts that it follows, and how to get its static inputs from the others.
+STREAMS = {
+    "daily-visitors": (DailyVisitors, ["visits"], lambda tables: [tables["geo"]]),
+    "cohort-sizes": (CohortSizes, ["visits"], lambda tables: []),
+    "session-markets": (SessionMarkets, ["sessions", "hits"], lambda tables: []),
+    "deal-facts": (DealFacts, ["deals"], lambda tables: []),
+    "tour-bookings": (TourBookings, ["meetings"], lambda tables: [tables]),
+    "engagement-trend": (EngagementTrend, ["isr_detail"], lambda tables: []),
+}
+
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshot if it is missing or stale."""
     max_age = timedelta(hours=options.max_age_hours)
-    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, options.now, max_age)
+    warehouse = Warehouse(options.warehouse) if options.warehouse else None
+    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, options.now, max_age, warehouse=warehouse)
     print(f"{'Rebuilt' if rebuilt else 'Still fresh'}; data updated {read_snapshot(spark, options.snapshot).built_at}")
 
 
@@ -64,6 +80,23 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     _preview(quality.reconcile(read_snapshot(spark, options.snapshot).facts, Extracts(spark, options.input)))
 
 
+def merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the stored spend facts, traffic facts and visitor cohorts up to date with newly received rows."""
+    _preview(jobs.spend_late_backfill(spark, options.input, f"{options.output}/spend", options.since))
+    _preview(jobs.web_traffic_late_merge(spark, options.input, f"{options.output}/traffic", options.since))
+    jobs.visitor_cohort_upsert(spark, options.input, f"{options.output}/cohorts")
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job over the files that appear in the extracts' folders."""
+    tables = Extracts(spark, options.input)
+    kind, streamed, static_inputs = STREAMS[options.job]
+    sources = [read_stream(spark, f"{options.input}/{table}.parquet", table) for table in streamed]
+    job = kind(spark, options.output, options.interval)
+    job.start(*sources, *static_inputs(tables)).awaitTermination()
+    _preview(job.read())
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query; show its first rows, or publish all of them."""
     result = catalog.QUERIES[options.query](spark, options.input)
@@ -101,12 +134,18 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command(refresh, "input", "snapshot")
     refreshing.add_argument("--now", type=datetime.fromisoformat, default=now, help="the current time, in UTC")
     refreshing.add_argument("--max-age-hours", type=float, default=MAX_AGE / timedelta(hours=1))
+    refreshing.add_argument("--warehouse", help="JDBC address of a database to take the meetings from")
     _add_selection(command(report, "snapshot", "output"), now.date())
     _add_selection(command(export, "snapshot", "file"), now.date())
     command(cube, "snapshot", "output")
     validating = command(validate, "input", "output")
     validating.add_argument("--max-share", type=float, default=1.0, help="the share of rows that may fail a rule")
     command(reconcile, "input", "snapshot")
+    merging = command(merge, "input", "output")
+    merging.add_argument("--since", type=datetime.fromisoformat, required=True, help="rows received from then are new")
+    streaming = command(stream, "input", "output")
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
     command(superseded, "folder")
 
     listing = "\n".join(f"  {name:<31}{catalog.summary(name)}" for name in catalog.QUERIES)
@@ -122,7 +161,7 @@ def _add_selection(parser: argparse.ArgumentParser, today: date) -> None:
     parser.add_argument("--end", type=date.fromisoformat, help="by default the day before the reporting day")
     parser.add_argument("--products", nargs="+", help="by default all")
     parser.add_argument("--cities", nargs="+", help="by default all")
-    parser.add_argument("--to-date", action="store_true", help="cut every period at the reporting day's place in its own")
+    parser.add_argument("--to-date", action="store_true", help="cut every period at the day that today's has reached")
     for switch, choices in SWITCHES.items():
         parser.add_argument(f"--{switch.replace('_', '-')}", choices=list(choices))
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from leadflume.operators.filters import not_null
 from leadflume.operators.joins import lookup_dimension
 
+PLACE = ("city", "country", "region")
+
 
 def places(geo: DataFrame) -> DataFrame:
     """The distinct, complete (city, country, region) of the locations. Two places can share a city name."""
-    return not_null(geo, "city", "country", "region").select("city", "country", "region").distinct()
+    return not_null(geo, *PLACE).select(*PLACE).distinct()
 
 
 def with_region(rows: DataFrame, geo: DataFrame) -> DataFrame:
@@ -19,7 +21,7 @@ def with_region(rows: DataFrame, geo: DataFrame) -> DataFrame:
 
 def in_known_city(rows: DataFrame, geo: DataFrame) -> DataFrame:
     """The rows whose city has a place, each once."""
-    return lookup_dimension(rows, places(geo).select("city"), "city", "left_semi")
+    return lookup_dimension(rows, not_null(geo, *PLACE).select("city"), "city", "left_semi")
 
 
 def with_location(rows: DataFrame, geo: DataFrame, **columns: str) -> DataFrame:

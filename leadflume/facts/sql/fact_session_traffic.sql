@@ -14,6 +14,7 @@ SELECT
     CAST(visits * CASE product_orig WHEN product THEN 1 WHEN 'Not Specified' THEN weight ELSE 0 END AS DECIMAL(20, 4))
         AS value,
     'web_traffic' AS measure,
-    visit_date AS cohort_date, funnel_week AS cohort_week, funnel_month AS cohort_month, funnel_quarter AS cohort_quarter
+    visit_date AS cohort_date, funnel_week AS cohort_week, funnel_month AS cohort_month,
+    funnel_quarter AS cohort_quarter
 FROM {{session_market_allocation}} LEFT JOIN {{places}} USING (city), {{default_split}}
 WHERE continent IN ('Americas', 'Europe', '(not set)') AND coalesce(campaign, '') NOT ILIKE '%uk-%'

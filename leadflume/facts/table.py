@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from leadflume.facts import crm
 from leadflume.facts.layout import allocate, to_facts
 from leadflume.facts.spend import allocated_spend
-from leadflume.facts.traffic import traffic_events, visitor_counts
+from leadflume.facts.traffic import DETAIL_TYPES, traffic_events, visitor_counts
 from leadflume.operators.filters import only_measures
-from leadflume.operators.reshape import union_all
+from leadflume.operators.reshape import conform, union_all
 from leadflume.rules import (
     DEFAULT_RULES,
     LEADS,
@@ -26,14 +26,42 @@ from leadflume.rules import (
 from leadflume.selection import require_choice
 from leadflume.sources.extracts import Tables
 
+TOTAL_COLUMNS = ("measure", "city", "product_orig", "product", "value")
+
+
+def build_facts(tables: Tables, measures: Sequence[str] = MEASURES, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The fact table, or the part of it that holds some measures. Only the tables behind those are opened."""
+    return to_facts(build_events(tables, measures, rules))
+
 
 def build_events(tables: Tables, measures: Sequence[str] = MEASURES, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The allocated events of some measures, one row each. Only the tables behind those measures are opened."""
+    """The allocated events behind those facts, one row each."""
+    return _allocated_events(tables, measures, rules, traffic_added_over=())
+
+
+def facts_for_totals(
+    tables: Tables, columns: Sequence[str], measures: Sequence[str] = MEASURES, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Facts for a report that only adds up values: just measure, city, both products, value and the given `columns`.
+
+    Every total by these equals that of the full table. The rows are fewer and cheaper to get, because web traffic is
+    not broken down by the columns that are left out.
+    """
+    sources = {"funnel": "dau_date", "cohort": "cohort_date"}
+    needed = {sources.get(column.partition("_")[0], column) for column in columns}
+    events = _allocated_events(tables, measures, rules, [name for name in DETAIL_TYPES if name not in needed])
+    return conform(to_facts(events), list(dict.fromkeys([*TOTAL_COLUMNS, *columns])))
+
+
+def _allocated_events(
+    tables: Tables, measures: Sequence[str], rules: Rules, traffic_added_over: Sequence[str]
+) -> DataFrame:
     for measure in measures:
         require_choice("measure", measure, MEASURES)
     events = []
     if TRAFFIC in measures:
-        events.append(traffic_events(visitor_counts(tables["visits"], tables["geo"]), tables["geo"]))
+        counts = visitor_counts(tables["visits"], tables["geo"], traffic_added_over)
+        events.append(traffic_events(counts, tables["geo"]))
     if LEADS in measures:
         events.append(crm.lead_events(tables["contacts"], tables["geo"], rules))
     if OPPORTUNITIES in measures:
@@ -49,8 +77,3 @@ def build_events(tables: Tables, measures: Sequence[str] = MEASURES, rules: Rule
     if SPEND in measures:
         allocated.append(allocated_spend(tables["spend"], tables["geo"], rules))
     return union_all(allocated)
-
-
-def build_facts(tables: Tables, measures: Sequence[str] = MEASURES, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The fact table, or the part of it that holds some measures, as one lazy plan."""
-    return to_facts(build_events(tables, measures, rules))

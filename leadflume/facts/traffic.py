@@ -5,6 +5,8 @@ No step here brings a visitor's rows into one task: repeats are removed by a shu
 a partial aggregate, and the join between the two can be split. Null ids count as one visitor.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,15 @@ from leadflume.facts.geography import in_known_city, places
 from leadflume.facts.layout import as_events
 from leadflume.functions.allocation import visit_credit
 from leadflume.operators.joins import lookup, lookup_dimension
+from leadflume.operators.reshape import conform
 from leadflume.rules import TRAFFIC
 
 # What was viewed, and when. A visitor counts once for each combination of these.
 VIEW_COLUMNS = ("dau_date", "unit", "city", "product_orig", "true_paid")
+COUNT_KEY = (*VIEW_COLUMNS, "cohort_date")
+
+# The parts of that key on which neither the region nor the allocation depends.
+DETAIL_TYPES = {"dau_date": "date", "cohort_date": "date", "unit": "string", "true_paid": "int"}
 
 
 def distinct_views(visits: DataFrame) -> DataFrame:
@@ -33,10 +40,23 @@ def with_cohort(views: DataFrame, visits: DataFrame) -> DataFrame:
     return lookup(views, first_visits(visits), "anonymous_id", "inner", match_nulls=True)
 
 
-def visitor_counts(visits: DataFrame, geo: DataFrame) -> DataFrame:
-    """The distinct `visitors` per view and cohort. Visits to unknown cities are not counted, but still set cohorts."""
-    views = with_cohort(distinct_views(in_known_city(visits, geo)), visits)
-    return views.groupBy(*VIEW_COLUMNS, "cohort_date").agg(F.count("*").alias("visitors"))
+def count_views(views: DataFrame, visits: DataFrame, added_over: Collection[str] = ()) -> DataFrame:
+    """The `visitors` per view and cohort among `distinct_views`, with cohorts from all `visits`.
+
+    Counts that differ only in the `added_over` columns are added up, and those columns are null. That leaves few enough
+    groups to be counted before the last shuffle, and without the cohort no first visits have to be found at all.
+    """
+    if "cohort_date" not in added_over:
+        views = with_cohort(views, visits)
+    kept = [name for name in COUNT_KEY if name not in added_over]
+    counts = views.groupBy(*kept).agg(F.count("*").alias("visitors"))
+    blanks = {name: F.lit(None).cast(DETAIL_TYPES[name]) for name in added_over}
+    return conform(counts, [*COUNT_KEY, "visitors"], **blanks)
+
+
+def visitor_counts(visits: DataFrame, geo: DataFrame, added_over: Collection[str] = ()) -> DataFrame:
+    """`count_views` for raw visits. Those to unknown cities are not counted, but still set cohorts."""
+    return count_views(distinct_views(in_known_city(visits, geo)), visits, added_over)
 
 
 def with_visit_region(rows: DataFrame, geo: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def fit_win_model(outcomes: DataFrame) -> PipelineModel:
 
 def with_win_score(leads: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `score`, the estimated chance of winning the lead."""
-    return model.transform(leads.select("*", _traits(WIN_TRAITS))).select(*leads.columns, class_chance(1).alias("score"))
+    scored = model.transform(leads.select("*", _traits(WIN_TRAITS)))
+    return scored.select(*leads.columns, class_chance(1).alias("score"))
 
 
 def lead_products(contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

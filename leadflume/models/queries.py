@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflume.facts.table import build_facts
+from leadflume.facts.table import build_facts, facts_for_totals
 from leadflume.models import forecast, leads, lease_terms, product_split, rep_response, segments, spend_response
 from leadflume.models.series import WEEK, last_full_week
 from leadflume.models.traits import load_model, publish_model
@@ -18,8 +18,10 @@ def lead_win_score(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Learn from earlier leads which are won within 90 days, store the model, and score the later leads with it."""
-    tables, folder = Extracts(spark, input_dir), output_dir or scratch_folder(spark, "win-model")
-    outcomes, is_earlier = leads.lead_outcomes(tables["contacts"], tables["deals"]), leads.created_before(training_end)
+    tables = Extracts(spark, input_dir)
+    outcomes = leads.lead_outcomes(tables["contacts"], tables["deals"])
+    is_earlier = leads.created_before(training_end)
+    folder = output_dir or scratch_folder(spark, "win-model")
     publish_model(spark, leads.fit_win_model(outcomes.where(is_earlier)), folder)
     scored = leads.with_win_score(outcomes.where(~is_earlier), load_model(spark, folder))
     return scored.select("contact_id", "won", "score")
@@ -27,14 +29,16 @@ def lead_win_score(
 
 def lead_product_model(spark: SparkSession, input_dir: str, training_end: date = TRAINING_END) -> DataFrame:
     """Learn earlier leads' products from their form answers and source, and give each later lead its own split."""
-    stated, is_earlier = leads.lead_products(read_extract(spark, input_dir, "contacts")), leads.created_before(training_end)
+    stated = leads.lead_products(read_extract(spark, input_dir, "contacts"))
+    is_earlier = leads.created_before(training_end)
     weighted = leads.with_product_weights(stated.where(~is_earlier), leads.fit_product_model(stated.where(is_earlier)))
     return weighted.select("contact_id", "stated_product", "team_weight", "share_weight", "meet_weight")
 
 
 def lease_term_model(spark: SparkSession, input_dir: str, training_end: date = TRAINING_END) -> DataFrame:
     """Learn lease terms from earlier deals, and predict those of the later ones beside the fixed default."""
-    deals, is_earlier = read_extract(spark, input_dir, "deals"), leads.created_before(training_end)
+    deals = read_extract(spark, input_dir, "deals")
+    is_earlier = leads.created_before(training_end)
     model = lease_terms.fit_term_model(deals.where(is_earlier))
     predicted = lease_terms.with_predicted_term(deals.where(~is_earlier), model)
     return predicted.select("deal_id", "lease_term", "default_term", "predicted_term")
@@ -74,7 +78,7 @@ def marketing_mix_budget(
 
 def weekly_traffic_forecast(spark: SparkSession, input_dir: str, today: date = TODAY, weeks: int = 8) -> DataFrame:
     """Each city's traffic in the last complete weeks, as forecast from the weeks before them and as it turned out."""
-    facts = build_facts(Extracts(spark, input_dir), [TRAFFIC])
+    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_week"], [TRAFFIC])
     return forecast.forecast_traffic(facts, last_full_week(today) - (weeks - 1) * WEEK, weeks)
 
 

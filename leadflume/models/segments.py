@@ -39,13 +39,15 @@ def with_segments(behaviour: DataFrame) -> DataFrame:
     """
     behaviour = materialize(behaviour)
     points = materialize(behaviour.groupBy(*BEHAVIOUR).agg(F.count("*").alias("visitors")))
-    axes, weight = [F.log("active_days"), F.log1p("span_days"), F.col("paid_share")], F.col("visitors")
+    axes = [F.log("active_days"), F.log1p("span_days"), F.col("paid_share")]
+    weight = F.col("visitors")
     centre = F.array(*(F.sum(axis * weight) / F.sum(weight) for axis in axes))
     spread = sum(F.sum(axis * axis * weight) - F.pow(F.sum(axis * weight), 2) / F.sum(weight) for axis in axes)
 
     segment, previous = _starting_segment(), math.inf
     for _ in range(MAX_PASSES):
-        clusters = points.groupBy(segment.alias("segment")).agg(centre.alias("centre"), spread.alias("spread")).collect()
+        members = points.groupBy(segment.alias("segment"))
+        clusters = members.agg(centre.alias("centre"), spread.alias("spread")).collect()
         current = sum(cluster.spread for cluster in clusters)
         if not clusters or current >= previous * (1 - MIN_GAIN):
             break
@@ -59,8 +61,8 @@ def _starting_segment() -> Column:
 
 
 def _nearest(axes: list[Column], centres: dict[int, list[float]]) -> Column:
-    options = [
-        F.struct(sum((axis - at) ** 2 for axis, at in zip(axes, centre)).alias("distance"), F.lit(number).alias("number"))
-        for number, centre in centres.items()
-    ]
-    return F.array_min(F.array(*options))["number"]
+    def option(number: int, centre: list[float]) -> Column:
+        distance = sum((axis - at) ** 2 for axis, at in zip(axes, centre))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("number"))
+
+    return F.array_min(F.array(*(option(number, centre) for number, centre in centres.items())))["number"]

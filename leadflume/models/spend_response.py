@@ -10,6 +10,7 @@ from leadflume.models.series import WEEK, fit_plane, weekly_series
 from leadflume.rules import LEADS, REVENUE, SPEND
 from leadflume.sources.scratch import materialize
 
+CELL = ["city", "product"]
 QUARTER_WEEKS = 13
 
 # The curves that are tried: the share of a week's effect that lingers into the next, and the weekly spend that brings
@@ -33,37 +34,21 @@ def lead_response(facts: DataFrame, first_week: date, last_week: date) -> DataFr
 def response_curves(facts: DataFrame, first_week: date, last_week: date) -> DataFrame:
     """Per advertised city and product, the delayed and saturating curve that best explains its weekly paid leads.
 
-    Spend lingers geometrically, and x of it brings `max_weekly_leads` times x / (x + `half_saturation`) leads, on top of
-    a linear trend. Revenue is too lumpy to regress on, so leads are valued at the `revenue_per_lead` of the cohorts that
-    have had a quarter to close.
+    Spend lingers geometrically, and x of it brings `max_weekly_leads` times x / (x + `half_saturation`) leads, on top
+    of a linear trend. Revenue is too lumpy to regress on, so leads are valued at the `revenue_per_lead` of the cohorts
+    that have had a quarter to close.
     """
-    cell, week = ["city", "product"], F.col("week")
     measures = {"spend": SPEND, "leads": LEADS, "revenue": REVENUE}
     by_cohort = facts.withColumn("funnel_week", F.col("cohort_week"))
-    series = materialize(_paid_series(by_cohort, cell, measures, first_week, last_week))
+    series = materialize(_paid_series(by_cohort, CELL, measures, first_week, last_week))
 
-    is_recent = week > last_week - QUARTER_WEEKS * WEEK
+    is_recent = F.col("week") > last_week - QUARTER_WEEKS * WEEK
     lead_value = ratio(F.sum(F.when(~is_recent, F.col("revenue"))), F.sum(F.when(~is_recent, F.col("leads"))))
-    standing = series.groupBy(*cell).agg(
+    standing = series.groupBy(*CELL).agg(
         _at_least_zero(F.sum(F.when(is_recent, F.col("spend")))).cast(AMOUNT).alias("last_quarter_spend"),
         _at_least_zero(lead_value).alias("revenue_per_lead"),
     )
-
-    spend, carry_over, weeks = _at_least_zero(F.col("spend").cast("double")), F.col("carry_over"), Window.partitionBy(*cell)
-    pressure = F.aggregate("history", F.lit(0.0), lambda so_far, new: so_far * carry_over + new * (1 - carry_over))
-    trials = (
-        series.withColumns({"history": F.collect_list(spend).over(weeks.orderBy(week)), "usual": F.avg(spend).over(weeks)})
-        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .withColumn("multiple", F.explode(F.lit(list(HALF_SATURATIONS))))
-        .withColumn("half_saturation", F.col("multiple") * F.col("usual"))
-        .withColumns({"effect": _saturation(pressure), "time": F.unix_date(week)})
-    )
-    fits = fit_plane(trials, [*cell, "carry_over", "half_saturation"], "leads", {"gain": "effect", "drift": "time"})
-    merit = weeks.orderBy(F.desc_nulls_last(F.col("gain") > 0), F.desc("r_squared"), "carry_over", "half_saturation")
-    best = fits.withColumn("place", F.row_number().over(merit)).where("place = 1")
-    return best.select(
-        *cell, "carry_over", "half_saturation", _at_least_zero(F.col("gain")).alias("max_weekly_leads"), "r_squared"
-    ).join(standing, cell)
+    return _best_curves(series).join(standing, CELL)
 
 
 def recommend_budget(curves: DataFrame, budget_change: float = 0.0) -> DataFrame:
@@ -80,7 +65,7 @@ def recommend_budget(curves: DataFrame, budget_change: float = 0.0) -> DataFrame
     step_return = ratio(_quarter_revenue(reached) - _quarter_revenue(reached - size), size)
 
     # There is one row per advertised city, product and step, whatever the size of the facts.
-    in_turn = Window.orderBy(F.desc_nulls_last(step_return), "step", "city", "product")
+    in_turn = Window.orderBy(F.desc_nulls_last(step_return), "step", *CELL)
     to_grant = F.sum(size).over(Window.partitionBy()) * ((MAX_SHIFT + budget_change) / (2 * MAX_SHIFT))
     granted = F.least(size, _at_least_zero(to_grant - F.sum(size).over(in_turn) + size))
     return (
@@ -93,6 +78,29 @@ def recommend_budget(curves: DataFrame, budget_change: float = 0.0) -> DataFrame
     )
 
 
+def _best_curves(series: DataFrame) -> DataFrame:
+    """Fit every combination of carry-over and half saturation, and keep each cell's best with a positive effect."""
+    cell = Window.partitionBy(*CELL)
+    spend, carry_over = _at_least_zero(F.col("spend").cast("double")), F.col("carry_over")
+    pressure = F.aggregate("history", F.lit(0.0), lambda so_far, new: so_far * carry_over + new * (1 - carry_over))
+    trials = (
+        series.withColumn("history", F.collect_list(spend).over(cell.orderBy("week")))
+        .withColumn("usual_spend", F.avg(spend).over(cell))
+        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
+        .withColumn("multiple", F.explode(F.lit(list(HALF_SATURATIONS))))
+        .withColumn("half_saturation", F.col("multiple") * F.col("usual_spend"))
+        .withColumns({"effect": _saturation(pressure), "time": F.unix_date("week")})
+    )
+    curve = [*CELL, "carry_over", "half_saturation"]
+    merit = cell.orderBy(F.desc_nulls_last(F.col("gain") > 0), F.desc("r_squared"), *curve)
+    return (
+        fit_plane(trials, curve, "leads", {"gain": "effect", "drift": "time"})
+        .withColumn("place", F.row_number().over(merit))
+        .where("place = 1")
+        .select(*curve, _at_least_zero(F.col("gain")).alias("max_weekly_leads"), "r_squared")
+    )
+
+
 def _paid_series(facts: DataFrame, by: list[str], measures: dict[str, str], first: date, last: date) -> DataFrame:
     values = {name: F.when(F.col("measure") == measure, F.col("value")) for name, measure in measures.items()}
     paid = facts.where(F.col("true_paid") == 1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +16,7 @@ from leadflume.sources.store import Store
 
 # A trait needs this share of the examples to get a coefficient, which bounds the model even over free text.
 MIN_SUPPORT = 0.002
+TOLERANCE = 1e-4
 
 
 def traits(columns: Mapping[str, Column]) -> Column:
@@ -35,9 +36,12 @@ def fit_traits(
         F.array(F.lit("prior")).alias("traits"), F.explode(F.lit(list(prior_labels))).alias("label")
     )
     examples = materialize(union_all([examples, prior]).withColumn("label", F.col("label").cast("double")))
-    learner.setParams(regParam=penalty / examples.count(), standardization=False)
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", minDF=MIN_SUPPORT, binary=True)
-    return Pipeline(stages=[encoder, learner]).fit(examples)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", minDF=MIN_SUPPORT, binary=True).fit(examples)
+
+    # Equal examples become one weighted example, so the solver's passes stop growing with the data.
+    weighted = materialize(encoder.transform(examples).groupBy("features", "label").count())
+    learner.setParams(weightCol="count", regParam=penalty / examples.count(), standardization=False, tol=TOLERANCE)
+    return PipelineModel([encoder, learner.fit(weighted)])
 
 
 def class_chance(index: int) -> Column:

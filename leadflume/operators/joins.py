@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflume.operators.filters import not_null
-
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
@@ -30,14 +28,13 @@ def lookup(
 
     Null keys match nothing unless `match_nulls` is set. The result has the key columns of `rows` only.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    renamed = {key: f"_table_{key}" for key in ([on] if isinstance(on, str) else on)}
+    conditions = [f"`{key}` <=> `{other}`" for key, other in renamed.items()]
     if not match_nulls:
-        table = not_null(table, *keys)
-        if how in ("inner", "left_semi"):
-            rows = not_null(rows, *keys)
-    renamed = {key: f"_table_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+        # Spark pushes these down to whichever sides it may drop rows from.
+        required = [*renamed.values(), *(renamed if how in ("inner", "left_semi") else ())]
+        conditions += [f"`{key}` IS NOT NULL" for key in required]
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
 def lookup_dimension(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

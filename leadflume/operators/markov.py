@@ -16,10 +16,13 @@ from leadflume.sources.scratch import scratch_table
 
 DIRECT_STATES = 3000
 TOLERANCE = 1e-12
+MAX_DOUBLINGS = 64
 MAX_STEPS = 10_000
 
 
-def goal_chances(moves: DataFrame, goal: str, start: str | None = None, direct_states: int = DIRECT_STATES) -> DataFrame:
+def goal_chances(
+    moves: DataFrame, goal: str, start: str | None = None, direct_states: int = DIRECT_STATES
+) -> DataFrame:
     """Solve the chain of `moves`, which has one row (state, next_state) per observed move.
 
     A null `next_state` ends the walk, and it is the only move out of `goal`. The result has a row per `state` with its
@@ -59,10 +62,12 @@ def _expected_visits(step: np.ndarray, targets: np.ndarray) -> np.ndarray:
     Unlike a matrix inverse this only adds non-negative numbers, so a state that cannot reach a target gets exactly 0.
     """
     visits = targets
-    while step.sum(axis=1).max(initial=0) > TOLERANCE:
+    for _ in range(MAX_DOUBLINGS):
         visits = visits + step @ visits
+        if step.sum(axis=1).max(initial=0) <= TOLERANCE:
+            return visits
         step = step @ step
-    return visits + step @ visits
+    raise RuntimeError("some walks never end")
 
 
 def _solve_by_steps(counts: DataFrame, states: DataFrame, goal: str, start: str | None) -> DataFrame:

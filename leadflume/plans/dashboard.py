@@ -52,10 +52,10 @@ def long_form(results: Mapping[str, DataFrame]) -> DataFrame:
         metrics = [field.name for field in result.schema if isinstance(field.dataType, NumericType)]
         timespan = "timespan" if "timespan" in result.columns else "CAST(NULL AS date)"
         item = next((name for name in ITEM_COLUMNS if name in result.columns), "CAST(NULL AS string)")
-        wide = result.selectExpr(f"{timespan} AS timespan", f"{item} AS item", *(f"double({m}) AS {m}" for m in metrics))
-        return unpivot(wide, {name: name for name in metrics}, "metric", "value").select(
-            F.lit(report).alias("report"), "*"
-        )
+        values = [f"CAST({name} AS double) AS {name}" for name in metrics]
+        wide = result.selectExpr(f"{timespan} AS timespan", f"{item} AS item", *values)
+        long = unpivot(wide, {name: name for name in metrics}, "metric", "value")
+        return long.select(F.lit(report).alias("report"), "*")
 
     return union_all(figures(report, result) for report, result in results.items())
 
@@ -71,7 +71,7 @@ def totals_cube(facts: DataFrame) -> DataFrame:
 
     Facts are reduced to daily totals first, so the twelve combinations of grain and subtotal multiply only those.
     """
-    dated = unpivot(facts.select("measure", "city", "product", "value", *DATE_COLUMNS.values()), DATE_COLUMNS, "date_basis", "day")
+    dated = unpivot(facts, DATE_COLUMNS, "date_basis", "day")
     daily = (
         not_null(dated, "day")
         .groupBy("date_basis", "day", "measure", "city", "product")

@@ -1,4 +1,4 @@
-"""Checks around a rebuild: which source rows the facts will mishandle, and whether the facts add up to their sources."""
+"""Checks around a rebuild: which source rows the facts will mishandle, and whether the facts add up."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

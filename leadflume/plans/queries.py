@@ -8,7 +8,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflume.facts.table import build_facts
+from leadflume.facts.table import build_facts, facts_for_totals
 from leadflume.functions.calendar import clock_time
 from leadflume.plans import dashboard, enrichment, quality
 from leadflume.plans.snapshot import read_snapshot, write_snapshot
@@ -46,7 +46,7 @@ def dashboard_report_run(
 
 def dashboard_cube(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store measure totals for every date basis, grain, city and product, so that selections need no fact scan."""
-    cube = dashboard.totals_cube(build_facts(Extracts(spark, input_dir)))
+    cube = dashboard.totals_cube(facts_for_totals(Extracts(spark, input_dir), ["funnel_date", "cohort_date"]))
     return Store(spark, output_dir or scratch_folder(spark, "cube")).replace({"totals": cube}).read("totals")
 
 
@@ -55,7 +55,8 @@ def trend_csv_export(
 ) -> DataFrame:
     """Export the trend to `trend.csv` with dollars and percentages, and return the file's rows."""
     folder = output_dir or scratch_folder(spark, "export")
-    return dashboard.export_trend(build_facts(Extracts(spark, input_dir)), selection, f"{folder}/trend.csv")
+    facts = facts_for_totals(Extracts(spark, input_dir), [selection.date_column])
+    return dashboard.export_trend(facts, selection, f"{folder}/trend.csv")
 
 
 def extract_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

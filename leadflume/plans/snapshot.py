@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflume.facts.table import build_facts
 from leadflume.rules import DEFAULT_RULES, Rules
-from leadflume.sources.extracts import Extracts, Tables
+from leadflume.sources.extracts import Extracts, Tables, with_tables
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA
 from leadflume.sources.store import Store, Version
+from leadflume.sources.warehouse import Warehouse, meeting_tables
 
 MAX_AGE = timedelta(hours=24)
 SALES_REP_TABLES = ("isr_summary", "isr_detail")
@@ -55,16 +56,21 @@ def refresh_snapshot(
     now: datetime,
     max_age: timedelta = MAX_AGE,
     rules: Rules = DEFAULT_RULES,
+    warehouse: Warehouse | None = None,
 ) -> bool:
     """Rebuild the snapshot if there is no complete one or it is older than `max_age`, and tell whether it did.
 
     A scheduler can call this as often as it likes. A rebuild that was stopped leaves the earlier snapshot in place,
-    still stale, so the next call tries again.
+    still stale, so the next call tries again. With a `warehouse`, meetings are taken from there instead of from files.
     """
     latest = Store(spark, snapshot_dir).latest()
     if latest is not None and now - _built_at(latest) <= max_age:
         return False
-    write_snapshot(Extracts(spark, input_dir), snapshot_dir, now, rules)
+    tables: Tables = Extracts(spark, input_dir)
+    if warehouse is not None:
+        # Leads need more of each contact than the warehouse's meeting tables bring along.
+        tables = with_tables(tables, **{**meeting_tables(spark, warehouse, rules), "contacts": tables["contacts"]})
+    write_snapshot(tables, snapshot_dir, now, rules)
     return True
 
 

@@ -13,7 +13,8 @@ SELECT
     measure, count(product) AS fact_rows, count(product) - count(value) AS null_value_rows,
     CAST(amount AS DECIMAL(20, 4)) AS source_total,
     CAST(coalesce(sum(value), 0) AS DECIMAL(20, 4)) AS fact_total,
-    CAST(coalesce(sum(value) FILTER (funnel_date IS NULL OR cohort_date IS NULL), 0) AS DECIMAL(20, 4)) AS undated_total,
+    CAST(coalesce(sum(value) FILTER (funnel_date IS NULL OR cohort_date IS NULL), 0) AS DECIMAL(20, 4))
+        AS undated_total,
     CAST(source_total - fact_total AS DECIMAL(20, 4)) AS unallocated
 FROM sources LEFT JOIN {{fact_funnel}} USING (measure)
 GROUP BY measure, amount

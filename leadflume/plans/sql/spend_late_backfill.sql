@@ -1,7 +1,8 @@
 -- A spend row gives three facts for every place of its city, and three if there is none.
 WITH costs AS (
     SELECT
-        CAST(date_trunc('month', campaign_date) AS DATE) AS funnel_month, received_at >= TIMESTAMP '2025-01-01' AS is_new,
+        CAST(date_trunc('month', campaign_date) AS DATE) AS funnel_month,
+        received_at >= TIMESTAMP '2025-01-01' AS is_new,
         coalesce(team, 0) + coalesce("share", 0) + coalesce(meet, 0) AS cost,
         greatest(1, (
             SELECT count(*) FROM {{places}}

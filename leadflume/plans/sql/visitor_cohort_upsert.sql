@@ -4,9 +4,9 @@ WITH batches AS (
     WHERE dau_date IS NOT NULL
     GROUP BY ALL
 ), replayed AS (
-    SELECT *, earliest < min(earliest) OVER earlier_batches AS moved
+    SELECT *, earliest < min(earliest) OVER earlier AS moved
     FROM batches
-    WINDOW earlier_batches AS (PARTITION BY anonymous_id ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY anonymous_id ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT
     anonymous_id, min(earliest) AS cohort_date,

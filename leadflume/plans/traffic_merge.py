@@ -2,7 +2,8 @@
 
 A late visit can add to an old day, repeat a visitor who was counted already, or move all of a visitor's days to an
 earlier cohort. But visitors count independently of each other. So a merge recounts only the visitors who occur in the
-delivery, with and without it, and adds the difference to the stored counts of the months that it reaches.
+delivery, with and without it, and adds the difference to the stored counts of the months that it reaches. The stored
+visits are scanned once to find those visitors; nobody else is counted again, and no other month is rewritten.
 """
 
 from collections.abc import Collection
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadflume.facts.geography import in_known_city
 from leadflume.facts.layout import FACT_COLUMNS, allocate, to_facts
-from leadflume.facts.traffic import VIEW_COLUMNS, distinct_views, traffic_events, visitor_counts
+from leadflume.facts.traffic import COUNT_KEY, VIEW_COLUMNS, count_views, distinct_views, traffic_events
 from leadflume.functions.numbers import or_zero, total_or_zero
 from leadflume.operators.joins import broadcast_if_small, lookup
 from leadflume.operators.reshape import conform, union_all
@@ -22,7 +24,6 @@ from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA, LONG, TEXT,
 from leadflume.sources.scratch import scratch_table
 from leadflume.sources.tables import MonthlyTable, months_of
 
-GROUP = (*VIEW_COLUMNS, "cohort_date")
 VIEW_SCHEMA = StructType([EXTRACT_SCHEMAS["visits"][name] for name in ("anonymous_id", *VIEW_COLUMNS)])
 
 # Facts fill in null dimensions and have no value for unknown products, so each also keeps the count that it came from.
@@ -50,32 +51,50 @@ class StoredTraffic:
         latest = store.latest()
         earlier = latest.notes["views"] if latest else []
         delivery = store.draft().write({"views": distinct_views(visits)})
+        arrived = delivery.read("views")
         if earlier:
-            changes = scratch_table(self._count_changes(store.read_parts(earlier, VIEW_SCHEMA), delivery.read("views")))
+            changes = scratch_table(self._count_changes(store.read_parts(earlier, VIEW_SCHEMA), arrived))
             months = months_of(changes, "dau_date")
             counts = self._restated_counts(changes, months)
         else:
-            months, counts = [], visitor_counts(delivery.read("views"), self._geo)
+            months = []
+            counts = count_views(in_known_city(arrived, self._geo), arrived)
         self.table.replace_months(self._facts(counts), months, views=[*earlier, f"{delivery.name}/views"])
 
     def _count_changes(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
         ids = broadcast_if_small(arrived.select("anonymous_id").distinct())
-        known = scratch_table(lookup(history, ids, "anonymous_id", "left_semi", match_nulls=True))
-        before = visitor_counts(known, self._geo).withColumn("visitors", -F.col("visitors"))
-        after = visitor_counts(union_all([known, arrived]), self._geo)
-        return union_all([before, after]).groupBy(*GROUP).agg(F.sum("visitors").alias("change")).where("change != 0")
+        known = lookup(history, ids, "anonymous_id", "left_semi", match_nulls=True)
+        views = scratch_table(
+            union_all([known.withColumn("counted", F.lit(True)), arrived.withColumn("counted", F.lit(False))])
+            .groupBy(*VIEW_SCHEMA.names)
+            .agg(F.bool_or("counted").alias("counted"))
+        )
+        counted = F.col("counted")
+        cohorts = views.groupBy("anonymous_id").agg(
+            F.min(F.when(counted, F.col("dau_date"))).alias("old_cohort"), F.min("dau_date").alias("new_cohort")
+        )
+        leaves = F.struct(F.col("old_cohort").alias("cohort_date"), (-counted.cast("int")).alias("change"))
+        enters = F.struct(F.col("new_cohort").alias("cohort_date"), F.lit(1).alias("change"))
+        return (
+            lookup(in_known_city(views, self._geo), cohorts, "anonymous_id", "inner", match_nulls=True)
+            .where("NOT counted OR old_cohort IS DISTINCT FROM new_cohort")
+            .select(*VIEW_COLUMNS, F.inline(F.array(leaves, enters)))
+            .groupBy(*COUNT_KEY)
+            .agg(F.sum("change").alias("change"))
+            .where("change != 0")
+        )
 
     def _restated_counts(self, changes: DataFrame, months: Collection[date | None]) -> DataFrame:
         stored = conform(
             self.table.read(months).where(F.col("product") == PRODUCTS[0]),
-            [*GROUP, "visitors"],
+            [*COUNT_KEY, "visitors"],
             dau_date=F.col("funnel_date"),
             unit=F.col("stated_unit"),
             product_orig=F.col("stated_product"),
         )
         # A city in two regions holds the same count twice, hence the maximum and not the sum.
         visitors = or_zero(F.max("visitors")) + or_zero(F.sum("change"))
-        restated = union_all([stored, changes], pad=True).groupBy(*GROUP).agg(visitors.alias("visitors"))
+        restated = union_all([stored, changes], pad=True).groupBy(*COUNT_KEY).agg(visitors.alias("visitors"))
         return restated.where(F.col("visitors") > 0)
 
     def _facts(self, counts: DataFrame) -> DataFrame:

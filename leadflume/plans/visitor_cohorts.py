@@ -11,7 +11,7 @@ from leadflume.operators.filters import not_null
 from leadflume.operators.joins import lookup
 from leadflume.operators.reshape import conform
 from leadflume.sources.schemas import DATE, TEXT, declare
-from leadflume.sources.scratch import scratch_folder
+from leadflume.sources.scratch import temporary_folder
 from leadflume.sources.store import Store
 from leadflume.sources.tables import KeyedTable
 
@@ -59,7 +59,7 @@ class VisitorCohorts:
 
         spark = visits.sparkSession
         earliest = pending.groupBy("batch", "anonymous_id").agg(F.min("dau_date").alias("dau_date"))
-        staged = Store(spark, scratch_folder(spark, "batches")).replace({"visits": earliest}, {"visits": "batch"})
+        staged = Store(spark, temporary_folder(spark, "batches")).replace({"visits": earliest}, {"visits": "batch"})
         starts = [date.fromisoformat(start) for start in staged.partitions("visits")]
         arrivals = staged.read("visits")
         for start in starts:

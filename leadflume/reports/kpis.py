@@ -31,9 +31,9 @@ class Kpi:
         """Both measures, spend first."""
         return sorted((self.numerator, self.denominator), key=lambda measure: measure != SPEND)
 
-    def date_basis(self, selection: Selection) -> str:
-        """The date basis that this KPI uses under a selection."""
-        return "event" if self.bands else selection.date_basis
+    def applied(self, selection: Selection) -> Selection:
+        """The selection as this KPI reads it."""
+        return replace(selection, date_basis="event") if self.bands else selection
 
     def value(self, totals: dict[str, Column]) -> Column:
         """The figure, from the total of each measure; null if one is missing or the divisor is 0."""
@@ -68,7 +68,7 @@ def single_kpi(facts: DataFrame, selection: Selection, name: str) -> DataFrame:
     """Exactly one row: the totals of a KPI's two measures, and the KPI under its own name."""
     require_choice("KPI", name, KPIS)
     kpi = KPIS[name]
-    chosen = select_facts(only_measures(facts, kpi.measures), replace(selection, date_basis=kpi.date_basis(selection)))
+    chosen = select_facts(only_measures(facts, kpi.measures), kpi.applied(selection))
     totals = {measure: F.col(column_name(measure)) for measure in kpi.measures}
     return pivot_measures(chosen, [], kpi.measures).withColumn(name, kpi.value(totals))
 
@@ -78,7 +78,7 @@ def scorecard(facts: DataFrame, selection: Selection) -> DataFrame:
 
     One pass serves both date bases: facts are totalled by measure and by which of their two dates are in range.
     """
-    inside = {basis: in_range(column, selection) for basis, column in DATE_COLUMNS.items()}
+    inside = {basis: in_range(DATE_COLUMNS[basis], selection) for basis in ("event", selection.date_basis)}
     partial = (
         select_segment(only_measures(facts, KPI_MEASURES), selection)
         .where(inside["event"] | inside[selection.date_basis])
@@ -91,7 +91,7 @@ def scorecard(facts: DataFrame, selection: Selection) -> DataFrame:
 
     rows = []
     for name, kpi in KPIS.items():
-        totals = {measure: total_on(kpi.date_basis(selection), measure) for measure in kpi.measures}
+        totals = {measure: total_on(kpi.applied(selection).date_basis, measure) for measure in kpi.measures}
         value = kpi.value(totals)
         rows.append(F.struct(F.lit(name), value, kpi.missing(totals), kpi.band(value)))
     card = partial.agg(F.array(*rows).alias("rows"))

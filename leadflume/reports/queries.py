@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflume.facts.table import build_facts
+from leadflume.facts.table import facts_for_totals
 from leadflume.presets import PAST_YEAR, TODAY, past_year
 from leadflume.reports import funnel, kpis, sales_reps, trend
 from leadflume.rules import TRAFFIC
@@ -30,7 +30,8 @@ LONDON = past_year(cities=("London",))
 
 def funnel_stages(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
     """The main funnel: stage totals from traffic to wins, with the conversion of each step."""
-    return funnel.stage_funnel(build_facts(Extracts(spark, input_dir), selection.stages), selection)
+    facts = facts_for_totals(Extracts(spark, input_dir), [selection.date_column], selection.stages)
+    return funnel.stage_funnel(facts, selection)
 
 
 def funnel_stages_explicit(
@@ -42,37 +43,37 @@ def funnel_stages_explicit(
 
 def funnel_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """The funnel of all time for every city, product and paid or unpaid channel."""
-    stages = funnel_order()
-    facts = build_facts(Extracts(spark, input_dir), stages)
-    return funnel.segmented_funnel(facts, stages, ["city", "product", "true_paid"])
+    stages, segment = funnel_order(), ["city", "product", "true_paid"]
+    return funnel.segmented_funnel(facts_for_totals(Extracts(spark, input_dir), segment, stages), stages, segment)
 
 
 def dashboard_filter_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """The products and cities that the dashboard's filters can offer."""
-    return funnel.filter_values(build_facts(Extracts(spark, input_dir)))
+    return funnel.filter_values(facts_for_totals(Extracts(spark, input_dir), []))
 
 
 def trend_table(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
     """All eight measures and three conversions per period; by default per monthly cohort."""
-    return trend.trend(build_facts(Extracts(spark, input_dir)), selection)
+    return trend.trend(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection)
 
 
 def trend_table_to_date(spark: SparkSession, input_dir: str, today: date = TODAY) -> DataFrame:
     """The past year's weeks, months and quarters by event date, each cut at the day that today's has reached."""
     selection = Selection.past_year(today, date_basis="event", to_date=today)
-    return trend.trend_by_grain(build_facts(Extracts(spark, input_dir)), selection)
+    return trend.trend_by_grain(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection)
 
 
 def trend_metric(
     spark: SparkSession, input_dir: str, selection: Selection = WEEKLY_ROOMS, metric: str = TRAFFIC
 ) -> DataFrame:
     """One trend column as a time series; by default the weekly traffic attributed to meeting rooms."""
-    return trend.metric_series(build_facts(Extracts(spark, input_dir)), selection, metric)
+    return trend.metric_series(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection, metric)
 
 
 def kpi_scorecard(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
     """All eight headline ratios with their health bands, or the reason why one cannot be computed."""
-    return kpis.scorecard(build_facts(Extracts(spark, input_dir), kpis.KPI_MEASURES), selection)
+    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_date", selection.date_column], kpis.KPI_MEASURES)
+    return kpis.scorecard(facts, selection)
 
 
 def kpi_visit_to_lead(spark: SparkSession, input_dir: str, selection: Selection = OFFICES) -> DataFrame:
@@ -156,4 +157,6 @@ def isr_engagement_trend(spark: SparkSession, input_dir: str, selection: Selecti
 
 
 def _kpi(spark: SparkSession, input_dir: str, selection: Selection, name: str) -> DataFrame:
-    return kpis.single_kpi(build_facts(Extracts(spark, input_dir), kpis.KPIS[name].measures), selection, name)
+    kpi = kpis.KPIS[name]
+    facts = facts_for_totals(Extracts(spark, input_dir), [kpi.applied(selection).date_column], kpi.measures)
+    return kpis.single_kpi(facts, selection, name)

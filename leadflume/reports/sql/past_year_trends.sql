@@ -1,4 +1,4 @@
--- The past year's trend for each date basis and grain, over whole periods and cut at the reporting day's place in its own.
+-- The past year's trend for each date basis and grain, over whole periods and over periods to date.
 WITH dated AS (
     SELECT measure, value, unnest(['cohort', 'event']) AS date_basis, unnest([cohort_date, funnel_date]) AS day
     FROM {{fact_funnel}}

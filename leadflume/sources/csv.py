@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadflume.sources.files import Location
-from leadflume.sources.scratch import scratch_folder
+from leadflume.sources.scratch import temporary_folder
 
 OPTIONS = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
@@ -15,7 +15,7 @@ def write_csv_file(report: DataFrame, path: str, order_by: str) -> None:
     One task writes the file, so this is for aggregated reports; the work before it stays parallel.
     """
     spark = report.sparkSession
-    folder = scratch_folder(spark, "csv")
+    folder = f"{temporary_folder(spark, 'csv')}/report"
     report.repartition(1).sortWithinPartitions(order_by).write.options(**OPTIONS).csv(folder)
     (part,) = (name for name in Location(spark, folder).names() if name.startswith("part-"))
     Location(spark, f"{folder}/{part}").copy_to(Location(spark, path))

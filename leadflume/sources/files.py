@@ -43,6 +43,13 @@ class Location:
         if self._system.exists(self._path) or not self._system.rename(pending, self._path):
             raise FileExistsError(self.path)
 
+    def make_temporary_folder(self) -> None:
+        """Create this folder, to be removed when the application ends. Raises FileExistsError if it is there."""
+        if self._system.exists(self._path):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
     def copy_to(self, target: "Location") -> None:
         """Make `target` a file with this file's content. A folder at `target` is an error and is left alone."""
         copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes

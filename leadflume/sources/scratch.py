@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadflume.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,6 +29,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder that lasts only as long as this application."""
+    folder = scratch_folder(spark, purpose)
+    Location(spark, folder).make_temporary_folder()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, cutting their lineage."""
     shared_folder(rows.sparkSession)
@@ -39,6 +48,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Use this instead of `materialize` where the result is joined again. A checkpoint inherits the size estimate of its
     plan, which compounds from join to join, whereas a table has a real size for Spark to choose the join by.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = f"{temporary_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -95,8 +95,7 @@ class Store:
 
     def latest(self) -> Version | None:
         """The newest published version, if there is one."""
-        names = Location(self.spark, f"{self.root}/{MARKERS}").names()
-        number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
+        number = max(self._numbers(), default=None)
         return None if number is None else Version(self, number, **json.loads(self.marker(number).read_text()))
 
     def current(self) -> Version:
@@ -117,16 +116,24 @@ class Store:
         return self.draft().write(tables, partition_by).publish()
 
     def superseded(self) -> list[str]:
-        """The folders of earlier and stopped runs that the current version's marker does not point into."""
+        """What a retention job may remove: older markers, and the folders that the current one does not point into."""
         current = self.current()
         in_use = self.marker(current.number).read_text()
-        runs = (VERSION_NAME.fullmatch(name) for name in sorted(Location(self.spark, self.root).names()))
-        return [f"{self.root}/{run[0]}" for run in runs if run and int(run[1]) <= current.number and run[0] not in in_use]
+        paths = [self.marker(number).path for number in self._numbers() if number < current.number]
+        for name in sorted(Location(self.spark, self.root).names()):
+            run = VERSION_NAME.fullmatch(name)
+            if run and int(run[1]) <= current.number and name not in in_use:
+                paths.append(f"{self.root}/{name}")
+        return paths
 
     def read_parts(self, parts: list[str], schema: StructType) -> DataFrame:
         """The rows of some Parquet folders below the root, as one table."""
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
 
+    def _numbers(self) -> list[int]:
+        names = Location(self.spark, f"{self.root}/{MARKERS}").names()
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
 
 def next_number(version: Version | None) -> int:
     """The number of the version that follows `version`."""

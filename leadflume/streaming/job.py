@@ -1,8 +1,10 @@
 """What the streaming jobs share: the file source, the start of a query, and the sink that survives replays."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,11 +13,13 @@ from leadflume.sources.schemas import EXTRACT_SCHEMAS
 from leadflume.sources.tables import KeyedTable
 
 BYTES_PER_BATCH = 16 * 1024**3
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch uploads only its changes, writes without reading first, and keeps a join in one store instead of four.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -28,7 +32,21 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(EXTRACT_SCHEMAS[table]).options(**limit).parquet(folder)
 
 
-class StreamJob:
+def first_occurrences(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    A streaming `dropDuplicates` has no partial step, so all copies of a hot row would travel to the one task that holds
+    its state. Repeats within each Arrow batch are therefore dropped where they are read.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_repeats, rows.schema).dropDuplicates()
+
+
+class StreamJob(ABC):
     """A streaming job and its folder.
 
     With an `interval` such as "5 minutes", a started job keeps running. Without one, it works off the files that are
@@ -41,9 +59,9 @@ class StreamJob:
         self.interval = interval
         self.rules = rules
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        raise NotImplementedError
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -64,8 +82,10 @@ def upsert_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. Those that the user has set are left alone."""
+    """A query copies the session's settings when it starts. A user who chose a state store keeps all as set."""
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    if STATE_PROVIDER not in unset:
+        unset = []
     for name in unset:
         spark.conf.set(name, STATE_SETTINGS[name])
     try:

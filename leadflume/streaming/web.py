@@ -14,7 +14,7 @@ from leadflume.operators.joins import lookup
 from leadflume.operators.reshape import fill_unspecified, union_all
 from leadflume.sources.schemas import DATE, LONG, TEXT, declare
 from leadflume.sources.tables import KeyedTable
-from leadflume.streaming.job import StreamJob, upsert_into
+from leadflume.streaming.job import StreamJob, first_occurrences, upsert_into
 
 
 class DailyVisitors(StreamJob):
@@ -37,12 +37,8 @@ class DailyVisitors(StreamJob):
         placed = fill_unspecified(in_known_city(not_null(visits, "dau_date"), geo), "product_orig")
         counts = ["visitors", "paid_visitors"]
         claimed = F.when(F.col("true_paid") == 1, F.lit(counts)).otherwise(F.lit(counts[:1]))
-        totals = (
-            placed.select(*self.KEY, "anonymous_id", F.explode(claimed).alias("claim"))
-            .dropDuplicates()
-            .groupBy(*self.KEY)
-            .agg(*_claim_counts(counts))
-        )
+        claims = placed.select(*self.KEY, "anonymous_id", F.explode(claimed).alias("claim"))
+        totals = first_occurrences(claims).groupBy(*self.KEY).agg(*_claim_counts(counts))
         return self._start(totals.writeStream.outputMode("update").foreachBatch(upsert_into(self.table)))
 
     def read(self) -> DataFrame:
@@ -129,7 +125,7 @@ class SessionMarkets(StreamJob):
                 dated.select("visit_id", F.lit("visits").alias("claim")),
             ]
         )
-        matches = days.dropDuplicates().join(claims.dropDuplicates(), "visit_id")
+        matches = first_occurrences(days).join(first_occurrences(claims), "visit_id")
         return self._start(matches.writeStream.foreachBatch(self._apply))
 
     def read(self) -> DataFrame:

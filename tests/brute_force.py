@@ -24,7 +24,7 @@ def move_counts(paths: Iterable[list[Hashable]]) -> dict[Hashable, Counter]:
 
 
 def chances_of(moves: dict[Hashable, Counter], goal: Hashable, removed: Hashable = None) -> dict[Hashable, float]:
-    """Each state's chance of reaching the goal without entering `removed`, by repeating the equations until they hold."""
+    """Each state's chance of reaching the goal without entering `removed`, by plain iteration."""
     chance = {state: float(state == goal) for state in moves}
     while True:
         previous = dict(chance)

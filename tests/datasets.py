@@ -82,6 +82,7 @@ PAGES = [
     *["/", "/", "/pricing", "/thank-you", "/thank-you?ref=1", "/Thank-you", "?bare", "/blog?city=london"],
     *["/dallas", "/Dallas", "/orange-county", "/orange\ncounty", "/orangecounty", "/st-mary-and-park-district"],
 ]
+EMAILS = ["", "  ", "p{}@example.com", " P{}@Example.com "]
 CAMPAIGNS = ["us-dallas-team", " US-Dallas-Team ", "uk-london-meet", "irvine-london-share-meet", "brand", ""]
 EDGE_DAYS = [
     *["2024-02-12", "2024-02-13", "2024-02-29", "2024-03-31", "2024-06-30", "2024-07-01", "2024-12-31", "2025-01-01"],
@@ -151,7 +152,7 @@ def awkward_rows(seed: int) -> dict[str, list]:
         "digital_channel": one_of("Paid", "Paid", "paid", "Organic"),
         "location": one_of(*(row[0] for row in AWKWARD_GEO), "US_Dallas_01", "us_dallas_01"),
         "acquisition_source": one_of("Web form", "Tour request", "Rep OUTREACH"),
-        "email": lambda: chance.choice(["", "  ", "p{}@example.com", " P{}@Example.com "]).format(chance.randrange(150)),
+        "email": lambda: chance.choice(EMAILS).format(chance.randrange(150)),
         "service_interest": one_of("Private office", "Day desk ", 'Other, "details":\nline two', ""),
         "pipeline_stage": one_of("Closed Won", "Closed Won", "Closed Won", "Closed Lost", "closed won", "Proposal"),
         "lease_term": one_of(None, -1, 0, 1, 3, 12, 36),

@@ -107,14 +107,15 @@ def test_city_overlap_is_within_its_bounds(spark, folder):
 
 def test_sketches_hold_their_bounds_beyond_what_they_can_count_exactly(spark):
     visits = spark.range(0, 3_000_000, 1, 8).selectExpr(
-        "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1001 = 1 THEN 'light' ELSE string(id % 2000000) END AS anonymous_id",
+        "IF(id % 500 = 0, 'heavy', IF(id % 1001 = 1, 'light', string(id % 2000000))) AS anonymous_id",
         "IF(id < 1500000, 'Dallas', 'London') AS city",
         "DATE '2024-01-01' AS dau_date",
     )
     geo = frame(spark, "geo", AWKWARD_GEO)
     ((_, _, either, shared),) = rows_of(audience.city_overlap(visits, geo))
     assert either == pytest.approx(1_995_000, rel=0.01) and shared == pytest.approx(996_000, abs=19_950)
-    assert {row.visitors == pytest.approx(1_995_000, rel=0.05) for row in audience.reach(audience.daily_sketches(visits, geo)).where("city IS NULL").collect()} == {True}
+    overall = audience.reach(audience.daily_sketches(visits, geo)).where("city IS NULL")
+    assert [row.visitors for row in overall.collect()] == pytest.approx([1_995_000] * 3, rel=0.05)
     ((_, visitor, rows, month_rows),) = rows_of(audience.heavy_visitors(visits))
     assert (visitor, rows, month_rows) == ("heavy", pytest.approx(6000, abs=3000), 3_000_000)
 
@@ -140,8 +141,11 @@ def test_heavy_visitors_are_all_found_and_light_ones_are_not(spark, folder):
 
 
 def test_estimated_task_times_are_within_one_percent_of_their_rank(spark, folder):
-    times = "SELECT isr_review, list(time_to_first_completed_task) FROM isr_summary"
-    exact = dict(run_sql(folder, f"{times} WHERE isr_review NOTNULL AND isfinite(time_to_first_completed_task) GROUP BY 1"))
+    times = """
+        SELECT isr_review, list(time_to_first_completed_task) FROM isr_summary
+        WHERE isr_review IS NOT NULL AND isfinite(time_to_first_completed_task) GROUP BY 1
+    """
+    exact = dict(run_sql(folder, times))
     found = rows_of(approx_task_time_quartiles(spark, folder))
     assert {row[0]: row[1] for row in found} == {outcome: len(values) for outcome, values in exact.items()}
     for outcome, n, *estimates in found:

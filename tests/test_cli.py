@@ -1,9 +1,12 @@
 """The command line, from extracts to delivered reports."""
 
+import shutil
+
 import pytest
 
 from leadflume.cli import main
 from leadflume.sources.store import Store
+from leadflume.streaming.crm import DealFacts
 from tests.support import rows_of
 
 
@@ -22,7 +25,7 @@ def test_a_day_of_scheduled_jobs(spark, leadflume, worked, tmp_path):
     assert leadflume(f"{refresh} 2024-04-10T06:00") == "Rebuilt; data updated 2024-04-10 06:00:00\n"
     assert leadflume(f"{refresh} 2024-04-10T18:00") == "Still fresh; data updated 2024-04-10 06:00:00\n"
     assert leadflume(f"{refresh} 2024-04-10T18:00 --max-age-hours 6").startswith("Rebuilt")
-    assert len(leadflume(f"superseded --folder {tmp_path}/snapshot").splitlines()) == 1
+    assert len(leadflume(f"superseded --folder {tmp_path}/snapshot").splitlines()) == 2
 
     selection = "--today 2024-04-10 --products Team --attribution explicit --date-basis event"
     leadflume(f"report {snapshot} --output {tmp_path}/results {selection} --tour-basis created")
@@ -43,6 +46,20 @@ def test_validation_can_stop_a_schedule(leadflume, worked, tmp_path):
         leadflume(f"{validate} --max-share 0.2")
 
 
+def test_late_rows_are_merged(leadflume, worked, tmp_path):
+    assert "total_after" in leadflume(f"merge --input {worked} --output {tmp_path} --since 2024-12-01")
+    assert {path.name for path in tmp_path.iterdir()} == {"spend", "traffic", "cohorts"}
+
+
+def test_a_stream_picks_up_each_new_file_once(spark, leadflume, worked, tmp_path):
+    deliveries = tmp_path / "extracts" / "deals.parquet"
+    deliveries.mkdir(parents=True)
+    for number in (1, 2):
+        shutil.copy(f"{worked}/deals.parquet", deliveries / f"{number}.parquet")
+        leadflume(f"stream deal-facts --input {deliveries.parent} --output {tmp_path}/facts")
+        assert DealFacts(spark, f"{tmp_path}/facts").read().count() == 18 * number
+
+
 def test_a_query_is_shown_or_published(spark, leadflume, worked, tmp_path):
     assert "deal_revenue" in leadflume(f"run kpi_roas --input {worked}")
     leadflume(f"run fact_won --input {worked} --output {tmp_path}")

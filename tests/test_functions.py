@@ -103,13 +103,20 @@ def test_meeting_types(values):
 
 def test_text_helpers(values):
     assert values(text.strip_brand(string("Acme Team;Acme Meet"), "Acme ")) == ("Team;Meet",)
-    assert values(text.contains_any(string("Dallas"), ["D.llas", "%"]), text.mentions(string(None), "a")) == (False,) * 2
+    assert values(text.contains_any(string("Dallas"), ["D.llas", "%"])) == (False,)
+    assert values(text.mentions(string(None), "a")) == (False,)
     assert values(text.page_of(string("/a?b?c")), text.page_of(string("?b"))) == ("/a", "")
 
 
 @pytest.mark.parametrize(
     ("part", "whole", "figure", "label"),
-    [(1, 16, 6.2, "6.3%"), (17, 2000, 0.8, "0.9%"), (3, 16, 18.8, "18.8%"), (25, 2, 1250, "1250.0%"), (1, 0, None, None)],
+    [
+        (1, 16, 6.2, "6.3%"),
+        (17, 2000, 0.8, "0.9%"),
+        (3, 16, 18.8, "18.8%"),
+        (25, 2, 1250, "1250.0%"),
+        (1, 0, None, None),
+    ],
 )
 def test_figures_send_ties_to_even_and_labels_away_from_zero(values, part, whole, figure, label):
     operands = F.lit(part), F.lit(whole)

@@ -73,9 +73,10 @@ def test_product_weights_do_as_well_as_the_commonest_product_of_the_answer(spark
 
     found = rows_of(queries.lead_product_model(spark, sample))
     assert all(min(row[2:]) > 0 and sum(row[2:]) == pytest.approx(1) for row in found)
-    stated = [(answers[contacts[lead]["service_interest"]], product, weights) for lead, product, *weights in found if product]
-    baseline = fmean(max(PRODUCTS, key=counts.__getitem__) == product for counts, product, _ in stated)
-    assert fmean(PRODUCTS[np.argmax(weights)] == product for _, product, weights in stated) > baseline - 0.02
+    stated = [row for row in found if row[1] is not None]
+    usual = {lead: max(PRODUCTS, key=answers[row["service_interest"]].__getitem__) for lead, row in contacts.items()}
+    baseline = fmean(usual[lead] == product for lead, product, *_ in stated)
+    assert fmean(PRODUCTS[np.argmax(weights)] == product for _, product, *weights in stated) > baseline - 0.02
 
 
 def test_predicted_terms_beat_the_defaults(spark, sample):
@@ -90,13 +91,11 @@ def test_later_outcomes_do_not_reach_the_models(spark, awkward, tmp_path):
 
     contacts, deals = read_rows(awkward, "contacts"), read_rows(awkward, "deals")
     later_leads = {row["contact_id"] for row in contacts if is_later(row)}
-    altered_deals = [
-        row | ({"pipeline_stage": "Closed Lost"} if row["contact_id"] in later_leads else {})
-        | ({"lease_term": 99} if is_later(row) else {})
-        for row in deals
-    ]
-    altered = write_extracts(tmp_path / "deals", contacts=contacts, deals=altered_deals)
-    relabelled = write_extracts(tmp_path / "leads", contacts=[row | {"product": "Meet"} if is_later(row) else row for row in contacts])
+    deals = [row | {"pipeline_stage": "Closed Lost"} if row["contact_id"] in later_leads else row for row in deals]
+    deals = [row | {"lease_term": 99} if is_later(row) else row for row in deals]
+    altered = write_extracts(tmp_path / "deals", contacts=contacts, deals=deals)
+    contacts = [row | {"product": "Meet"} if is_later(row) else row for row in contacts]
+    relabelled = write_extracts(tmp_path / "leads", contacts=contacts)
     for query, outcome, folder in [
         (queries.lead_win_score, "won", altered),
         (queries.lease_term_model, "lease_term", altered),
@@ -215,7 +214,8 @@ def test_the_forecast_holds_up_against_the_mean_of_half_a_year(spark, scale):
 
     found = rows_of(queries.weekly_traffic_forecast(spark, folder))
     assert_same_rows([row[:3] for row in found], [(c, week, traffic[c, week]) for c in cities for week in weeks[26:]])
-    baseline = fmean(abs(float(actual) - fmean(traffic[city, week] for week in weeks[:26])) for city, _, actual, _ in found)
+    usual = {city: fmean(traffic[city, week] for week in weeks[:26]) for city in cities}
+    baseline = fmean(abs(float(actual) - usual[city]) for city, _, actual, _ in found)
     assert fmean(abs(float(actual) - predicted) for _, _, actual, predicted in found) < 1.1 * baseline
 
 
@@ -224,7 +224,8 @@ def test_the_forecast_ignores_the_future_and_a_spike(spark):
     rows += [(59, "web_traffic", "London", 40), (61, "web_traffic", "Irvine", 40)]
     found = forecast.forecast_traffic(weekly_facts(spark, rows), MONDAY + timedelta(weeks=60)).collect()
     assert Counter(row.city for row in found) == {"Dallas": 8, "London": 8}
-    assert all(100 <= row.forecast < 125 if row.city == "Dallas" else row.forecast == pytest.approx(40) for row in found)
+    assert all(100 <= row.forecast < 125 for row in found if row.city == "Dallas")
+    assert all(row.forecast == pytest.approx(40) for row in found if row.city == "London")
 
 
 @pytest.mark.parametrize("data", ["awkward", "sample"])
@@ -243,7 +244,7 @@ def test_segments_are_tighter_than_the_groups_they_start_from(spark, request, da
     points = np.column_stack([np.log(active), np.log1p(span), paid])
 
     def spread(labels):
-        return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
+        return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
 
     assert set(segment) <= {0, 1, 2, 3}
     assert spread(segment) <= spread(np.select([span > 14, span > 0], [3, 2], paid))

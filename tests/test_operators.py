@@ -52,20 +52,22 @@ def test_exact_quantiles_of_any_distribution(spark):
     }
     points = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "greatest": 1.0}
     rows = frame(spark, "name string, x double", [(name, x) for name, values in samples.items() for x in values])
-    found = {name: rest for name, *rest in rows_of(exact_quantiles(value_counts(rows, ["name"], "x"), ["name"], points))}
+    quantiles = exact_quantiles(value_counts(rows, ["name"], "x"), ["name"], points)
+    found = {name: rest for name, *rest in rows_of(quantiles)}
     for name, values in samples.items():
         assert found[name] == pytest.approx([len(values), *np.quantile(values, list(points.values()))], rel=1e-14)
 
 
 def test_totals_in_force_equal_a_day_by_day_count(spark):
     chance, origin = random.Random(2), date(2024, 2, 20)
-    spans = [(chance.choice("ab"), chance.randrange(40), chance.randrange(-2, 6), chance.randrange(9)) for _ in range(30)]
-    expected = defaultdict(int)
-    for group, first, length, value in spans:
-        for offset in range(first, first + length):
-            expected[group, origin + timedelta(offset)] += value
+    dated, expected = [], defaultdict(int)
+    for _ in range(30):
+        group, first = chance.choice("ab"), origin + timedelta(chance.randrange(40))
+        length, value = chance.randrange(-2, 6), chance.randrange(9)
+        dated.append((group, first, first + timedelta(length), value))
+        for offset in range(length):
+            expected[group, first + timedelta(offset)] += value
 
-    dated = [(group, origin + timedelta(first), origin + timedelta(first + n), value) for group, first, n, value in spans]
     odd = [("a", None, origin, 5), ("a", origin, None, 5), ("b", origin, origin + timedelta(9), None)]
     rows = frame(spark, "name string, first date, end date, value int", dated + odd)
     totals = rows_of(totals_in_force(rows, ["name"], [Span(F.col("first"), F.col("end"), {"value": F.col("value")})]))
@@ -86,13 +88,15 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     found = defaultdict(set)
     for node, component in rows_of(connected_components(frame(spark, "a long, b long", edges))):
         found[component].add(node)
-    expected = {group for group in groups_of({node for edge in edges for node in edge}, edges).values() if len(group) > 1}
+    groups = groups_of({node for edge in edges for node in edge}, edges)
+    expected = {group for group in groups.values() if len(group) > 1}
     assert {frozenset(nodes) for nodes in found.values()} == expected
     assert all(component in nodes for component, nodes in found.items())
 
 
 def test_a_group_gives_no_more_edges_than_members(spark):
-    members = frame(spark, "node long, team string", [*((n, "big") for n in range(100)), (200, "solo"), (1, None), (9, None)])
+    rows = [*((node, "big") for node in range(100)), (200, "solo"), (1, None), (9, None)]
+    members = frame(spark, "node long, team string", rows)
     assert_same_rows(star_edges(members, "node", "team"), [(0, node) for node in range(100)])
 
 

@@ -102,7 +102,8 @@ def test_the_trend_export_is_one_formatted_file(spark, worked, tmp_path):
 
 def test_failing_rows_are_kept_whole_with_their_rule(spark, worked, tmp_path):
     quality.validate_extracts(Extracts(spark, worked), tmp_path)
-    failures = {(table, rule): json.loads(row) for table, rule, row in rows_of(Store(spark, tmp_path).current().read("failures"))}
+    stored = rows_of(Store(spark, tmp_path).current().read("failures"))
+    failures = {(table, rule): json.loads(record) for table, rule, record in stored}
     assert failures.keys() == {("visits", "unknown_city"), ("contacts", "unknown_location")}
     assert failures["visits", "unknown_city"].items() >= {"anonymous_id": "b", "city": "Berlin", "unit": None}.items()
 
@@ -142,7 +143,8 @@ def test_rows_that_arrive_later_in_the_open_quarter_are_merged(spark, tmp_path):
     cohorts.catch_up(frame(spark, "visits", known))
     cohorts.catch_up(frame(spark, "visits", known + late))
     first, second = date(2024, 1, 1), date(2024, 4, 1)
-    assert_same_rows(cohorts.table.read(), [("a", date(2024, 3, 1), first, second), ("b", date(2024, 3, 2), second, None)])
+    expected = [("a", date(2024, 3, 1), first, second), ("b", date(2024, 3, 2), second, None)]
+    assert_same_rows(cohorts.table.read(), expected)
 
 
 def test_merged_traffic_equals_a_rebuild_despite_a_stop_and_a_repeat(spark, awkward, tmp_path):

@@ -68,7 +68,10 @@ def test_attribution_decides_what_a_product_filter_keeps(facts, attribution, lea
     [
         (
             {},
-            [(JANUARY, 300, 3, 2, 1, 1, 1, 1, 1200, 2 / 3, 0.5, 0.5), (FEBRUARY, 300, 2, 1, 1, 0, 0, 1, 300, 0.5, 1, 1)],
+            [
+                (JANUARY, 300, 3, 2, 1, 1, 1, 1, 1200, 2 / 3, 0.5, 0.5),
+                (FEBRUARY, 300, 2, 1, 1, 0, 0, 1, 300, 0.5, 1, 1),
+            ],
         ),
         (
             {"date_basis": "event"},

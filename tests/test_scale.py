@@ -67,7 +67,9 @@ def test_a_crowded_meeting_or_a_busy_agent_is_split_across_tasks(spark, settings
     ids, moment = spark.range(0, 90_000, 1, 8), "CAST(timestamp_seconds(hash(id)) AS timestamp_ntz)"
     links = {"engagement_id": "xxhash64(id)", "contact_id": "xxhash64(id)", hot: "xxhash64(IF(id % 3 = 0, 0, id))"}
     tables = {
-        "meetings": ids.selectExpr("xxhash64(id) AS engagement_id", "'excited for your tour' AS title", f"{moment} AS start_time"),
+        "meetings": ids.selectExpr(
+            "xxhash64(id) AS engagement_id", "'excited for your tour' AS title", f"{moment} AS start_time"
+        ),
         "engagements": ids.selectExpr("xxhash64(id) AS id", f"{moment} AS created_at"),
         "meeting_contacts": ids.selectExpr(*(f"{value} AS {name}" for name, value in links.items())),
     }

@@ -1,6 +1,6 @@
 """Reading and storing: schemas, published versions, changing tables, CSV and the warehouse."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from leadflume import Extracts, Rules
 from leadflume.facts.meetings import meeting_extract
+from leadflume.facts.queries import fact_tours
+from leadflume.plans.snapshot import read_snapshot, refresh_snapshot
 from leadflume.sources.csv import read_csv_file, write_csv_file
 from leadflume.sources.extracts import read_extract
 from leadflume.sources.schemas import DATE, LONG, TEXT, SchemaError, declare
@@ -20,7 +22,7 @@ from leadflume.sources.scratch import scratch_table, shared_folder
 from leadflume.sources.store import Store
 from leadflume.sources.tables import KeyedTable, MonthlyTable
 from leadflume.sources.warehouse import Warehouse, meeting_tables
-from tests.support import assert_same_rows, file_states, frame, rows_of
+from tests.support import assert_same_rows, file_states, frame, read_rows, rows_of, write_extracts
 
 COUNTS = declare(key=TEXT, latest=LONG, total=LONG)
 MONTHLY = declare(start=DATE, value=LONG)
@@ -50,7 +52,8 @@ def test_an_instant_is_read_as_its_utc_clock_time(spark, tmp_path, settings):
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in name for name in scratch_table(spark.range(3)).inputFiles())
+    files = scratch_table(spark.range(3)).inputFiles()
+    assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -70,7 +73,7 @@ def test_only_published_versions_are_seen(spark, tmp_path):
 
     store.replace({"numbers": spark.range(3)})
     assert (first.read("numbers").count(), store.current().read("numbers").count()) == (1, 3)
-    assert store.superseded() == [first.folder, stopped.folder]
+    assert store.superseded() == [store.marker(0).path, first.folder, stopped.folder]
     with pytest.raises(FileExistsError):
         stopped.publish()
     assert store.current().read("numbers").count() == 3
@@ -85,7 +88,8 @@ def test_upserts_merge_by_key_survive_compaction_and_apply_once(spark, tmp_path)
         assert not table.upsert(frame(spark, COUNTS, rows), number)
     assert_same_rows(table.read(), [("a", 1, 111), ("b", 1, 1), (None, None, 11)])
     assert_same_rows(table.read(only=frame(spark, "key string", [(None,), ("c",)])), [(None, None, 11)])
-    assert len(table.store.superseded()) == 4
+    unneeded = table.store.superseded()
+    assert len(unneeded) == 8 and not any(path in name for path in unneeded for name in table.read().inputFiles())
 
 
 def test_months_are_replaced_added_and_emptied_without_touching_any_file(spark, tmp_path):
@@ -132,6 +136,13 @@ def test_the_warehouse_gives_the_same_extract_as_the_files(spark, awkward, wareh
     assert_same_rows(meeting_extract(meeting_tables(spark, warehouse, rules), rules), expected)
 
 
+def test_a_snapshot_can_take_its_meetings_from_the_warehouse(spark, awkward, warehouse, tmp_path):
+    files = write_extracts(tmp_path / "files", contacts=read_rows(awkward, "contacts"), geo=read_rows(awkward, "geo"))
+    refresh_snapshot(spark, files, tmp_path / "snapshot", datetime(2025, 2, 13), warehouse=warehouse)
+    tours = read_snapshot(spark, tmp_path / "snapshot").facts.where("measure != 'leads'")
+    assert_same_rows(tours, fact_tours(spark, awkward))
+
+
 def test_a_parallel_read_neither_loses_nor_doubles_rows(spark, awkward, warehouse):
     links = warehouse.read_query(spark, "SELECT engagement_id, contact_id FROM meeting_contacts", "contact_id")
     assert links.rdd.getNumPartitions() == 3
