@@ -17,7 +17,7 @@ from leadflume.operators.reshape import union_all
 from leadflume.rules import BOOKING_PAGE
 
 UNTRACKED = "untracked"
-HITS_PER_STRETCH = 1024
+HITS_PER_STRETCH = 128
 NEGLIGIBLE_EFFECT = 1e-9
 
 # The ends of a visitor's path. Channels are lower-cased, so none can be taken for these.

@@ -1,6 +1,7 @@
 """The command line: `python -m leadflume COMMAND`, or this file under spark-submit."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -12,7 +13,9 @@ from leadflume import catalog
 from leadflume.functions.calendar import GRAINS
 from leadflume.plans import dashboard, quality
 from leadflume.plans import queries as jobs
+from leadflume.plans.cube import publish_cube
 from leadflume.plans.snapshot import MAX_AGE, read_snapshot, refresh_snapshot
+from leadflume.presets import PAST_YEAR, TODAY
 from leadflume.selection import DATE_COLUMNS, PRODUCT_COLUMNS, TOUR_MEASURES, Selection
 from leadflume.session import build_session
 from leadflume.sources.extracts import Extracts
@@ -63,8 +66,8 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def cube(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the snapshot's totals for every date basis, grain, city and product."""
-    totals = dashboard.totals_cube(read_snapshot(spark, options.snapshot).facts)
-    print(Store(spark, options.output).replace({"totals": totals}).folder)
+    publish_cube(read_snapshot(spark, options.snapshot).facts, options.output)
+    print(Store(spark, options.output).current().folder)
 
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,7 +102,8 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query; show its first rows, or publish all of them."""
-    result = catalog.QUERIES[options.query](spark, options.input)
+    query = catalog.QUERIES[options.query]
+    result = query(spark, options.input, **_query_arguments(query, options))
     if options.output:
         print(Store(spark, options.output).replace({options.query: result}).folder)
     else:
@@ -152,10 +156,11 @@ def _parser() -> argparse.ArgumentParser:
     running = command(run, "input", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     running.add_argument("query", choices=catalog.QUERIES, metavar="QUERY")
     running.add_argument("--output", help=PATHS["output"])
+    _add_selection(running, today=None)
     return parser
 
 
-def _add_selection(parser: argparse.ArgumentParser, today: date) -> None:
+def _add_selection(parser: argparse.ArgumentParser, today: date | None) -> None:
     parser.add_argument("--today", type=date.fromisoformat, default=today, help="the reporting day")
     parser.add_argument("--start", type=date.fromisoformat, help="by default a year before the reporting day")
     parser.add_argument("--end", type=date.fromisoformat, help="by default the day before the reporting day")
@@ -166,10 +171,29 @@ def _add_selection(parser: argparse.ArgumentParser, today: date) -> None:
         parser.add_argument(f"--{switch.replace('_', '-')}", choices=list(choices))
 
 
-def _selection(options: argparse.Namespace) -> Selection:
+def _choices(options: argparse.Namespace) -> dict[str, object]:
     given = {name: getattr(options, name) for name in ("start", "end", "products", "cities", *SWITCHES)}
-    default = Selection.past_year(options.today, to_date=options.today if options.to_date else None)
-    return replace(default, **{name: value for name, value in given.items() if value is not None})
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _selection(options: argparse.Namespace, default: Selection = PAST_YEAR) -> Selection:
+    """`default`, moved to the year before `--today` if there is one, and changed by the other options."""
+    if options.today is not None:
+        year = Selection.past_year(options.today)
+        default = replace(default, start=year.start, end=year.end)
+    return replace(default, to_date=(options.today or TODAY) if options.to_date else None, **_choices(options))
+
+
+def _query_arguments(query: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """The options as a query's arguments. An option that the query has no use for is an error."""
+    parameters = inspect.signature(query).parameters
+    if "selection" in parameters:
+        return {"selection": _selection(options, parameters["selection"].default)}
+    days = {"today": options.today, "through": options.today - timedelta(days=1)} if options.today else {}
+    arguments = {name: day for name, day in days.items() if name in parameters}
+    if _choices(options) or options.to_date or (days and not arguments):
+        raise SystemExit(f"{options.query} cannot be narrowed by these options")
+    return arguments
 
 
 def _preview(result: DataFrame) -> None:

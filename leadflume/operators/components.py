@@ -1,11 +1,11 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every node merges into the neighbour, or itself, with the lowest hash. That removes a constant share of
-the nodes in expectation, whatever the graph's shape, so a chain of any length takes a logarithmic number of passes and
-each pass is cheaper than the last. Hubs only meet partial aggregates and joins that can be split.
+In each pass every node merges into the node with the lowest hash within two hops. That removes a constant share of the
+nodes in expectation, whatever the graph's shape, so a chain of any length takes a logarithmic number of passes, a hub
+takes one, and each pass is cheaper than the last. Hubs only meet partial aggregates and joins that can be split.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflume.operators.joins import lookup
@@ -23,12 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = scratch_table(_simplified(edges))
     merges = []
     while not merges or not edges.isEmpty():
-        merged = scratch_table(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = lookup(edges, merged.withColumnRenamed("node", end), end, "inner")
-            edges = edges.drop(end).withColumnRenamed("component", end)
-        edges = scratch_table(_simplified(edges))
+        merges.append(scratch_table(_lowest_within_two_hops(edges, seed=len(merges))))
+        edges = scratch_table(_contracted(edges, merges[-1]))
 
     components = merges.pop()
     for merged in reversed(merges):
@@ -37,14 +33,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _lowest_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
 
+    lowest = F.min_by("component", rank("component")).alias("component")
+    directed = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    lower_end = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    one_hop = directed.withColumn("component", lower_end).groupBy("neighbour").agg(lowest)
+    return lookup(directed, one_hop, "neighbour", "inner").groupBy("node").agg(lowest)
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(column: str):
-        return F.xxhash64(F.lit(seed), column)
 
-    lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-    return ends.groupBy("node").agg(F.min_by("lower", rank("lower")).alias("component"))
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = lookup(edges, merged.toDF(end, f"new_{end}"), end, "inner")
+    return _simplified(edges.selectExpr("new_a AS a", "new_b AS b"))
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -1,18 +1,16 @@
 """Delivering the dashboard's results from a stored snapshot."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from leadflume.functions.calendar import each_grain, period_start
-from leadflume.functions.numbers import total, total_or_zero
-from leadflume.operators.filters import not_null
 from leadflume.operators.reshape import union_all, unpivot
 from leadflume.plans.snapshot import Snapshot, read_snapshot
 from leadflume.reports import funnel, kpis, sales_reps, trend
-from leadflume.selection import DATE_COLUMNS, Selection
+from leadflume.selection import Selection
 from leadflume.sources.csv import read_csv_file, write_csv_file
 from leadflume.sources.schemas import DATE, LONG, TEXT, declare
 from leadflume.sources.store import Store, Version
@@ -41,8 +39,13 @@ def dashboard_results(snapshot: Snapshot, selection: Selection) -> dict[str, Dat
 
 
 def deliver_dashboard(spark: SparkSession, snapshot_dir: str, selection: Selection, output_dir: str) -> Version:
-    """Answer a selection from the snapshot alone, and publish each result as its own table."""
-    return Store(spark, output_dir).replace(dashboard_results(read_snapshot(spark, snapshot_dir), selection))
+    """Answer a selection from the snapshot alone, and publish each result as its own table.
+
+    The version's notes record the selection and when its data was updated, for the dashboard to show.
+    """
+    snapshot = read_snapshot(spark, snapshot_dir)
+    written = Store(spark, output_dir).draft().write(dashboard_results(snapshot, selection))
+    return written.publish(selection=asdict(selection), data_updated=snapshot.built_at)
 
 
 def long_form(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,22 +67,3 @@ def export_trend(facts: DataFrame, selection: Selection, path: str) -> DataFrame
     """Write the formatted trend to the CSV file `path`, in place of any earlier export, and read it back."""
     write_csv_file(trend.formatted(trend.trend(facts, selection)), path, order_by="timespan")
     return read_csv_file(facts.sparkSession, path, TREND_CSV_SCHEMA)
-
-
-def totals_cube(facts: DataFrame) -> DataFrame:
-    """Each measure's total for every date basis, grain, period, city and product; a null city or product means all.
-
-    Facts are reduced to daily totals first, so the twelve combinations of grain and subtotal multiply only those.
-    """
-    dated = unpivot(facts, DATE_COLUMNS, "date_basis", "day")
-    daily = (
-        not_null(dated, "day")
-        .groupBy("date_basis", "day", "measure", "city", "product")
-        .agg(total("value").alias("value"))
-        .withColumn("grain", each_grain())
-        .withColumn("timespan", period_start(F.col("day"), F.col("grain")))
-    )
-    period = ["date_basis", "grain", "timespan", "measure"]
-    details = [["city", "product"], ["city"], ["product"], []]
-    cells = daily.groupingSets([period + detail for detail in details], *period, "city", "product")
-    return cells.agg(total_or_zero("value").alias("total"))

@@ -1,6 +1,9 @@
-"""Checks around a rebuild: which source rows the facts will mishandle, and whether the facts add up."""
+"""Checks around a rebuild: which rows the facts will mishandle, how late rows come, and whether totals add up."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflume.facts.geography import places
@@ -8,12 +11,14 @@ from leadflume.facts.spend import day_cost
 from leadflume.facts.table import build_events
 from leadflume.functions.allocation import visit_credit
 from leadflume.functions.numbers import AMOUNT, or_zero, total, total_or_zero
+from leadflume.operators.filters import not_null
 from leadflume.operators.joins import broadcast_if_small, lookup
 from leadflume.operators.reshape import union_all
 from leadflume.rules import CLOSED_WON, DEFAULT_RULES, MEASURES, SPEND, Rules
 from leadflume.sources.extracts import Tables
 from leadflume.sources.store import Store
 
+DATED_DELIVERIES = {"spend": "campaign_date", "visits": "dau_date"}
 RECORD_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -22,26 +27,21 @@ def validate_extracts(tables: Tables, review_dir: str) -> DataFrame:
 
     The rows themselves are published in `review_dir` as the table `failures`: (table_name, rule, record as JSON).
     """
-    spark, checks = tables["geo"].sparkSession, _checks(tables)
-    failures = union_all(
-        rows.select(F.explode(F.array_compact(F.array(*_names_where(rules)))).alias("rule"), "*").select(
-            F.lit(table).alias("table_name"),
-            "rule",
-            F.to_json(F.struct(*tables[table].columns), RECORD_FORMAT).alias("record"),
-        )
-        for table, (rows, rules) in checks.items()
-    )
-    published = Store(spark, review_dir).replace({"failures": failures}, {"failures": "table_name"})
-
+    failures, checked = [], []
+    for table, (rows, conditions) in _conditions(tables).items():
+        name = F.lit(table).alias("table_name")
+        broken = F.array(*(F.when(condition, rule) for rule, condition in conditions.items()))
+        failing = not_null(rows.where(reduce(or_, conditions.values())).withColumn("rule", F.explode(broken)), "rule")
+        record = F.to_json(F.struct(*tables[table].columns), RECORD_FORMAT)
+        failures.append(failing.select(name, "rule", record.alias("record")))
+        size = tables[table].agg(name, F.count("*").alias("checked_rows"))
+        checked.append(size.withColumn("rule", F.explode(F.lit(list(conditions)))))
+
+    store = Store(tables["geo"].sparkSession, review_dir)
+    stored = store.replace({"failures": union_all(failures)}, partition_by={"failures": "table_name"}).read("failures")
     key = ["table_name", "rule"]
-    checked = union_all(
-        tables[table]
-        .agg(F.count("*").alias("checked_rows"))
-        .select(F.lit(table).alias("table_name"), F.explode(F.lit(list(rules))).alias("rule"), "checked_rows")
-        for table, (_, rules) in checks.items()
-    )
-    failed = published.read("failures").groupBy(*key).count()
-    return checked.join(failed, key, "left").select(*key, "checked_rows", or_zero("count").alias("failed_rows"))
+    counts = union_all(checked).join(stored.groupBy(*key).count(), key, "left")
+    return counts.select(*key, "checked_rows", or_zero("count").alias("failed_rows"))
 
 
 def reconcile(facts: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -71,7 +71,20 @@ def reconcile(facts: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def _checks(tables: Tables) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
+def arrival_delays(tables: Tables) -> DataFrame:
+    """Per table and number of `days_late`: its dated rows, and the share of all that had arrived by then."""
+    delays = union_all(
+        not_null(tables[table], day).select(
+            F.lit(table).alias("table_name"), F.greatest(F.datediff("received_at", day), F.lit(0)).alias("days_late")
+        )
+        for table, day in DATED_DELIVERIES.items()
+    )
+    table, rows = Window.partitionBy("table_name"), F.sum("row_count")
+    counts = delays.groupBy("table_name", "days_late").agg(F.count("*").alias("row_count"))
+    return counts.withColumn("arrived_share", rows.over(table.orderBy("days_late")) / rows.over(table))
+
+
+def _conditions(tables: Tables) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
     """Per table: its rows, and for each rule the condition on which a row fails."""
     place_counts = places(tables["geo"]).groupBy("city").count()
     known_cities = broadcast_if_small(place_counts.select("city"))
@@ -111,7 +124,3 @@ def _checks(tables: Tables) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
 
 def _matched(rows: DataFrame, column: str, unique_keys: DataFrame) -> DataFrame:
     return lookup(rows, unique_keys.toDF(column).withColumn("matched", F.lit(True)), column)
-
-
-def _names_where(conditions: dict[str, Column]) -> list[Column]:
-    return [F.when(condition, name) for name, condition in conditions.items()]

@@ -3,14 +3,14 @@
 Each writes below `output_dir`; without one, it takes a new folder in the cluster's shared working space.
 """
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflume.facts.table import build_facts, facts_for_totals
 from leadflume.functions.calendar import clock_time
-from leadflume.plans import dashboard, enrichment, quality
+from leadflume.plans import cube, dashboard, enrichment, quality
 from leadflume.plans.snapshot import read_snapshot, write_snapshot
 from leadflume.plans.spend_backfill import StoredSpend, month_changes
 from leadflume.plans.traffic_merge import StoredTraffic, changed_totals
@@ -23,6 +23,9 @@ from leadflume.sources.store import Store
 
 START_OF_TODAY = datetime.combine(TODAY, time())
 WEEKLY_BY_EVENT_DATE = past_year(date_basis="event", grain="week")
+LONDON_OFFICE_QUARTERS = Selection(
+    date(2024, 1, 1), date(2024, 12, 31), products=("Team",), cities=("London",), grain="quarter"
+)
 
 
 def funnel_snapshot_build(
@@ -46,8 +49,15 @@ def dashboard_report_run(
 
 def dashboard_cube(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store measure totals for every date basis, grain, city and product, so that selections need no fact scan."""
-    cube = dashboard.totals_cube(facts_for_totals(Extracts(spark, input_dir), ["funnel_date", "cohort_date"]))
-    return Store(spark, output_dir or scratch_folder(spark, "cube")).replace({"totals": cube}).read("totals")
+    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_date", "cohort_date"])
+    return cube.publish_cube(facts, output_dir or scratch_folder(spark, "cube"))
+
+
+def trend_from_cube(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, selection: Selection = LONDON_OFFICE_QUARTERS
+) -> DataFrame:
+    """Store the cube, and answer a trend over whole periods from it alone."""
+    return cube.cube_trend(dashboard_cube(spark, input_dir, output_dir), selection)
 
 
 def trend_csv_export(
@@ -70,6 +80,11 @@ def fact_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.reconcile(build_facts(tables), tables)
 
 
+def late_arrival_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many days late spend and visit rows arrive, which says how long a day's figures keep changing."""
+    return quality.arrival_delays(Extracts(spark, input_dir))
+
+
 def isr_geo_enrich(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both sales-rep tables with their location's city and unit, and return their rows in one layout."""
     store = Store(spark, output_dir or scratch_folder(spark, "activity"))

@@ -39,7 +39,7 @@ def write_snapshot(tables: Tables, snapshot_dir: str, built_at: datetime, rules:
     facts = build_facts(tables, rules=rules).sortWithinPartitions("measure", "cohort_date")
     contents = {"facts": facts, **{table: tables[table] for table in SALES_REP_TABLES}}
     draft = Store(facts.sparkSession, snapshot_dir).draft()
-    draft.write(contents, partition_by={"facts": "measure"}).publish(built_at=built_at.isoformat())
+    draft.write(contents, partition_by={"facts": "measure"}).publish(built_at=built_at)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:

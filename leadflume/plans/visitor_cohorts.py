@@ -44,7 +44,7 @@ class VisitorCohorts:
             inserted_batch=F.coalesce("inserted_batch", F.lit(batch)),
             updated_batch=F.when(F.col("inserted_batch") != batch, F.lit(batch)),
         )
-        self.table.upsert(changes, merged=batch.isoformat(), finished=finished)
+        self.table.upsert(changes, merged=batch, finished=finished)
 
     def catch_up(self, visits: DataFrame, grain: str = "quarter") -> list[date]:
         """Merge `visits` in one batch per period of `received_at`, from the first unfinished one; return the batches.

@@ -51,7 +51,15 @@ MARKET_PAGES = {
 
 @dataclass(frozen=True)
 class Rules:
-    """Everything about turning extracts into facts that differs between firms."""
+    """Everything about turning extracts into facts that differs between firms.
+
+    Attributes:
+        brand_prefix: what the CRM puts before product names.
+        tour_phrase, call_phrase: what the booking forms put into a meeting's title.
+        paid_media: what the medium of a paid web session contains.
+        revenue_precedence: which product gets the revenue of a deal that names several.
+        split, default_terms, market_pages: see the defaults above.
+    """
 
     brand_prefix: str = "Acme "
     tour_phrase: str = "excited for your tour"

@@ -4,24 +4,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be set when the session starts.
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression makes wide plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has configured.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle when the key can hold a third of a table.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins skip their sort when every partition of the smaller side is measured to be under this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Reports share most of their plans, and with these settings also the code that is compiled for them.
+    # Reports share most of their plans, and without stage numbers in it also the code that is compiled for them.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every column expression makes wide plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # The plan is described anew after every stage, and the fact table has some twenty of them.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit's is used; `settings` override the defaults."""
-    builder = SparkSession.builder.appName("leadflume").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("leadflume").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -67,18 +67,23 @@ class Version:
         def write_table(table: str) -> None:
             tables[table].write.parquet(f"{self.folder}/{table}", partitionBy=(partition_by or {}).get(table))
 
+        first, *others = tables
         with ThreadPoolExecutor(len(tables)) as pool:
-            jobs = [pool.submit(inheritable_thread_target(self.store.spark)(write_table), table) for table in tables]
+            jobs = [pool.submit(inheritable_thread_target(self.store.spark)(write_table), table) for table in others]
+            write_table(first)
         for job in jobs:
             job.result()
         self.schemas.update({table: rows.schema.jsonValue() for table, rows in tables.items()})
         return self
 
     def publish(self, **notes: Any) -> "Version":
-        """Make this version visible. Raises FileExistsError if another run has published its number meanwhile."""
-        self.notes = notes
-        marker = {"name": self.name, "schemas": self.schemas, "notes": notes}
-        self.store.marker(self.number).create_text(json.dumps(marker))
+        """Make this version visible, with `notes` as JSON, in which dates become text.
+
+        Raises FileExistsError if another run has published this number meanwhile.
+        """
+        marker = json.dumps({"name": self.name, "schemas": self.schemas, "notes": notes}, default=str)
+        self.store.marker(self.number).create_text(marker)
+        self.notes = json.loads(marker)["notes"]
         return self
 
 

@@ -66,7 +66,21 @@ def test_a_query_is_shown_or_published(spark, leadflume, worked, tmp_path):
     assert Store(spark, tmp_path).current().read("fact_won").count() == 6
 
 
-@pytest.mark.parametrize("command", ["run no_such_query --input x", "report --snapshot x --output y --grain day"])
+def test_a_query_takes_the_options_that_it_has_a_use_for(leadflume, worked):
+    assert " 4.0|" in leadflume(f"run kpi_roas --input {worked} --today 2024-05-01 --products Team --cities Dallas")
+    backlog = leadflume(f"run open_deal_backlog --input {worked} --today 2024-02-07")
+    assert "2024-02-06" in backlog and "2024-02-07" not in backlog
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "run no_such_query --input x",
+        "run fact_won --input x --cities Dallas",
+        "run fact_won --input x --today 2024-01-01",
+        "report --snapshot x --output y --grain day",
+    ],
+)
 def test_unknown_choices_are_rejected(leadflume, command):
     with pytest.raises(SystemExit):
         leadflume(command)

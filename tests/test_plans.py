@@ -1,6 +1,7 @@
 """Jobs that write: what they leave behind, and how they recover from being stopped."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from leadflume import Extracts, Selection
 from leadflume.definitions import definition
 from leadflume.facts.queries import fact_spend, fact_web_traffic
-from leadflume.plans import dashboard, quality, queries
+from leadflume.plans import cube, dashboard, quality, queries
 from leadflume.plans.snapshot import read_snapshot, refresh_snapshot, write_snapshot
 from leadflume.plans.spend_backfill import StoredSpend
 from leadflume.plans.traffic_merge import StoredTraffic
 from leadflume.plans.visitor_cohorts import VisitorCohorts
+from leadflume.reports.trend import trend
 from leadflume.sources.extracts import with_tables
 from leadflume.sources.schemas import SchemaError
 from leadflume.sources.store import Store
@@ -90,6 +92,18 @@ def test_each_dashboard_result_is_its_own_table(spark, snapshot_dir, tmp_path):
     results = dashboard.dashboard_results(read_snapshot(spark, snapshot_dir), YEAR)
     assert {path.name for path in Path(delivered.folder).iterdir()} == set(results) and len(results) == 8
     assert_same_rows(Store(spark, tmp_path).current().read("trend_table"), results["trend_table"])
+    assert (delivered.notes["data_updated"], delivered.notes["selection"]["end"]) == (str(MORNING), "2024-12-31")
+
+
+def test_the_cube_gives_the_same_trends_as_the_facts(spark, snapshot_dir, tmp_path):
+    facts = read_snapshot(spark, snapshot_dir).facts
+    totals = cube.publish_cube(facts, tmp_path)
+    weeks = replace(YEAR, end=date(2024, 12, 29), grain="week", date_basis="event", cities=["London"])
+    for selection in (YEAR, weeks, replace(YEAR, grain="quarter", products=["Meet", "Share"])):
+        assert_same_rows(cube.cube_trend(totals, selection), trend(facts, selection))
+    for choices in ({"grain": "week"}, {"to_date": YEAR.end}, {"products": ["Team"], "attribution": "explicit"}):
+        with pytest.raises(ValueError, match="the cube holds"):
+            cube.cube_trend(totals, replace(YEAR, **choices))
 
 
 def test_the_trend_export_is_one_formatted_file(spark, worked, tmp_path):
