@@ -11,6 +11,7 @@ from leadflume.functions.calendar import period_start
 from leadflume.functions.numbers import ratio, total
 from leadflume.functions.text import page_of, tidied
 from leadflume.operators.filters import from_marketing, not_null
+from leadflume.operators.joins import lookup
 from leadflume.operators.markov import goal_chances
 from leadflume.operators.paths import trace_paths
 from leadflume.operators.reshape import union_all
@@ -32,7 +33,8 @@ def touch_credit(contacts: DataFrame, visits: DataFrame) -> DataFrame:
     """
     key = ["anonymous_id", "dau_date"]
     leads = not_null(from_marketing(contacts), "create_date").withColumnRenamed("create_date", "dau_date")
-    touches = visitor_days(personal_visits(visits)).select(*key, paid_or_unpaid(F.col("paid")).alias("touch"))
+    lead_visits = lookup(personal_visits(visits), leads.select("anonymous_id").distinct(), "anonymous_id", "left_semi")
+    touches = visitor_days(lead_visits).select(*key, paid_or_unpaid(F.col("paid")).alias("touch"))
     timeline = union_all([leads.groupBy(*key).agg(F.count("*").alias("leads")), touches], pad=True)
 
     so_far = Window.partitionBy("anonymous_id").orderBy("dau_date")

@@ -111,9 +111,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders that the current version no longer needs, for a retention job to remove."""
-    for folder in Store(spark, options.folder).superseded():
-        print(folder)
+    """List what the current version no longer needs, for a retention job to remove."""
+    for path in Store(spark, options.folder).superseded():
+        print(path)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -37,27 +37,38 @@ def typed_meetings(meetings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return not_null(meetings.withColumn("meeting_type", meeting_type(F.col("title"), rules)), "meeting_type")
 
 
-def attendance(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per link between a contact and a tour or call, with its booking time and first and last planned start.
+def planned_starts(meetings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per tour or call, its latest start as `tour_time` and its `earliest_time`.
 
-    Reschedules are collapsed before the join, so that a meeting with many starts and many guests is not their product.
+    Reschedules collapse before any join, so that a meeting with many starts and many guests is not their product.
     """
-    starts = (
-        typed_meetings(tables["meetings"], rules)
+    return (
+        typed_meetings(meetings, rules)
         .groupBy("engagement_id", "meeting_type")
         .agg(F.max("start_time").alias("tour_time"), F.min("start_time").alias("earliest_time"))
     )
-    booked = tables["engagements"].selectExpr("id AS engagement_id", "created_at AS create_time")
-    return lookup(tables["meeting_contacts"], starts.join(booked, "engagement_id"), "engagement_id", "inner")
+
+
+def booking_times(engagements: DataFrame) -> DataFrame:
+    """When each engagement was booked, as (engagement_id, create_time)."""
+    return engagements.selectExpr("id AS engagement_id", "created_at AS create_time")
+
+
+def attendance(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per link between a contact and a tour or call, with its planned starts and its booking time."""
+    meetings = planned_starts(tables["meetings"], rules).join(booking_times(tables["engagements"]), "engagement_id")
+    return lookup(tables["meeting_contacts"], meetings, "engagement_id", "inner")
+
+
+def as_bookings(attended: DataFrame) -> DataFrame:
+    """Collapse rows in the layout of `attendance` into one per booking."""
+    starts = F.max("tour_time").alias("tour_time"), F.min("earliest_time").alias("earliest_time")
+    return attended.groupBy(*BOOKING_KEY).agg(*starts)
 
 
 def bookings(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per booking, with its latest (`tour_time`) and earliest start. The contact may have been deleted."""
-    return (
-        attendance(tables, rules)
-        .groupBy(*BOOKING_KEY)
-        .agg(F.max("tour_time").alias("tour_time"), F.min("earliest_time").alias("earliest_time"))
-    )
+    return as_bookings(attendance(tables, rules))
 
 
 def contact_bookings(tables: Tables, contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadflume.functions.numbers import or_zero
 from leadflume.operators.joins import lookup, lookup_dimension
 from leadflume.operators.reshape import union_all
-from leadflume.sources.scratch import scratch_table
+from leadflume.sources.scratch import materialize
 
 DIRECT_STATES = 3000
 TOLERANCE = 1e-12
@@ -29,12 +29,12 @@ def goal_chances(
     number of `moves` and its `chance` of reaching the goal, exactly 0 where no moves lead there. Given a `start`, it
     also has `via`: the chance that a walk from there reaches the goal and passes this state on its way.
     """
-    counts = scratch_table(moves.groupBy("state", "next_state").agg(F.count("*").alias("taken")))
+    counts = materialize(moves.groupBy("state", "next_state").agg(F.count("*").alias("taken")))
     states = counts.groupBy("state").agg(F.sum("taken").alias("moves"))
     few = states.limit(direct_states + 1).toArrow()
     if few.num_rows <= direct_states:
         return _solve_directly(counts, few.sort_by("state"), goal, start)
-    return _solve_by_steps(counts, scratch_table(states), goal, start)
+    return _solve_by_steps(counts, materialize(states), goal, start)
 
 
 def _solve_directly(counts: DataFrame, states: pa.Table, goal: str, start: str | None) -> DataFrame:
@@ -73,7 +73,7 @@ def _expected_visits(step: np.ndarray, targets: np.ndarray) -> np.ndarray:
 def _solve_by_steps(counts: DataFrame, states: DataFrame, goal: str, start: str | None) -> DataFrame:
     shares = lookup(counts, states, "state", "inner").selectExpr("state", "next_state", "taken / moves AS share")
     targets = states.where(F.col("state") == goal) if start is None else states
-    hits = _hitting_chances(scratch_table(shares), states, targets)
+    hits = _hitting_chances(materialize(shares), states, targets)
 
     to_goal = hits.where(F.col("target") == goal).select("state", "chance")
     solved = states.join(to_goal, "state", "left").withColumn("chance", or_zero("chance"))
@@ -98,7 +98,7 @@ def _hitting_chances(shares: DataFrame, states: DataFrame, targets: DataFrame) -
             .groupBy("state", "target")
             .agg(F.sum(F.col("share") * F.col("chance")).alias("chance"))
         )
-        hits = scratch_table(union_all([arrived, one_more]))
+        hits = materialize(union_all([arrived, one_more]))
         if hits.where(F.col("target").isNull() & (F.col("chance") > TOLERANCE)).isEmpty():
             return hits
     raise RuntimeError(f"walks are still going after {MAX_STEPS} steps")

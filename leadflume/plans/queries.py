@@ -20,6 +20,7 @@ from leadflume.selection import Selection
 from leadflume.sources.extracts import Extracts, read_extract
 from leadflume.sources.scratch import scratch_folder
 from leadflume.sources.store import Store
+from leadflume.sources.tables import in_months
 
 START_OF_TODAY = datetime.combine(TODAY, time())
 WEEKLY_BY_EVENT_DATE = past_year(date_basis="event", grain="week")
@@ -105,13 +106,14 @@ def web_traffic_late_merge(
 
     If nothing is stored yet, the facts of the visits received before that moment are stored first.
     """
-    tables, is_new = Extracts(spark, input_dir), F.col("received_at") >= clock_time(received_since)
+    tables = Extracts(spark, input_dir)
+    is_new = F.col("received_at") >= clock_time(received_since)
     traffic = StoredTraffic(spark, output_dir or scratch_folder(spark, "traffic"), tables["geo"])
     if traffic.table.store.latest() is None:
         traffic.merge(tables["visits"].where(~is_new))
     before = traffic.read()
-    traffic.merge(tables["visits"].where(is_new))
-    return changed_totals(before, traffic.read())
+    restated = in_months("funnel_month", traffic.merge(tables["visits"].where(is_new)))
+    return changed_totals(before.where(restated), traffic.read().where(restated))
 
 
 def spend_late_backfill(

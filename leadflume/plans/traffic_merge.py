@@ -21,7 +21,7 @@ from leadflume.operators.joins import broadcast_if_small, lookup
 from leadflume.operators.reshape import conform, union_all
 from leadflume.rules import DEFAULT_RULES, PRODUCTS, Rules
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA, LONG, TEXT, declare
-from leadflume.sources.scratch import scratch_table
+from leadflume.sources.scratch import materialize
 from leadflume.sources.tables import MonthlyTable, months_of
 
 VIEW_SCHEMA = StructType([EXTRACT_SCHEMAS["visits"][name] for name in ("anonymous_id", *VIEW_COLUMNS)])
@@ -42,8 +42,8 @@ class StoredTraffic:
         """The current facts, or those of some months."""
         return conform(self.table.read(months), FACT_COLUMNS)
 
-    def merge(self, visits: DataFrame) -> None:
-        """Take in visits, which may overlap earlier ones in any way.
+    def merge(self, visits: DataFrame) -> list[date | None]:
+        """Take in visits, which may overlap earlier ones in any way, and return the months that were restated.
 
         The visits and the restated months are published in one step, so a merge that was stopped is simply run again.
         """
@@ -53,18 +53,19 @@ class StoredTraffic:
         delivery = store.draft().write({"views": distinct_views(visits)})
         arrived = delivery.read("views")
         if earlier:
-            changes = scratch_table(self._count_changes(store.read_parts(earlier, VIEW_SCHEMA), arrived))
+            changes = materialize(self._count_changes(store.read_parts(earlier, VIEW_SCHEMA), arrived))
             months = months_of(changes, "dau_date")
             counts = self._restated_counts(changes, months)
         else:
             months = []
             counts = count_views(in_known_city(arrived, self._geo), arrived)
         self.table.replace_months(self._facts(counts), months, views=[*earlier, f"{delivery.name}/views"])
+        return months
 
     def _count_changes(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
         ids = broadcast_if_small(arrived.select("anonymous_id").distinct())
         known = lookup(history, ids, "anonymous_id", "left_semi", match_nulls=True)
-        views = scratch_table(
+        views = materialize(
             union_all([known.withColumn("counted", F.lit(True)), arrived.withColumn("counted", F.lit(False))])
             .groupBy(*VIEW_SCHEMA.names)
             .agg(F.bool_or("counted").alias("counted"))

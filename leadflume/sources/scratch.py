@@ -18,9 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="leadflume-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="leadflume-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -37,17 +36,12 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a temporary Parquet table in the shared folder, cutting their lineage.
 
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, cutting their lineage.
-
-    Use this instead of `materialize` where the result is joined again. A checkpoint inherits the size estimate of its
-    plan, which compounds from join to join, whereas a table has a real size for Spark to choose the join by.
+    A checkpoint would inherit the size estimate of its plan, which compounds from join to join in a loop. A table has
+    a real size for Spark to choose the next join by.
     """
-    folder = f"{temporary_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    path = f"{temporary_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflume.facts.layout import FACT_COLUMNS
-from leadflume.facts.meetings import BOOKING_KEY, contact_bookings
+from leadflume.facts.meetings import BOOKING_KEY, as_bookings, booking_times, planned_starts
 from leadflume.facts.table import build_facts
 from leadflume.functions.calendar import period_start
 from leadflume.operators.filters import not_null
+from leadflume.operators.joins import lookup, lookup_dimension
 from leadflume.operators.reshape import conform
 from leadflume.reports.sales_reps import engagement_sum
 from leadflume.rules import OPPORTUNITIES, REVENUE, WON
-from leadflume.sources.extracts import Tables, with_tables
+from leadflume.sources.extracts import Tables
 from leadflume.sources.schemas import DATE, FACT_SCHEMA, LONG, TEXT, TIME, declare
+from leadflume.sources.scratch import materialize
 from leadflume.sources.tables import KeyedTable
 from leadflume.streaming.job import StreamJob, upsert_into
 
@@ -44,11 +46,17 @@ class TourBookings(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/result", schema, BOOKING_KEY, combine)
 
     def start(self, meetings: DataFrame, tables: Tables) -> StreamingQuery:
-        """Follow a stream of meeting rows; `tables` has the static links, engagements and contacts."""
-        contacts = tables["contacts"].select("contact_id")
+        """Follow a stream of meeting rows.
+
+        `tables` has the static links, engagements and contacts. They are joined once, here, into a narrow table that
+        a small batch only has to scan.
+        """
+        links = lookup(tables["meeting_contacts"], tables["contacts"].select("contact_id"), "contact_id", "inner")
+        guests = materialize(lookup(links, booking_times(tables["engagements"]), "engagement_id", "inner"))
 
         def apply(arrived: DataFrame, batch: int) -> None:
-            self.table.upsert(contact_bookings(with_tables(tables, meetings=arrived), contacts, self.rules), batch)
+            attended = lookup_dimension(guests, planned_starts(arrived, self.rules), "engagement_id", "inner")
+            self.table.upsert(as_bookings(attended), batch)
 
         return self._start(meetings.writeStream.foreachBatch(apply))
 

@@ -1,30 +1,34 @@
 """Every ready-made query returns what its SQL definition says, and all of them cope with having no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leadflume.catalog import QUERIES
 from leadflume.definitions import STATEMENTS, definition
 from tests.support import assert_matches_sql, rows_of, sample_dir
 
-DEFINED = [name for name in QUERIES if name in STATEMENTS]
-FULL_JOBS = [name for name in DEFINED if ".audit." not in QUERIES[name].__module__]
+CASES = [(data, name) for data in ("awkward", "sample", "empty") for name in QUERIES if name in STATEMENTS]
 UNDEFINED = [name for name in QUERIES if name not in STATEMENTS]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_extracts(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, definition(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, empty):
+    """The selected cases, running side by side: on inputs this small a query is nearly all planning, on one core."""
+    folders = {"awkward": awkward, "sample": sample_dir("sf0.001"), "empty": empty}
 
+    def compare(data, name):
+        assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], definition(name))
 
-@pytest.mark.parametrize("name", FULL_JOBS)
-def test_sample_extracts(spark, name):
-    folder = sample_dir("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", FULL_JOBS)
-def test_empty_extracts(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), empty, definition(name))
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_a_query_matches_its_definition(comparisons, data, name):
+    comparisons[data, name].result()
 
 
 @pytest.mark.parametrize("name", UNDEFINED)

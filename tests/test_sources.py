@@ -18,7 +18,7 @@ from leadflume.plans.snapshot import read_snapshot, refresh_snapshot
 from leadflume.sources.csv import read_csv_file, write_csv_file
 from leadflume.sources.extracts import read_extract
 from leadflume.sources.schemas import DATE, LONG, TEXT, SchemaError, declare
-from leadflume.sources.scratch import scratch_table, shared_folder
+from leadflume.sources.scratch import materialize, shared_folder
 from leadflume.sources.store import Store
 from leadflume.sources.tables import KeyedTable, MonthlyTable
 from leadflume.sources.warehouse import Warehouse, meeting_tables
@@ -52,7 +52,7 @@ def test_an_instant_is_read_as_its_utc_clock_time(spark, tmp_path, settings):
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):
-    files = scratch_table(spark.range(3)).inputFiles()
+    files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
