@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from leadflume.plans import queries as jobs
 from leadflume.plans.cube import publish_cube
 from leadflume.plans.snapshot import MAX_AGE, read_snapshot, refresh_snapshot
 from leadflume.presets import PAST_YEAR, TODAY
+from leadflume.rules import DEFAULT_RULES, Rules
 from leadflume.selection import DATE_COLUMNS, PRODUCT_COLUMNS, TOUR_MEASURES, Selection
 from leadflume.session import build_session
 from leadflume.sources.extracts import Extracts
@@ -50,7 +52,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshot if it is missing or stale."""
     max_age = timedelta(hours=options.max_age_hours)
     warehouse = Warehouse(options.warehouse) if options.warehouse else None
-    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, options.now, max_age, warehouse=warehouse)
+    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, options.now, max_age, options.rules, warehouse)
     print(f"{'Rebuilt' if rebuilt else 'Still fresh'}; data updated {read_snapshot(spark, options.snapshot).built_at}")
 
 
@@ -80,13 +82,14 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the snapshot's facts with the extracts."""
-    _preview(quality.reconcile(read_snapshot(spark, options.snapshot).facts, Extracts(spark, options.input)))
+    facts = read_snapshot(spark, options.snapshot).facts
+    _preview(quality.reconcile(facts, Extracts(spark, options.input), options.rules))
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored spend facts, traffic facts and visitor cohorts up to date with newly received rows."""
-    _preview(jobs.spend_late_backfill(spark, options.input, f"{options.output}/spend", options.since))
-    _preview(jobs.web_traffic_late_merge(spark, options.input, f"{options.output}/traffic", options.since))
+    for name, job in {"spend": jobs.spend_late_backfill, "traffic": jobs.web_traffic_late_merge}.items():
+        _preview(job(spark, options.input, f"{options.output}/{name}", options.since, options.rules))
     jobs.visitor_cohort_upsert(spark, options.input, f"{options.output}/cohorts")
 
 
@@ -95,7 +98,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Extracts(spark, options.input)
     kind, streamed, static_inputs = STREAMS[options.job]
     sources = [read_stream(spark, f"{options.input}/{table}.parquet", table) for table in streamed]
-    job = kind(spark, options.output, options.interval)
+    job = kind(spark, options.output, options.interval, options.rules)
     job.start(*sources, *static_inputs(tables)).awaitTermination()
     _preview(job.read())
 
@@ -144,13 +147,15 @@ def _parser() -> argparse.ArgumentParser:
     command(cube, "snapshot", "output")
     validating = command(validate, "input", "output")
     validating.add_argument("--max-share", type=float, default=1.0, help="the share of rows that may fail a rule")
-    command(reconcile, "input", "snapshot")
+    reconciling = command(reconcile, "input", "snapshot")
     merging = command(merge, "input", "output")
     merging.add_argument("--since", type=datetime.fromisoformat, required=True, help="rows received from then are new")
     streaming = command(stream, "input", "output")
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
     command(superseded, "folder")
+    for builder in (refreshing, reconciling, merging, streaming):
+        builder.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="TOML file of business rules")
 
     listing = "\n".join(f"  {name:<31}{catalog.summary(name)}" for name in catalog.QUERIES)
     running = command(run, "input", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -160,6 +165,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _rules_file(path: str) -> Rules:
+    try:
+        return Rules.from_toml(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _add_selection(parser: argparse.ArgumentParser, today: date | None) -> None:
     parser.add_argument("--today", type=date.fromisoformat, default=today, help="the reporting day")
     parser.add_argument("--start", type=date.fromisoformat, help="by default a year before the reporting day")

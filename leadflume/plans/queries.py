@@ -16,6 +16,7 @@ from leadflume.plans.spend_backfill import StoredSpend, month_changes
 from leadflume.plans.traffic_merge import StoredTraffic, changed_totals
 from leadflume.plans.visitor_cohorts import VisitorCohorts
 from leadflume.presets import DELIVERY_START, PAST_YEAR, TODAY, past_year
+from leadflume.rules import DEFAULT_RULES, Rules
 from leadflume.selection import Selection
 from leadflume.sources.extracts import Extracts, read_extract
 from leadflume.sources.scratch import scratch_folder
@@ -100,7 +101,11 @@ def visitor_cohort_upsert(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def web_traffic_late_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, received_since: datetime = DELIVERY_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    received_since: datetime = DELIVERY_START,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge the visits received since a moment into stored traffic facts, and return the totals that changed.
 
@@ -108,7 +113,7 @@ def web_traffic_late_merge(
     """
     tables = Extracts(spark, input_dir)
     is_new = F.col("received_at") >= clock_time(received_since)
-    traffic = StoredTraffic(spark, output_dir or scratch_folder(spark, "traffic"), tables["geo"])
+    traffic = StoredTraffic(spark, output_dir or scratch_folder(spark, "traffic"), tables["geo"], rules)
     if traffic.table.store.latest() is None:
         traffic.merge(tables["visits"].where(~is_new))
     before = traffic.read()
@@ -117,14 +122,18 @@ def web_traffic_late_merge(
 
 
 def spend_late_backfill(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, received_since: datetime = DELIVERY_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    received_since: datetime = DELIVERY_START,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Replace the stored months of spend that rows received since a moment touch, and return each month's change.
 
     If nothing is stored yet, the facts of the rows received before that moment are stored first.
     """
     tables = Extracts(spark, input_dir)
-    stored = StoredSpend(spark, output_dir or scratch_folder(spark, "spend"), tables["geo"])
+    stored = StoredSpend(spark, output_dir or scratch_folder(spark, "spend"), tables["geo"], rules)
     if stored.table.store.latest() is None:
         stored.write(tables["spend"].where(F.col("received_at") < clock_time(received_since)))
     before = stored.read()

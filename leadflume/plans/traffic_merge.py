@@ -2,8 +2,8 @@
 
 A late visit can add to an old day, repeat a visitor who was counted already, or move all of a visitor's days to an
 earlier cohort. But visitors count independently of each other. So a merge recounts only the visitors who occur in the
-delivery, with and without it, and adds the difference to the stored counts of the months that it reaches. The stored
-visits are scanned once to find those visitors; nobody else is counted again, and no other month is rewritten.
+delivery, with and without it, and adds the difference to the stored counts of the months that it reaches. Nobody else
+is counted again, and no other month is rewritten.
 """
 
 from collections.abc import Collection
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from leadflume.facts.geography import in_known_city
 from leadflume.facts.layout import FACT_COLUMNS, allocate, to_facts
-from leadflume.facts.traffic import COUNT_KEY, VIEW_COLUMNS, count_views, distinct_views, traffic_events
+from leadflume.facts.traffic import COUNT_KEY, VIEW_COLUMNS, count_views, distinct_views, first_visits, traffic_events
 from leadflume.functions.numbers import or_zero, total_or_zero
 from leadflume.operators.joins import broadcast_if_small, lookup
 from leadflume.operators.reshape import conform, union_all
@@ -63,8 +63,7 @@ class StoredTraffic:
         return months
 
     def _count_changes(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
-        ids = broadcast_if_small(arrived.select("anonymous_id").distinct())
-        known = lookup(history, ids, "anonymous_id", "left_semi", match_nulls=True)
+        known = _relevant_history(history, arrived)
         views = materialize(
             union_all([known.withColumn("counted", F.lit(True)), arrived.withColumn("counted", F.lit(False))])
             .groupBy(*VIEW_SCHEMA.names)
@@ -114,3 +113,17 @@ def changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(*(total_or_zero(name).alias(name) for name in states))
         .where("total_before != total_after")
     )
+
+
+def _relevant_history(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored views that a delivery's visitors are recounted with.
+
+    A view from before the delivery's earliest day can neither be repeated nor change cohort. Of those, which are nearly
+    all, only each visitor's first day is read, as a view without a city: it sets the cohort and is not counted.
+    """
+    earliest = arrived.agg(F.min("dau_date")).first()[0] or date.max
+    day = F.col("dau_date")
+    recent = history.where((day >= earliest) | day.isNull())
+    first_days = first_visits(history.where(day < earliest)).withColumnRenamed("cohort_date", "dau_date")
+    ids = broadcast_if_small(arrived.select("anonymous_id").distinct())
+    return lookup(union_all([recent, first_days], pad=True), ids, "anonymous_id", "left_semi", match_nulls=True)

@@ -1,6 +1,7 @@
 """The funnel's vocabulary, and the business rules that a deployment may tune."""
 
-from collections.abc import Mapping
+import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -64,18 +65,23 @@ class Rules:
     brand_prefix: str = "Acme "
     tour_phrase: str = "excited for your tour"
     call_phrase: str = "learn more about acme"
-    paid_media: tuple[str, ...] = ("cpc", "ppc", "paid")
-    revenue_precedence: tuple[str, ...] = ("Team", "Meet", "Share")
+    paid_media: Sequence[str] = ("cpc", "ppc", "paid")
+    revenue_precedence: Sequence[str] = ("Team", "Meet", "Share")
     split: Mapping[str, Decimal] = field(default_factory=DEFAULT_SPLIT.copy)
     default_terms: Mapping[str, int] = field(default_factory=DEFAULT_TERMS.copy)
     market_pages: Mapping[str, str] = field(default_factory=MARKET_PAGES.copy)
 
     def __post_init__(self) -> None:
-        if set(self.split) != set(PRODUCTS) or not all(isinstance(share, Decimal) for share in self.split.values()):
-            raise ValueError(f"split must give a Decimal for each of {', '.join(PRODUCTS)}")
+        if set(self.split) != set(PRODUCTS) or any(isinstance(share, float) for share in self.split.values()):
+            raise ValueError(f"split must give an exact number, such as a Decimal, for each of {', '.join(PRODUCTS)}")
         if sum(self.split.values()) != 1:
             raise ValueError("split must sum to 1, or allocation would make or lose value")
 
+    @classmethod
+    def from_toml(cls, text: str) -> "Rules":
+        """Rules from TOML whose keys are the field names. Fields that are left out keep their defaults."""
+        return cls(**tomllib.loads(text, parse_float=Decimal))
+
     @property
     def markets(self) -> tuple[str, ...]:
         """The advertised cities. Text that names several belongs to the first."""

@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from leadflume.cli import main
+from leadflume.plans.snapshot import read_snapshot
 from leadflume.sources.store import Store
 from leadflume.streaming.crm import DealFacts
 from tests.support import rows_of
@@ -39,6 +40,20 @@ def test_a_day_of_scheduled_jobs(spark, leadflume, worked, tmp_path):
     assert "deal_revenue" in leadflume(f"reconcile --input {worked} {snapshot}")
 
 
+def test_rules_come_from_a_file(spark, leadflume, worked, tmp_path):
+    rules = tmp_path / "rules.toml"
+    refresh = f"refresh --input {worked} --snapshot {tmp_path}/snapshot --rules {rules}"
+    rules.write_text("split = { Team = 0.5, Share = 0.4, Meet = 0 }")
+    with pytest.raises(SystemExit):
+        leadflume(refresh)
+
+    rules.write_text("split = { Team = 0.5, Share = 0.5, Meet = 0 }\ndefault_terms = { Team = 24 }")
+    leadflume(refresh)
+    offices = read_snapshot(spark, tmp_path / "snapshot").facts.where("product = 'Team'")
+    totals = dict(rows_of(offices.groupBy("measure").sum("value")))
+    assert (totals["leads"], totals["deal_revenue"]) == (2, 2700)
+
+
 def test_validation_can_stop_a_schedule(leadflume, worked, tmp_path):
     validate = f"validate --input {worked} --output {tmp_path}"
     assert "unknown_city" in leadflume(validate)

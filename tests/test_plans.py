@@ -183,6 +183,8 @@ def test_an_uncounted_late_visit_empties_the_cohort_that_its_visitor_leaves(spar
     traffic.merge(frame(spark, "visits", [("a", "2024-03-01", None, "Nowhere")]))
     assert {row.cohort_date for row in traffic.read().collect()} == {date(2024, 1, 1), date(2024, 3, 1)}
     assert january and january <= set(traffic.read().inputFiles())
+    assert traffic.merge(frame(spark, "visits", [("a", None, None, "Dallas")])) == [None]
+    assert {row.cohort_date for row in traffic.read([None]).collect()} == {date(2024, 3, 1)}
 
 
 def test_a_backfill_rewrites_only_touched_months_and_can_be_repeated(spark, sample, tmp_path):
