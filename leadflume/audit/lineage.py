@@ -109,12 +109,12 @@ def marketing_tours(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def tour_moments(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each of those tours twice: at the moment it was booked, and at its start."""
+    """Each tour of a marketing contact twice: at the moment it was booked, and at its start."""
     return crm.tour_moments(marketing_tours(spark, input_dir))
 
 
 def tour_days(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Those moments in the fact table's types: times cut to dates, the channel as a flag, the count as an amount."""
+    """Tour events in the fact table's types: times cut to dates, the channel as a flag, the count as an amount."""
     return crm.tour_events(Extracts(spark, input_dir)).select("measure", "funnel_date", "true_paid", "amount")
 
 

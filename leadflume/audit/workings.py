@@ -94,7 +94,7 @@ def untruncated_trend(spark: SparkSession, input_dir: str, selection: Selection
 
 
 def dense_trend(spark: SparkSession, input_dir: str, selection: Selection = WEEKLY) -> DataFrame:
-    """Those totals in long form, with a row for every measure in every period that has a fact."""
+    """The trend's totals in long form, with a row for every measure in every period that has a fact."""
     columns = {measure: column_name(measure) for measure in MEASURES}
     dense = unpivot(untruncated_trend(spark, input_dir, selection), columns, "measure", "total")
     return dense.withColumn("total", or_zero("total"))
@@ -116,7 +116,7 @@ def product_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def product_roundings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Those figures as reports cut them: truncated, on the funnel chart's scale, and as a rounded rate."""
+    """Per city and product: leads truncated and on the funnel chart's scale, and the rounded win rate."""
     leads = F.col(LEADS)
     return product_ratios(spark, input_dir).select(
         "city",
@@ -129,7 +129,7 @@ def product_roundings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def product_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Those figures as reports show them."""
+    """Per city and product: leads, win rate and revenue as display text."""
     return product_ratios(spark, input_dir).select(
         "city",
         "product",

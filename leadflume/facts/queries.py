@@ -66,7 +66,7 @@ def session_market_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def session_market_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Those sessions shared out among cities, where a campaign that names a city gives it all of them."""
+    """Web sessions shared out among cities, where a campaign that names a city gives it all of its own."""
     return sessions.market_allocation(session_market_counts(spark, input_dir))
 
 

@@ -47,7 +47,7 @@ class Kpi:
     def band(self, value: Column) -> Column:
         """The best band that holds `value`, ends included; null if none does."""
         matches = [F.when(value.between(low, high), band) for band, (low, high) in zip(BANDS, self.bands)]
-        return F.coalesce(*reversed(matches), F.lit(None).cast("string"))
+        return F.coalesce(*reversed(matches))
 
 
 # The ranges are the danger, warning and success bands, in percent.
@@ -89,10 +89,11 @@ def scorecard(facts: DataFrame, selection: Selection) -> DataFrame:
     def total_on(basis: str, measure: str) -> Column:
         return total(F.when(F.col(basis) & (F.col("measure") == measure), F.col("value")))
 
-    rows = []
+    figures = []
     for name, kpi in KPIS.items():
         totals = {measure: total_on(kpi.applied(selection).date_basis, measure) for measure in kpi.measures}
-        value = kpi.value(totals)
-        rows.append(F.struct(F.lit(name), value, kpi.missing(totals), kpi.band(value)))
-    card = partial.agg(F.array(*rows).alias("rows"))
-    return card.select(F.inline("rows")).toDF("kpi", "value", "missing_measure", "band")
+        figures.append(F.struct(F.lit(name), kpi.value(totals), kpi.missing(totals)))
+    card = partial.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+    bands = [F.when(F.col("kpi") == name, kpi.band(F.col("value"))) for name, kpi in KPIS.items() if kpi.bands]
+    return card.toDF("kpi", "value", "missing_measure").withColumn("band", F.coalesce(*bands))

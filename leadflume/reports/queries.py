@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflume.facts.table import facts_for_totals
 from leadflume.presets import PAST_YEAR, TODAY, past_year
-from leadflume.reports import funnel, kpis, sales_reps, trend
+from leadflume.reports import funnel, kpis, sales_reps, tiles, trend
 from leadflume.rules import TRAFFIC
 from leadflume.selection import Selection, funnel_order
 from leadflume.sources.extracts import Extracts, read_extract
@@ -156,6 +156,13 @@ def isr_engagement_trend(spark: SparkSession, input_dir: str, selection: Selecti
     return sales_reps.engagement_trend(read_extract(spark, input_dir, "isr_detail"), selection)
 
 
+def dashboard_tiles(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
+    """The thirteen headline figures of marketing and of the sales reps, as display text."""
+    marketing = tiles.kpi_tiles(kpi_scorecard(spark, input_dir, selection))
+    activity = isr_engagement_total(spark, input_dir, selection)
+    return marketing.unionByName(tiles.sales_rep_tiles(isr_conversion(spark, input_dir, selection), activity))
+
+
 def _kpi(spark: SparkSession, input_dir: str, selection: Selection, name: str) -> DataFrame:
     kpi = kpis.KPIS[name]
     facts = facts_for_totals(Extracts(spark, input_dir), [kpi.applied(selection).date_column], kpi.measures)

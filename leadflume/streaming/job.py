@@ -2,14 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadflume.rules import DEFAULT_RULES, Rules
-from leadflume.sources.schemas import EXTRACT_SCHEMAS
+from leadflume.sources.schemas import EXTRACT_SCHEMAS, check_schema
 from leadflume.sources.tables import KeyedTable
 
 BYTES_PER_BATCH = 16 * 1024**3
@@ -26,8 +27,11 @@ STATE_SETTINGS = {
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in `folder`, as a stream in the declared schema of an extract.
 
-    Batches are limited in files or else in bytes, so that a backlog is worked off in steps of a known size.
+    Batches are limited in files or else in bytes, so that a backlog is worked off in steps of a known size. If files
+    are there already, a missing or mistyped column raises a SchemaError now.
     """
+    with suppress(AnalysisException):
+        check_schema(table, spark.read.parquet(folder).schema, EXTRACT_SCHEMAS[table])
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     return spark.readStream.schema(EXTRACT_SCHEMAS[table]).options(**limit).parquet(folder)
 

@@ -74,25 +74,29 @@ class CohortSizes(StreamJob):
         return self.table.read().where(F.col("visitors") > 0)
 
     def _apply(self, visits: DataFrame, batch: int) -> None:
+        days = F.min("dau_date").alias("first_day"), F.max("dau_date").alias("last_day")
+        seen = visits.groupBy("anonymous_id").agg(*days).persist()
+        try:
+            # Sizes go first: after a stop in between, the replay skips them and still has to add the visitors.
+            self.table.upsert(self._size_changes(seen), batch)
+            self.visitors.upsert(seen, batch)
+        finally:
+            seen.unpersist()
+
+    def _size_changes(self, seen: DataFrame) -> DataFrame:
         def standing(first: Column, last: Column, weight: int) -> Column:
             week = period_start(first, "week").alias("cohort_week")
             return F.struct(week, F.lit(weight).alias("weight"), (last > first).cast("int").alias("returned"))
 
-        seen = visits.groupBy("anonymous_id").agg(
-            F.min("dau_date").alias("first_day"), F.max("dau_date").alias("last_day")
-        )
         stored = self.visitors.read(only=seen).toDF("anonymous_id", "old_first", "old_last")
         before = standing(F.col("old_first"), F.col("old_last"), -1)
         after = standing(F.least("first_day", "old_first"), F.greatest("last_day", "old_last"), 1)
         moves = lookup(seen, stored, "anonymous_id", match_nulls=True).select(F.inline(F.array(before, after)))
-        changes = (
+        return (
             not_null(moves, "cohort_week")
             .groupBy("cohort_week")
             .agg(F.sum("weight").alias("visitors"), F.expr("sum(weight * returned)").alias("returning_visitors"))
         )
-        # Sizes go first: if the job stops in between, the replay skips them and still finds the visitors as they were.
-        self.table.upsert(changes, batch)
-        self.visitors.upsert(seen, batch)
 
 
 class SessionMarkets(StreamJob):

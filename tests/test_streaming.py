@@ -12,7 +12,7 @@ from leadflume import Extracts
 from leadflume.facts.meetings import contact_bookings
 from leadflume.facts.sessions import market_counts
 from leadflume.facts.table import build_facts
-from leadflume.sources.schemas import EXTRACT_SCHEMAS
+from leadflume.sources.schemas import EXTRACT_SCHEMAS, SchemaError
 from leadflume.streaming.crm import DealFacts, EngagementTrend, TourBookings
 from leadflume.streaming.job import STATE_SETTINGS, read_stream
 from leadflume.streaming.web import CohortSizes, DailyVisitors, SessionMarkets
@@ -126,3 +126,10 @@ def test_a_job_with_an_interval_keeps_running(spark, stream, tmp_path):
         assert query.isActive and not job.read().isEmpty()
     finally:
         query.stop()
+
+
+def test_a_stream_may_start_without_files_but_not_with_wrong_ones(spark, tmp_path):
+    assert read_stream(spark, str(tmp_path), "hits").isStreaming
+    pq.write_table(arrow_table(EXTRACT_SCHEMAS["sessions"], []), tmp_path / "misplaced.parquet")
+    with pytest.raises(SchemaError, match="page_path is missing"):
+        read_stream(spark, str(tmp_path), "hits")
