@@ -9,7 +9,7 @@ from leadflume import Extracts, Rules
 from leadflume.facts import sessions
 from leadflume.facts.meetings import meeting_extract
 from leadflume.facts.queries import fact_session_traffic, lead_scope_totals, session_market_allocation
-from leadflume.facts.table import build_facts
+from leadflume.facts.table import build_facts, facts_for_totals
 from leadflume.rules import LEADS, PRODUCTS, SPEND, TRAFFIC
 from leadflume.sources.extracts import with_tables
 from leadflume.sources.schemas import FACT_SCHEMA
@@ -76,6 +76,14 @@ def test_row_order_time_zone_and_repeated_visits_or_meetings_change_nothing(spar
     assert_same_rows(build_facts(with_tables(tables, **doubled, **shuffled)), expected)
 
 
+@pytest.mark.parametrize("columns", [[], ["unit", "region", "cohort_week"], ["true_paid", "funnel_qtd"]], ids=str)
+def test_facts_for_totals_add_up_like_the_full_table(spark, awkward, columns):
+    tables, by = Extracts(spark, awkward), ["measure", "city", "product_orig", "product", *columns]
+    coarse = facts_for_totals(tables, columns)
+    assert set(coarse.columns) == {*by, "value"}
+    assert_same_rows(coarse.groupBy(*by).sum("value"), build_facts(tables).groupBy(*by).sum("value"))
+
+
 def test_rules_can_be_changed(spark, worked):
     rules = Rules(brand_prefix="Other ", split={"Team": Decimal("0.5"), "Share": Decimal("0.5"), "Meet": Decimal(0)})
     totals = build_facts(Extracts(spark, worked), [LEADS], rules).groupBy("product").agg(F.sum("value"))

@@ -46,6 +46,21 @@ def test_a_selection_reaches_the_scans_of_only_the_extracts_it_needs(spark, awkw
     assert "acquisition_source" not in plan
 
 
+def test_a_report_by_event_date_reads_the_visits_only_once(spark, awkward):
+    plan = initial_plan(QUERIES["kpi_visit_to_lead"](spark, awkward))
+    assert plan.count("FileScan parquet [anonymous_id") == 1
+
+
+def test_an_iterative_result_outlives_all_that_executors_held(spark, awkward):
+    groups = QUERIES["contact_buying_groups"](spark, awkward)
+    expected = groups.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert sorted(groups.select("*").collect()) == sorted(expected)
+
+
 def test_a_hot_visitor_is_split_across_tasks(spark, awkward, settings):
     settings(NO_AUTOMATIC_BROADCASTS | TINY_PARTITIONS)
     visits = spark.range(0, 90_000, 1, 8).selectExpr(
