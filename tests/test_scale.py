@@ -17,14 +17,15 @@ TINY_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "16",
 }
-PLAIN_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("facts", "reports")]
+READING_PACKAGES = ("facts", "reports", "analytics", "audit")
+READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in READING_PACKAGES]
 
 
 def initial_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", PLAIN_QUERIES)
+@pytest.mark.parametrize("name", READING_QUERIES)
 def test_no_cross_join_and_no_python_in_the_tasks(spark, awkward, name):
     plan = initial_plan(QUERIES[name](spark, awkward))
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "Pandas", "Arrow"))
