@@ -33,11 +33,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a small text file that appears whole or not at all. Raises FileExistsError if it is there already."""
+        """`create` for a small text file."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. Raises FileExistsError if it is there already."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(pending, self._path):
