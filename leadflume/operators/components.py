@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflume.operators.joins import lookup
-from leadflume.sources.scratch import materialize
+from leadflume.sources.scratch import WorkingTable, materialize
 
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -20,11 +20,11 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` on an edge (a, b) between two nodes, a `component`: one node of it, the same for all."""
-    edges = materialize(_simplified(edges))
-    merges = []
+    remaining, merges = WorkingTable(), []
+    edges = remaining.replace(_simplified(edges))
     while not merges or not edges.isEmpty():
         merges.append(materialize(_lowest_within_two_hops(edges, seed=len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
+        edges = remaining.replace(_contracted(edges, merges[-1]))
 
     components = merges.pop()
     for merged in reversed(merges):

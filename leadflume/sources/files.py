@@ -12,6 +12,7 @@ class Location:
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
         self.path = path
 
     def modified(self) -> int | None:
@@ -53,9 +54,21 @@ class Location:
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder ahead of time. Raises PermissionError unless this very object made it."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not made here")
+        self._system.delete(self._path, True)
 
     def copy_to(self, target: "Location") -> None:
-        """Make `target` a file with this file's content. A folder at `target` is an error and is left alone."""
-        copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-        sink = target._system.create(target._path, True)
-        copy(self._system.open(self._path), sink, self._system.getConf(), True)
+        """Make `target` a file with this file's content, whole or not at all. A folder there is an error."""
+        hadoop, settings = self._spark._jvm.org.apache.hadoop, self._system.getConf()
+        pending = target._path.suffix(f".{uuid4().hex}.pending")
+        sink = target._system.create(pending, False)
+        hadoop.io.IOUtils.copyBytes(self._system.open(self._path), sink, settings, True)
+        target._system.deleteOnExit(pending)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+        options[0] = hadoop.fs.Options.Rename.OVERWRITE
+        hadoop.fs.FileContext.getFileContext(target._system.getUri(), settings).rename(pending, target._path, options)

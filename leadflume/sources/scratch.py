@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="leadflume-"))
+        own = Location(spark, Path(tempfile.gettempdir(), f"leadflume-{uuid4().hex}").as_uri())
+        own.make_temporary_folder()
+        context.setCheckpointDir(own.path)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -41,7 +44,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     A checkpoint would inherit the size estimate of its plan, which compounds from join to join in a loop. A table has
     a real size for Spark to choose the next join by.
     """
-    spark = rows.sparkSession
-    path = f"{temporary_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return WorkingTable().replace(rows)
+
+
+class WorkingTable:
+    """The state of a loop as a temporary table, of which only the newest version is kept."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store and reread `rows`, which may derive from the version before. That one can no longer be read."""
+        spark = rows.sparkSession
+        folder = Location(spark, scratch_folder(spark, "table"))
+        folder.make_temporary_folder()
+        rows.write.parquet(f"{folder.path}/rows")
+        if self._folder is not None:
+            self._folder.remove_temporary_folder()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
