@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+# A bitmap of key hashes has at most this many words of 64 bits, however many keys there are.
+BITMAP_WORDS = 2**21
 
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -40,3 +42,20 @@ def lookup(
 def lookup_dimension(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """`lookup` for a table that is expected to be small: `rows` are not shuffled as long as it really is."""
     return lookup(rows, broadcast_if_small(dimension), on, how)
+
+
+def with_keys_in(rows: DataFrame, keys: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The few `rows` of a large table whose key occurs in `keys`, without shuffling the others. Nulls match.
+
+    Keys that are too many to broadcast are reduced to a bitmap of their hashes, whose size is fixed. It turns nearly
+    all other rows away where they are read, and an exact join decides on the rest.
+    """
+    wanted = broadcast_if_small(keys, limit_bytes)
+    if wanted is keys:
+        hashed = F.xxhash64(*keys.columns)
+        word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        rows = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return lookup(rows, wanted, keys.columns, "left_semi", match_nulls=True)

@@ -4,9 +4,13 @@ A late visit can add to an old day, repeat a visitor who was counted already, or
 earlier cohort. But visitors count independently of each other. So a merge recounts only the visitors who occur in the
 delivery, with and without it, and adds the difference to the stored counts of the months that it reaches. Nobody else
 is counted again, and no other month is rewritten.
+
+For that, each distinct view is kept once, on the shelf of its month, and one more shelf has each visitor's first day.
+A merge opens that one and the months from its delivery's earliest on, and adds only what is new.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +21,17 @@ from leadflume.facts.geography import in_known_city
 from leadflume.facts.layout import FACT_COLUMNS, allocate, to_facts
 from leadflume.facts.traffic import COUNT_KEY, VIEW_COLUMNS, count_views, distinct_views, first_visits, traffic_events
 from leadflume.functions.numbers import or_zero, total_or_zero
-from leadflume.operators.joins import broadcast_if_small, lookup
+from leadflume.operators.joins import lookup, with_keys_in
 from leadflume.operators.reshape import conform, union_all
 from leadflume.rules import DEFAULT_RULES, PRODUCTS, Rules
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA, LONG, TEXT, declare
 from leadflume.sources.scratch import materialize
-from leadflume.sources.tables import MonthlyTable, months_of
+from leadflume.sources.store import Store
+from leadflume.sources.tables import UNDATED, MonthlyTable, months_of
 
 VIEW_SCHEMA = StructType([EXTRACT_SCHEMAS["visits"][name] for name in ("anonymous_id", *VIEW_COLUMNS)])
+FIRST_DAYS = "first-days"
+MAX_PARTS = 32
 
 # Facts fill in null dimensions and have no value for unknown products, so each also keeps the count that it came from.
 ORIGIN_SCHEMA = declare(stated_unit=TEXT, stated_product=TEXT, visitors=LONG)
@@ -48,31 +55,25 @@ class StoredTraffic:
         The visits and the restated months are published in one step, so a merge that was stopped is simply run again.
         """
         store = self.table.store
-        latest = store.latest()
-        earlier = latest.notes["views"] if latest else []
-        delivery = store.draft().write({"views": distinct_views(visits)})
-        arrived = delivery.read("views")
-        if earlier:
-            changes = materialize(self._count_changes(store.read_parts(earlier, VIEW_SCHEMA), arrived))
+        latest, arrived = store.latest(), materialize(distinct_views(visits))
+        history = _History(store, latest.notes["shelves"] if latest else {})
+        if latest:
+            views = materialize(_old_and_new_views(history.relevant_to(arrived), arrived))
+            cohorts = materialize(_old_and_new_cohorts(views))
+            changes = materialize(self._count_changes(views, cohorts))
             months = months_of(changes, "dau_date")
             counts = self._restated_counts(changes, months)
+            moved = cohorts.where("old_cohort IS DISTINCT FROM new_cohort").select("anonymous_id", "new_cohort")
+            shelves = history.extended(views.where("NOT counted").drop("counted"), moved)
         else:
             months = []
             counts = count_views(in_known_city(arrived, self._geo), arrived)
-        self.table.replace_months(self._facts(counts), months, views=[*earlier, f"{delivery.name}/views"])
+            shelves = history.extended(arrived, first_visits(arrived))
+        self.table.replace_months(self._facts(counts), months, shelves=shelves)
         return months
 
-    def _count_changes(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
-        known = _relevant_history(history, arrived)
-        views = materialize(
-            union_all([known.withColumn("counted", F.lit(True)), arrived.withColumn("counted", F.lit(False))])
-            .groupBy(*VIEW_SCHEMA.names)
-            .agg(F.bool_or("counted").alias("counted"))
-        )
+    def _count_changes(self, views: DataFrame, cohorts: DataFrame) -> DataFrame:
         counted = F.col("counted")
-        cohorts = views.groupBy("anonymous_id").agg(
-            F.min(F.when(counted, F.col("dau_date"))).alias("old_cohort"), F.min("dau_date").alias("new_cohort")
-        )
         leaves = F.struct(F.col("old_cohort").alias("cohort_date"), (-counted.cast("int")).alias("change"))
         enters = F.struct(F.col("new_cohort").alias("cohort_date"), F.lit(1).alias("change"))
         return (
@@ -115,15 +116,50 @@ def changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _relevant_history(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored views that a delivery's visitors are recounted with.
+@dataclass(frozen=True)
+class _History:
+    """The stored views and first days. `shelves` lists the folders of each shelf."""
 
-    A view from before the delivery's earliest day can neither be repeated nor change cohort. Of those, which are nearly
-    all, only each visitor's first day is read, as a view without a city: it sets the cohort and is not counted.
-    """
-    earliest = arrived.agg(F.min("dau_date")).first()[0] or date.max
-    day = F.col("dau_date")
-    recent = history.where((day >= earliest) | day.isNull())
-    first_days = first_visits(history.where(day < earliest)).withColumnRenamed("cohort_date", "dau_date")
-    ids = broadcast_if_small(arrived.select("anonymous_id").distinct())
-    return lookup(union_all([recent, first_days], pad=True), ids, "anonymous_id", "left_semi", match_nulls=True)
+    store: Store
+    shelves: dict[str, list[str]]
+
+    def relevant_to(self, arrived: DataFrame) -> DataFrame:
+        """The stored views that a delivery's visitors are recounted with.
+
+        A view from before the delivery's earliest day can neither be repeated nor change cohort. Those, which are
+        nearly all, are represented by each visitor's first day: a view without a city, which is not counted.
+        """
+        earliest, day = arrived.agg(F.min("dau_date")).first()[0] or date.max, F.col("dau_date")
+        months = [name for name in self.shelves if name not in (FIRST_DAYS, UNDATED)]
+        recent = self._read([*(name for name in months if name >= earliest.replace(day=1).isoformat()), UNDATED])
+        known = [recent.where((day >= earliest) | day.isNull()), self._read([FIRST_DAYS]).where(day < earliest)]
+        return with_keys_in(union_all(known), arrived.select("anonymous_id").distinct())
+
+    def extended(self, views: DataFrame, first_days: DataFrame) -> dict[str, list[str]]:
+        """Write new views and first days, and return the shelves to publish. A shelf of many parts is made one."""
+        month = F.coalesce(F.trunc("dau_date", "month").cast("string"), F.lit(UNDATED))
+        crowded = [name for name, parts in self.shelves.items() if len(parts) >= MAX_PARTS]
+        added = [
+            views.withColumn("shelf", month),
+            first_days.toDF("anonymous_id", "dau_date").withColumn("shelf", F.lit(FIRST_DAYS)),
+            *(self._read([name]).withColumn("shelf", F.lit(name)) for name in crowded),
+        ]
+        rows = union_all(added, pad=True).hint("rebalance", "shelf")
+        delivery = self.store.draft().write({"views": rows}, partition_by={"views": "shelf"})
+        shelves = {name: [] if name in crowded else list(parts) for name, parts in self.shelves.items()}
+        for name in delivery.partitions("views"):
+            shelves.setdefault(name, []).append(f"{delivery.name}/views/shelf={name}")
+        return shelves
+
+    def _read(self, names: list[str]) -> DataFrame:
+        return self.store.read_parts([part for name in names for part in self.shelves.get(name, [])], VIEW_SCHEMA)
+
+
+def _old_and_new_views(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    both = union_all([known.withColumn("counted", F.lit(True)), arrived.withColumn("counted", F.lit(False))])
+    return both.groupBy(*VIEW_SCHEMA.names).agg(F.bool_or("counted").alias("counted"))
+
+
+def _old_and_new_cohorts(views: DataFrame) -> DataFrame:
+    old_cohort = F.min(F.when(F.col("counted"), F.col("dau_date")))
+    return views.groupBy("anonymous_id").agg(old_cohort.alias("old_cohort"), F.min("dau_date").alias("new_cohort"))

@@ -61,8 +61,10 @@ class Version:
         names = Location(self.store.spark, f"{self.folder}/{table}").names()
         return sorted(name.partition("=")[2] for name in names if "=" in name)
 
-    def write(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None) -> "Version":
-        """Write tables side by side into this unpublished version; `partition_by` maps a table to its column."""
+    def write(
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str | list[str]] | None = None
+    ) -> "Version":
+        """Write tables side by side into this unpublished version; `partition_by` maps a table to its columns."""
 
         def write_table(table: str) -> None:
             tables[table].write.parquet(f"{self.folder}/{table}", partitionBy=(partition_by or {}).get(table))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from leadflume.operators.joins import broadcast_if_small, lookup
+from leadflume.operators.joins import with_keys_in
 from leadflume.operators.reshape import conform
 from leadflume.sources.schemas import LONG
 from leadflume.sources.store import Store, Version, next_number
@@ -43,10 +43,7 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in `only`. A null key is a key like any other."""
         rows = self.store.read_parts(_parts(self.store.latest()), self._stored_schema)
-        if only is not None:
-            wanted = broadcast_if_small(only.select(*self._keys))
-            rows = lookup(rows, wanted, self._keys, "left_semi", match_nulls=True)
-        return self._merged(rows)
+        return self._merged(rows if only is None else with_keys_in(rows, only.select(*self._keys)))
 
     def upsert(self, changes: DataFrame, batch: int | None = None, **notes: Any) -> bool:
         """Apply `changes`, which hold a key at most once. A `batch` number that was applied before returns False."""
