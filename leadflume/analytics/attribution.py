@@ -18,7 +18,6 @@ from leadflume.operators.reshape import union_all
 from leadflume.rules import BOOKING_PAGE
 
 UNTRACKED = "untracked"
-HITS_PER_STRETCH = 128
 NEGLIGIBLE_EFFECT = 1e-9
 
 # The ends of a visitor's path. Channels are lower-cased, so none can be taken for these.
@@ -91,7 +90,7 @@ def page_values(hits: DataFrame) -> DataFrame:
     page = page_of(F.col("page_path"))
     views = not_null(hits, "page_path").select("visit_id", "hit_number", page.alias("state")).distinct()
     steps = views.withColumn("is_goal", F.col("state") == BOOKING_PAGE)
-    moves = trace_paths(steps, "visit_id", ["hit_number"], F.floor(F.col("hit_number") / HITS_PER_STRETCH))
+    moves = trace_paths(steps, "visit_id", ["hit_number"])
     return goal_chances(moves, BOOKING_PAGE).toDF("page", "page_views", "booking_chance")
 
 
@@ -105,7 +104,6 @@ def removal_effects(sessions: DataFrame, hits: DataFrame) -> DataFrame:
     channel = F.coalesce(tidied(F.col("medium")), F.lit("(none)")).alias("state")
     distinct = not_null(sessions, "visitor_id", *order).select("visitor_id", *order, channel).distinct()
     steps = with_booking(distinct, hits).withColumnRenamed("booked", "is_goal")
-    hour = F.unix_date(F.to_date("visit_start_time")) * 24 + F.hour("visit_start_time")
 
     state = F.col("state")
     moves = F.array(
@@ -113,7 +111,7 @@ def removal_effects(sessions: DataFrame, hits: DataFrame) -> DataFrame:
         F.struct(state, F.when(F.col("is_goal"), SUCCESS).otherwise(F.col("next_state")).alias("next_state")),
         F.struct(F.when(F.col("is_goal"), SUCCESS).alias("state"), F.lit(None).alias("next_state")),
     )
-    paths = trace_paths(steps, "visitor_id", order, hour)
+    paths = trace_paths(steps, "visitor_id", order)
     chain = goal_chances(not_null(paths.select(F.inline(moves)), "state"), SUCCESS, START)
 
     effect = ratio(F.col("via"), chain.where(state == START).select("chance").scalar())

@@ -1,104 +1,79 @@
 """The chance that a first-order Markov chain, estimated from counted moves, ever reaches a goal.
 
-Spark reduces the paths to a count per pair of states. Up to `DIRECT_STATES` states, that matrix has a known maximum
-size and its equations are solved directly. A larger chain is solved on the cluster, one step of the walk at a time.
+Moves that stay in a state are dropped, since they only delay a walk. Corridors, which are runs of states with a single
+way on, are bypassed by pointer doubling. The equations that remain are solved by `operators.linear`. The chain is never
+collected, and it is solved in the same way at every size.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflume.functions.numbers import or_zero
 from leadflume.operators.joins import lookup, lookup_dimension
+from leadflume.operators.linear import solve_fixed_points
 from leadflume.operators.reshape import union_all
-from leadflume.sources.scratch import materialize
+from leadflume.sources.scratch import WorkingTable, materialize
 
-DIRECT_STATES = 3000
-TOLERANCE = 1e-12
-MAX_DOUBLINGS = 64
-MAX_STEPS = 10_000
 
-
-def goal_chances(
-    moves: DataFrame, goal: str, start: str | None = None, direct_states: int = DIRECT_STATES
-) -> DataFrame:
+def goal_chances(moves: DataFrame, goal: str, start: str | None = None, targets_at_once: int = 256) -> DataFrame:
     """Solve the chain of `moves`, which has one row (state, next_state) per observed move.
 
     A null `next_state` ends the walk, and it is the only move out of `goal`. The result has a row per `state` with its
-    number of `moves` and its `chance` of reaching the goal, exactly 0 where no moves lead there. Given a `start`, it
-    also has `via`: the chance that a walk from there reaches the goal and passes this state on its way.
-    """
-    counts = materialize(moves.groupBy("state", "next_state").agg(F.count("*").alias("taken")))
-    states = counts.groupBy("state").agg(F.sum("taken").alias("moves"))
-    few = states.limit(direct_states + 1).toArrow()
-    if few.num_rows <= direct_states:
-        return _solve_directly(counts, few.sort_by("state"), goal, start)
-    return _solve_by_steps(counts, materialize(states), goal, start)
-
-
-def _solve_directly(counts: DataFrame, states: pa.Table, goal: str, start: str | None) -> DataFrame:
-    spark, size = counts.sparkSession, states.num_rows
-    names = np.array(states["state"].to_pylist(), dtype=object)
-    index = spark.createDataFrame(pa.table({"state": states["state"], "row": np.arange(size, dtype=np.int32)}))
-    cells = lookup_dimension(counts, index, "state", "inner")
-    cells = lookup_dimension(cells, index.toDF("next_state", "column"), "next_state", "inner")
-    row, column, taken = (values.to_numpy() for values in cells.select("row", "column", "taken").toArrow().columns)
-    step = np.zeros((size, size))
-    step[row, column] = taken / states["moves"].to_numpy()[row]
-
-    # The goal is visited at most once, so the expected number of visits to it is the chance of reaching it.
-    chance = np.minimum(_expected_visits(step, (names == goal).astype(float)), 1)
-    solved = states.append_column("chance", pa.array(chance))
-    if start is not None:
-        visits = _expected_visits(step, np.eye(size))
-        solved = solved.append_column("via", pa.array(visits[names == start].sum(axis=0) / visits.diagonal() * chance))
-    return spark.createDataFrame(solved)
-
+    number of `moves` and its `chance` of reaching the goal, exactly 0 where no moves lead there.
 
-def _expected_visits(step: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Visits to `targets` from each state, summed over walks of every length, which doubles with each product.
-
-    Unlike a matrix inverse this only adds non-negative numbers, so a state that cannot reach a target gets exactly 0.
+    Given a `start`, it also has `via`: the chance that a walk from there reaches the goal and passes this state on its
+    way. That makes each state the target of a system of its own. About `targets_at_once` are solved together, which
+    bounds the rows per state and does not change the result.
     """
-    visits = targets
-    for _ in range(MAX_DOUBLINGS):
-        visits = visits + step @ visits
-        if step.sum(axis=1).max(initial=0) <= TOLERANCE:
-            return visits
-        step = step @ step
-    raise RuntimeError("some walks never end")
-
-
-def _solve_by_steps(counts: DataFrame, states: DataFrame, goal: str, start: str | None) -> DataFrame:
-    shares = lookup(counts, states, "state", "inner").selectExpr("state", "next_state", "taken / moves AS share")
-    targets = states.where(F.col("state") == goal) if start is None else states
-    hits = _hitting_chances(materialize(shares), states, targets)
-
+    counts = materialize(moves.groupBy("state", "next_state").agg(F.count("*").alias("weight")))
+    states = materialize(counts.groupBy("state").agg(F.sum("weight").alias("moves")))
+    shares, n_states, state = materialize(_as_shares(counts)), states.count(), F.col("state")
+
+    n_batches = 1 if start is None else n_states // targets_at_once + 1
+    targets = states.where(state == goal) if start is None else states
+    batches = (targets.where(F.pmod(F.xxhash64(state), F.lit(n_batches)) == number) for number in range(n_batches))
+    is_asked = (F.col("target") == goal) | (state == start)
+    hits = union_all(materialize(_hitting_chances(shares, batch, n_states).where(is_asked)) for batch in batches)
     to_goal = hits.where(F.col("target") == goal).select("state", "chance")
     solved = states.join(to_goal, "state", "left").withColumn("chance", or_zero("chance"))
     if start is None:
         return solved
-    from_start = hits.where(F.col("state") == start).selectExpr("target AS state", "chance AS via")
+    from_start = hits.where(state == start).selectExpr("target AS state", "chance AS via")
     return solved.join(from_start, "state", "left").withColumn("via", or_zero("via") * F.col("chance"))
 
 
-def _hitting_chances(shares: DataFrame, states: DataFrame, targets: DataFrame) -> DataFrame:
-    """The `chance` of ever getting from each `state` to each `target`.
-
-    Rows with a null target carry the chance that a walk is still going after the steps taken so far. It bounds what
-    longer walks could add to any other row, and so tells when to stop.
-    """
-    arrived = targets.selectExpr("state", "state AS target", "1D AS chance")
-    hits = union_all([arrived, states.selectExpr("state", "1D AS chance")], pad=True)
-    for _ in range(MAX_STEPS):
-        one_more = (
-            lookup(shares, hits.withColumnRenamed("state", "next_state"), "next_state", "inner")
-            .where("state IS DISTINCT FROM target")
-            .groupBy("state", "target")
-            .agg(F.sum(F.col("share") * F.col("chance")).alias("chance"))
+def _as_shares(moves: DataFrame) -> DataFrame:
+    """Each move's `share` of the `weight` that leaves its state, and that state's number of `ways` on."""
+    weight = F.sum("weight")
+    onward = moves.where("state IS DISTINCT FROM next_state").groupBy("state", "next_state").agg(weight.alias("weight"))
+    totals = onward.groupBy("state").agg(weight.alias("total"), F.count("next_state").alias("ways"))
+    return lookup(onward, totals, "state", "inner").selectExpr("state", "next_state", "weight / total AS share", "ways")
+
+
+def _hitting_chances(shares: DataFrame, targets: DataFrame, n_states: int) -> DataFrame:
+    """The `chance` of ever getting from a `state` to a `target`, wherever moves lead there."""
+    targets = targets.select("state")
+    shares = _without_corridors(shares, targets, n_states)
+    arrivals = lookup_dimension(shares, targets.toDF("next_state"), "next_state", "left_semi")
+    constants = arrivals.selectExpr("next_state AS system", "state", "share AS value")
+    solved = solve_fixed_points(shares, constants, included=F.col("state") != F.col("system"))
+    chances = solved.selectExpr("state", "system AS target", "least(greatest(value, 0D), 1D) AS chance")
+    return union_all([chances, targets.selectExpr("state", "state AS target", "1D AS chance")])
+
+
+def _without_corridors(shares: DataFrame, targets: DataFrame, n_states: int) -> DataFrame:
+    """Redirect moves into a state with one way on to where that state leads. Each pass halves every corridor."""
+    table = WorkingTable()
+    for _ in range(n_states.bit_length()):
+        corridors = lookup_dimension(shares.where("ways = 1"), targets, "state", "left_anti")
+        onward = corridors.selectExpr("state AS next_state", "next_state AS beyond", "share AS onward_share")
+        joined = lookup(shares, onward, "next_state")
+        if joined.where("ways = 1 AND onward_share IS NOT NULL").isEmpty():
+            break
+        redirected = joined.selectExpr(
+            "state",
+            "IF(onward_share IS NULL, next_state, beyond) AS next_state",
+            "share * coalesce(onward_share, 1D) AS weight",
         )
-        hits = materialize(union_all([arrived, one_more]))
-        if hits.where(F.col("target").isNull() & (F.col("chance") > TOLERANCE)).isEmpty():
-            return hits
-    raise RuntimeError(f"walks are still going after {MAX_STEPS} steps")
+        shares = table.replace(_as_shares(redirected))
+    return shares

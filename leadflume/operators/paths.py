@@ -5,17 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflume.sources.scratch import materialize
 
-def trace_paths(steps: DataFrame, walker: str, order: Sequence[str], stretch: Column) -> DataFrame:
+
+def trace_paths(steps: DataFrame, walker: str, order: Sequence[str], stretch: Column | None = None) -> DataFrame:
     """Put each walker's steps in order and end its path at its first goal.
 
     `steps` holds the walker, the `order` columns, a `state` that also breaks ties, and `is_goal`, all without nulls.
     The result has a row per step on a path: `state`, `is_goal`, `is_first` and `next_state`, which is null at the end.
 
-    A crawler can own a large part of all steps, so no walker is sorted as a whole. `stretch` must never fall along
-    `order` and cuts a path into pieces that are sorted on their own. A summary of one row per piece links them again.
+    A crawler can own a large part of all steps, so no walker is sorted as a whole. Paths are cut into pieces that are
+    sorted on their own, and a summary of one row per piece links them again. By default the cuts are those of a range
+    partitioning of all steps: no piece is larger than a partition, and no walker has more pieces than there are
+    partitions. A `stretch` that never falls along `order` cuts them without that shuffle.
     """
     keys, ordering = [walker, "stretch"], [*order, "state"]
+    if stretch is None:
+        # The ranges come from a sample, so they are stored for both readers below to see the same ones.
+        ranged = steps.repartitionByRange(walker, *ordering).withColumn("stretch", F.spark_partition_id())
+        steps, stretch = materialize(ranged), F.col("stretch")
     pieces = steps.withColumn("stretch", stretch).repartition(*keys)
 
     summaries = pieces.groupBy(*keys).agg(

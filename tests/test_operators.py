@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflume.operators.components import connected_components, star_edges
-from leadflume.operators.joins import broadcast_if_small, lookup
+from leadflume.operators.joins import broadcast_if_small, lookup, with_keys_in
 from leadflume.operators.markov import goal_chances
 from leadflume.operators.paths import trace_paths
 from leadflume.operators.quantiles import exact_quantiles, value_counts
@@ -114,8 +114,8 @@ def test_paths_do_not_depend_on_where_they_are_cut(spark, stretch_length):
     assert_same_rows(trace_paths(rows, "walker", ["at"], F.floor(F.col("at") / stretch_length)), expected)
 
 
-@pytest.mark.parametrize("direct_states", [100, 0], ids=["directly", "on the cluster"])
-def test_goal_chances_and_removal_agree_with_solving_each_chain_anew(spark, direct_states):
+@pytest.mark.parametrize("targets_at_once", [100, 4])
+def test_goal_chances_and_removal_agree_with_solving_each_chain_anew(spark, targets_at_once):
     paths = [list(path) for path in ["SabG"] * 9 + ["Sa", "Sb", "SbG"] * 30 + ["SbaG", "SaaG", "Sx", "Sbxy", "cG"]]
     moves = move_counts(paths)
     chance = chances_of(moves, "G")
@@ -124,6 +124,45 @@ def test_goal_chances_and_removal_agree_with_solving_each_chain_anew(spark, dire
         for state in moves
     ]
     rows = [(state, to) for state, counts in moves.items() for to in counts.elements()]
-    solved = rows_of(goal_chances(frame(spark, "state string, next_state string", rows), "G", "S", direct_states))
+    solved = rows_of(goal_chances(frame(spark, "state string, next_state string", rows), "G", "S", targets_at_once))
     assert_same_rows(solved, expected)
     assert [row[2] for row in solved if row[0] in "xy"] == [0, 0]
+
+
+def test_thousands_of_states_and_walks_that_hardly_end_are_solved(spark):
+    moves = [
+        *[("reload", "reload")] * 499,
+        ("reload", "goal"),
+        *[("ping", "pong"), ("pong", "ping")] * 4999,
+        *[("ping", "goal"), ("pong", None)],
+        *((f"step {number}", f"step {number + 1}") for number in range(40)),
+        *[("step 40", "goal"), ("step 20", None)],
+        *(move for number in range(3500) for move in [("home", f"page {number}"), (f"page {number}", "home")]),
+        *((f"page {number}", "goal" if number % 5 == 0 else None) for number in range(3500)),
+        *[("lost", "astray"), ("astray", "lost"), ("astray", None)],
+    ]
+    solved = goal_chances(frame(spark, "state string, next_state string", [*moves, ("goal", None)]), "goal")
+    expected = {"goal": 1.0, "reload": 1.0, "ping": 5000 / 9999, "pong": 4999 / 9999, "home": 0.2}
+    expected |= {f"step {number}": 0.5 if number <= 20 else 1.0 for number in range(41)}
+    expected |= {f"page {number}": 0.6 if number % 5 == 0 else 0.1 for number in range(3500)}
+    chances = dict(rows_of(solved.select("state", "chance")))
+    assert (chances.pop("lost"), chances.pop("astray")) == (0, 0)
+    assert chances == pytest.approx(expected, rel=1e-9)
+
+
+def test_one_walker_with_one_timestamp_is_spread_over_all_partitions(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    steps = spark.range(4000).selectExpr("0 AS walker", "0 AS time", "id", "string(id) AS state", "id = 3500 AS is_goal")
+    path = trace_paths(steps, "walker", ["time", "id"])
+    assert_same_rows(path, [(str(n), n == 3500, n == 0, None if n == 3500 else str(n + 1)) for n in range(3501)])
+    pieces = spark.read.parquet(*path.inputFiles()).groupBy("stretch").count()
+    assert max(size for _, size in pieces.collect()) < 1000
+
+
+def test_keys_beyond_the_broadcast_limit_still_keep_other_rows_out_of_the_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(50_000).selectExpr("nullif(string(id), '0') AS key", "id")
+    found = with_keys_in(rows, frame(spark, "key string", [("7",), ("7",), (None,), ("none",)]), limit_bytes=0)
+    assert_same_rows(found, [("7", 7), (None, 0)])
+    above_the_rows = final_plan(found).partition("Range (0, 50000")[0]
+    assert "BroadcastHashJoin" in above_the_rows.rpartition("Exchange hashpartitioning")[2]
