@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from leadflume.functions.numbers import AMOUNT, or_zero
 from leadflume.models.series import WEEK, weekly_series
 
-HISTORY_WEEKS = 104
 HALF_LIVES_WEEKS = (4, 8, 16)
 TREND_SHARES = (0.0, 0.5)
 BACKTESTS = 3
 
-# A week is learned from as at most this multiple of the city's upper quartile, so that a bot storm is not projected.
-SPIKE_LIMIT = 3
 
+def forecast_traffic(facts: DataFrame, first_week: date, weeks: int = 8, spike_limit: float = 3.0) -> DataFrame:
+    """A `forecast` for the `weeks` from the Monday `first_week` on, from all earlier facts, beside the `actual`.
 
-def forecast_traffic(facts: DataFrame, first_week: date, weeks: int = 8) -> DataFrame:
-    """A `forecast` for the `weeks` from the Monday `first_week` on, from earlier facts only, beside the `actual`."""
+    A week is learned from as at most `spike_limit` times the city's upper quartile, so that a bot storm is not
+    projected. With `math.inf`, every week is taken as it is.
+    """
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on Monday, which {first_week} is not")
     series = weekly_series(
@@ -30,7 +30,7 @@ def forecast_traffic(facts: DataFrame, first_week: date, weeks: int = 8) -> Data
         ["city"],
         {"actual": F.col("value")},
         having=F.col("funnel_week") < first_week,
-        first=first_week - HISTORY_WEEKS * WEEK,
+        first=None,
         last=first_week + (weeks - 1) * WEEK,
     ).withColumn("t", F.datediff("week", F.lit(first_week)) / 7)
 
@@ -38,7 +38,7 @@ def forecast_traffic(facts: DataFrame, first_week: date, weeks: int = 8) -> Data
     usual = F.percentile(F.when((t < 0) & (actual > 0), actual), 0.75).over(city)
     launched = F.max(actual).over(city.orderBy(t)) > 0
     trials = (
-        series.withColumn("y", F.when((t < 0) & launched, F.least(actual, usual * SPIKE_LIMIT)))
+        series.withColumn("y", F.when((t < 0) & launched, F.least(actual, usual * spike_limit)))
         .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES_WEEKS))))
         .withColumn("trend_share", F.explode(F.lit(list(TREND_SHARES))))
         .withColumn("origin", F.explode(F.lit([-weeks * back for back in range(BACKTESTS + 1)])))

@@ -20,7 +20,7 @@ def fit_term_model(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> PipelineMo
     """A ridge regression of how far stated terms lie from the default, so that no evidence means the default."""
     excess = F.col("lease_term").cast("double") - _default(rules)
     examples = not_null(deals, "lease_term").select(_traits(), excess.alias("label"))
-    return fit_traits(examples, LinearRegression(), PENALTY, prior_labels=[0])
+    return fit_traits(examples, LinearRegression(solver="l-bfgs"), PENALTY, prior_labels=[0])
 
 
 def with_predicted_term(deals: DataFrame, model: PipelineModel, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -69,11 +69,12 @@ def marketing_mix_budget(
     first_week: date = FIRST_FULL_WEEK,
     today: date = TODAY,
     budget_change: float = 0.0,
+    max_shift: float = 0.5,
 ) -> DataFrame:
     """Next quarter's budget per city and product, from fitted delayed and saturating effects of spend."""
     facts = build_facts(Extracts(spark, input_dir), [SPEND, LEADS, REVENUE])
     curves = spend_response.response_curves(facts, first_week, last_full_week(today))
-    return spend_response.recommend_budget(curves, budget_change)
+    return spend_response.recommend_budget(curves, budget_change, max_shift)
 
 
 def weekly_traffic_forecast(spark: SparkSession, input_dir: str, today: date = TODAY, weeks: int = 8) -> DataFrame:

@@ -15,8 +15,6 @@ from leadflume.sources.scratch import materialize
 
 BEHAVIOUR = ("active_days", "span_days", "paid_share")
 SHORT_SPAN_DAYS = 14
-MAX_PASSES = 30
-MIN_GAIN = 0.001
 
 
 def visitor_behaviour(visits: DataFrame) -> DataFrame:
@@ -32,10 +30,11 @@ def visitor_behaviour(visits: DataFrame) -> DataFrame:
     )
 
 
-def with_segments(behaviour: DataFrame) -> DataFrame:
+def with_segments(behaviour: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Add `segment`, 0 to 3, to `visitor_behaviour`.
 
     Most visitors behave exactly like many others, so the passes run over the distinct behaviours with their counts.
+    They end when one lowers the spread by less than the share `min_gain`.
     """
     behaviour = materialize(behaviour)
     points = materialize(behaviour.groupBy(*BEHAVIOUR).agg(F.count("*").alias("visitors")))
@@ -45,11 +44,11 @@ def with_segments(behaviour: DataFrame) -> DataFrame:
     spread = sum(F.sum(axis * axis * weight) - F.pow(F.sum(axis * weight), 2) / F.sum(weight) for axis in axes)
 
     segment, previous = _starting_segment(), math.inf
-    for _ in range(MAX_PASSES):
+    while True:
         members = points.groupBy(segment.alias("segment"))
         clusters = members.agg(centre.alias("centre"), spread.alias("spread")).collect()
-        current = sum(cluster.spread for cluster in clusters)
-        if not clusters or current >= previous * (1 - MIN_GAIN):
+        current = max(sum(cluster.spread for cluster in clusters), 0)
+        if not clusters or current >= previous * (1 - min_gain):
             break
         segment, previous = _nearest(axes, {cluster.segment: cluster.centre for cluster in clusters}), current
     return behaviour.withColumn("segment", segment)

@@ -21,15 +21,19 @@ def last_full_week(today: date) -> date:
 
 
 def weekly_series(
-    facts: DataFrame, by: Sequence[str], values: Mapping[str, Column], *, having: Column, first: date, last: date
+    facts: DataFrame, by: Sequence[str], values: Mapping[str, Column], *, having: Column, first: date | None, last: date
 ) -> DataFrame:
-    """For each group with a fact that satisfies `having`: totals of `values` per `week`, none skipped, 0 if empty."""
+    """For each group with a fact that satisfies `having`: totals of `values` per `week`, none skipped, 0 if empty.
+
+    Without a `first` week, each group starts with that of its earliest such fact.
+    """
     weekly = facts.groupBy(*by, "funnel_week").agg(
         F.bool_or(having).alias("qualifies"), *(total(value).alias(name) for name, value in values.items())
     )
     week = F.col("funnel_week")
-    own_week = Span(F.when(week.between(first, last), week), week + 7, {name: F.col(name) for name in values})
-    all_weeks = Span(F.when(F.col("qualifies"), F.lit(first)), F.lit(last + WEEK), {"qualified": F.lit(1)})
+    start = week if first is None else F.lit(first)
+    own_week = Span(F.when(week.between(start, last), week), week + 7, {name: F.col(name) for name in values})
+    all_weeks = Span(F.when(F.col("qualifies"), start), F.lit(last + WEEK), {"qualified": F.lit(1)})
     series = totals_in_force(weekly, by, [own_week, all_weeks], "7 days")
     return series.where(F.col("qualified") > 0).select(*by, F.col("day").alias("week"), *values)
 

@@ -11,6 +11,8 @@ from leadflume.rules import LEADS, REVENUE, SPEND
 from leadflume.sources.scratch import materialize
 
 CELL = ["city", "product"]
+CURVE = [*CELL, "carry_over", "half_saturation"]
+SLOPES = {"gain": "effect", "drift": "time"}
 QUARTER_WEEKS = 13
 
 # The curves that are tried: the share of a week's effect that lingers into the next, and the weekly spend that brings
@@ -18,8 +20,11 @@ QUARTER_WEEKS = 13
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0, 8.0)
 
-# Curves are only trusted near the spend that was observed, so a budget moves by at most half, in steps of 1%.
-MAX_SHIFT = 0.5
+# Runs of this many weeks are held out in turn, in this many folds.
+HELD_OUT_WEEKS = 4
+FOLDS = 4
+
+# Each budget's range is granted in this many steps, half of which lead up to its last spend.
 BUDGET_STEPS = 100
 
 
@@ -31,12 +36,13 @@ def lead_response(facts: DataFrame, first_week: date, last_week: date) -> DataFr
     return fit_plane(lagged.where(F.col("week") >= first_week), ["city"], "leads", effects)
 
 
-def response_curves(facts: DataFrame, first_week: date, last_week: date) -> DataFrame:
-    """Per advertised city and product, the delayed and saturating curve that best explains its weekly paid leads.
+def response_curves(facts: DataFrame, first_week: date, last_week: date, min_skill: float = 0.05) -> DataFrame:
+    """Per advertised city and product, the delayed and saturating curve that best predicts held-out weeks' paid leads.
 
     Spend lingers geometrically, and x of it brings `max_weekly_leads` times x / (x + `half_saturation`) leads, on top
-    of a linear trend. Revenue is too lumpy to regress on, so leads are valued at the `revenue_per_lead` of the cohorts
-    that have had a quarter to close.
+    of a linear trend. `held_out_skill` is the share of the trend's own squared error that the curve removes in weeks
+    that it was not fitted to. Below `min_skill`, spend is taken to have no effect. Revenue is too lumpy to regress on,
+    so leads are valued at the `revenue_per_lead` of the cohorts that have had a quarter to close.
     """
     measures = {"spend": SPEND, "leads": LEADS, "revenue": REVENUE}
     by_cohort = facts.withColumn("funnel_week", F.col("cohort_week"))
@@ -48,25 +54,31 @@ def response_curves(facts: DataFrame, first_week: date, last_week: date) -> Data
         _at_least_zero(F.sum(F.when(is_recent, F.col("spend")))).cast(AMOUNT).alias("last_quarter_spend"),
         _at_least_zero(lead_value).alias("revenue_per_lead"),
     )
-    return _best_curves(series).join(standing, CELL)
+    return _best_curves(series, min_skill).join(standing, CELL)
 
 
-def recommend_budget(curves: DataFrame, budget_change: float = 0.0) -> DataFrame:
+def recommend_budget(curves: DataFrame, budget_change: float = 0.0, max_shift: float = 0.5) -> DataFrame:
     """Share out last quarter's total spend, changed by a fraction, so that `response_curves` expect the most revenue.
 
-    Every cell starts at its lowest allowed budget. The curves are concave, so granting further steps in the order of
-    their return per dollar is optimal. Adds `recommended_spend` and the revenue expected from either budget.
+    Curves are only trusted near the spend that was observed, so a budget moves by at most the fraction `max_shift`.
+    Every cell starts at its lowest allowed budget, and since the curves are concave, further steps are granted in the
+    order of their return. Raises that would return less than they cost come last. Adds `recommended_spend`, the revenue
+    expected from either budget, and the `marginal_return` of one more dollar at the recommended one.
     """
-    if abs(budget_change) > MAX_SHIFT:
-        raise ValueError(f"the total can change by at most {MAX_SHIFT:.0%}, as each of its parts can")
+    if not 0 < max_shift <= 1:
+        raise ValueError("max_shift must be above 0 and at most 1")
+    if abs(budget_change) > max_shift:
+        raise ValueError(f"the total can change by at most {max_shift:.0%}, as each of its parts can")
     current = F.col("last_quarter_spend").cast("double")
-    lowest, size = current * (1 - MAX_SHIFT), current * (2 * MAX_SHIFT / BUDGET_STEPS)
+    lowest, size = current * (1 - max_shift), current * (2 * max_shift / BUDGET_STEPS)
     reached = lowest + F.col("step") * size
     step_return = ratio(_quarter_revenue(reached) - _quarter_revenue(reached - size), size)
+    is_losing_raise = (F.col("step") > BUDGET_STEPS / 2) & (or_zero(step_return) < 1)
+    recommended = F.col("recommended_spend").cast("double")
 
     # There is one row per advertised city, product and step, whatever the size of the facts.
-    in_turn = Window.orderBy(F.desc_nulls_last(step_return), "step", *CELL)
-    to_grant = F.sum(size).over(Window.partitionBy()) * ((MAX_SHIFT + budget_change) / (2 * MAX_SHIFT))
+    in_turn = Window.orderBy(is_losing_raise, F.desc_nulls_last(step_return), "step", *CELL)
+    to_grant = F.sum(size).over(Window.partitionBy()) * ((max_shift + budget_change) / (2 * max_shift))
     granted = F.least(size, _at_least_zero(to_grant - F.sum(size).over(in_turn) + size))
     return (
         curves.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(BUDGET_STEPS))))
@@ -74,33 +86,49 @@ def recommend_budget(curves: DataFrame, budget_change: float = 0.0) -> DataFrame
         .groupBy(*curves.columns)
         .agg((lowest + F.sum("granted")).cast(AMOUNT).alias("recommended_spend"))
         .withColumn("revenue_at_last_spend", _quarter_revenue(current))
-        .withColumn("revenue_at_recommended", _quarter_revenue(F.col("recommended_spend").cast("double")))
+        .withColumn("revenue_at_recommended", _quarter_revenue(recommended))
+        .withColumn("marginal_return", _quarter_revenue(recommended + 1) - _quarter_revenue(recommended))
     )
 
 
-def _best_curves(series: DataFrame) -> DataFrame:
+def _best_curves(series: DataFrame, min_skill: float) -> DataFrame:
     """Fit every combination of carry-over and half saturation, and keep each cell's best with a positive effect."""
     cell = Window.partitionBy(*CELL)
     spend, carry_over = _at_least_zero(F.col("spend").cast("double")), F.col("carry_over")
     pressure = F.aggregate("history", F.lit(0.0), lambda so_far, new: so_far * carry_over + new * (1 - carry_over))
-    trials = (
+    trials = materialize(
         series.withColumn("history", F.collect_list(spend).over(cell.orderBy("week")))
         .withColumn("usual_spend", F.avg(spend).over(cell))
         .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
         .withColumn("multiple", F.explode(F.lit(list(HALF_SATURATIONS))))
         .withColumn("half_saturation", F.col("multiple") * F.col("usual_spend"))
         .withColumns({"effect": _saturation(pressure), "time": F.unix_date("week")})
+        .drop("history")
     )
-    curve = [*CELL, "carry_over", "half_saturation"]
-    merit = cell.orderBy(F.desc_nulls_last(F.col("gain") > 0), F.desc("r_squared"), *curve)
+    gain, skill = F.col("gain"), F.col("held_out_skill")
+    merit = cell.orderBy(F.desc_nulls_last(gain > 0), F.desc(skill), *CURVE)
+    trusted_gain = _at_least_zero(F.when(skill >= min_skill, gain))
     return (
-        fit_plane(trials, curve, "leads", {"gain": "effect", "drift": "time"})
+        fit_plane(trials, CURVE, "leads", SLOPES)
+        .join(_held_out_skills(trials), CURVE, "left")
         .withColumn("place", F.row_number().over(merit))
         .where("place = 1")
-        .select(*curve, _at_least_zero(F.col("gain")).alias("max_weekly_leads"), "r_squared")
+        .select(*CURVE, trusted_gain.alias("max_weekly_leads"), "r_squared", skill)
     )
 
 
+def _held_out_skills(trials: DataFrame) -> DataFrame:
+    key, held_out = [*CURVE, "fold"], F.expr(f"fold = pmod(time DIV {7 * HELD_OUT_WEEKS}, {FOLDS})")
+    folded = trials.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+    training = folded.where(~held_out)
+    trend = F.regr_intercept("leads", "time").alias("level"), F.regr_slope("leads", "time").alias("rise")
+    fits = fit_plane(training, key, "leads", SLOPES).join(training.groupBy(*key).agg(*trend), key)
+    curve_error = F.expr("sum(pow(leads - intercept - gain * effect - drift * time, 2))")
+    trend_error = F.expr("sum(pow(leads - level - rise * time, 2)) FILTER (WHERE gain IS NOT NULL)")
+    skill = (1 - ratio(curve_error, trend_error)).alias("held_out_skill")
+    return folded.where(held_out).join(fits, key).groupBy(*CURVE).agg(skill)
+
+
 def _paid_series(facts: DataFrame, by: list[str], measures: dict[str, str], first: date, last: date) -> DataFrame:
     values = {name: F.when(F.col("measure") == measure, F.col("value")) for name, measure in measures.items()}
     paid = facts.where(F.col("true_paid") == 1)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,8 @@ from leadflume.operators.reshape import union_all
 from leadflume.sources.scratch import materialize
 from leadflume.sources.store import Store
 
-# A trait needs this share of the examples to get a coefficient, which bounds the model even over free text.
-MIN_SUPPORT = 0.002
+# With this many hash slots for each distinct trait, fewer than 1 in 100 share their coefficient with another.
+SLOTS_PER_TRAIT = 128
 TOLERANCE = 1e-4
 
 
@@ -25,9 +25,15 @@ def traits(columns: Mapping[str, Column]) -> Column:
 
 
 def fit_traits(
-    examples: DataFrame, learner: LogisticRegression | LinearRegression, penalty: float, prior_labels: Sequence[float]
+    examples: DataFrame,
+    learner: LogisticRegression | LinearRegression,
+    penalty: float,
+    prior_labels: Sequence[float],
+    max_slots: int = 2**20,
 ) -> PipelineModel:
-    """Fit `learner` to `examples` of (traits, label). Rare and unseen traits have no effect on its predictions.
+    """Fit `learner` to `examples` of (traits, label). Every trait gets a coefficient, however rare it is.
+
+    Traits are hashed into at most `max_slots` coefficients, which bounds the model even over free text.
 
     `penalty` is the ridge weight against the total loss, so it matters less the more examples there are. One example
     without traits is added for each of `prior_labels`, so there is a model even where a class, or all data, is missing.
@@ -36,7 +42,9 @@ def fit_traits(
         F.array(F.lit("prior")).alias("traits"), F.explode(F.lit(list(prior_labels))).alias("label")
     )
     examples = materialize(union_all([examples, prior]).withColumn("label", F.col("label").cast("double")))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", minDF=MIN_SUPPORT, binary=True).fit(examples)
+    (n_traits,) = examples.select(F.explode("traits").alias("trait")).agg(F.approx_count_distinct("trait")).first()
+    n_slots = min(n_traits * SLOTS_PER_TRAIT, max_slots)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_slots, binary=True)
 
     # Equal examples become one weighted example, so the solver's passes stop growing with the data.
     weighted = materialize(encoder.transform(examples).groupBy("features", "label").count())

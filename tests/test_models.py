@@ -79,6 +79,20 @@ def test_product_weights_do_as_well_as_the_commonest_product_of_the_answer(spark
     assert fmean(PRODUCTS[np.argmax(weights)] == product for _, product, *weights in stated) > baseline - 0.02
 
 
+def test_both_lead_models_learn_from_hundreds_of_equally_rare_values(spark, tmp_path):
+    contacts, deals = [], []
+    for number in range(600 * 12):
+        value, day = number % 600, "2024-01-01" if number < 6000 else "2024-08-01"
+        answers = {"acquisition_source": f"form {value}", "service_interest": f"answer {value}"}
+        lead = {"contact_id": number, "acquisition_channel": "Marketing", "create_date": day}
+        contacts.append(lead | answers | {"product": PRODUCTS[value % 3]})
+        deals += [{"contact_id": number, "pipeline_stage": "Closed Won", "close_date": day}] * (value % 2)
+    folder = write_extracts(tmp_path, contacts=contacts, deals=deals)
+    assert area_under_curve([(score, won) for _, won, score in rows_of(queries.lead_win_score(spark, folder))]) > 0.99
+    found = rows_of(queries.lead_product_model(spark, folder))
+    assert fmean(PRODUCTS[np.argmax(weights)] == product for _, product, *weights in found) > 0.98
+
+
 def test_predicted_terms_beat_the_defaults(spark, sample):
     known = [row for row in queries.lease_term_model(spark, sample).collect() if row.lease_term is not None]
     default_error = fmean((row.default_term - row.lease_term) ** 2 for row in known)
@@ -197,6 +211,20 @@ def test_the_budget_moves_toward_the_planted_better_curve(spark):
     assert sum(row.revenue_at_recommended - row.revenue_at_last_spend for row in plan.values()) > 0
 
 
+def test_cells_of_pure_noise_gain_no_budget(spark):
+    random, rows = np.random.default_rng(0), []
+    for city in ["Dallas", *(f"Noise {number}" for number in range(5))]:
+        for week, spend in enumerate(random.uniform(0, 2000, 100)):
+            leads = random.poisson(20 + 40 * (city == "Dallas") * spend / (spend + 1000))
+            values = {"marketing spend": spend, "leads": leads, "deal_revenue": 5000 * leads}
+            rows += [(week, measure, city, value) for measure, value in values.items()]
+    curves = spend_response.response_curves(weekly_facts(spark, rows), MONDAY, MONDAY + timedelta(weeks=99))
+    dallas, *noise = spend_response.recommend_budget(curves, max_shift=0.2).orderBy("city").collect()
+    assert dallas.held_out_skill > 0.3 and dallas.marginal_return > 1
+    assert float(dallas.recommended_spend / dallas.last_quarter_spend) == pytest.approx(1.2)
+    assert all(row.marginal_return == 0 and row.recommended_spend < row.last_quarter_spend for row in noise)
+
+
 def test_a_budget_is_recommended_for_awkward_extracts(spark, awkward):
     plan = queries.marketing_mix_budget(spark, awkward, budget_change=0.1).collect()
     assert len(plan) == 12 and all(row.recommended_spend >= 0 and row.revenue_at_recommended >= 0 for row in plan)
@@ -219,6 +247,14 @@ def test_the_forecast_holds_up_against_the_mean_of_half_a_year(spark, scale):
     assert fmean(abs(float(actual) - predicted) for _, _, actual, predicted in found) < 1.1 * baseline
 
 
+def test_the_forecast_learns_from_every_week_of_three_years(spark):
+    rows = [(week, "web_traffic", city, 100) for week in range(156) for city in ("Dallas", "London")]
+    facts = weekly_facts(spark, [*rows, (0, "web_traffic", "London", 1e9)])
+    found = forecast.forecast_traffic(facts, MONDAY + timedelta(weeks=156), 1, spike_limit=math.inf)
+    forecasts = dict(rows_of(found.select("city", "forecast")))
+    assert forecasts["Dallas"] == pytest.approx(100, abs=1e-8) != forecasts["London"]
+
+
 def test_the_forecast_ignores_the_future_and_a_spike(spark):
     rows = [(week, "web_traffic", "Dallas", 100_000 if week == 58 or week >= 60 else 100) for week in range(68)]
     rows += [(59, "web_traffic", "London", 40), (61, "web_traffic", "Irvine", 40)]
