@@ -3,11 +3,13 @@
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflume.sources.files import Location
-from leadflume.sources.schemas import EXTRACT_SCHEMAS, check_schema
+from leadflume.sources.footers import check_files
+from leadflume.sources.schemas import EXTRACT_SCHEMAS, SchemaError
 
 Tables = Mapping[str, DataFrame]
 
@@ -15,18 +17,24 @@ Tables = Mapping[str, DataFrame]
 def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one extract with its declared schema.
 
-    Spark would fill a missing column with nulls, and the reports would then be quietly wrong. So the stored schema is
-    compared with the declared one first, and a missing or mistyped column raises a SchemaError.
+    Every file is compared with that schema first, and a missing or mistyped column raises a SchemaError.
     """
     path = f"{folder}/{table}.parquet"
-    _check_delivery(spark, path, table, Location(spark, path).modified())
-    return spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(path)
+    rows = spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(path)
+    files = rows.inputFiles()
+    if not files:
+        raise SchemaError(f"{table}: there is no file in {path}")
+    if len(files) == 1:
+        _check_lone_file(spark, table, files[0], Location(spark, unquote(files[0])).modified())
+    else:
+        check_files(spark, table, files)
+    return rows
 
 
 @lru_cache(maxsize=256)
-def _check_delivery(spark: SparkSession, path: str, table: str, modified: int | None) -> None:
-    """Reading a stored schema takes a Spark job, so a path is checked again only when `modified` has changed."""
-    check_schema(table, spark.read.parquet(path).schema, EXTRACT_SCHEMAS[table])
+def _check_lone_file(spark: SparkSession, table: str, file: str, modified: int | None) -> None:
+    """Reading a stored schema takes a Spark job, so a file is checked again only when `modified` has changed."""
+    check_files(spark, table, [file])
 
 
 class Extracts(Tables):

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadflume.rules import DEFAULT_RULES, Rules
-from leadflume.sources.schemas import EXTRACT_SCHEMAS, check_schema
+from leadflume.sources.footers import check_files, has_all_columns, marking_absence
+from leadflume.sources.schemas import EXTRACT_SCHEMAS
 from leadflume.sources.tables import KeyedTable
 
 BYTES_PER_BATCH = 16 * 1024**3
@@ -27,13 +28,16 @@ STATE_SETTINGS = {
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in `folder`, as a stream in the declared schema of an extract.
 
-    Batches are limited in files or else in bytes, so that a backlog is worked off in steps of a known size. If files
-    are there already, a missing or mistyped column raises a SchemaError now.
+    Batches are limited in files or else in bytes, so that a backlog is worked off in steps of a known size. If a file
+    that is there already has a missing or mistyped column, a SchemaError is raised now. One that arrives later stops
+    the stream in its batch, which is then not stored.
     """
+    declared = EXTRACT_SCHEMAS[table]
     with suppress(AnalysisException):
-        check_schema(table, spark.read.parquet(folder).schema, EXTRACT_SCHEMAS[table])
+        check_files(spark, table, spark.read.schema(declared).parquet(folder).inputFiles())
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.schema(EXTRACT_SCHEMAS[table]).options(**limit).parquet(folder)
+    rows = spark.readStream.schema(marking_absence(declared)).options(**limit).parquet(folder)
+    return rows.where(has_all_columns(table))
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:

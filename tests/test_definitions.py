@@ -15,10 +15,10 @@ UNDEFINED = [name for name in QUERIES if name not in STATEMENTS]
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward, empty):
     """The selected cases, running side by side: on inputs this small a query is nearly all planning, on one core."""
-    folders = {"awkward": awkward, "sample": sample_dir("sf0.001"), "empty": empty}
 
     def compare(data, name):
-        assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], definition(name))
+        folder = {"awkward": awkward, "empty": empty}.get(data) or sample_dir("sf0.001")
+        assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(6)

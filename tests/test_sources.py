@@ -17,8 +17,9 @@ from leadflume.facts.queries import fact_tours
 from leadflume.plans.snapshot import read_snapshot, refresh_snapshot
 from leadflume.sources.csv import read_csv_file, write_csv_file
 from leadflume.sources.extracts import read_extract
+from leadflume.sources.files import Location
 from leadflume.sources.schemas import DATE, LONG, TEXT, SchemaError, declare
-from leadflume.sources.scratch import materialize, shared_folder
+from leadflume.sources.scratch import WorkingTable, materialize, shared_folder
 from leadflume.sources.store import Store
 from leadflume.sources.tables import KeyedTable, MonthlyTable
 from leadflume.sources.warehouse import Warehouse, meeting_tables
@@ -44,6 +45,12 @@ def test_a_new_delivery_is_checked_again_and_may_have_more_columns(spark, tmp_pa
         read_extract(spark, str(tmp_path), "meeting_contacts")
 
 
+def test_a_column_may_come_from_the_names_of_folders(spark, tmp_path):
+    links = pa.table({"engagement_id": [1, 2], "contact_id": [3, 4]})
+    pq.write_to_dataset(links, tmp_path / "meeting_contacts.parquet", partition_cols=["contact_id"])
+    assert_same_rows(read_extract(spark, str(tmp_path), "meeting_contacts"), [(1, 3), (2, 4)])
+
+
 def test_an_instant_is_read_as_its_utc_clock_time(spark, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
     instants = pa.array([3_600_000_000], pa.timestamp("us", "UTC"))
@@ -56,6 +63,15 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_loop_keeps_only_its_newest_table_and_removes_nothing_else(spark, tmp_path):
+    table = WorkingTable()
+    first = table.replace(spark.range(3))
+    assert table.replace(first.where("id > 0")).count() == 2
+    assert all(Location(spark, file).modified() is None for file in first.inputFiles())
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_temporary_folder()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadflume import Extracts
@@ -133,3 +134,16 @@ def test_a_stream_may_start_without_files_but_not_with_wrong_ones(spark, tmp_pat
     pq.write_table(arrow_table(EXTRACT_SCHEMAS["sessions"], []), tmp_path / "misplaced.parquet")
     with pytest.raises(SchemaError, match="page_path is missing"):
         read_stream(spark, str(tmp_path), "hits")
+
+
+@pytest.mark.parametrize("column", ["acquisition_channel", "monthly_amount"])
+def test_a_later_file_that_lacks_a_column_stops_the_stream(spark, worked, tmp_path, column):
+    deals, inbox = pq.read_table(f"{worked}/deals.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(deals, inbox / "first.parquet")
+    job, arriving = DealFacts(spark, f"{tmp_path}/job"), read_stream(spark, str(inbox), "deals")
+    job.start(arriving).awaitTermination()
+    pq.write_table(deals.drop_columns(column), inbox / "second.parquet")
+    with pytest.raises(StreamingQueryException, match=f"deals: {column} is missing in .*second.parquet"):
+        job.start(arriving).awaitTermination()
+    assert job.read().count() == 18
