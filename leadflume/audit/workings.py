@@ -160,7 +160,8 @@ def _crm_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, input_dir: str, selection: Selection) -> DataFrame:
-    return select_facts(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection)
+    facts = facts_for_totals(Extracts(spark, input_dir), [selection.date_column], within=selection)
+    return select_facts(facts, selection)
 
 
 def _under_each(facts: DataFrame, selection: Selection, switch: str, settings: Iterable[str]) -> DataFrame:

@@ -1,8 +1,11 @@
 """Events from the CRM: leads, opportunities, tours, wins and revenue that marketing brought in.
 
-All are in the cohort of the day their contact was created. A repeated row is an event of its own.
+All are in the cohort of the day their contact was created. A repeated row is an event of its own. Source columns that
+are named in `keep` follow the event columns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +16,27 @@ from leadflume.functions.allocation import contract_value, count_credit, paid_fl
 from leadflume.functions.text import strip_brand
 from leadflume.operators.filters import closed_won, from_marketing
 from leadflume.operators.reshape import unpivot
-from leadflume.rules import DEFAULT_RULES, LEADS, OPPORTUNITIES, REVENUE, TOUR_CREATED, TOUR_SCHEDULED, WON, Rules
+from leadflume.rules import (
+    CLOSED_WON,
+    DEFAULT_RULES,
+    LEADS,
+    OPPORTUNITIES,
+    REVENUE,
+    TOUR_CREATED,
+    TOUR_SCHEDULED,
+    WON,
+    Rules,
+)
 from leadflume.sources.extracts import Tables
 
-
-def lead_events(contacts: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One lead per marketing contact, at the contact's location."""
-    return _counted(with_location(from_marketing(contacts), geo), LEADS, "create_date", "create_date", rules)
+DEAL_MEASURES = (OPPORTUNITIES, WON, REVENUE)
 
 
-def opportunity_events(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One opportunity per marketing deal of any stage, on the day it was created."""
-    return _counted(from_marketing(deals), OPPORTUNITIES, "create_date", "contact_create_date", rules)
+def lead_events(
+    contacts: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One lead per marketing contact, at the contact's location."""
+    return _counted(with_location(from_marketing(contacts), geo), LEADS, F.col("create_date"), rules, keep)
 
 
 def marketing_tours(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,33 +49,42 @@ def tour_moments(tours: DataFrame) -> DataFrame:
     return unpivot(tours, {TOUR_CREATED: "create_time", TOUR_SCHEDULED: "tour_time"}, "measure", "moment")
 
 
-def tour_events(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def tour_events(tables: Tables, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """A booked and a scheduled event per tour, at the contact's location. They count tours, not people."""
     moments = tour_moments(with_location(marketing_tours(tables, rules), tables["geo"]))
-    return _counted(moments.withColumn("day", F.to_date("moment")), F.col("measure"), "day", "create_date", rules)
+    return _counted(moments, F.col("measure"), F.to_date("moment"), rules, keep)
 
 
-def won_events(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One win per closed-won marketing deal, on the day it closed."""
-    return _counted(closed_won(from_marketing(deals)), WON, "close_date", "contact_create_date", rules)
+def deal_events(
+    deals: DataFrame, measures: Sequence[str] = DEAL_MEASURES, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The events of marketing deals for some of `DEAL_MEASURES`, from one scan.
 
+    Every deal is an opportunity on the day it was created. A closed-won one is also a win, and its whole contract value
+    is revenue, on the day it closed.
+    """
+    rows = from_marketing(deals) if OPPORTUNITIES in measures else closed_won(from_marketing(deals))
+    # A lone measure is a constant, so that conditions on its date still reach the scan.
+    rows = rows.withColumn("measure", F.explode(F.lit(list(measures))) if len(measures) > 1 else F.lit(measures[0]))
+    is_opportunity, is_revenue = F.col("measure") == OPPORTUNITIES, F.col("measure") == REVENUE
+    happened = rows.where(is_opportunity | (F.col("pipeline_stage") == CLOSED_WON))
 
-def revenue_events(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The whole contract value of each closed-won marketing deal, on the day it closed."""
-    columns = _crm_columns("close_date", "contact_create_date", rules)
-    amount = contract_value(F.col("monthly_amount"), F.col("lease_term"), F.col("product"), rules)
-    credit = revenue_credit(columns["product_orig"], rules)
-    return as_events(closed_won(from_marketing(deals)), REVENUE, amount, credit=credit, **columns)
+    day = F.when(is_opportunity, F.col("create_date")).otherwise(F.col("close_date"))
+    columns = _crm_columns(day, "contact_create_date", rules)
+    value = contract_value(F.col("monthly_amount"), F.col("lease_term"), F.col("product"), rules)
+    product = columns["product_orig"]
+    credit = F.when(is_revenue, revenue_credit(product, rules)).otherwise(count_credit(product))
+    return as_events(happened, F.col("measure"), F.when(is_revenue, value).otherwise(1), keep, credit=credit, **columns)
 
 
-def _counted(rows: DataFrame, measure: str | Column, event_date: str, cohort_date: str, rules: Rules) -> DataFrame:
-    columns = _crm_columns(event_date, cohort_date, rules)
-    return as_events(rows, measure, F.lit(1), credit=count_credit(columns["product_orig"]), **columns)
+def _counted(rows: DataFrame, measure: str | Column, day: Column, rules: Rules, keep: Sequence[str]) -> DataFrame:
+    columns = _crm_columns(day, "create_date", rules)
+    return as_events(rows, measure, F.lit(1), keep, credit=count_credit(columns["product_orig"]), **columns)
 
 
-def _crm_columns(event_date: str, cohort_date: str, rules: Rules) -> dict[str, Column]:
+def _crm_columns(day: Column, cohort_date: str, rules: Rules) -> dict[str, Column]:
     return {
-        "funnel_date": F.col(event_date),
+        "funnel_date": day,
         "cohort_date": F.col(cohort_date),
         "true_paid": paid_flag(F.col("digital_channel")),
         "product_orig": strip_brand(F.col("product"), rules.brand_prefix),

@@ -22,9 +22,11 @@ EVENT_COLUMNS = ("measure", "funnel_date", "cohort_date", "true_paid", *DIMENSIO
 DAY_NUMBERS = {"funnel_wtd": "week", "funnel_mtd": "month", "funnel_qtd": "quarter"}
 
 
-def as_events(rows: DataFrame, measure: str | Column, amount: Column, **columns: Column) -> DataFrame:
+def as_events(
+    rows: DataFrame, measure: str | Column, amount: Column, keep: Sequence[str] = (), **columns: Column
+) -> DataFrame:
     """Bring source rows into the event layout. Event columns that are not given are taken from `rows` by name."""
-    return conform(rows, EVENT_COLUMNS, measure=F.lit(measure), amount=amount.cast(AMOUNT), **columns)
+    return conform(rows, [*EVENT_COLUMNS, *keep], measure=F.lit(measure), amount=amount.cast(AMOUNT), **columns)
 
 
 def allocate(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -10,64 +10,75 @@ from leadflume.facts.meetings import meeting_extract
 from leadflume.facts.scope import Scope, scope_totals
 from leadflume.facts.table import build_facts
 from leadflume.presets import OPEN_LOCATIONS, SOLD_PRODUCTS
-from leadflume.rules import LEADS, OPPORTUNITIES, REVENUE, SPEND, TOUR_CREATED, TOUR_SCHEDULED, TRAFFIC, WON
+from leadflume.rules import (
+    DEFAULT_RULES,
+    LEADS,
+    OPPORTUNITIES,
+    REVENUE,
+    SPEND,
+    TOUR_CREATED,
+    TOUR_SCHEDULED,
+    TRAFFIC,
+    WON,
+    Rules,
+)
 from leadflume.sources.extracts import Extracts, read_extract
 
 
-def tours_and_calls(spark: SparkSession, input_dir: str) -> DataFrame:
+def tours_and_calls(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contact's booked tours and introductory calls, with the latest start of rescheduled ones."""
-    return meeting_extract(Extracts(spark, input_dir))
+    return meeting_extract(Extracts(spark, input_dir), rules)
 
 
-def fact_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_spend(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Advertising cost by day, city and product."""
-    return build_facts(Extracts(spark, input_dir), [SPEND])
+    return build_facts(Extracts(spark, input_dir), [SPEND], rules)
 
 
-def fact_web_traffic(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_web_traffic(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily distinct visitors, dated by the visit and by the visitor's first visit, and allocated to products."""
-    return build_facts(Extracts(spark, input_dir), [TRAFFIC])
+    return build_facts(Extracts(spark, input_dir), [TRAFFIC], rules)
 
 
-def fact_leads(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_leads(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A lead per marketing contact, placed by its location and shared among products."""
-    return build_facts(Extracts(spark, input_dir), [LEADS])
+    return build_facts(Extracts(spark, input_dir), [LEADS], rules)
 
 
-def fact_opportunities(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_opportunities(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """An opportunity per marketing deal, dated by the deal's and by its contact's creation."""
-    return build_facts(Extracts(spark, input_dir), [OPPORTUNITIES])
+    return build_facts(Extracts(spark, input_dir), [OPPORTUNITIES], rules)
 
 
-def fact_tours(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_tours(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A booked and a scheduled event per tour of a marketing contact, in that contact's cohort."""
-    return build_facts(Extracts(spark, input_dir), [TOUR_CREATED, TOUR_SCHEDULED])
+    return build_facts(Extracts(spark, input_dir), [TOUR_CREATED, TOUR_SCHEDULED], rules)
 
 
-def fact_won(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_won(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A win per closed-won marketing deal, dated by its close and by its contact's creation."""
-    return build_facts(Extracts(spark, input_dir), [WON])
+    return build_facts(Extracts(spark, input_dir), [WON], rules)
 
 
-def fact_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_revenue(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The value of each closed-won marketing deal over its lease, allocated to products."""
-    return build_facts(Extracts(spark, input_dir), [REVENUE])
+    return build_facts(Extracts(spark, input_dir), [REVENUE], rules)
 
 
-def fact_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_funnel(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole fact table, computed without being stored."""
-    return build_facts(Extracts(spark, input_dir))
+    return build_facts(Extracts(spark, input_dir), rules=rules)
 
 
-def session_market_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_market_counts(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Web sessions per day and traffic source, in all and by the markets whose pages they viewed."""
     tables = Extracts(spark, input_dir)
-    return sessions.market_counts(tables["sessions"], tables["hits"])
+    return sessions.market_counts(tables["sessions"], tables["hits"], rules)
 
 
-def session_market_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_market_allocation(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Web sessions shared out among cities, where a campaign that names a city gives it all of its own."""
-    return sessions.market_allocation(session_market_counts(spark, input_dir))
+    return sessions.market_allocation(session_market_counts(spark, input_dir, rules), rules)
 
 
 def fact_session_traffic(
@@ -75,10 +86,11 @@ def fact_session_traffic(
     input_dir: str,
     continents: Sequence[str] = sessions.AUDIENCE_CONTINENTS,
     excluded_campaign: str | None = sessions.EXCLUDED_CAMPAIGN,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Traffic facts that count sessions instead of visitors."""
-    allocation, geo = session_market_allocation(spark, input_dir), read_extract(spark, input_dir, "geo")
-    return to_facts(allocate(sessions.session_events(allocation, geo, continents, excluded_campaign)))
+    allocation, geo = session_market_allocation(spark, input_dir, rules), read_extract(spark, input_dir, "geo")
+    return to_facts(allocate(sessions.session_events(allocation, geo, continents, excluded_campaign, rules), rules))
 
 
 def lead_scope_totals(
@@ -86,6 +98,7 @@ def lead_scope_totals(
     input_dir: str,
     locations: Sequence[str] = OPEN_LOCATIONS,
     products: Sequence[str] = SOLD_PRODUCTS,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """What is left of each CRM measure, per cohort month, within some locations and products and without outreach."""
-    return scope_totals(Extracts(spark, input_dir), Scope(locations, products))
+    return scope_totals(Extracts(spark, input_dir), Scope(locations, products), rules)

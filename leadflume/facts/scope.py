@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflume.facts.table import build_facts
+from leadflume.facts import crm
+from leadflume.facts.layout import allocate, to_facts
 from leadflume.functions.numbers import total_or_zero
 from leadflume.functions.text import mentions
 from leadflume.operators.reshape import union_all
@@ -24,6 +25,13 @@ class Scope:
     products: Sequence[str]
     excluded_source: str = "outreach"
 
+    def __post_init__(self) -> None:
+        for name in ("locations", "products"):
+            if isinstance(getattr(self, name), str):
+                raise TypeError(f"{name} is a sequence of names, not a single string")
+            # Scopes that allow the same are equal, in whatever order they list it.
+            object.__setattr__(self, name, tuple(sorted(set(getattr(self, name)))))
+
     def has_deal(self) -> Column:
         """Whether a deal is in scope. A missing source passes, a missing location does not."""
         excluded = mentions(F.col("acquisition_source"), self.excluded_source)
@@ -43,10 +51,15 @@ def restrict(tables: Tables, scope: Scope) -> Tables:
 
 def scope_totals(tables: Tables, scope: Scope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each CRM measure's `total` per cohort month beside the `scoped_total` that the scope keeps of it."""
-    whole = build_facts(tables, CRM_MEASURES, rules)
-    scoped = build_facts(restrict(tables, scope), CRM_MEASURES, rules).withColumnRenamed("value", "scoped_value")
+    contacts, flag = tables["contacts"].withColumn("in_scope", scope.has_contact()), ["in_scope"]
+    events = [
+        crm.lead_events(contacts, tables["geo"], rules, keep=flag),
+        crm.tour_events(with_tables(tables, contacts=contacts), rules, keep=flag),
+        crm.deal_events(tables["deals"].withColumn("in_scope", scope.has_deal()), rules=rules, keep=flag),
+    ]
+    scoped_value = F.when(F.col("in_scope"), F.col("value"))
     return (
-        union_all([whole, scoped], pad=True)
+        to_facts(allocate(union_all(events), rules), keep=flag)
         .groupBy("measure", "cohort_month")
-        .agg(total_or_zero("value").alias("total"), total_or_zero("scoped_value").alias("scoped_total"))
+        .agg(total_or_zero("value").alias("total"), total_or_zero(scoped_value).alias("scoped_total"))
     )

@@ -35,10 +35,11 @@ def market_counts(sessions: DataFrame, hits: DataFrame, rules: Rules = DEFAULT_R
     Hits shrink to one row of flags per session before the join, so a crawler's hits never multiply anything.
     """
     flags = market_flags(F.col("page_path"), rules)
-    viewed = hits.groupBy("visit_id").agg(*(F.bool_or(flag).alias(name) for name, flag in flags.items()))
+    in_a_market = hits.withColumns(flags).where(F.array_contains(F.array(*flags), True))
+    viewed = in_a_market.groupBy("visit_id").agg(*(F.bool_or(name).alias(name) for name in flags))
     distinct = conform(sessions, [*TRAFFIC_SOURCE, "visit_id"], visit_date=F.to_date("visit_start_time")).distinct()
     return (
-        lookup(distinct, viewed.where(F.array_contains(F.array(*flags), True)), "visit_id")
+        lookup(distinct, viewed, "visit_id")
         .groupBy(*TRAFFIC_SOURCE)
         .agg(F.count("*").alias("visits"), *(F.count_if(name).alias(name) for name in flags))
     )

@@ -10,20 +10,8 @@ from leadflume.facts.spend import allocated_spend
 from leadflume.facts.traffic import DETAIL_TYPES, traffic_events, visitor_counts
 from leadflume.operators.filters import only_measures
 from leadflume.operators.reshape import conform, union_all
-from leadflume.rules import (
-    DEFAULT_RULES,
-    LEADS,
-    MEASURES,
-    OPPORTUNITIES,
-    REVENUE,
-    SPEND,
-    TOUR_CREATED,
-    TOUR_SCHEDULED,
-    TRAFFIC,
-    WON,
-    Rules,
-)
-from leadflume.selection import require_choice
+from leadflume.rules import DEFAULT_RULES, LEADS, MEASURES, SPEND, TOUR_CREATED, TOUR_SCHEDULED, TRAFFIC, Rules
+from leadflume.selection import Selection, require_choice
 from leadflume.sources.extracts import Tables
 
 TOTAL_COLUMNS = ("measure", "city", "product_orig", "product", "value")
@@ -36,42 +24,43 @@ def build_facts(tables: Tables, measures: Sequence[str] = MEASURES, rules: Rules
 
 def build_events(tables: Tables, measures: Sequence[str] = MEASURES, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The allocated events behind those facts, one row each."""
-    return _allocated_events(tables, measures, rules, traffic_added_over=())
+    return _allocated_events(tables, measures, rules, traffic_added_over=(), within=None)
 
 
 def facts_for_totals(
-    tables: Tables, columns: Sequence[str], measures: Sequence[str] = MEASURES, rules: Rules = DEFAULT_RULES
+    tables: Tables,
+    columns: Sequence[str],
+    measures: Sequence[str] = MEASURES,
+    rules: Rules = DEFAULT_RULES,
+    within: Selection | None = None,
 ) -> DataFrame:
     """Facts for a report that only adds up values: just measure, city, both products, value and the given `columns`.
 
     Every total by these equals that of the full table. The rows are fewer and cheaper to get, because web traffic is
-    not broken down by the columns that are left out.
+    not broken down by the columns that are left out. With `within`, that holds for the facts with either date in its
+    range; others may be missing.
     """
     sources = {"funnel": "dau_date", "cohort": "cohort_date"}
     needed = {sources.get(column.partition("_")[0], column) for column in columns}
-    events = _allocated_events(tables, measures, rules, [name for name in DETAIL_TYPES if name not in needed])
+    events = _allocated_events(tables, measures, rules, [name for name in DETAIL_TYPES if name not in needed], within)
     return conform(to_facts(events), list(dict.fromkeys([*TOTAL_COLUMNS, *columns])))
 
 
 def _allocated_events(
-    tables: Tables, measures: Sequence[str], rules: Rules, traffic_added_over: Sequence[str]
+    tables: Tables, measures: Sequence[str], rules: Rules, traffic_added_over: Sequence[str], within: Selection | None
 ) -> DataFrame:
     for measure in measures:
         require_choice("measure", measure, MEASURES)
     events = []
     if TRAFFIC in measures:
-        counts = visitor_counts(tables["visits"], tables["geo"], traffic_added_over)
+        counts = visitor_counts(tables["visits"], tables["geo"], traffic_added_over, within)
         events.append(traffic_events(counts, tables["geo"]))
     if LEADS in measures:
         events.append(crm.lead_events(tables["contacts"], tables["geo"], rules))
-    if OPPORTUNITIES in measures:
-        events.append(crm.opportunity_events(tables["deals"], rules))
     if TOUR_CREATED in measures or TOUR_SCHEDULED in measures:
         events.append(only_measures(crm.tour_events(tables, rules), measures))
-    if WON in measures:
-        events.append(crm.won_events(tables["deals"], rules))
-    if REVENUE in measures:
-        events.append(crm.revenue_events(tables["deals"], rules))
+    if deal_measures := [measure for measure in crm.DEAL_MEASURES if measure in measures]:
+        events.append(crm.deal_events(tables["deals"], deal_measures, rules))
 
     allocated = [allocate(union_all(events), rules)] if events else []
     if SPEND in measures:

@@ -16,6 +16,7 @@ from leadflume.functions.allocation import visit_credit
 from leadflume.operators.joins import lookup, lookup_dimension
 from leadflume.operators.reshape import conform
 from leadflume.rules import TRAFFIC
+from leadflume.selection import Selection
 
 # What was viewed, and when. A visitor counts once for each combination of these.
 VIEW_COLUMNS = ("dau_date", "unit", "city", "product_orig", "true_paid")
@@ -36,7 +37,7 @@ def first_visits(visits: DataFrame) -> DataFrame:
 
 
 def with_cohort(views: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add each view's `cohort_date`. `visits` must be unfiltered, or cohorts silently move to later days."""
+    """Add each view's `cohort_date`. `visits` must not lack early rows, or cohorts silently move to later days."""
     return lookup(views, first_visits(visits), "anonymous_id", "inner", match_nulls=True)
 
 
@@ -54,9 +55,19 @@ def count_views(views: DataFrame, visits: DataFrame, added_over: Collection[str]
     return conform(counts, [*COUNT_KEY, "visitors"], **blanks)
 
 
-def visitor_counts(visits: DataFrame, geo: DataFrame, added_over: Collection[str] = ()) -> DataFrame:
-    """`count_views` for raw visits. Those to unknown cities are not counted, but still set cohorts."""
-    return count_views(distinct_views(in_known_city(visits, geo)), visits, added_over)
+def visitor_counts(
+    visits: DataFrame, geo: DataFrame, added_over: Collection[str] = (), within: Selection | None = None
+) -> DataFrame:
+    """`count_views` for raw visits. Those to unknown cities are not counted, but still set cohorts.
+
+    With `within`, counts that have neither date in its range may be missing, which lets both scans skip old or new
+    data: a view is never earlier than its cohort, so views before the start and first visits after the end cannot
+    matter. First visits before the start do matter, since they keep their visitors out of the range's cohorts.
+    """
+    viewed, day = visits, F.col("dau_date")
+    if within is not None:
+        viewed, visits = visits.where((day >= within.start) | day.isNull()), visits.where(day <= within.end)
+    return count_views(distinct_views(in_known_city(viewed, geo)), visits, added_over)
 
 
 def with_visit_region(rows: DataFrame, geo: DataFrame) -> DataFrame:

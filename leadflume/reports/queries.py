@@ -4,6 +4,7 @@ Each builds only the facts that it needs. To answer many selections, store a sna
 its tables to the report functions instead.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflume.facts.table import facts_for_totals
 from leadflume.presets import PAST_YEAR, TODAY, past_year
 from leadflume.reports import funnel, kpis, sales_reps, tiles, trend
-from leadflume.rules import TRAFFIC
+from leadflume.rules import DEFAULT_RULES, MEASURES, TRAFFIC, Rules
 from leadflume.selection import Selection, funnel_order
 from leadflume.sources.extracts import Extracts, read_extract
 
@@ -28,92 +29,124 @@ US_CITIES = past_year(cities=("Dallas", "Irvine"))
 LONDON = past_year(cities=("London",))
 
 
-def funnel_stages(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
+def funnel_stages(
+    spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The main funnel: stage totals from traffic to wins, with the conversion of each step."""
-    facts = facts_for_totals(Extracts(spark, input_dir), [selection.date_column], selection.stages)
-    return funnel.stage_funnel(facts, selection)
+    return funnel.stage_funnel(_facts(spark, input_dir, selection, rules, selection.stages), selection)
 
 
 def funnel_stages_explicit(
-    spark: SparkSession, input_dir: str, selection: Selection = STATED_OFFICES_AS_BOOKED
+    spark: SparkSession, input_dir: str, selection: Selection = STATED_OFFICES_AS_BOOKED, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The funnel with display labels; by default for stated office demand in two cities, with tours as booked."""
-    return funnel.with_labels(funnel_stages(spark, input_dir, selection))
+    return funnel.with_labels(funnel_stages(spark, input_dir, selection, rules))
 
 
-def funnel_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
+def funnel_by_segment(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The funnel of all time for every city, product and paid or unpaid channel."""
     stages, segment = funnel_order(), ["city", "product", "true_paid"]
-    return funnel.segmented_funnel(facts_for_totals(Extracts(spark, input_dir), segment, stages), stages, segment)
+    facts = facts_for_totals(Extracts(spark, input_dir), segment, stages, rules)
+    return funnel.segmented_funnel(facts, stages, segment)
 
 
-def dashboard_filter_values(spark: SparkSession, input_dir: str) -> DataFrame:
+def dashboard_filter_values(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The products and cities that the dashboard's filters can offer."""
-    return funnel.filter_values(facts_for_totals(Extracts(spark, input_dir), []))
+    return funnel.filter_values(facts_for_totals(Extracts(spark, input_dir), [], rules=rules))
 
 
-def trend_table(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
+def trend_table(
+    spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """All eight measures and three conversions per period; by default per monthly cohort."""
-    return trend.trend(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection)
+    return trend.trend(_facts(spark, input_dir, selection, rules), selection)
 
 
-def trend_table_to_date(spark: SparkSession, input_dir: str, today: date = TODAY) -> DataFrame:
+def trend_table_to_date(
+    spark: SparkSession, input_dir: str, today: date = TODAY, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The past year's weeks, months and quarters by event date, each cut at the day that today's has reached."""
     selection = Selection.past_year(today, date_basis="event", to_date=today)
-    return trend.trend_by_grain(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection)
+    return trend.trend_by_grain(_facts(spark, input_dir, selection, rules), selection)
 
 
 def trend_metric(
-    spark: SparkSession, input_dir: str, selection: Selection = WEEKLY_ROOMS, metric: str = TRAFFIC
+    spark: SparkSession,
+    input_dir: str,
+    selection: Selection = WEEKLY_ROOMS,
+    metric: str = TRAFFIC,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One trend column as a time series; by default the weekly traffic attributed to meeting rooms."""
-    return trend.metric_series(facts_for_totals(Extracts(spark, input_dir), [selection.date_column]), selection, metric)
+    return trend.metric_series(_facts(spark, input_dir, selection, rules), selection, metric)
 
 
-def kpi_scorecard(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
+def kpi_scorecard(
+    spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """All eight headline ratios with their health bands, or the reason why one cannot be computed."""
-    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_date", selection.date_column], kpis.KPI_MEASURES)
+    dates = ["funnel_date", selection.date_column]
+    facts = facts_for_totals(Extracts(spark, input_dir), dates, kpis.KPI_MEASURES, rules, within=selection)
     return kpis.scorecard(facts, selection)
 
 
-def kpi_visit_to_lead(spark: SparkSession, input_dir: str, selection: Selection = OFFICES) -> DataFrame:
+def kpi_visit_to_lead(
+    spark: SparkSession, input_dir: str, selection: Selection = OFFICES, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Leads as a percentage of web traffic."""
-    return _kpi(spark, input_dir, selection, "visit_to_lead")
+    return _kpi(spark, input_dir, selection, rules, "visit_to_lead")
 
 
-def kpi_lead_to_tour(spark: SparkSession, input_dir: str, selection: Selection = US_CITIES) -> DataFrame:
+def kpi_lead_to_tour(
+    spark: SparkSession, input_dir: str, selection: Selection = US_CITIES, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Scheduled tours as a percentage of leads."""
-    return _kpi(spark, input_dir, selection, "lead_to_tour")
+    return _kpi(spark, input_dir, selection, rules, "lead_to_tour")
 
 
-def kpi_lead_to_won(spark: SparkSession, input_dir: str, selection: Selection = STATED_DESKS) -> DataFrame:
+def kpi_lead_to_won(
+    spark: SparkSession, input_dir: str, selection: Selection = STATED_DESKS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Won deals as a percentage of leads."""
-    return _kpi(spark, input_dir, selection, "lead_to_won")
+    return _kpi(spark, input_dir, selection, rules, "lead_to_won")
 
 
-def kpi_cost_per_visitor(spark: SparkSession, input_dir: str, selection: Selection = LONDON) -> DataFrame:
+def kpi_cost_per_visitor(
+    spark: SparkSession, input_dir: str, selection: Selection = LONDON, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Advertising cost per web visitor, paid or not."""
-    return _kpi(spark, input_dir, selection, "cost_per_visitor")
+    return _kpi(spark, input_dir, selection, rules, "cost_per_visitor")
 
 
-def kpi_cost_per_lead(spark: SparkSession, input_dir: str, selection: Selection = OFFICES_AND_DESKS) -> DataFrame:
+def kpi_cost_per_lead(
+    spark: SparkSession, input_dir: str, selection: Selection = OFFICES_AND_DESKS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Advertising cost per lead."""
-    return _kpi(spark, input_dir, selection, "cost_per_lead")
+    return _kpi(spark, input_dir, selection, rules, "cost_per_lead")
 
 
-def kpi_cost_per_tour(spark: SparkSession, input_dir: str, selection: Selection = BY_EVENT_DATE) -> DataFrame:
+def kpi_cost_per_tour(
+    spark: SparkSession, input_dir: str, selection: Selection = BY_EVENT_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Advertising cost per scheduled tour."""
-    return _kpi(spark, input_dir, selection, "cost_per_tour")
+    return _kpi(spark, input_dir, selection, rules, "cost_per_tour")
 
 
-def kpi_cost_per_customer(spark: SparkSession, input_dir: str, selection: Selection = STATED_OFFICES) -> DataFrame:
+def kpi_cost_per_customer(
+    spark: SparkSession, input_dir: str, selection: Selection = STATED_OFFICES, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Advertising cost per won deal."""
-    return _kpi(spark, input_dir, selection, "cost_per_customer")
+    return _kpi(spark, input_dir, selection, rules, "cost_per_customer")
 
 
-def kpi_roas(spark: SparkSession, input_dir: str, selection: Selection = DESKS_AND_ROOMS_BY_EVENT_DATE) -> DataFrame:
+def kpi_roas(
+    spark: SparkSession,
+    input_dir: str,
+    selection: Selection = DESKS_AND_ROOMS_BY_EVENT_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """Return on advertising spend: contract revenue per dollar."""
-    return _kpi(spark, input_dir, selection, "roas")
+    return _kpi(spark, input_dir, selection, rules, "roas")
 
 
 def isr_contacts(spark: SparkSession, input_dir: str, selection: Selection = STATED_OFFICES) -> DataFrame:
@@ -156,14 +189,22 @@ def isr_engagement_trend(spark: SparkSession, input_dir: str, selection: Selecti
     return sales_reps.engagement_trend(read_extract(spark, input_dir, "isr_detail"), selection)
 
 
-def dashboard_tiles(spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR) -> DataFrame:
+def dashboard_tiles(
+    spark: SparkSession, input_dir: str, selection: Selection = PAST_YEAR, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The thirteen headline figures of marketing and of the sales reps, as display text."""
-    marketing = tiles.kpi_tiles(kpi_scorecard(spark, input_dir, selection))
+    marketing = tiles.kpi_tiles(kpi_scorecard(spark, input_dir, selection, rules))
     activity = isr_engagement_total(spark, input_dir, selection)
-    return marketing.unionByName(tiles.sales_rep_tiles(isr_conversion(spark, input_dir, selection), activity))
+    reps = tiles.sales_rep_tiles(isr_conversion(spark, input_dir, selection), activity)
+    return marketing.unionByName(reps).drop("value")
+
+
+def _facts(
+    spark: SparkSession, input_dir: str, selection: Selection, rules: Rules, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    return facts_for_totals(Extracts(spark, input_dir), [selection.date_column], measures, rules, within=selection)
 
 
-def _kpi(spark: SparkSession, input_dir: str, selection: Selection, name: str) -> DataFrame:
+def _kpi(spark: SparkSession, input_dir: str, selection: Selection, rules: Rules, name: str) -> DataFrame:
     kpi = kpis.KPIS[name]
-    facts = facts_for_totals(Extracts(spark, input_dir), [kpi.applied(selection).date_column], kpi.measures)
-    return kpis.single_kpi(facts, selection, name)
+    return kpis.single_kpi(_facts(spark, input_dir, kpi.applied(selection), rules, kpi.measures), selection, name)

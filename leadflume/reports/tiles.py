@@ -1,13 +1,14 @@
-"""The dashboard's headline tiles as (tile, text), ready to be shown or posted."""
+"""The dashboard's headline tiles as (tile, value, text), ready to be shown or posted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflume.functions.labels import count_label, dollar_label, share_label
-from leadflume.operators.reshape import conform, union_all, unpivot
+from leadflume.operators.reshape import union_all
 from leadflume.reports.kpis import KPIS
 
 NOT_AVAILABLE = "n/a"
+TILE_COLUMNS = ("tile", "value", "text")
 
 
 def kpi_tiles(scorecard: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def kpi_tiles(scorecard: DataFrame) -> DataFrame:
     value, rates = F.col("value"), [name for name, kpi in KPIS.items() if kpi.bands]
     figure = F.when(F.col("kpi").isin(rates), share_label(value / 100)).otherwise(dollar_label(value, decimals=2))
     reason = F.concat(F.lit("no "), F.replace("missing_measure", F.lit("_"), F.lit(" ")))
-    return scorecard.select(F.col("kpi").alias("tile"), F.coalesce(figure, reason, F.lit(NOT_AVAILABLE)).alias("text"))
+    return scorecard.select("kpi", value, F.coalesce(figure, reason, F.lit(NOT_AVAILABLE))).toDF(*TILE_COLUMNS)
 
 
 def sales_rep_tiles(headline: DataFrame, engagement_total: DataFrame) -> DataFrame:
@@ -26,6 +27,10 @@ def sales_rep_tiles(headline: DataFrame, engagement_total: DataFrame) -> DataFra
         "conversion": share_label(F.col("conversion")),
         "time_to_contact": F.format_number("time_to_contact", 1),
     }
-    contacts = unpivot(conform(headline, list(texts), **texts), {name: name for name in texts}, "tile", "text")
-    activity = engagement_total.select(F.lit("engagements"), count_label(F.col("engagements"))).toDF("tile", "text")
-    return union_all([contacts, activity]).fillna(NOT_AVAILABLE)
+    activity = _tiles(engagement_total, {"engagements": count_label(F.col("engagements"))})
+    return union_all([_tiles(headline, texts), activity]).fillna(NOT_AVAILABLE)
+
+
+def _tiles(figures: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    entries = (F.struct(F.lit(name), F.col(name).cast("double").alias("value"), text) for name, text in texts.items())
+    return figures.select(F.inline(F.array(*entries))).toDF(*TILE_COLUMNS)

@@ -6,7 +6,7 @@ from leadflume.catalog import QUERIES
 from leadflume.facts.meetings import contact_bookings
 from leadflume.facts.traffic import visitor_counts
 from tests.datasets import AWKWARD_GEO
-from tests.support import final_plan, frame
+from tests.support import final_plan, frame, write_extracts
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -52,6 +52,27 @@ def test_a_report_by_event_date_reads_the_visits_only_once(spark, awkward):
     assert plan.count("FileScan parquet [anonymous_id") == 1
 
 
+@pytest.mark.parametrize("name", ["funnel_stages", "trend_table", "trend_metric", "kpi_cost_per_visitor", "kpi_scorecard"])
+def test_a_report_by_cohort_bounds_both_scans_of_the_visits(spark, awkward, settings, name):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = initial_plan(QUERIES[name](spark, awkward))
+    assert plan.count("Or(GreaterThanOrEqual(dau_date,2024-02-13),IsNull(dau_date))") == 1
+    assert plan.count("LessThanOrEqual(dau_date,2025-02-12)") == 1
+
+
+def test_those_bounds_change_no_cohort(spark, tmp_path):
+    days = {"early": ["2024-02-12", "2024-06-01"], "inside": ["2025-02-12", "2025-03-01", None], "late": ["2025-02-13"]}
+    visits = [(visitor, day, None, "Dallas") for visitor, own in days.items() for day in own]
+    stages = QUERIES["funnel_stages"](spark, write_extracts(tmp_path, geo=AWKWARD_GEO, visits=visits))
+    assert [(row.stage, row.total) for row in stages.collect()] == [("web_traffic", 3)]
+
+
+@pytest.mark.parametrize("name", ["fact_funnel", "lead_scope_totals"])
+def test_deals_are_scanned_once(spark, awkward, settings, name):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert initial_plan(QUERIES[name](spark, awkward)).count("deals.parquet") == 1
+
+
 def test_an_iterative_result_outlives_all_that_executors_held(spark, awkward):
     groups = QUERIES["contact_buying_groups"](spark, awkward)
     expected = groups.collect()
