@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -11,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflume import catalog
+from leadflume.facts.scope import Scope
 from leadflume.functions.calendar import GRAINS
 from leadflume.plans import dashboard, quality
 from leadflume.plans import queries as jobs
 from leadflume.plans.cube import publish_cube
 from leadflume.plans.snapshot import MAX_AGE, read_snapshot, refresh_snapshot
 from leadflume.presets import PAST_YEAR, TODAY
-from leadflume.rules import DEFAULT_RULES, Rules
+from leadflume.reports.trend import METRICS
+from leadflume.rules import DEFAULT_RULES, TRAFFIC, Rules
 from leadflume.selection import DATE_COLUMNS, PRODUCT_COLUMNS, TOUR_MEASURES, Selection
 from leadflume.session import build_session
 from leadflume.sources.extracts import Extracts
@@ -52,7 +55,9 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshot if it is missing or stale."""
     max_age = timedelta(hours=options.max_age_hours)
     warehouse = Warehouse(options.warehouse) if options.warehouse else None
-    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, options.now, max_age, options.rules, warehouse)
+    rebuilt = refresh_snapshot(
+        spark, options.input, options.snapshot, options.now, max_age, options.rules, warehouse, options.scope
+    )
     print(f"{'Rebuilt' if rebuilt else 'Still fresh'}; data updated {read_snapshot(spark, options.snapshot).built_at}")
 
 
@@ -61,6 +66,12 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
     print(dashboard.deliver_dashboard(spark, options.snapshot, _selection(options), options.output).folder)
 
 
+def display(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the tiles, funnel labels, filter lists and one trend metric for one selection."""
+    selection = _selection(options)
+    print(dashboard.deliver_display(spark, options.snapshot, selection, options.metric, options.output).folder)
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the trend for one selection as a CSV file."""
     dashboard.export_trend(read_snapshot(spark, options.snapshot).facts, _selection(options), options.file)
@@ -142,7 +153,11 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--now", type=datetime.fromisoformat, default=now, help="the current time, in UTC")
     refreshing.add_argument("--max-age-hours", type=float, default=MAX_AGE / timedelta(hours=1))
     refreshing.add_argument("--warehouse", help="JDBC address of a database to take the meetings from")
+    refreshing.add_argument("--scope", type=_scope_file, help="TOML file of the allowed locations and products")
     _add_selection(command(report, "snapshot", "output"), now.date())
+    displaying = command(display, "snapshot", "output")
+    displaying.add_argument("--metric", choices=METRICS, default=TRAFFIC, help="the trend column to show")
+    _add_selection(displaying, now.date())
     _add_selection(command(export, "snapshot", "file"), now.date())
     command(cube, "snapshot", "output")
     validating = command(validate, "input", "output")
@@ -161,13 +176,23 @@ def _parser() -> argparse.ArgumentParser:
     running = command(run, "input", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     running.add_argument("query", choices=catalog.QUERIES, metavar="QUERY")
     running.add_argument("--output", help=PATHS["output"])
+    running.add_argument("--metric", choices=METRICS, help="the trend column, for queries that show one")
+    running.add_argument("--rules", type=_rules_file, help="TOML file of business rules, for facts and reports")
     _add_selection(running, today=None)
     return parser
 
 
 def _rules_file(path: str) -> Rules:
+    return _parsed_file(path, Rules.from_toml)
+
+
+def _scope_file(path: str) -> Scope:
+    return _parsed_file(path, lambda text: Scope(**tomllib.loads(text)))
+
+
+def _parsed_file(path: str, parse: Callable[[str], Rules | Scope]) -> Rules | Scope:
     try:
-        return Rules.from_toml(Path(path).read_text(encoding="utf-8"))
+        return parse(Path(path).read_text(encoding="utf-8"))
     except (OSError, TypeError, ValueError) as problem:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
@@ -199,13 +224,16 @@ def _selection(options: argparse.Namespace, default: Selection = PAST_YEAR) -> S
 def _query_arguments(query: Callable, options: argparse.Namespace) -> dict[str, object]:
     """The options as a query's arguments. An option that the query has no use for is an error."""
     parameters = inspect.signature(query).parameters
+    given = {name: value for name in ("metric", "rules") if (value := getattr(options, name)) is not None}
+    if unused := sorted(given.keys() - parameters.keys()):
+        raise SystemExit(f"{options.query} takes no --{unused[0]}")
     if "selection" in parameters:
-        return {"selection": _selection(options, parameters["selection"].default)}
+        return {**given, "selection": _selection(options, parameters["selection"].default)}
     days = {"today": options.today, "through": options.today - timedelta(days=1)} if options.today else {}
     arguments = {name: day for name, day in days.items() if name in parameters}
     if _choices(options) or options.to_date or (days and not arguments):
         raise SystemExit(f"{options.query} cannot be narrowed by these options")
-    return arguments
+    return {**given, **arguments}
 
 
 def _preview(result: DataFrame) -> None:

@@ -9,7 +9,8 @@ from pyspark.sql.types import NumericType
 
 from leadflume.operators.reshape import union_all, unpivot
 from leadflume.plans.snapshot import Snapshot, read_snapshot
-from leadflume.reports import funnel, kpis, sales_reps, trend
+from leadflume.reports import funnel, kpis, sales_reps, tiles, trend
+from leadflume.rules import TRAFFIC
 from leadflume.selection import Selection
 from leadflume.sources.csv import read_csv_file, write_csv_file
 from leadflume.sources.schemas import DATE, LONG, TEXT, declare
@@ -44,8 +45,35 @@ def deliver_dashboard(spark: SparkSession, snapshot_dir: str, selection: Selecti
     The version's notes record the selection and when its data was updated, for the dashboard to show.
     """
     snapshot = read_snapshot(spark, snapshot_dir)
-    written = Store(spark, output_dir).draft().write(dashboard_results(snapshot, selection))
-    return written.publish(selection=asdict(selection), data_updated=snapshot.built_at)
+    return _publish(dashboard_results(snapshot, selection), snapshot, selection, output_dir)
+
+
+def display_items(snapshot: Snapshot, selection: Selection, metric: str = TRAFFIC) -> DataFrame:
+    """What the dashboard shows, as (section, item, value, label).
+
+    The sections are `tile`, `stage`, `metric` with the chosen trend column per period, and the choices of the `product`
+    and `city` filters, which ignore the selection. Raises a ValueError unless `metric` is one of `trend.METRICS`.
+    """
+    facts, no_label = snapshot.facts, "CAST(NULL AS string)"
+    headline = sales_reps.headline(sales_reps.assigned_contacts(snapshot.isr_summary, selection))
+    reps = tiles.sales_rep_tiles(headline, sales_reps.engagement_total(snapshot.isr_detail, selection))
+    stages = funnel.with_labels(funnel.stage_funnel(facts, selection))
+    series = trend.metric_series(facts, selection, metric)
+    sections = [
+        union_all([tiles.kpi_tiles(kpis.scorecard(facts, selection)), reps]).selectExpr("'tile'", "*"),
+        stages.selectExpr("'stage'", "stage", "double(total)", "label"),
+        series.selectExpr("'metric'", "string(timespan)", "metric_value", no_label),
+        funnel.filter_values(facts).selectExpr("dimension", "value", "CAST(NULL AS double)", no_label),
+    ]
+    return union_all(section.toDF("section", "item", "value", "label") for section in sections)
+
+
+def deliver_display(
+    spark: SparkSession, snapshot_dir: str, selection: Selection, metric: str, output_dir: str
+) -> Version:
+    """Publish `display_items` as the table `display`, from the snapshot alone."""
+    snapshot = read_snapshot(spark, snapshot_dir)
+    return _publish({"display": display_items(snapshot, selection, metric)}, snapshot, selection, output_dir)
 
 
 def long_form(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,3 +95,9 @@ def export_trend(facts: DataFrame, selection: Selection, path: str) -> DataFrame
     """Write the formatted trend to the CSV file `path`, in place of any earlier export, and read it back."""
     write_csv_file(trend.formatted(trend.trend(facts, selection)), path, order_by="timespan")
     return read_csv_file(facts.sparkSession, path, TREND_CSV_SCHEMA)
+
+
+def _publish(results: Mapping[str, DataFrame], snapshot: Snapshot, selection: Selection, output_dir: str) -> Version:
+    written = Store(snapshot.facts.sparkSession, output_dir).draft().write(results)
+    scope = snapshot.scope and asdict(snapshot.scope)
+    return written.publish(selection=asdict(selection), scope=scope, data_updated=snapshot.built_at)

@@ -8,6 +8,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflume.facts.scope import Scope
 from leadflume.facts.table import build_facts, facts_for_totals
 from leadflume.functions.calendar import clock_time
 from leadflume.plans import cube, dashboard, enrichment, quality
@@ -15,9 +16,10 @@ from leadflume.plans.snapshot import read_snapshot, write_snapshot
 from leadflume.plans.spend_backfill import StoredSpend, month_changes
 from leadflume.plans.traffic_merge import StoredTraffic, changed_totals
 from leadflume.plans.visitor_cohorts import VisitorCohorts
-from leadflume.presets import DELIVERY_START, PAST_YEAR, TODAY, past_year
+from leadflume.presets import DELIVERY_START, OPEN_LOCATIONS, PAST_YEAR, SOLD_PRODUCTS, TODAY, past_year
+from leadflume.reports.trend import METRICS
 from leadflume.rules import DEFAULT_RULES, Rules
-from leadflume.selection import Selection
+from leadflume.selection import Selection, require_choice
 from leadflume.sources.extracts import Extracts, read_extract
 from leadflume.sources.scratch import scratch_folder
 from leadflume.sources.store import Store
@@ -25,33 +27,75 @@ from leadflume.sources.tables import in_months
 
 START_OF_TODAY = datetime.combine(TODAY, time())
 WEEKLY_BY_EVENT_DATE = past_year(date_basis="event", grain="week")
+ON_SALE = Scope(OPEN_LOCATIONS, SOLD_PRODUCTS)
+LONDON = past_year(cities=("London",))
 LONDON_OFFICE_QUARTERS = Selection(
     date(2024, 1, 1), date(2024, 12, 31), products=("Team",), cities=("London",), grain="quarter"
 )
 
 
 def funnel_snapshot_build(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, now: datetime = START_OF_TODAY
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    now: datetime = START_OF_TODAY,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rebuild the reporting snapshot from the extracts, and return its fact table as stored."""
     folder = output_dir or scratch_folder(spark, "snapshot")
-    write_snapshot(Extracts(spark, input_dir), folder, now)
+    write_snapshot(Extracts(spark, input_dir), folder, now, rules)
     return read_snapshot(spark, folder).facts
 
 
+def scoped_snapshot_build(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = ON_SALE,
+    now: datetime = START_OF_TODAY,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Rebuild the snapshot for some locations and products and without outreach, and return its fact table."""
+    folder = output_dir or scratch_folder(spark, "snapshot")
+    write_snapshot(Extracts(spark, input_dir), folder, now, rules, scope)
+    return read_snapshot(spark, folder).facts
+
+
+def snapshot_dashboard_display(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = LONDON,
+    metric: str = "lead_to_oppty_conversion",
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store a snapshot, and deliver the tiles, funnel labels, filter lists and one trend metric from it alone."""
+    require_choice("metric", metric, METRICS)
+    folder = output_dir or scratch_folder(spark, "display")
+    write_snapshot(Extracts(spark, input_dir), f"{folder}/snapshot", START_OF_TODAY, rules)
+    delivered = dashboard.deliver_display(spark, f"{folder}/snapshot", selection, metric, f"{folder}/results")
+    return delivered.read("display")
+
+
 def dashboard_report_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, selection: Selection = PAST_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = PAST_YEAR,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store a snapshot, deliver every dashboard result from it, and return all delivered figures in long form."""
     folder = output_dir or scratch_folder(spark, "dashboard")
-    write_snapshot(Extracts(spark, input_dir), f"{folder}/snapshot", START_OF_TODAY)
+    write_snapshot(Extracts(spark, input_dir), f"{folder}/snapshot", START_OF_TODAY, rules)
     delivered = dashboard.deliver_dashboard(spark, f"{folder}/snapshot", selection, f"{folder}/results")
     return dashboard.long_form(delivered.tables())
 
 
-def dashboard_cube(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_cube(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store measure totals for every date basis, grain, city and product, so that selections need no fact scan."""
-    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_date", "cohort_date"])
+    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_date", "cohort_date"], rules=rules)
     return cube.publish_cube(facts, output_dir or scratch_folder(spark, "cube"))
 
 
@@ -63,11 +107,15 @@ def trend_from_cube(
 
 
 def trend_csv_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, selection: Selection = WEEKLY_BY_EVENT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = WEEKLY_BY_EVENT_DATE,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export the trend to `trend.csv` with dollars and percentages, and return the file's rows."""
     folder = output_dir or scratch_folder(spark, "export")
-    facts = facts_for_totals(Extracts(spark, input_dir), [selection.date_column])
+    facts = facts_for_totals(Extracts(spark, input_dir), [selection.date_column], rules=rules, within=selection)
     return dashboard.export_trend(facts, selection, f"{folder}/trend.csv")
 
 
@@ -76,10 +124,10 @@ def extract_validation(spark: SparkSession, input_dir: str, output_dir: str | No
     return quality.validate_extracts(Extracts(spark, input_dir), output_dir or scratch_folder(spark, "validation"))
 
 
-def fact_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+def fact_reconciliation(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each measure's facts against their source, showing value lost in allocation or left without a date."""
     tables = Extracts(spark, input_dir)
-    return quality.reconcile(build_facts(tables), tables)
+    return quality.reconcile(build_facts(tables, rules=rules), tables, rules)
 
 
 def late_arrival_profile(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ A deal that closes today changes the cohort of a contact from last year, and a l
 cohort. So the snapshot is rebuilt whole instead of being appended to.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadflume.facts.scope import Scope, restrict
 from leadflume.facts.table import build_facts
 from leadflume.rules import DEFAULT_RULES, Rules
 from leadflume.sources.extracts import Extracts, Tables, with_tables
@@ -17,6 +18,7 @@ from leadflume.sources.store import Store, Version
 from leadflume.sources.warehouse import Warehouse, meeting_tables
 
 MAX_AGE = timedelta(hours=24)
+FACT_PARTITIONS = ["measure", "cohort_month"]
 SALES_REP_TABLES = ("isr_summary", "isr_detail")
 SNAPSHOT_SCHEMAS = {"facts": FACT_SCHEMA, **{table: EXTRACT_SCHEMAS[table] for table in SALES_REP_TABLES}}
 
@@ -29,24 +31,29 @@ class Snapshot:
     isr_summary: DataFrame
     isr_detail: DataFrame
     built_at: datetime
+    scope: Scope | None = None
 
 
-def write_snapshot(tables: Tables, snapshot_dir: str, built_at: datetime, rules: Rules = DEFAULT_RULES) -> None:
+def write_snapshot(
+    tables: Tables, snapshot_dir: str, built_at: datetime, rules: Rules = DEFAULT_RULES, scope: Scope | None = None
+) -> None:
     """Build a snapshot and put it in place of any earlier one. Nothing changes for readers until it is complete.
 
-    Facts are partitioned by measure and sorted by cohort date, the two things that nearly every report filters on.
+    Facts are partitioned by measure and cohort month, which nearly every report filters on, and sorted by event date
+    within. A large month is written by several tasks. A `scope` narrows the CRM facts and is stored with them.
     """
-    facts = build_facts(tables, rules=rules).sortWithinPartitions("measure", "cohort_date")
-    contents = {"facts": facts, **{table: tables[table] for table in SALES_REP_TABLES}}
-    draft = Store(facts.sparkSession, snapshot_dir).draft()
-    draft.write(contents, partition_by={"facts": "measure"}).publish(built_at=built_at)
+    facts = build_facts(restrict(tables, scope) if scope else tables, rules=rules)
+    laid_out = facts.hint("rebalance", *FACT_PARTITIONS).sortWithinPartitions(*FACT_PARTITIONS, "funnel_date")
+    contents = {"facts": laid_out, **{table: tables[table] for table in SALES_REP_TABLES}}
+    written = Store(facts.sparkSession, snapshot_dir).draft().write(contents, partition_by={"facts": FACT_PARTITIONS})
+    written.publish(built_at=built_at, scope=scope and asdict(scope))
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
     """The latest complete snapshot, in its declared schemas. Raises FileNotFoundError if there is none."""
     version = Store(spark, snapshot_dir).current()
     tables = {table: version.read(table, schema) for table, schema in SNAPSHOT_SCHEMAS.items()}
-    return Snapshot(**tables, built_at=_built_at(version))
+    return Snapshot(**tables, built_at=_built_at(version), scope=_scope(version))
 
 
 def refresh_snapshot(
@@ -57,22 +64,28 @@ def refresh_snapshot(
     max_age: timedelta = MAX_AGE,
     rules: Rules = DEFAULT_RULES,
     warehouse: Warehouse | None = None,
+    scope: Scope | None = None,
 ) -> bool:
-    """Rebuild the snapshot if there is no complete one or it is older than `max_age`, and tell whether it did.
+    """Rebuild the snapshot unless a complete one has this `scope` and is within `max_age`, and tell whether it did.
 
     A scheduler can call this as often as it likes. A rebuild that was stopped leaves the earlier snapshot in place,
     still stale, so the next call tries again. With a `warehouse`, meetings are taken from there instead of from files.
     """
     latest = Store(spark, snapshot_dir).latest()
-    if latest is not None and now - _built_at(latest) <= max_age:
+    if latest is not None and now - _built_at(latest) <= max_age and _scope(latest) == scope:
         return False
     tables: Tables = Extracts(spark, input_dir)
     if warehouse is not None:
         # Leads need more of each contact than the warehouse's meeting tables bring along.
         tables = with_tables(tables, **{**meeting_tables(spark, warehouse, rules), "contacts": tables["contacts"]})
-    write_snapshot(tables, snapshot_dir, now, rules)
+    write_snapshot(tables, snapshot_dir, now, rules, scope)
     return True
 
 
 def _built_at(version: Version) -> datetime:
     return datetime.fromisoformat(version.notes["built_at"])
+
+
+def _scope(version: Version) -> Scope | None:
+    stored = version.notes.get("scope")
+    return stored and Scope(**stored)

@@ -54,6 +54,26 @@ def test_rules_come_from_a_file(spark, leadflume, worked, tmp_path):
     assert (totals["leads"], totals["deal_revenue"]) == (2, 2700)
 
 
+def test_a_scoped_snapshot_is_displayed_with_a_chosen_metric(spark, leadflume, worked, tmp_path):
+    (tmp_path / "scope.toml").write_text('locations = ["L1"]\nproducts = ["Acme Team"]')
+    leadflume(f"refresh --input {worked} --snapshot {tmp_path}/snapshot --scope {tmp_path}/scope.toml")
+    leadflume(f"display --snapshot {tmp_path}/snapshot --output {tmp_path}/shown --today 2024-05-01 --metric leads")
+    delivered = Store(spark, tmp_path / "shown").current()
+    assert delivered.notes["scope"]["locations"] == ["L1"]
+    assert set(rows_of(delivered.read("display"))) >= {
+        ("stage", "leads", 1.0, "1 (20.0%)"),
+        ("tile", "cost_per_lead", 600.0, "$600.00"),
+        ("metric", "2024-02-01", 0.0, None),
+        ("city", "London", None, None),
+    }
+
+
+def test_a_query_takes_rules_and_a_metric(spark, leadflume, worked, tmp_path):
+    (tmp_path / "rules.toml").write_text("default_terms = { Team = 24 }")
+    choices = f"--rules {tmp_path}/rules.toml --metric deal_revenue --products Team --grain quarter --today 2024-05-01"
+    assert "2700.0" in leadflume(f"run trend_metric --input {worked} {choices}")
+
+
 def test_validation_can_stop_a_schedule(leadflume, worked, tmp_path):
     validate = f"validate --input {worked} --output {tmp_path}"
     assert "unknown_city" in leadflume(validate)
@@ -93,6 +113,8 @@ def test_a_query_takes_the_options_that_it_has_a_use_for(leadflume, worked):
         "run no_such_query --input x",
         "run fact_won --input x --cities Dallas",
         "run fact_won --input x --today 2024-01-01",
+        "run fact_won --input x --metric leads",
+        "display --snapshot x --output y --metric tour_created",
         "report --snapshot x --output y --grain day",
     ],
 )

@@ -1,6 +1,7 @@
 """Jobs that write: what they leave behind, and how they recover from being stopped."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -12,13 +13,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadflume import Extracts, Selection
-from leadflume.definitions import definition
+from leadflume.definitions import definition, expand
 from leadflume.facts.queries import fact_spend, fact_web_traffic
 from leadflume.plans import cube, dashboard, quality, queries
 from leadflume.plans.snapshot import read_snapshot, refresh_snapshot, write_snapshot
 from leadflume.plans.spend_backfill import StoredSpend
 from leadflume.plans.traffic_merge import StoredTraffic
 from leadflume.plans.visitor_cohorts import VisitorCohorts
+from leadflume.presets import PAST_YEAR
 from leadflume.reports.trend import trend
 from leadflume.sources.extracts import with_tables
 from leadflume.sources.schemas import SchemaError
@@ -31,6 +33,7 @@ from tests.support import (
     final_plan,
     frame,
     rows_of,
+    run_sql,
     stopped_at_publish,
     write_extracts,
 )
@@ -79,6 +82,78 @@ def test_a_broken_extract_stops_a_build_or_check_before_it_writes(spark, tmp_pat
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize("problem", ["is missing", "is double"])
+def test_one_broken_part_file_stops_a_build_or_check_before_it_writes(spark, worked, tmp_path, problem):
+    folder = shutil.copytree(worked, tmp_path / "extracts", ignore=shutil.ignore_patterns("deals.parquet"))
+    deals, parts = pq.read_table(f"{worked}/deals.parquet"), folder / "deals.parquet"
+    parts.mkdir()
+    for number in range(3):
+        pq.write_table(deals, parts / f"part {number}.parquet")
+    assert Extracts(spark, str(folder))["deals"].count() == 9
+
+    broken = deals.drop_columns("monthly_amount")
+    if problem == "is double":
+        broken = broken.append_column("monthly_amount", deals["monthly_amount"].cast(pa.float64()))
+    pq.write_table(broken, parts / "part 1.parquet")
+    for job in (queries.funnel_snapshot_build, queries.scoped_snapshot_build, queries.extract_validation):
+        with pytest.raises(SchemaError, match=f"deals: monthly_amount {problem}.*1.parquet"):
+            job(spark, str(folder), str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_one_cohort_month_is_answered_from_its_own_files(spark, snapshot_dir, tmp_path):
+    march = Selection(date(2024, 3, 5), date(2024, 3, 31))
+    whole = read_snapshot(spark, snapshot_dir).facts
+    assert not whole.where("cohort_month IS NULL").isEmpty()
+    for file in shutil.copytree(snapshot_dir, tmp_path / "copy").rglob("cohort_month=*/*.parquet"):
+        if file.parent.name != "cohort_month=2024-03-01":
+            # Damaged on purpose, so that opening it would fail.
+            file.write_bytes(b"not Parquet")
+    found = rows_of(trend(read_snapshot(spark, tmp_path / "copy").facts, march))
+    assert found and found == rows_of(trend(whole.drop("cohort_month"), march))
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, empty, tmp_path, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    tables = Extracts(spark, empty)
+    costs = spark.range(0, 40_000, 1, 8).selectExpr("DATE '2024-03-01' + int(id % 31) AS campaign_date", "int(id) AS team")
+    write_snapshot(with_tables(tables, spend=tables["spend"].unionByName(costs, True)), tmp_path, MORNING)
+    assert len(read_snapshot(spark, tmp_path).facts.inputFiles()) > 2
+
+
+def test_a_scoped_snapshot_keeps_what_its_scope_does_and_passes_for_no_other(spark, awkward, snapshot_dir, tmp_path):
+    facts, whole = queries.scoped_snapshot_build(spark, awkward, str(tmp_path)), read_snapshot(spark, snapshot_dir).facts
+    unscoped = F.col("measure").isin("marketing spend", "web_traffic")
+    assert facts.exceptAll(whole).isEmpty() and facts.where(unscoped).count() == whole.where(unscoped).count()
+    totals = facts.where(~unscoped).groupBy("measure", "cohort_month").agg(F.sum("value").alias("total"))
+    kept = expand("SELECT measure, cohort_month, scoped_total FROM {{lead_scope_totals}} WHERE scoped_total != 0")
+    assert_same_rows(totals.where("total != 0"), run_sql(awkward, kept))
+
+    reordered = replace(queries.ON_SALE, products=queries.ON_SALE.products[::-1])
+    assert not refresh_snapshot(spark, "nowhere", tmp_path, MORNING, scope=reordered)
+    for folder, scope in ((tmp_path, None), (snapshot_dir, reordered)):
+        with pytest.raises(PySparkException, match="nowhere"):
+            refresh_snapshot(spark, "nowhere", folder, MORNING, scope=scope)
+
+
+def test_the_display_shows_the_figures_of_the_reports(spark, awkward, snapshot_dir, tmp_path):
+    shown = dashboard.deliver_display(spark, snapshot_dir, PAST_YEAR, "won", tmp_path).read("display")
+    figures = """
+        SELECT 'tile', kpi, value FROM {{kpi_scorecard}}
+        UNION ALL SELECT 'tile', unnest(['customers', 'conversion', 'time_to_contact', 'open_tasks']),
+            unnest([customers, conversion, time_to_contact, open_tasks]) FROM {{isr_conversion}}
+        UNION ALL SELECT 'tile', 'engagements', engagements FROM {{isr_engagement_total}}
+        UNION ALL SELECT 'stage', stage, total FROM {{funnel_stages}}
+        UNION ALL SELECT 'metric', CAST(timespan AS VARCHAR), won FROM {{trend_table}}
+        UNION ALL SELECT dimension, value, NULL FROM {{dashboard_filter_values}}
+    """
+    assert_same_rows(shown.drop("label"), run_sql(awkward, expand(figures)))
+    labels = shown.where("label IS NOT NULL AND section != 'stage'").select("item", "label")
+    assert_same_rows(labels, run_sql(awkward, definition("dashboard_tiles")))
+    with pytest.raises(ValueError, match="unknown metric"):
+        dashboard.deliver_display(spark, snapshot_dir, PAST_YEAR, "tour_created", tmp_path)
+
+
 def test_reports_prune_the_snapshot(spark, snapshot_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(dashboard.dashboard_results(read_snapshot(spark, snapshot_dir), YEAR)["funnel_stages"])
@@ -187,6 +262,22 @@ def test_an_uncounted_late_visit_empties_the_cohort_that_its_visitor_leaves(spar
     assert {row.cohort_date for row in traffic.read([None]).collect()} == {date(2024, 3, 1)}
 
 
+def test_a_merge_opens_no_older_month_and_stores_no_view_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadflume.plans.traffic_merge.MAX_PARTS", 2)
+    traffic = StoredTraffic(spark, tmp_path, frame(spark, "geo", AWKWARD_GEO))
+    traffic.merge(frame(spark, "visits", [("a", "2024-01-05", None, "Dallas"), ("b", "2024-05-01", None, "Dallas")]))
+    (january,) = tmp_path.rglob("shelf=2024-01-01/*.parquet")
+    # Damaged on purpose, so that opening it would fail.
+    january.write_bytes(b"not Parquet")
+
+    delivery = frame(spark, "visits", [("a", "2024-05-02", None, "Dallas"), ("b", "2024-05-01", None, "Dallas")])
+    assert (traffic.merge(delivery), traffic.merge(delivery)) == ([date(2024, 5, 1)], [])
+    (may,) = traffic.table.store.current().notes["shelves"]["2024-05-01"]
+    assert spark.read.parquet(f"{tmp_path}/{may}").count() == 2
+    totals = traffic.read().groupBy("cohort_date").sum("value")
+    assert_same_rows(totals, [(date(2024, 1, 5), 2), (date(2024, 5, 1), 1)])
+
+
 def test_a_backfill_rewrites_only_touched_months_and_can_be_repeated(spark, sample, tmp_path):
     tables, since = Extracts(spark, sample), datetime(2025, 1, 1)
     stored = StoredSpend(spark, tmp_path, tables["geo"])
