@@ -4,11 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflume.analytics import attribution, audience, cohorts, comparisons, deal_book, journeys, pacing, visitors
+from leadflume.analytics import (
+    anomalies,
+    attribution,
+    audience,
+    cohorts,
+    comparisons,
+    deal_book,
+    journeys,
+    outlook,
+    pacing,
+    visitors,
+)
 from leadflume.facts.queries import fact_session_traffic
 from leadflume.facts.table import build_events, build_facts, facts_for_totals
 from leadflume.presets import TODAY, YESTERDAY
-from leadflume.rules import LEADS, SPEND, TRAFFIC
+from leadflume.rules import LEADS, MEASURES, REVENUE, SPEND, TRAFFIC
 from leadflume.sources.extracts import Extracts, read_extract
 from leadflume.sources.scratch import scratch_folder
 from leadflume.sources.store import Store
@@ -19,6 +30,13 @@ def cohort_maturation(spark: SparkSession, input_dir: str, today: date = TODAY)
     return cohorts.maturation(build_facts(Extracts(spark, input_dir), cohorts.MATURATION_MEASURES), today)
 
 
+def cohort_outcome_projection(spark: SparkSession, input_dir: str, today: date = TODAY) -> DataFrame:
+    """Each monthly cohort's final opportunities, tours, wins and revenue, projected from how older cohorts grew."""
+    tables = Extracts(spark, input_dir)
+    facts = build_facts(tables, cohorts.MATURATION_MEASURES)
+    return outlook.project_cohorts(facts, build_facts(tables, [SPEND]), today)
+
+
 def cohort_payback(spark: SparkSession, input_dir: str) -> DataFrame:
     """The day on which each monthly cohort's revenue first covered its advertising, per city and product."""
     return cohorts.payback(build_facts(Extracts(spark, input_dir), cohorts.PAYBACK_MEASURES))
@@ -34,6 +52,15 @@ def period_to_date_change(spark: SparkSession, input_dir: str, today: date = TOD
     return pacing.change_to_date(facts_for_totals(Extracts(spark, input_dir), ["funnel_date"]), today)
 
 
+def funnel_anomaly_alerts(
+    spark: SparkSession, input_dir: str, through: date = YESTERDAY, limit: float = 4
+) -> DataFrame:
+    """The days on which a city's traffic, leads, opportunities, tours or wins were far from usual for the weekday."""
+    counted = [measure for measure in MEASURES if measure not in (SPEND, REVENUE)]
+    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_date"], counted)
+    return anomalies.unusual_days(facts, through, limit)
+
+
 def rolling_cost_per_lead(spark: SparkSession, input_dir: str, days: int = 28) -> DataFrame:
     """Each day's cost per lead over the trailing days, per advertised city and product."""
     return pacing.trailing_cost_per_lead(build_facts(Extracts(spark, input_dir), [SPEND, LEADS]), days)
@@ -44,6 +71,13 @@ def open_deal_backlog(spark: SparkSession, input_dir: str, through: date = YESTE
     return deal_book.backlog(read_extract(spark, input_dir, "deals"), through)
 
 
+def open_pipeline_forecast(
+    spark: SparkSession, input_dir: str, through: date = YESTERDAY, horizon_days: int = 90
+) -> DataFrame:
+    """The revenue to expect soon from each open marketing deal, by how deals of its product and age ended."""
+    return outlook.forecast_open_deals(read_extract(spark, input_dir, "deals"), through, horizon_days)
+
+
 def revenue_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
     """Running, starting and expiring monthly revenue of won contracts, per city."""
     return deal_book.monthly_revenue(read_extract(spark, input_dir, "deals"))
