@@ -9,7 +9,8 @@ from tests.llm.corpus import CLASHING, ODD_ROWS, write_corpus
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
     rows = [(doc_id, text, "en" if number % 2 else None) for number, (doc_id, text) in enumerate(ODD_ROWS)]
-    labels = [*((doc_id, int(len(text or "") > 300)) for doc_id, text in ODD_ROWS), (57, 0), (57, None), (999, 1), (1, 5)]
+    labels = [(doc_id, int(len(text or "") > 300)) for doc_id, text in ODD_ROWS]
+    labels += [(57, 0), (57, None), (999, 1), (1, 5)]
     return write_corpus(tmp_path_factory.mktemp("odd-corpus"), rows, labels, CLASHING)
 
 

@@ -29,7 +29,8 @@ def write_ranks(path, merged):
 
 
 def assert_like_the_library(spark, texts, vocabulary, pattern=SPLIT_PATTERN):
-    encoded, expected = bpe.encode(documents(spark, enumerate(texts)), vocabulary, pattern), library(vocabulary, pattern)
+    encoded = bpe.encode(documents(spark, enumerate(texts)), vocabulary, pattern)
+    expected = library(vocabulary, pattern)
     rows = rows_of(encoded.select("ids", bpe.decode(F.col("ids"), vocabulary)))
     assert rows == [(expected.encode_ordinary(text), text.encode()) for text in texts]
 
@@ -63,9 +64,9 @@ def test_ranks_that_no_merges_lead_to_are_refused(tmp_path):
 
 def test_digests_of_odd_rows(spark, odd_corpus, no_corpus):
     encode = library(Vocabulary.read(tokenizer_path(queries.RANKS))).encode_ordinary
-    expected = [
-        (doc_id, len(ids := encode(text or "")), sha256(packed(ids)).hexdigest(), sha256((text or "").encode()).hexdigest())
-        for doc_id, text in ODD_ROWS
-    ]
+    expected = []
+    for doc_id, text in ODD_ROWS:
+        ids, content = encode(text or ""), (text or "").encode()
+        expected.append((doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(content).hexdigest()))
     assert rows_of(queries.token_digests(spark, odd_corpus)) == expected
     assert rows_of(queries.token_digests(spark, no_corpus)) == []

@@ -63,7 +63,8 @@ def test_unknown_and_unwanted_languages_are_dropped(spark, filters):
 
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     rows = [(n, prose(n), "hidden" if zlib.crc32(str(n).encode()) % 4 == 2 else None) for n in range(20)]
-    assert {row[2:] for row in rows_of(queries.predicted_languages(spark, write_corpus(tmp_path, rows)))} == {("und", 0)}
+    predicted = queries.predicted_languages(spark, write_corpus(tmp_path, rows))
+    assert {row[2:] for row in rows_of(predicted)} == {("und", 0)}
 
 
 def test_only_texts_without_letters_are_undetermined(spark, odd_corpus, no_corpus):

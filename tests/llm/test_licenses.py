@@ -59,7 +59,9 @@ def test_versions_exceptions_and_ends_of_expressions(expression, labels, restric
     assert (terms(expression).labels, terms(expression).restriction) == (labels, restriction)
 
 
-@pytest.mark.parametrize("expression", ["", "MIT OR", "AND MIT", "(MIT", "()", "(MIT OR ISC) WITH x", "a WITH b WITH c"])
+@pytest.mark.parametrize(
+    "expression", ["", "MIT OR", "AND MIT", "(MIT", "()", "(MIT OR ISC) WITH x", "a WITH b WITH c"]
+)
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(MalformedExpression):
         terms(expression)

@@ -68,7 +68,8 @@ def test_sequences_hold_all_ids_of_all_documents(spark):
     rows, capacity = [(number, prose(number, number * 2)) for number in range(30)], Capacity(50, 3, 1600)
     pieces = cut_pieces(documents(spark, rows), tokenizer_path(queries.TOKENIZER), capacity)
     placed = pack(pieces, capacity)
-    places, sequences = placed.orderBy("piece").collect(), dict(assemble_sequences(placed).select("sequence_id", "ids").collect())
+    places = placed.orderBy("piece").collect()
+    sequences = dict(assemble_sequences(placed).select("sequence_id", "ids").collect())
     assert sequences.keys() == sequences_of(places, capacity).keys()
     for doc_id, text in rows:
         own = [sequences[row.sequence_id][4 * row.offset :][: 4 * row.length] for row in places if row.doc_id == doc_id]

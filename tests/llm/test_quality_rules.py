@@ -80,7 +80,8 @@ def test_labelled_lines_overrule_the_rule_weights(spark):
     examples = frame(spark, "text string, marks array<boolean>", [(page(n), [True, False, True]) for n in range(80)])
     unseen = documents(spark, [(1, page(500))])
     assert keep_content(unseen).isEmpty()
-    assert assess_quality(unseen, fit_line_model(examples, "marks")).first().line_is_content == [True, False, True, True]
+    model = fit_line_model(examples, "marks")
+    assert assess_quality(unseen, model).first().line_is_content == [True, False, True, True]
 
 
 def test_filtering_keeps_rows_as_they_are(spark, odd_corpus, no_corpus):

@@ -76,7 +76,8 @@ def copied(tmp_path_factory):
 
 
 def smallest_ids(members):
-    return {own: min(doc_id for doc_id, _, group in members if group == own and doc_id is not None) for *_, own in members}
+    named = [member for member in members if member[0] is not None]
+    return {own: min(doc_id for doc_id, _, group in named if group == own) for *_, own in members}
 
 
 def test_every_row_gets_the_smallest_id_that_links_reach(spark, copied):

@@ -67,14 +67,16 @@ def test_planes_hold_one_bit_or_byte_of_every_id(plane_bits, n_ids):
 def test_documents_and_ranges_come_back_across_blocks_and_shards(spark, settings, tmp_path, plane_bits):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows, folder = [(number * 37 % 41, prose(number, number * 3)) for number in range(41)], str(tmp_path)
-    write_token_files(documents(spark, rows), folder, tokenizer_path(queries.TOKENIZER), 0, PlaneLayout(100, plane_bits))
+    layout = PlaneLayout(100, plane_bits)
+    write_token_files(documents(spark, rows), folder, tokenizer_path(queries.TOKENIZER), layout=layout)
     stream = [token for _, text in sorted(rows) for token in expected_ids(text)]
 
     stored = sorted(rows_of(read_token_documents(spark, folder)))
     assert [(doc_id, ids) for doc_id, _, _, ids in stored] == [(n, packed(expected_ids(t))) for n, t in sorted(rows)]
     assert all(ids == packed(stream[start : start + length]) for _, start, length, ids in stored)
     index = read_chunk_index(spark, folder).orderBy("start").collect()
-    assert len(index) > 3 and [chunk.start + chunk.n_ids for chunk in index] == [c.start for c in index[1:]] + [len(stream)]
+    assert len(index) > 3
+    assert [chunk.start + chunk.n_ids for chunk in index] == [chunk.start for chunk in index[1:]] + [len(stream)]
     for start, stop in [(150, 151), (99, len(stream) + 5), (7, 7)]:
         parts = sorted(rows_of(read_token_range(spark, folder, start, stop)))
         assert b"".join(ids for _, ids in parts) == packed(stream[start:stop])
