@@ -152,8 +152,8 @@ def test_thousands_of_states_and_walks_that_hardly_end_are_solved(spark):
 
 def test_one_walker_with_one_timestamp_is_spread_over_all_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    steps = spark.range(4000).selectExpr("0 AS walker", "0 AS time", "id", "string(id) AS state", "id = 3500 AS is_goal")
-    path = trace_paths(steps, "walker", ["time", "id"])
+    steps = spark.range(4000).selectExpr("0 AS walker", "0 AS time", "id", "string(id) AS state")
+    path = trace_paths(steps.withColumn("is_goal", F.col("id") == 3500), "walker", ["time", "id"])
     assert_same_rows(path, [(str(n), n == 3500, n == 0, None if n == 3500 else str(n + 1)) for n in range(3501)])
     pieces = spark.read.parquet(*path.inputFiles()).groupBy("stretch").count()
     assert max(size for _, size in pieces.collect()) < 1000

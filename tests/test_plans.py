@@ -116,13 +116,15 @@ def test_one_cohort_month_is_answered_from_its_own_files(spark, snapshot_dir, tm
 def test_a_large_month_is_written_by_several_tasks(spark, empty, tmp_path, settings):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     tables = Extracts(spark, empty)
-    costs = spark.range(0, 40_000, 1, 8).selectExpr("DATE '2024-03-01' + int(id % 31) AS campaign_date", "int(id) AS team")
+    march = "DATE '2024-03-01' + int(id % 31) AS campaign_date"
+    costs = spark.range(0, 40_000, 1, 8).selectExpr(march, "int(id) AS team")
     write_snapshot(with_tables(tables, spend=tables["spend"].unionByName(costs, True)), tmp_path, MORNING)
     assert len(read_snapshot(spark, tmp_path).facts.inputFiles()) > 2
 
 
 def test_a_scoped_snapshot_keeps_what_its_scope_does_and_passes_for_no_other(spark, awkward, snapshot_dir, tmp_path):
-    facts, whole = queries.scoped_snapshot_build(spark, awkward, str(tmp_path)), read_snapshot(spark, snapshot_dir).facts
+    facts = queries.scoped_snapshot_build(spark, awkward, str(tmp_path))
+    whole = read_snapshot(spark, snapshot_dir).facts
     unscoped = F.col("measure").isin("marketing spend", "web_traffic")
     assert facts.exceptAll(whole).isEmpty() and facts.where(unscoped).count() == whole.where(unscoped).count()
     totals = facts.where(~unscoped).groupBy("measure", "cohort_month").agg(F.sum("value").alias("total"))

@@ -52,7 +52,9 @@ def test_a_report_by_event_date_reads_the_visits_only_once(spark, awkward):
     assert plan.count("FileScan parquet [anonymous_id") == 1
 
 
-@pytest.mark.parametrize("name", ["funnel_stages", "trend_table", "trend_metric", "kpi_cost_per_visitor", "kpi_scorecard"])
+@pytest.mark.parametrize(
+    "name", ["funnel_stages", "trend_table", "trend_metric", "kpi_cost_per_visitor", "kpi_scorecard"]
+)
 def test_a_report_by_cohort_bounds_both_scans_of_the_visits(spark, awkward, settings, name):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = initial_plan(QUERIES[name](spark, awkward))

@@ -74,7 +74,10 @@ MONDAYS = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(11)]
 CASES = {
     # A win from before its cohort counts at age 0, and the empty February is not skipped.
     "cohort_maturation": Case(
-        {"contacts": [lead(1, JAN), lead(2, "2024-01-31")], "deals": [deal(closed=d) for d in ("2023-12-31", MAR, None)]},
+        {
+            "contacts": [lead(1, JAN), lead(2, "2024-01-31")],
+            "deals": [deal(closed=day) for day in ("2023-12-31", MAR, None)],
+        },
         [(JAN, "won", 0, 2, 1, 0.5), (JAN, "won", 1, 2, 1, 0.5), (JAN, "won", 2, 2, 2, 1.0)],
         "measure = 'won'",
         {"today": date(2024, 3, 5)},
@@ -83,7 +86,7 @@ CASES = {
     "cohort_outcome_projection": Case(
         {
             "contacts": [lead(1, JAN), lead(2, FEB)],
-            "deals": [*(deal(closed=d) for d in (JAN, FEB, FEB, MAR)), *[deal(closed=FEB, contact_create_date=FEB)] * 2],
+            "deals": [deal(closed=d) for d in (JAN, FEB, FEB, MAR)] + [deal(closed=FEB, contact_create_date=FEB)] * 2,
             "spend": [cost(FEB, 12)],
         },
         [(JAN, "won", 1, 3, 3.0, 0, None), (FEB, "won", 0, 2, 6.0, 12, 0.5)],
@@ -99,12 +102,12 @@ CASES = {
         [(JAN, "Dallas", "Team", 100, 30, FEB, 31)],
     ),
     "stage_velocity": Case(
-        {"deals": [deal(day, stage=LOST) for day in ("2023-12-31", JAN, "2024-01-11", "2024-01-11", "2024-01-21", None)]},
+        {"deals": [deal(day, stage=LOST) for day in ("2023-12-31", JAN, *["2024-01-11"] * 2, "2024-01-21", None)]},
         [(JAN, "opptys", 4, 10.0, 10.0, 17.0)],
     ),
     # The 6th of February is a Tuesday and day 37 of its quarter.
     "period_to_date_change": Case(
-        {"spend": [cost(d, a) for d, a in (("2024-02-06", 3), ("2024-02-07", 50), ("2024-01-30", 2), ("2024-01-06", 6))]},
+        {"spend": [cost("2024-02-06", 3), cost("2024-02-07", 50), cost("2024-01-30", 2), cost("2024-01-06", 6)]},
         [
             ("week", "marketing spend", "Dallas", 3, 2, 0.5),
             ("month", "marketing spend", "Dallas", 3, 6, -0.5),
@@ -170,7 +173,7 @@ CASES = {
     ),
     "attribution_comparison": Case(
         {"contacts": [lead(1, JAN, product="Team;Share"), lead(2, JAN, product="meet"), lead(3, None)]},
-        [(JAN, "leads", "Team", 0.8, 1, 0.2), (JAN, "leads", "Share", 0.8, 1, 0.2), (JAN, "leads", "Meet", 0.4, 0, -0.4)],
+        [(JAN, "leads", *row) for row in (("Team", 0.8, 1, 0.2), ("Share", 0.8, 1, 0.2), ("Meet", 0.4, 0, -0.4))],
     ),
     # One session counts for both cities that its campaign names, which leaves -1 for the rest.
     "traffic_definition_comparison": Case(
@@ -252,7 +255,10 @@ CASES = {
         "product != 'Share'",
     ),
     "dashboard_filter_values": Case(
-        {"deals": [deal(city="dallas ", product="Mailbox"), deal(city=None)], "visits": [visit("a", JAN, city="Berlin")]},
+        {
+            "deals": [deal(city="dallas ", product="Mailbox"), deal(city=None)],
+            "visits": [visit("a", JAN, city="Berlin")],
+        },
         [*(("product", name) for name in ("Team", "Share", "Meet")), ("city", "dallas "), ("city", "Not Specified")],
     ),
     "dashboard_tiles": Case(
@@ -272,14 +278,23 @@ CASES = {
     ),
     "isr_speed_to_lead": Case(
         {"isr_summary": [assignment("Contacted, Tour Booked", 0.0), *(assignment("x", h) for h in (1.0, 24.0, -1.0))]},
-        [(JAN, "under_1h", 1, 1, 1.0, 4.0), *((JAN, name, 1, 0, 0.0, 0.0) for name in ("under_4h", "slower", "unknown"))],
+        [
+            (JAN, "under_1h", 1, 1, 1.0, 4.0),
+            *((JAN, name, 1, 0, 0.0, 0.0) for name in ("under_4h", "slower", "unknown")),
+        ],
     ),
     "isr_engagement_total": Case(ACTIVITY, [(11,)]),
     "isr_engagement_trend": Case(
         ACTIVITY, [(FEB, "CALL", 0), (FEB, "EMAIL", 8), (FEB, None, 2), ("2025-02-01", "CALL", 1)], ordered=True
     ),
     "isr_resolution_counts": Case(
-        {"isr_summary": [*map(assignment, ["No", "No", "no", None]), assignment("No", day=JAN), assignment("No", city=None)]},
+        {
+            "isr_summary": [
+                *map(assignment, ["No", "No", "no", None]),
+                assignment("No", day=JAN),
+                assignment("No", city=None),
+            ]
+        },
         [("No", 2), ("no", 1)],
     ),
 }
