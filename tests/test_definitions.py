@@ -9,7 +9,8 @@ from leadflume.definitions import STATEMENTS, definition
 from tests.support import assert_matches_sql, rows_of, sample_dir
 
 CASES = [(data, name) for data in ("awkward", "sample", "empty") for name in QUERIES if name in STATEMENTS]
-UNDEFINED = [name for name in QUERIES if name not in STATEMENTS]
+DISPLAY = "snapshot_dashboard_display"
+UNDEFINED = [name for name in QUERIES if name not in STATEMENTS and name != DISPLAY]
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +36,8 @@ def test_a_query_matches_its_definition(comparisons, data, name):
 def test_estimates_and_models_of_nothing(spark, empty, name):
     expected = [(0, 0, None, None, None)] if name == "isr_response_model" else []
     assert rows_of(QUERIES[name](spark, empty)) == expected
+
+
+def test_the_display_of_nothing_has_only_its_tiles(spark, empty):
+    rows = rows_of(QUERIES[DISPLAY](spark, empty))
+    assert len(rows) == 13 and all(section == "tile" and not value and label for section, _, value, label in rows)
