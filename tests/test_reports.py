@@ -25,6 +25,7 @@ def facts(spark, worked):
 
 def facts_of(spark, *totals, day="2024-06-01"):
     common = {"funnel_date": day, "cohort_date": day, "city": "Dallas", "product": "Team", "product_orig": "Team"}
+    common["cohort_month"] = day and f"{day[:7]}-01"
     return frame(spark, FACT_SCHEMA, [{**common, "measure": measure, "value": value} for measure, value in totals])
 
 
