@@ -120,21 +120,33 @@ def _without_overlaps(ranks: Column, lowest: Column) -> Column:
 
 
 def _word_blocks(pattern: str, seams: Seams, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One row per block: its distinct words as bytes, and each text as the numbers of its words."""
+    """One row per block: its distinct words as bytes, and each text as the numbers of its words.
+
+    Folding a block takes far longer than numbering it, so working memory is given back before each wait.
+    """
     for batch in batches:
         for block in slices(batch["text"], BLOCK_BYTES):
-            texts = batch["text"][block]
-            fragments, parts = distinct_fragments(texts) if pattern == SPLIT_PATTERN else _uncut(texts)
-            matches, match_numbers = _distinct_matches(fragments, pattern)
-            words, word_numbers = _distinct(seams.cut(matches))
-            spellings = spell_out(match_numbers, word_numbers)
-            content, bounds = raw_bytes(words)
-            row = {
-                "doc_ids": batch["doc_id"][block],
-                "word_numbers": pa.concat_arrays([spell_out(positions, spellings) for positions in parts]),
-                "words": pa.ListArray.from_arrays(bounds, content.astype(np.int16)),
-            }
+            row = {"doc_ids": batch["doc_id"][block], **_numbered_words(batch["text"][block], pattern, seams)}
+            pa.default_memory_pool().release_unused()
             yield {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in row.items()}
+            del row
+    pa.default_memory_pool().release_unused()
+
+
+def _numbered_words(texts: pa.Array, pattern: str, seams: Seams) -> dict[str, pa.ListArray]:
+    fragments, parts = distinct_fragments(texts) if pattern == SPLIT_PATTERN else _uncut(texts)
+    pa.default_memory_pool().release_unused()
+    matches, match_numbers = _distinct_matches(fragments, pattern)
+    cut = pa.chunked_array([seams.cut(matches[part]) for part in slices(matches)], pa.list_(pa.binary()))
+    words, word_numbers = _distinct(cut.combine_chunks())
+    spellings = spell_out(match_numbers, word_numbers)
+    content, bounds = raw_bytes(words)
+    for number, positions in enumerate(parts):
+        parts[number] = spell_out(positions, spellings)
+    return {
+        "word_numbers": pa.concat_arrays(parts),
+        "words": pa.ListArray.from_arrays(bounds, content.astype(np.int16)),
+    }
 
 
 def _uncut(texts: pa.Array) -> tuple[pa.Array, list[pa.ListArray]]:
