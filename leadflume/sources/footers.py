@@ -5,10 +5,14 @@ too low. Merging the schemas does not show it either, because the merged schema
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -26,10 +30,9 @@ def check_files(spark: SparkSession, table: str, files: Sequence[str]) -> None:
     Tasks read the footers and group the files by their layout. Spark then infers the schema of one file of each. A
     column that a folder's name gives, as in `dau_date=2024-01-01`, need not be in the file.
     """
-    for file in _one_per_layout(spark, files) if len(files) > 1 else files:
-        stored = StructType([field for field in EXTRACT_SCHEMAS[table] if f"/{field.name}=" not in file.lower()])
+    for file in _examples(spark, table, files) if len(files) > 1 else files:
         try:
-            check_schema(table, spark.read.parquet(unquote(file)).schema, stored)
+            check_schema(table, spark.read.parquet(unquote(file)).schema, _stored_columns(table, file))
         except SchemaError as problem:
             raise SchemaError(f"{problem} in {file}") from None
 
@@ -41,7 +44,7 @@ def marking_absence(declared: StructType) -> StructType:
 
 def has_all_columns(table: str) -> Column:
     """True for a row read under `marking_absence`, or an error that names its file and the column that this lacks."""
-    absent = [F.when(F.col(field.name) == F.expr(_marker(field)), field.name) for field in EXTRACT_SCHEMAS[table]]
+    absent = [F.when(_is_marked(field), field.name) for field in EXTRACT_SCHEMAS[table]]
     # `input_file_name` also keeps Spark from moving later filters ahead of this one, where they could hide the file.
     problem = F.format_string(f"{table}: %s is missing in %s", F.coalesce(*absent), F.input_file_name())
     return F.assert_true(F.coalesce(*absent).isNull(), problem).isNull()
@@ -51,18 +54,54 @@ def _marker(field: StructField) -> str:
     return f"CAST('{ABSENT_VALUES.get(field.dataType, ABSENT_NUMBER)}' AS {field.dataType.simpleString()})"
 
 
-def _one_per_layout(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    def layout_of(file: str) -> str:
+def _is_marked(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(_marker(field))
+
+
+def _stored_columns(table: str, file: str) -> StructType:
+    return StructType([field for field in EXTRACT_SCHEMAS[table] if f"/{field.name}=" not in file.lower()])
+
+
+def _examples(spark: SparkSession, table: str, files: Sequence[str]) -> Iterator[str]:
+    """A few files, among which is a faulty one if there is any."""
+
+    def layout_of(file: str) -> str | None:
         try:
             return pq.read_schema(file.replace("s3a:", "s3:", 1)).to_string(False, False, False)
         except (OSError, pa.ArrowException):
-            # A file that only Spark can open counts as a layout of its own, and so is still checked.
-            return file
+            return None
 
     def with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("layout", pa.array(map(layout_of, batch["file"].to_pylist()), pa.string()))
 
     listed = spark.createDataFrame(pa.table({"file": files})).repartition(spark.sparkContext.defaultParallelism)
-    examples = listed.mapInArrow(with_layouts, "file string, layout string").groupBy("layout").agg(F.min("file"))
-    return sorted(file for _, file in examples.collect())
+    layouts = listed.mapInArrow(with_layouts, "file string, layout string").groupBy("layout").agg(F.min("file"))
+    examples = dict(layouts.collect())
+    yield from _suspects(spark, table, sorted(files)) if None in examples else sorted(examples.values())
+
+
+def _suspects(spark: SparkSession, table: str, files: Sequence[str]) -> Iterator[str]:
+    """On storage that only Spark can open, files are checked together, and a set that fails is halved."""
+    if len(files) == 1:
+        yield files[0]
+    elif not _all_conform(spark, table, files):
+        yield from _suspects(spark, table, files[: len(files) // 2])
+        yield from _suspects(spark, table, files[len(files) // 2 :])
+
+
+def _all_conform(spark: SparkSession, table: str, files: Sequence[str]) -> bool:
+    """Merging the schemas shows a wrong type, and a search for markers a missing column.
+
+    Statistics let that search skip the files that have the columns. Spark applies none to times, so those are searched
+    apart and only they are scanned.
+    """
+    paths, stored = [unquote(file) for file in files], _stored_columns(table, files[0])
+    try:
+        check_schema(table, spark.read.parquet(*paths, mergeSchema=True).schema, stored)
+    except (SchemaError, PySparkException, Py4JJavaError):
+        return False
+    rows = spark.read.schema(marking_absence(stored)).parquet(*paths)
+    times = [field for field in stored if field.dataType == TIME]
+    groups = filter(None, (times, [field for field in stored if field not in times]))
+    return not any(rows.where(reduce(or_, map(_is_marked, fields))).count() for fields in groups)

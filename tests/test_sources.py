@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from leadflume.plans.snapshot import read_snapshot, refresh_snapshot
 from leadflume.sources.csv import read_csv_file, write_csv_file
 from leadflume.sources.extracts import read_extract
 from leadflume.sources.files import Location
-from leadflume.sources.schemas import DATE, LONG, TEXT, SchemaError, declare
+from leadflume.sources.schemas import DATE, LONG, TEXT, SchemaError, check_schema, declare
 from leadflume.sources.scratch import WorkingTable, materialize, shared_folder
 from leadflume.sources.store import Store
 from leadflume.sources.tables import KeyedTable, MonthlyTable
@@ -51,6 +52,38 @@ def test_a_column_may_come_from_the_names_of_folders(spark, tmp_path):
     assert_same_rows(read_extract(spark, str(tmp_path), "meeting_contacts"), [(1, 3), (2, 4)])
 
 
+def remote_engagements(spark, folder, **changed):
+    """Sixteen part files, the twelfth with `changed` columns, at an address that only Spark can open."""
+    (folder / "engagements.parquet").mkdir()
+    for number in range(16):
+        columns = {"id": [number], "created_at": [datetime(2024, 1, 1)], **(changed if number == 11 else {})}
+        part = pa.table({name: values for name, values in columns.items() if values is not None})
+        pq.write_table(part, folder / "engagements.parquet" / f"part-{number:02}.parquet")
+    mount = f"extracts{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", folder.as_uri())
+    return f"viewfs://{mount}/data"
+
+
+@pytest.mark.parametrize(
+    ("changed", "problem"),
+    [({"id": None}, "id is missing"), ({"created_at": None}, "created_at is missing"), ({"id": ["1"]}, "id is string")],
+)
+def test_a_faulty_file_is_named_on_storage_that_only_spark_opens(spark, tmp_path, changed, problem):
+    with pytest.raises(SchemaError, match=f"{problem}.*part-11"):
+        read_extract(spark, remote_engagements(spark, tmp_path, **changed), "engagements")
+
+
+def test_sound_files_on_such_storage_are_checked_together(spark, tmp_path):
+    with patch("leadflume.sources.footers.check_schema", wraps=check_schema) as check:
+        rows = read_extract(spark, remote_engagements(spark, tmp_path, note=["more"]), "engagements")
+    assert (rows.count(), check.call_count) == (16, 1)
+
+
+def test_such_storage_may_mix_instants_and_clock_times(spark, tmp_path):
+    folder = remote_engagements(spark, tmp_path, created_at=pa.array([0], pa.timestamp("us", "UTC")))
+    assert read_extract(spark, folder, "engagements").count() == 16
+
+
 def test_an_instant_is_read_as_its_utc_clock_time(spark, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
     instants = pa.array([3_600_000_000], pa.timestamp("us", "UTC"))
@@ -166,6 +199,21 @@ def test_a_parallel_read_neither_loses_nor_doubles_rows(spark, awkward, warehous
     assert warehouse.read_query(spark, "SELECT id FROM engagements WHERE id < 0", "id").count() == 0
 
 
+@pytest.mark.parametrize(
+    "meeting",
+    ["IF(id % 2 = 0, 7, id)", "IF(id % 2 = 0, NULL, id)", "IF(id = 0, -9223372036854775808, 9223372036854775807 - id)"],
+    ids=["hot", "null", "clustered"],
+)
+def test_connections_get_even_shares_of_uneven_ids(spark, warehouse, meeting):
+    links = spark.range(1200).selectExpr(f"{meeting} AS MEETING", "nullif(id % 500, 4) AS GUEST")
+    table = f"links_{uuid4().hex}"
+    links.write.jdbc(warehouse.url, table)
+    found = warehouse.read_query(spark, f"SELECT meeting, guest FROM {table}", ["meeting", "guest"])
+    assert_same_rows(found, links)
+    shares = [rows for _, rows in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 3 and max(shares) <= 500
+
+
 def test_connecting_is_given_up_after_ten_seconds(spark, warehouse):
     warehouse.read_query(spark, "SELECT id FROM engagements", "id")
     assert spark._jvm.java.sql.DriverManager.getLoginTimeout() == 10
