@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflume.facts.geography import places
+from leadflume.facts.layout import to_facts
 from leadflume.facts.spend import day_cost
 from leadflume.facts.table import build_events
 from leadflume.functions.allocation import visit_credit
@@ -14,7 +15,7 @@ from leadflume.functions.numbers import AMOUNT, or_zero, total, total_or_zero
 from leadflume.operators.filters import not_null
 from leadflume.operators.joins import broadcast_if_small, lookup
 from leadflume.operators.reshape import union_all
-from leadflume.rules import CLOSED_WON, DEFAULT_RULES, MEASURES, SPEND, Rules
+from leadflume.rules import CLOSED_WON, DEFAULT_RULES, MEASURES, PRODUCTS, SPEND, Rules
 from leadflume.sources.extracts import Tables
 from leadflume.sources.store import Store
 
@@ -49,13 +50,30 @@ def reconcile(facts: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) ->
 
     `unallocated` is value that no product received, and `undated_total` is value that some date range cannot reach.
     """
+    events = build_events(tables, [measure for measure in MEASURES if measure != SPEND], rules)
+    return _balance(facts.withColumn("amount", F.lit(None).cast(AMOUNT)), union_all([events, _costs(tables)], pad=True))
+
+
+def reconcile_rebuild(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`reconcile` for the facts that `tables` give now, in one pass: one fact of each event carries its amount."""
+    facts = to_facts(build_events(tables, rules=rules), keep=["amount"])
+    carries_amount = (F.col("product") == PRODUCTS[0]) & (F.col("measure") != SPEND)
+    return _balance(facts.withColumn("amount", F.when(carries_amount, F.col("amount"))), _costs(tables))
+
+
+def _costs(tables: Tables) -> DataFrame:
+    """Spend as it arrives. Its events repeat where two places share a city's name, which must show as a difference."""
+    return tables["spend"].select(F.lit(SPEND).alias("measure"), day_cost().alias("amount"))
+
+
+def _balance(facts: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per measure, the `value` of `facts` against the `amount` of both tables."""
     is_undated = F.col("funnel_date").isNull() | F.col("cohort_date").isNull()
+    amount = total("amount").alias("amount")
     fact_totals = facts.groupBy("measure", is_undated.alias("undated")).agg(
-        F.count("*").alias("rows"), F.count("value").alias("valued_rows"), total("value").alias("value")
+        F.count("*").alias("rows"), F.count("value").alias("valued_rows"), total("value").alias("value"), amount
     )
-    events = build_events(tables, [measure for measure in MEASURES if measure != SPEND], rules)
-    costs = tables["spend"].select(F.lit(SPEND).alias("measure"), day_cost().alias("amount"))
-    source_totals = union_all([events, costs], pad=True).groupBy("measure").agg(total("amount").alias("amount"))
+    source_totals = sources.groupBy("measure").agg(amount)
     every_measure = facts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(MEASURES))).alias("measure"))
     return (
         union_all([fact_totals, source_totals, every_measure], pad=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflume.facts.scope import Scope
-from leadflume.facts.table import build_facts, facts_for_totals
+from leadflume.facts.table import facts_for_totals
 from leadflume.functions.calendar import clock_time
 from leadflume.plans import cube, dashboard, enrichment, quality
 from leadflume.plans.snapshot import read_snapshot, write_snapshot
@@ -126,8 +126,7 @@ def extract_validation(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def fact_reconciliation(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each measure's facts against their source, showing value lost in allocation or left without a date."""
-    tables = Extracts(spark, input_dir)
-    return quality.reconcile(build_facts(tables, rules=rules), tables, rules)
+    return quality.reconcile_rebuild(Extracts(spark, input_dir), rules)
 
 
 def late_arrival_profile(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -207,6 +207,11 @@ def test_reconciliation_notices_facts_that_went_missing(spark, awkward, snapshot
     assert unallocated_leads(facts) == 0 < unallocated_leads(facts.where("product != 'Meet'"))
 
 
+def test_stored_and_rebuilt_facts_reconcile_alike(spark, awkward, snapshot_dir):
+    tables, facts = Extracts(spark, awkward), read_snapshot(spark, snapshot_dir).facts
+    assert_same_rows(quality.reconcile_rebuild(tables), quality.reconcile(facts, tables))
+
+
 def test_enriched_tables_keep_all_their_columns(spark, awkward, tmp_path):
     queries.isr_geo_enrich(spark, awkward, str(tmp_path))
     for table, stored in Store(spark, tmp_path).current().tables().items():

@@ -69,7 +69,7 @@ def test_those_bounds_change_no_cohort(spark, tmp_path):
     assert [(row.stage, row.total) for row in stages.collect()] == [("web_traffic", 3)]
 
 
-@pytest.mark.parametrize("name", ["fact_funnel", "lead_scope_totals"])
+@pytest.mark.parametrize("name", ["fact_funnel", "lead_scope_totals", "fact_reconciliation"])
 def test_deals_are_scanned_once(spark, awkward, settings, name):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert initial_plan(QUERIES[name](spark, awkward)).count("deals.parquet") == 1
