@@ -8,9 +8,11 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadflume.facts.layout import to_facts
 from leadflume.facts.scope import Scope, restrict
-from leadflume.facts.table import build_facts
+from leadflume.facts.table import build_events
 from leadflume.rules import DEFAULT_RULES, Rules
 from leadflume.sources.extracts import Extracts, Tables, with_tables
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA
@@ -42,9 +44,11 @@ def write_snapshot(
     Facts are partitioned by measure and cohort month, which nearly every report filters on, and sorted by event date
     within. A large month is written by several tasks. A `scope` narrows the CRM facts and is stored with them.
     """
-    facts = build_facts(restrict(tables, scope) if scope else tables, rules=rules)
-    laid_out = facts.hint("rebalance", *FACT_PARTITIONS).sortWithinPartitions(*FACT_PARTITIONS, "funnel_date")
-    contents = {"facts": laid_out, **{table: tables[table] for table in SALES_REP_TABLES}}
+    events = build_events(restrict(tables, scope) if scope else tables, rules=rules)
+    # Events are shuffled before they widen into a fact per product, each with its calendar columns.
+    gathered = events.withColumn("month", F.trunc("cohort_date", "month")).hint("rebalance", "measure", "month")
+    facts = to_facts(gathered).sortWithinPartitions(*FACT_PARTITIONS, "funnel_date")
+    contents = {"facts": facts, **{table: tables[table] for table in SALES_REP_TABLES}}
     written = Store(facts.sparkSession, snapshot_dir).draft().write(contents, partition_by={"facts": FACT_PARTITIONS})
     written.publish(built_at=built_at, scope=scope and asdict(scope))
 
