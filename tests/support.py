@@ -95,6 +95,11 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(result, run_sql(folder, sql))
 
 
+def initial_plan(result: DataFrame) -> str:
+    """The physical plan before anything has run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was really run, after adaptive execution."""
     result.collect()

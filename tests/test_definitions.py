@@ -1,18 +1,34 @@
 """Every ready-made query returns what its SQL definition says, and all of them cope with having no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadflume.catalog import QUERIES
 from leadflume.definitions import STATEMENTS, definition
-from tests.support import assert_matches_sql, rows_of, sample_dir
+from tests.support import assert_matches_sql, initial_plan, rows_of, sample_dir
 
 CASES = [(data, name) for data in ("awkward", "sample", "empty") for name in QUERIES if name in STATEMENTS]
 DISPLAY = "snapshot_dashboard_display"
 UNDEFINED = [name for name in QUERIES if name not in STATEMENTS and name != DISPLAY]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def no_cross_join_behind_stored_tables():
+    """A result's own plan starts at the last table that its query stored, so every write is inspected as well."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer, *arguments, **options):
+        plan = initial_plan(writer._df)
+        assert "Cartesian" not in plan and "NestedLoop" not in plan
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspected):
+        yield
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward, empty):
     """The selected cases, running side by side: on inputs this small a query is nearly all planning, on one core."""

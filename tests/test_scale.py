@@ -6,7 +6,7 @@ from leadflume.catalog import QUERIES
 from leadflume.facts.meetings import contact_bookings
 from leadflume.facts.traffic import visitor_counts
 from tests.datasets import AWKWARD_GEO
-from tests.support import final_plan, frame, write_extracts
+from tests.support import final_plan, frame, initial_plan, write_extracts
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -21,10 +21,6 @@ READING_PACKAGES = ("facts", "reports", "analytics", "audit")
 READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in READING_PACKAGES]
 
 
-def initial_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", READING_QUERIES)
 def test_no_cross_join_and_no_python_in_the_tasks(spark, awkward, name):
     plan = initial_plan(QUERIES[name](spark, awkward))
