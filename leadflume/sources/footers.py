@@ -19,9 +19,9 @@ from pyspark.sql.types import StructField, StructType
 
 from leadflume.sources.schemas import DATE, EXTRACT_SCHEMAS, TEXT, TIME, SchemaError, check_schema
 
-# Values that no extract holds, which stand in for a column that a file lacks.
+# Values that stand in for a column that a file lacks. They lie beyond real ones, so that statistics rule them out.
 ABSENT_NUMBER = "-2147483629"
-ABSENT_VALUES = {TEXT: "(absent from the file: 2147483629)", DATE: "9876-05-04", TIME: "9876-05-04 03:02:01"}
+ABSENT_VALUES = {TEXT: "\U0010ffff absent from the file", DATE: "9876-05-04", TIME: "9876-05-04 03:02:01"}
 
 
 def check_files(spark: SparkSession, table: str, files: Sequence[str]) -> None:
