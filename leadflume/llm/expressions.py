@@ -12,6 +12,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def repeat_until(
+    start: Column, step: Callable[[Column], Column], is_done: Callable[[Column], Column], enough_steps: Column
+) -> Column:
+    """Apply `step` to a state until it `is_done`, which must be so after `enough_steps`.
+
+    `aggregate` cannot stop early, and it copies the state even in a step that changes nothing. Steps are therefore
+    taken in runs of doubling length, and a run that is not needed costs one copy.
+    """
+
+    def unless_done(advance: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
+        return lambda state, item: F.when(is_done(state), state).otherwise(advance(state, item))
+
+    def run(state: Column, power: Column) -> Column:
+        steps = F.array_repeat(F.lit(0), F.call_function("shiftleft", F.lit(1), power))
+        return F.aggregate(steps, state, unless_done(lambda before, _: step(before)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.ceil(F.log2(enough_steps + 2)).cast("int")), start, unless_done(run))
+
+
 def large_literal(value: list, kind: str) -> Column:
     """A constant of the SQL type `kind`. It is sent as one JSON string, which the optimizer folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind, {"mode": "FAILFAST"})

@@ -11,11 +11,13 @@ Everything here is a column expression of built-in functions: no Python task and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflume.llm.expressions import let
+from leadflume.llm.expressions import let, repeat_until
 
 PARTS = 3
 WIDTH = 8
 GROWTH = 4
+# Peeling needs 1.23 cells for each differing paragraph. The rest allows for an estimate that is too low.
+CELLS_PER_DIFFERENCE = 2.2
 # The last attempt has more cells than the largest string that Spark holds can have paragraphs.
 ATTEMPTS = 16
 
@@ -57,8 +59,8 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH, s
 
     `removed` and `added` are the sorted digests of the paragraphs that only one version has, and `likeness` is the
     share of all their distinct paragraphs that both have. They are peeled from the difference of `old_fingerprint` and
-    `new_fingerprint`. Where that fails, both texts are sketched four times as large, as often as it takes; `n_cells`
-    is the size that worked.
+    `new_fingerprint`. Where that fails, both texts are sketched at least four times as large, as often as it takes;
+    `n_cells` is the size that worked.
 
     Null, empty and blank texts have no paragraphs, and two such are alike (1). A repeated paragraph counts once.
     Repeated rows get equal results, and columns of the same names are replaced.
@@ -67,13 +69,13 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH, s
     def sketches(size: Column) -> Column:
         return F.transform("digests", lambda digests: _sketch(digests, size))
 
-    def retry(state: Column, _: Column) -> Column:
-        larger = let(_width(state["cells"]) * GROWTH, sketches)
-        return F.when(state["complete"], state).otherwise(_peel(let(larger, lambda two: _subtract(two[0], two[1]))))
+    def retry(stuck: Column) -> Column:
+        larger = let(_next_width(stuck), sketches)
+        return _peel(let(larger, lambda two: _subtract(two[0], two[1])))
 
     both = F.array(*(paragraph_digests(F.col(version), separator) for version in (old, new)))
     rows = pairs.select(F.struct("*").alias("row"), both.alias("digests")).withColumn("tables", sketches(F.lit(width)))
-    retried = F.aggregate(F.sequence(F.lit(2), F.lit(ATTEMPTS)), "state", retry)
+    retried = repeat_until(F.col("state"), retry, lambda state: state["complete"], F.lit(ATTEMPTS))
     prints = (_as_text(F.col("tables")[side]).alias(f"{name}_fingerprint") for side, name in enumerate(("old", "new")))
     return _unpacked(_with_first_attempt(rows).withColumn("state", retried), _changes(*prints))
 
@@ -105,6 +107,19 @@ def _width(cells: Column) -> Column:
     return (F.size(cells) / PARTS).cast("int")
 
 
+def _next_width(stuck: Column) -> Column:
+    """A larger width, which suits the number of differences that a stuck table suggests.
+
+    Each difference moves one count of each part by 1. So their number is at least the sum of a part's counts, and about
+    the sum of the counts' squared distances from their mean.
+    """
+    counts, width = stuck["cells"]["count"], _width(stuck["cells"])
+    net = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count) / PARTS
+    squares = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count * count) / PARTS
+    differences = F.size(stuck["found"]) + F.greatest(F.abs(net), squares - net * net / width)
+    return F.greatest(width * GROWTH, F.ceil(differences * CELLS_PER_DIFFERENCE / PARTS).cast("int"))
+
+
 def _sketch(digests: Column, width: Column) -> Column:
     entries = F.transform(digests, lambda digest: _cell(F.lit(1).cast("long"), digest, F.xxhash64(digest)))
     return let(entries, lambda bound: _table(bound, width))
@@ -161,7 +176,7 @@ def _peel(difference: Column) -> Column:
     def is_empty(cell: Column) -> Column:
         return (cell["count"] == 0) & (cell["digest"] == 0) & (cell["checksum"] == 0)
 
-    def step(before: Column, _: Column) -> Column:
+    def step(before: Column) -> Column:
         cells, found = before["cells"], before["found"]
 
         def take_out(singles: Column) -> Column:
@@ -169,10 +184,13 @@ def _peel(difference: Column) -> Column:
             stuck = state(cells, found, F.forall(cells, is_empty))
             return F.when(F.size(singles) == 0, stuck).otherwise(state(rest, F.concat(found, singles), F.lit(None)))
 
-        peeled = let(_distinct_entries(F.filter(cells, is_single)), take_out)
-        return F.when(before["complete"].isNull(), peeled).otherwise(before)
+        return let(_distinct_entries(F.filter(cells, is_single)), take_out)
+
+    def peeled(cells: Column) -> Column:
+        start = state(cells, F.array().cast(CELLS), F.lit(None))
+        return repeat_until(start, step, lambda reached: reached["complete"].isNotNull(), F.size(cells) + 1)
 
-    return let(difference, lambda cells: F.aggregate(cells, state(cells, F.array().cast(CELLS), F.lit(None)), step))
+    return let(difference, peeled)
 
 
 def _distinct_entries(entries: Column) -> Column:

@@ -58,6 +58,12 @@ def test_the_size_needed_follows_the_difference_and_not_the_text(compared):
     assert {len(row["old_fingerprint"]) for row in compared} == {24 * 40}
 
 
+def test_a_rewrite_of_tens_of_thousands_of_paragraphs_is_peeled_whole(spark):
+    old, new = paragraphs(range(30_000)), paragraphs(range(15_000, 45_000))
+    (row,) = compare_versions(frame(spark, "old string, new string", [(old, new)]), "old", "new").collect()
+    assert (row.removed, row.added) == (sorted(digests(old) - digests(new)), sorted(digests(new) - digests(old)))
+
+
 def test_stored_fingerprints_are_compared_without_their_texts(spark, compared):
     stored = frame(spark, "old string, new string", [SMALL_EDIT, REWRITE]).select(
         fingerprint(F.col("old")).alias("a"), fingerprint(F.col("new")).alias("b")
