@@ -7,7 +7,7 @@ several times the corpus. Decoding concatenates the bytes of each id from a lite
 """
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from leadflume.llm.bpe_vocabulary import Seams, Vocabulary
-from leadflume.llm.expressions import large_literal, let
+from leadflume.llm.expressions import large_literal, let, repeat_until
 from leadflume.llm.tasks import Columns, ids_and_texts, map_batches, slices
 from leadflume.llm.tokens import BLOCK_BYTES, SPLIT_PATTERN, distinct_fragments, raw_bytes, spell_out
 
@@ -26,6 +26,11 @@ from leadflume.llm.tokens import BLOCK_BYTES, SPLIT_PATTERN, distinct_fragments,
 # map (left * PAIR_STRIDE + right) % ids, and within it the left id alone identifies the pair.
 PAIR_STRIDE = 257
 
+# A longer word than this is folded in windows of two strides. Under the last stride, any word is a single window.
+LONG_WORD = 256
+STRIDES = [32, 512, 2**30 - 1]
+NO_ID = -1
+
 BLOCK = "doc_ids array<long>, word_numbers array<array<int>>, words array<array<smallint>>"
 
 
@@ -50,48 +55,105 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of one word, given as an array of byte values.
 
-    Each step applies the lowest-ranked merge in all places where it fits, so a long run of one character takes only a
-    few. A word of n bytes needs fewer than n steps; those after the last merge do nothing.
+    A fold passes over the whole word for each distinct merge in it. A long word, such as a page of digits, is therefore
+    folded in short windows, which gives the same ids.
     """
     n_ids = len(vocabulary.pieces)
     maps = [{} for _ in range(n_ids)]
     for (left, right), rank in vocabulary.merges.items():
         maps[(left * PAIR_STRIDE + right) % n_ids][left] = rank
-    rank_map = large_literal(maps, "array<map<string, int>>").cast("array<map<int, int>>")
+
+    def encoded(rank_map: Column) -> Column:
+        fold = partial(_fold_merges, vocabulary, rank_map)
+        in_windows = _fold_in_windows(word, partial(fold, is_long=True), vocabulary)
+        return _if(F.size(word) > LONG_WORD, in_windows, fold(word, is_long=False))
+
+    return let(large_literal(maps, "array<map<string, int>>").cast("array<map<int, int>>"), encoded)
+
+
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that an array of ids stands for. Null gives null, and an id beyond the vocabulary adds nothing."""
+    return concatenate_pieces(ids, vocabulary.pieces)
+
+
+def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
+    """`pieces[id]` for each id, as one binary value.
+
+    Folding `concat` would copy the result once per id. Casts between binary and string leave the bytes alone, also
+    where a piece is half a character, so `array_join` does it in one pass.
+    """
+    table = large_literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
+
+
+def _fold_merges(vocabulary: Vocabulary, rank_map: Column, word: Column, is_long: bool) -> Column:
+    """Each step applies the lowest-ranked merge wherever it fits, so a run of one character takes only a few.
+
+    A word of n bytes needs fewer than n steps; skipping those after the last merge pays only if it `is_long`.
+    """
     byte_ids = large_literal([vocabulary.pieces.index(bytes([byte])) for byte in range(256)], "array<int>")
     doubles = [rank for (left, right), rank in vocabulary.merges.items() if left == right]
 
     def rank_of(left: Column, right: Column) -> Column:
-        return rank_map[(left * PAIR_STRIDE + right) % n_ids][left]
+        return rank_map[(left * PAIR_STRIDE + right) % len(vocabulary.pieces)][left]
 
     def merge_lowest(ids: Column, ranks: Column, lowest: Column) -> Column:
-        places = _if(lowest.isin(doubles), _without_overlaps(ranks, lowest), ranks)
-        merged = let(places, lambda chosen: _merged(ids, chosen, lowest))
+        apart = let(_without_overlaps(ranks, lowest), lambda places: _merged(ids, places, lowest))
+        merged = _if(lowest.isin(doubles), apart, _merged(ids, ranks, lowest))
         return _if(lowest.isNull(), _state(ids, done=True), _state(merged, done=False))
 
-    def step(state: Column, _: Column) -> Column:
+    def step(state: Column) -> Column:
         ids = state["ids"]
         pair_ranks = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank_of)
-        merged = let(pair_ranks, lambda ranks: let(F.array_min(ranks), partial(merge_lowest, ids, ranks)))
-        return _if(state["done"], state, merged)
+        return let(pair_ranks, lambda ranks: let(F.array_min(ranks), partial(merge_lowest, ids, ranks)))
 
     start = _state(F.transform(word, lambda byte: byte_ids[byte]), done=False)
-    return F.aggregate(word, start, step, lambda state: state["ids"])
+    if is_long:
+        return repeat_until(start, step, lambda state: state["done"], F.size(word))["ids"]
+    return F.aggregate(word, start, lambda state, _: _if(state["done"], state, step(state)))["ids"]
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Null gives null, and an id beyond the vocabulary adds nothing."""
-    return concatenate_pieces(ids, vocabulary.pieces)
+def _fold_in_windows(word: Column, fold: Callable[[Column], Column], vocabulary: Vocabulary) -> Column:
+    """Fold windows that overlap by half and splice them, with the first of `STRIDES` for which that succeeds."""
+    lengths = large_literal([len(piece) for piece in vocabulary.pieces], "array<int>")
 
+    def padded(number: Column) -> Column:
+        return F.concat(F.array(number), F.array_repeat(F.lit(NO_ID), lengths[number] - 1))
 
-def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """`pieces[id]` for each id, as one binary value.
+    def attempt(ids: Column, stride: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(word) - stride * 2, F.lit(0)), stride)
 
-    Folding `concat` would copy the result once per id. Casts between binary and string leave the bytes alone, also
-    where a piece is half a character, so `array_join` does it in one pass.
+        def window(start: Column) -> Column:
+            is_last = F.size(word) - start - stride < stride * 2
+            # `slice` would copy the whole word for every window.
+            places = F.sequence(start, _if(is_last, F.size(word), start + stride * 2) - 1)
+            return F.flatten(F.transform(let(F.transform(places, lambda place: word[place]), fold), padded))
+
+        return F.coalesce(ids, let(F.transform(starts, window), lambda windows: _spliced(windows, stride)))
+
+    return F.aggregate(F.lit(STRIDES), F.lit(None).cast("array<int>"), attempt)
+
+
+def _spliced(windows: Column, stride: Column) -> Column:
+    """The ids of `windows`, which hold each id at its first byte. Null unless all neighbours have one in common.
+
+    Ids are the encoding of their text exactly if every two adjacent ones are that of theirs. That stays true when one
+    window takes over from another at an id that both have in the same place.
     """
-    table = large_literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
+
+    def handover(window: Column, number: Column) -> Column:
+        overlap = F.slice(windows[number - 1], stride + 1, stride)
+        is_shared = F.zip_with(overlap, window, lambda earlier, later: (earlier == later) & (later != NO_ID))
+        return _if(number == 0, F.lit(1), F.array_position(is_shared, True).cast("int"))
+
+    def joined(firsts: Column) -> Column:
+        def own_part(window: Column, number: Column) -> Column:
+            end = F.coalesce(stride + F.get(firsts, number + 1), F.size(window) + 1)
+            return F.slice(window, firsts[number], end - firsts[number])
+
+        return F.when(F.array_min(firsts) > 0, F.array_remove(F.flatten(F.transform(windows, own_part)), NO_ID))
+
+    return let(F.transform(windows, handover), joined)
 
 
 def _state(ids: Column, done: bool) -> Column:
@@ -107,9 +169,9 @@ def _merged(ids: Column, ranks: Column, lowest: Column) -> Column:
     """`ids` with each pair whose rank is `lowest` replaced by that id."""
 
     def replacement(rank: Column, place: Column) -> Column:
-        return _if(rank == lowest, lowest, _if(F.get(ranks, place - 1) == lowest, F.lit(-1), ids[place]))
+        return _if(rank == lowest, lowest, _if(F.get(ranks, place - 1) == lowest, F.lit(NO_ID), ids[place]))
 
-    return F.array_remove(F.transform(ranks, replacement), -1)
+    return F.array_remove(F.transform(ranks, replacement), NO_ID)
 
 
 def _without_overlaps(ranks: Column, lowest: Column) -> Column:

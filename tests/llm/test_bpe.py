@@ -49,6 +49,18 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
     assert_like_the_library(spark, texts, Vocabulary.read(tokenizer_path(name)))
 
 
+@pytest.mark.parametrize("name", [queries.RANKS, "byte_bpe_multi_50k.tiktoken"])
+def test_long_unbroken_words_get_the_same_ids_from_their_windows(spark, name):
+    choose = random.Random(1)
+    texts = [
+        *("".join(choose.choices("0123456789", k=length)) for length in (256, 257, 287, 288, 289, 1025, 30_000)),
+        *("".join(choose.choices(letters, k=3000)) for letters in ("acgt", "01", "-=", "\n ")),
+        *(f"{lead}{run * 2001}{run}" for lead in ("", " ", "17") for run in ("a", "0", "-", "ab")),
+        " " + "a" * 200_000,
+    ]
+    assert_like_the_library(spark, texts, Vocabulary.read(tokenizer_path(name)))
+
+
 def test_lower_ranks_and_then_earlier_places_merge_first_under_any_pattern(spark, tmp_path):
     vocabulary = Vocabulary.read(write_ranks(tmp_path / "ranks", [b"bc", b"ab", b"aa", b"aaa", b"a "]))
     assert library(vocabulary, r"[^,]+|,").encode_ordinary("abc,aaaaa") == [97, 256, 44, 258, 259]
