@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import Split
 
 from leadflume.llm.bpe_vocabulary import Seams, Vocabulary
 from leadflume.llm.expressions import large_literal, let, repeat_until
-from leadflume.llm.tasks import Columns, ids_and_texts, map_batches, slices
+from leadflume.llm.tasks import Columns, full_blocks, ids_and_texts, in_large_tasks, map_batches, slices
 from leadflume.llm.tokens import BLOCK_BYTES, SPLIT_PATTERN, distinct_fragments, raw_bytes, spell_out
 
 # Spark searches a map from its start, so the rank map is cut into as many small maps as there are ids. A pair lies in
@@ -40,7 +40,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     A null or empty text has no ids, and the strings of special tokens are ordinary text. Where a merge fits in places
     that overlap, the leftmost wins. Null and repeated ids are carried along, and other columns are left behind.
     """
-    blocks = map_batches(ids_and_texts(docs), partial(_word_blocks, pattern, Seams(vocabulary)), BLOCK)
+    texts = in_large_tasks(ids_and_texts(docs), 2 * BLOCK_BYTES)
+    blocks = map_batches(texts, partial(_word_blocks, pattern, Seams(vocabulary)), BLOCK)
 
     def spelled_out(encoded: Column) -> Column:
         def document(doc_id: Column, word_numbers: Column) -> Column:
@@ -186,12 +187,13 @@ def _word_blocks(pattern: str, seams: Seams, batches: Iterator[pa.RecordBatch])
 
     Folding a block takes far longer than numbering it, so working memory is given back before each wait.
     """
-    for batch in batches:
-        for block in slices(batch["text"], BLOCK_BYTES):
-            row = {"doc_ids": batch["doc_id"][block], **_numbered_words(batch["text"][block], pattern, seams)}
-            pa.default_memory_pool().release_unused()
-            yield {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in row.items()}
-            del row
+    for block in full_blocks(batches, BLOCK_BYTES):
+        pa.default_memory_pool().release_unused()
+        row = {"doc_ids": block["doc_id"], **_numbered_words(block["text"], pattern, seams)}
+        del block
+        pa.default_memory_pool().release_unused()
+        yield {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in row.items()}
+        del row
     pa.default_memory_pool().release_unused()
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would compute it anew for every element that a lambda visits."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """`body(value)` with `value` computed once. Spark would compute it anew for every element that a lambda visits.
+
+    A fold over nothing binds the value without copying it or the result, as `transform` would.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def repeat_until(

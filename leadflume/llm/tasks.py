@@ -69,6 +69,33 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def in_large_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """Join small partitions into tasks of about `task_bytes` of input, without a shuffle and keeping all cores busy."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.coalesce(min(max(size // task_bytes, rows.sparkSession.sparkContext.defaultParallelism), 2**31 - 1))
+
+
+def full_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks of up to `max_bytes` of `text`, however they arrive. A longer text is a block alone."""
+    waiting, size = [], 0
+
+    def taken() -> pa.RecordBatch:
+        block = pa.concat_batches(waiting)
+        waiting.clear()
+        return block
+
+    for batch in batches:
+        for part in slices(batch["text"], min(SLICE_BYTES, max_bytes)):
+            part_size = batch["text"][part].nbytes
+            if waiting and size + part_size > max_bytes:
+                yield taken()
+                size = 0
+            waiting.append(batch[part])
+            size += part_size
+    if waiting:
+        yield taken()
+
+
 def text_results(spark: SparkSession, compute: Callable[[pa.Array], Columns], schema: str) -> dict[str, Column]:
     """The columns of `schema`, for `withColumns`. `compute` gets slices of `text` and returns a value per text."""
     ship_library(spark)
