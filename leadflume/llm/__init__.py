@@ -1,6 +1,7 @@
-"""Preparing a text corpus for language-model training: filters, fingerprints, pseudonyms, tokens and packing.
+"""Preparing texts and chats for language-model training: filters, fingerprints, pseudonyms, tokens and packing.
 
-The operators take a DataFrame of documents with an integer `doc_id` and a `text`. Unless an operator says otherwise:
+The operators take a DataFrame of documents with an integer `doc_id` and a `text`, or the turns of chats as described in
+`conversations`. Unless an operator on documents says otherwise:
 
 - A null text is an empty text, and bytes that are not UTF-8 are read as U+FFFD.
 - Texts are processed whole. A task's memory is bounded by a fixed slice size or by its longest text.

@@ -34,6 +34,11 @@ def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/documents.parquet")
 
 
+def read_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The turns of all chats: `conv_id`, `turn`, `role` and `text`."""
+    return spark.read.parquet(f"{input_dir}/conversations.parquet")
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The session's key for pseudonyms. Without one, a public key is used and a warning says so."""
     key = spark.conf.get(KEY_SETTING, None)

@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from leadflume.sources.files import Location
 from leadflume.sources.scratch import temporary_folder
@@ -61,9 +61,14 @@ def bounds_of(lengths: Sequence[int] | np.ndarray | pa.Array) -> np.ndarray:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of `texts` of at most `max_bytes`. A longer text is a run of its own."""
-    bounds = bounds_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)
+    return slices_by_size(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
+def slices_by_size(sizes: np.ndarray, max_bytes: int) -> Iterator[slice]:
+    """Consecutive runs of rows whose `sizes` add up to at most `max_bytes`. A larger row is a run of its own."""
+    bounds = bounds_of(sizes + ROW_BYTES)
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
         start = stop
@@ -111,6 +116,18 @@ def text_results(spark: SparkSession, compute: Callable[[pa.Array], Columns], sc
     return {name: result[name] for name in struct.names}
 
 
+def batched_function(spark: SparkSession, function: Callable, kind: str) -> Callable[..., Column]:
+    """`function` over small plain values, as a column function of the SQL type `kind` that runs on Arrow batches."""
+    ship_library(spark)
+    layout = to_arrow_type(DataType.fromDDL(kind))
+
+    @F.arrow_udf(kind)
+    def per_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), layout)
+
+    return per_batch
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
