@@ -98,6 +98,25 @@ def encode_documents(
                 done += len(lists)
 
 
+def encode_texts(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of one or more texts, and the bounds of each text among them. Special tokens are ordinary text."""
+    lists = pa.concat_arrays(list(_encoder(definition).encode(texts)))
+    return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+
+@cache
+def token_pieces(definition: str) -> pa.Array:
+    """The bytes that each id stands for. Raises a ValueError unless the tokenizer is byte-level, and so lossless."""
+    tokenizer = Tokenizer.from_str(definition)
+    if not _is_plain_byte_level(tokenizer):
+        raise ValueError("only a plain byte-level tokenizer gives every text back unchanged")
+    # A byte is spelled as its Latin-1 character if that is visible, and the others in order from U+0100 on.
+    alphabet = set(map(ord, ByteLevel.alphabet()))
+    hidden = dict(enumerate(sorted(set(range(256)) - alphabet), 256))
+    spellings = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
+    return pa.array([spelling.translate(hidden).encode("latin-1", "replace") for spelling in spellings], pa.binary())
+
+
 def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The runs of `ids` between `bounds` as binary values, four little-endian bytes to an id."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * ID_TYPE.itemsize), pa.py_buffer(ids)]
