@@ -10,13 +10,17 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 BITMAP_WORDS = 2**21
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """A table's size as Spark derives it from its files, without running a job. An unknown size counts as huge."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark `table` for broadcast if its size, which Spark derives from its files, is within the limit.
+    """Mark `table` for broadcast if its estimated size is within the limit.
 
     A larger table, or one of unknown size, is returned unmarked and is joined by a shuffle.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= limit_bytes else table
+    return F.broadcast(table) if estimated_bytes(table) <= limit_bytes else table
 
 
 def lookup(
@@ -52,10 +56,15 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, limit_bytes: int = BROADCAST_
     """
     wanted = broadcast_if_small(keys, limit_bytes)
     if wanted is keys:
-        hashed = F.xxhash64(*keys.columns)
-        word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        rows = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+        rows, _ = sift(rows, keys)
     return lookup(rows, wanted, keys.columns, "left_semi", match_nulls=True)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those whose key may occur in `keys` and those whose key does not."""
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
