@@ -1,11 +1,6 @@
 """Handing whole texts to Python tasks, in slices of bounded size."""
 
-import io
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
-from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from leadflume.sources.files import Location
-from leadflume.sources.scratch import temporary_folder
+from leadflume.sources.shipping import ship_library
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -24,25 +18,6 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 SLICE_BYTES = 256 * 1024
 ROW_BYTES = 16
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied = WeakSet()
-_supplying = Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the application's Python tasks, whether or not the executors have it."""
-    with _supplying:
-        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with ZipFile(content, "w", ZIP_DEFLATED) as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        target = Location(spark, f"{temporary_folder(spark, 'library')}/{_PACKAGE.name}-tasks.zip")
-        target.create(content.getvalue())
-        spark.sparkContext.addPyFile(target.path)
-        _supplied.add(spark.sparkContext)
-
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
