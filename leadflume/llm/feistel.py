@@ -10,6 +10,7 @@ from hashlib import shake_256
 
 PASSES = 10
 PAGE = 128
+BLOCK_CHARACTERS = 64
 
 
 class Feistel:
@@ -73,8 +74,20 @@ class Cipher:
         return moved
 
     def characters(self, tweak: str, text: str) -> str:
-        """Permute a string so that digits stay digits, letters keep their case and script, and the rest stays put."""
-        return "".join(self.choices(tweak, text, list(map(_alphabet, text))))
+        """Permute a string so that digits stay digits, letters keep their case and script, and the rest stays put.
+
+        A long string is permuted in blocks, each under a tweak of its neighbour, from left to right and back. Every
+        block then depends on all others, and the work grows only with the length.
+        """
+        if len(text) <= BLOCK_CHARACTERS:
+            return "".join(self.choices(tweak, text, list(map(_alphabet, text))))
+        starts = range(0, len(text), BLOCK_CHARACTERS)
+        blocks = ["", *(text[start : start + BLOCK_CHARACTERS] for start in starts), ""]
+        numbers = range(1, len(blocks) - 1)
+        chain = [*((number, number - 1) for number in numbers), *((number, number + 1) for number in numbers[::-1])]
+        for own, neighbour in chain if self.step > 0 else reversed(chain):
+            blocks[own] = self.characters(f"{tweak}/{own}/{neighbour}/{blocks[neighbour].lower()}", blocks[own])
+        return "".join(blocks)
 
 
 @cache

@@ -11,6 +11,7 @@ addresses have no format to validate and are not found.
 import re
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from leadflume.llm.feistel import Cipher
 from leadflume.llm.pii_formats import FORMATS
-from leadflume.llm.tasks import Columns, ship_library, text_results
+from leadflume.llm.tasks import Columns, text_results, whole_text
+from leadflume.sources.shipping import ship_library
 
 KINDS = frozenset(entry.kind for entry in FORMATS)
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 # Whatever a format finds has one of these on its line.
-CLUE = re.compile(r'[0-9@=_"]|AKIA|xox')
+CLUE = re.compile("""[0-9@=_"]|: ?'|AKIA|xox""")
 
 Replacement = tuple[int, int, str, str]
 
@@ -35,9 +37,10 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
 
     `pii_spans` is added, with the `kind`, `start` and `end` of each pseudonym in the new text, in code points from 0.
     A text without such data is unchanged, a null text stays null, and both have no spans. Numbers that fail their check
-    are left alone. Repeated rows get equal results, and an earlier `pii_spans` is replaced.
+    are left alone. Texts, credentials and addresses of any length are replaced whole. Repeated rows get equal results,
+    an earlier `pii_spans` is replaced, and no rows give no rows.
 
-    Whoever has the `key` can undo the pseudonyms, so keep it as secret as the data.
+    Whoever has the `key` can undo the pseudonyms, so keep it as secret as the data. There is no default key.
     """
     return docs.withColumns(_results(docs.sparkSession, key, kinds))
 
@@ -47,10 +50,22 @@ def pseudonymized_text(spark: SparkSession, key: bytes, kinds: Collection[str] =
     return _results(spark, key, kinds)["text"]
 
 
+def key_from_texts(docs: DataFrame) -> bytes:
+    """A key for pseudonyms that nobody is meant to undo: a digest of all original texts, in any order.
+
+    Computing it takes every value that the pseudonyms hide, so it is as hard to guess as all of those together. A rerun
+    gives the same pseudonyms, but another corpus, or this one with one text changed, gives unrelated ones.
+    """
+    digests = docs.select(F.sha2(whole_text(), 256).alias("digest"))
+    quarters = (F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(28,0)") for start in (1, 17, 33, 49))
+    return sha256(" ".join(map(str, digests.agg(*map(F.sum, quarters)).first())).encode()).digest()
+
+
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Undo `pseudonymize` from `text` and `pii_spans`, which is dropped.
 
-    A date comes back as the same day. Its leading zeros or short month are lost if its pseudonym could not show them.
+    A date comes back as the same day. Its leading zeros or short month are lost if its pseudonym could not show them,
+    and Sept comes back as Sep.
     """
     ship_library(docs.sparkSession)
     cipher = Cipher(key, step=-1)
@@ -102,17 +117,20 @@ def _pseudonymize_texts(cipher: Cipher, kinds: Collection[str], texts: pa.Array)
 
 
 def _replacements(line: str, cipher: Cipher, kinds: Collection[str]) -> Iterator[Replacement]:
-    taken = bytearray(len(line))
+    taken = bytearray(len(line) + 1)
     for entry in FORMATS:
         position = 0
         while entry.kind in kinds and (match := entry.pattern.search(line, position)):
-            start, end = match.span("value")
-            pseudonym = None if any(taken[start:end]) else entry.permute(match["value"], cipher)
-            # A valid value may begin inside a candidate that was not.
-            position = end if pseudonym else match.start() + 1
-            if pseudonym:
-                taken[start:end] = b"\1" * (end - start)
-                yield start, end, entry.kind, pseudonym
+            start, candidate = match.start("value"), match["value"]
+            # A valid value may begin inside a candidate that is not, but not inside a value that was replaced.
+            position = taken.find(0, start) if taken[start] else match.start() + 1
+            for length in entry.lengths(candidate):
+                is_free = taken.find(1, start, start + length) < 0
+                if is_free and (pseudonym := entry.permute(candidate[:length], cipher)):
+                    position = start + length
+                    taken[start:position] = b"\1" * length
+                    yield start, position, entry.kind, pseudonym
+                    break
 
 
 def _rewritten(text: str, replacements: Iterable[Replacement]) -> tuple[str, list[dict]]:

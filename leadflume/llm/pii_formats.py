@@ -1,5 +1,6 @@
 """The kinds of personal data: how each is found, validated, and permuted into another valid value of its format."""
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from functools import partial
 from leadflume.llm.feistel import Cipher
 
 MONTHS = "january february march april may june july august september october november december".split()
-MONTH_NUMBERS = {name: number for number, month in enumerate(MONTHS, 1) for name in (month, month[:3])}
+MONTH_NUMBERS = {name: number for number, month in enumerate(MONTHS, 1) for name in (month, month[:3])} | {"sept": 9}
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 # The values of an address's octet by its number of digits.
@@ -19,9 +20,40 @@ SOCIAL_SECURITY_FIELDS = ([area for area in range(1, 900) if area != 666], range
 # The area code, exchange and line of a North American phone number.
 PHONE_FIELDS = (range(200, 1000), range(200, 1000), range(10000))
 
+# Countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
 # A number is no part of a longer word or number.
 BEFORE = r"(?<![0-9A-Za-z_])(?<![0-9][.-])"
 AFTER = r"(?![0-9A-Za-z_])(?![.-][0-9])"
+# A value with a strong check may be joined to others by a dash, but is still no part of a decimal fraction.
+LOOSELY_BEFORE, LOOSELY_AFTER = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?!\.?[0-9])"
+AFTER_NO_COUNTRY_CODE = r"(?<!\+[0-9] )(?<!\+[0-9]{2} )(?<!\+[0-9]{3} )"
+
+# A credential stands after its name. After a colon, which prose has too, it needs quotes or a digit.
+SECRET_NAME = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
+ASSIGNED = r"""(?:= ?["']?|: ?["']|: ?(?=[^\s"':0-9]*+[0-9]))"""
+
+IBAN = r"[A-Za-z]{2}[0-9]{2}(?: ?[0-9A-Za-z]){11,30}"
+NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]?|[0-9]{3}[ .-][0-9]{3}[ .-])[0-9]{4}"
 
 YEAR, MONTH, DAY = r"(?P<year>[0-9]{4})", r"(?P<month>[0-9]{1,2})", r"(?P<day>[0-9]{1,2})"
 MONTH_NAME = rf"(?P<month>(?ai:{'|'.join(MONTH_NUMBERS)}))"
@@ -30,11 +62,15 @@ ORDINAL_DAY = rf"{DAY}(?P<suffix>st|nd|rd|th)?"
 
 @dataclass(frozen=True)
 class Format:
-    """`pattern` finds candidates in its group `value`. `permute` returns None for one that is not valid."""
+    """`pattern` finds candidates in its group `value`. `permute` returns None for one that is not valid.
+
+    Where a pattern cannot tell a value from the words after it, `lengths` says how much of a candidate to try.
+    """
 
     kind: str
     pattern: re.Pattern
     permute: Callable[[str, Cipher], str | None]
+    lengths: Callable[[str], Iterable[int]]
 
 
 def luhn_digit(digits: str) -> str:
@@ -81,10 +117,17 @@ def _iban(value: str, cipher: Cipher) -> str | None:
     country, check, account = value[:2], value[2:4], _bare(value[4:])
     if len(account) < 11 or iban_digits(country, account) != check:
         return None
-    account = cipher.characters(f"iban {country}", account)
+    account = cipher.characters(f"iban {country.upper()}", account)
     return _laid_out(country + iban_digits(country, account) + account, value)
 
 
+def _iban_lengths(candidate: str) -> list[int]:
+    """Up to the word with which it has its country's length. Only in capitals are the other words tried as well."""
+    ends = [word.end() for word in re.finditer("[^ ]+", candidate)]
+    usual = [end for end in ends if len(_bare(candidate[:end])) == IBAN_LENGTHS.get(candidate[:2].upper())]
+    return usual + [end for end in reversed(ends) if candidate[:end].isupper()]
+
+
 def _card(value: str, cipher: Cipher) -> str | None:
     digits = _bare(value)
     if luhn_digit(digits[:-1]) != digits[-1]:
@@ -119,7 +162,23 @@ def _phone(value: str, cipher: Cipher) -> str | None:
     return _north_american_phone(value, cipher)
 
 
+def _ipv6_address(value: str, cipher: Cipher) -> str | None:
+    """Digits stay digits and leading zeros stay, so that all ways to write one address give one pseudonym."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    domains, is_leading = [], True
+    for character in value:
+        alphabets = ("123456789" if is_leading else "0123456789", "abcdef", "ABCDEF", character)
+        domains.append(next(alphabet for alphabet in alphabets if character in alphabet))
+        is_leading = character == ":" or (is_leading and character == "0")
+    return "".join(cipher.choices("ip", value, domains)) if any(map(str.isdigit, value)) else None
+
+
 def _ip_address(value: str, cipher: Cipher) -> str | None:
+    if ":" in value:
+        return _ipv6_address(value, cipher)
     octets = value.split(".")
     numbers = list(map(int, octets))
     if max(numbers) > 255:
@@ -173,25 +232,35 @@ def _write_date(day: date, like: re.Match) -> str:
     return written
 
 
-def _format(kind: str, value: str, permute: Callable, before: str = BEFORE, after: str = AFTER) -> Format:
-    return Format(kind, re.compile(f"{before}(?P<value>{value}){after}"), permute)
+def _whole(candidate: str) -> list[int]:
+    return [len(candidate)]
+
+
+def _format(
+    kind: str, value: str, permute: Callable, before: str = BEFORE, after: str = AFTER, lengths: Callable = _whole
+) -> Format:
+    return Format(kind, re.compile(f"{before}(?P<value>{value}){after}"), permute, lengths)
 
 
 def _date_format(*layouts: str) -> Format:
     anonymous = "|".join(re.sub(r"\?P<\w+>", "?:", layout) for layout in layouts)
-    permute = partial(_date, tuple(map(re.compile, layouts)))
-    return _format("date", anonymous, permute, r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9])(?!\.[0-9])")
+    return _format("date", anonymous, partial(_date, tuple(map(re.compile, layouts))), LOOSELY_BEFORE, LOOSELY_AFTER)
+
+
+def _card_format(*groups: str) -> Format:
+    value = "[ .-]".join(f"[0-9]{{{digits}}}" for digits in groups)
+    return _format("card", value, _card, "(?<![0-9A-Za-z])", "(?![0-9])")
 
 
 # Where two values overlap, the one whose format is listed first is replaced.
 FORMATS = (
-    _format("secret", r"[^\s\"']{6,512}", _secret, r"(?i:password|passwd|secret|token|api[_-]?key) ?= ?[\"']?", ""),
-    _format("secret", r"[^\s\"']{6,512}", _secret, r"(?i:password|passwd|secret|token|api[_-]?key)\": ?\"", ""),
-    _format("secret", r"[0-9A-Za-z-]{16,255}", _secret, r"\b(?:AKIA|gh[opsu]_|[sr]k_live_|xox[abp]-)", ""),
-    _format("email", r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _email, r"(?<![\w%+-])", ""),
-    _format("iban", r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?:[0-9A-Z]{1,3}| [0-9][0-9A-Z]{0,2})?", _iban),
-    _format("ip_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address, r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?!\.?\d)"),
-    _format("phone", r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}", _phone),
+    _format("secret", r"[^\s\"']{6,}", _secret, SECRET_NAME + ASSIGNED, ""),
+    _format("secret", r"[0-9A-Za-z-]{16,}", _secret, r"\b(?:AKIA|gh[opsu]_|[sr]k_live_|xox[abp]-)", ""),
+    _format("email", r"[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}", _email, r"(?<![\w.%+-])", ""),
+    _format("iban", IBAN, _iban, "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])", _iban_lengths),
+    _format("ip_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address, LOOSELY_BEFORE, LOOSELY_AFTER),
+    _format("ip_address", r"(?ai:[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)", _ip_address, r"(?<!\w)", r"(?!\w)"),
+    _format("phone", NORTH_AMERICAN_PHONE, _phone, BEFORE + AFTER_NO_COUNTRY_CODE),
     _format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
     _date_format(
         rf"{YEAR}[-/.]{MONTH}[-/.]{DAY}",
@@ -201,5 +270,8 @@ FORMATS = (
         rf"{ORDINAL_DAY}[ -]{MONTH_NAME}[.,]?[ -]{YEAR}",
     ),
     _format("phone", r"\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}", _phone),
-    _format("card", r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
+    _format("card", "[0-9]{13,19}", _card, LOOSELY_BEFORE, rf"(?![A-Za-z]){LOOSELY_AFTER}"),
+    _card_format("4", "4", "4", "4"),
+    _card_format("4", "4", "4", "4", "3"),
+    _card_format("4", "6", "4,5"),
 )

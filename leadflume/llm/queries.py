@@ -10,7 +10,7 @@ from leadflume.llm.bpe_vocabulary import Vocabulary
 from leadflume.llm.language_id import fit_language_filters, identify_languages
 from leadflume.llm.licenses import scan_licenses
 from leadflume.llm.packing import cut_pieces, pack
-from leadflume.llm.pii import pseudonymize
+from leadflume.llm.pii import key_from_texts, pseudonymize
 from leadflume.llm.quality_classifier import fit_quality_classifier, score_quality
 from leadflume.llm.quality_rules import assess_quality, fit_line_model
 from leadflume.llm.simhash import near_duplicate_groups
@@ -23,7 +23,6 @@ RANKS = "byte_bpe_50k.tiktoken"
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.leadflume.pseudonym.secret"
-TRIAL_KEY = "a public key, for trials only"
 
 # The notices whose places the licence report counts.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -39,17 +38,18 @@ def read_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/conversations.parquet")
 
 
-def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Without one, a public key is used and a warning says so."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
-    return (key or TRIAL_KEY).encode()
+def pseudonym_key(docs: DataFrame) -> bytes:
+    """The session's key for pseudonyms. Without one, a warning says that a key is derived from `docs` and not kept."""
+    if key := docs.sparkSession.conf.get(KEY_SETTING, None):
+        return key.encode()
+    warnings.warn(f"{KEY_SETTING} is not set, so these pseudonyms link no other corpus and are final", stacklevel=2)
+    return key_from_texts(docs)
 
 
 def pseudonymized_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every text with pseudonyms in place of its personal data, and where they stand."""
-    docs = pseudonymize(read_documents(spark, input_dir), pseudonym_key(spark))
+    originals = read_documents(spark, input_dir)
+    docs = pseudonymize(originals, pseudonym_key(originals))
     return docs.select("doc_id", "text", F.size("pii_spans").cast("long").alias("n_replaced"), "pii_spans")
 
 
