@@ -1,14 +1,15 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of the n-grams that are common in it. All filters use the same hash functions and are
+Each language has a Bloom filter of the n-grams in its sample. All filters use the same hash functions and are
 stored side by side: a slot holds one bit per language. The AND of an n-gram's slots is then the mask of all languages
 that contain it. Counting each bit over a text's masks gives the hits per language, from which the hits that a filter
 of that fullness gives by chance are taken off.
 """
 
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,22 @@ from pyspark.sql import functions as F
 from leadflume.llm.characters import LETTER, MARK, Characters, run_numbers, run_sums
 from leadflume.llm.sampling import bounded_sample
 from leadflume.llm.tasks import Columns, bounds_of, map_batches, map_groups, slices, text_results, whole_text
-from leadflume.operators.joins import lookup
 from leadflume.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
 COUNTING_BYTES = 1024 * 1024
+NGRAMS_AT_ONCE = 2**20
+
+# With this many slots for each n-gram, a filter wrongly contains about one other n-gram in 70.
+SLOTS_PER_NGRAM = 16
+MIN_SLOT_BITS = 16
+
+# One sampled text in five is scored by filters of the others. A language then demands of a text that it has no more
+# unknown n-grams than 1.5 times the share that 98% of those stay within, plus 5%.
+HOLD_OUT_EVERY, USUAL_SHARE, UNKNOWN_FACTOR, UNKNOWN_MARGIN = 5, 0.98, 1.5, 0.05
+# With too few such texts to tell, it only turns away those in another script.
+MIN_HELD_OUT, LENIENT_SCORE = 4, 0.3
 
 # Odd 64-bit multipliers: one rolls characters into an n-gram's hash, and each of the others picks a slot for it.
 ROLLING_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,113 +46,134 @@ BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).as
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters of `languages`, most common first. Each row of `masks` holds the slots of eight of them."""
+    """The filters of `languages`, most common first. Each row of `masks` holds the slots of eight of them.
+
+    A text that stays below its best language's entry in `min_scores` is taken to be in none of them.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    min_scores: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        """Each text's best language, and the corrected share of the text's n-grams that this language contains."""
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+        """Each text's best language, the corrected share of its n-grams that this contains, and if that is enough."""
         characters = _padded(texts)
+        has_letter = run_sums(characters.are(LETTER), characters.bounds) > 0
+        if not self.languages:
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "accepted": has_letter}
         hits, ngrams = self._hits(characters)
         chance = self.false_positive_rates
         shares = np.clip((hits / np.maximum(ngrams, 1) - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
-        has_letter = run_sums(characters.are(LETTER), characters.bounds) > 0
-        names = np.array([*self.languages, UNDETERMINED], object)
+        best, scores = shares.argmax(axis=1), shares.max(axis=1) * has_letter
         return {
-            "lang_pred": names[np.where(has_letter, shares.argmax(axis=1), -1)],
-            "score": shares.max(axis=1) * has_letter,
+            "lang_pred": np.array([*self.languages, UNDETERMINED], object)[np.where(has_letter, best, -1)],
+            "score": scores,
+            "accepted": has_letter & (scores >= self.min_scores[best]),
         }
 
     def _hits(self, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
         """Per text: how many of its n-grams each language contains, and how many it has."""
         n_texts = len(characters.bounds) - 1
-        mask_counts = np.zeros((len(self.masks), n_texts, 256), np.int64)
+        popcounts, ngrams = np.zeros((len(self.masks), n_texts, 8)), np.zeros(n_texts)
         for owners, hashes in _ngrams(characters):
-            slots = _slots(hashes, self.masks.shape[1])
-            for counts, masks in zip(mask_counts, self.masks):
+            slots, first_cells = _slots(hashes, self.masks.shape[1]), owners * 256
+            for counts, masks in zip(popcounts, self.masks):
                 containing = reduce(np.bitwise_and, map(masks.take, slots))
-                counts += np.bincount(owners * 256 + containing, minlength=counts.size).reshape(counts.shape)
-        popcounts = np.hstack(mask_counts @ BITS_OF_BYTE)
-        return popcounts[:, : len(self.languages)], mask_counts[0].sum(axis=1, keepdims=True)
+                mask_counts = np.bincount(first_cells + containing, minlength=n_texts * 256).reshape(n_texts, 256)
+                counts += mask_counts @ BITS_OF_BYTE
+            ngrams += mask_counts.sum(axis=1)
+        return np.hstack(popcounts)[:, : len(self.languages)], ngrams[:, None]
 
 
 def fit_language_filters(
-    labelled: DataFrame,
-    texts_per_language: int = 2000,
-    min_share: float = 2e-6,
-    slot_bits: int = 20,
-    max_languages: int = 512,
+    labelled: DataFrame, texts_per_language: int = 2000, slot_bits: int | None = None
 ) -> LanguageFilters:
-    """Learn from the `text` and `lang` of at most `texts_per_language` distinct whole texts of each language.
+    """Learn from the `text` and `lang` of `texts_per_language` distinct whole texts of each language, or all it has.
 
-    Rows without a `lang` are ignored. An n-gram enters a filter if it makes up `min_share` of the language's n-grams,
-    which keeps stray foreign words out and bounds a filter's entries by 1 / `min_share`. The model takes
-    2 ** `slot_bits` bits per language; more than `max_languages` values of `lang` raise a ValueError.
+    Rows without a `lang` are ignored, and without any, no language is learned. There may be any number of languages,
+    and every n-gram of a sample enters its filter. The model takes 2 ** `slot_bits` bits per language; by default that
+    follows from the language with the most n-grams. Each language's least score is measured on held-out texts.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna(subset="lang")
-    sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    languages, n_slots = tuple(sizes), 1 << slot_bits
-    masks, rates = np.zeros((-(-len(sizes) // 8), n_slots), np.uint8), np.zeros(len(sizes))
+    languages = tuple(lang for lang, _ in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect())
     if not languages:
-        return LanguageFilters(languages, masks, rates)
+        return _side_by_side({})
 
-    population = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    common = _common_ngrams(bounded_sample(rows, texts_per_language, population, "lang"), min_share)
-    filters = map_groups(common, "lang", partial(_bloom_filter, n_slots), "lang string, bits binary")
-    for lang, packed in filters.collect():
-        number, bits = languages.index(lang), np.unpackbits(np.frombuffer(packed, np.uint8))
-        masks[number // 8] |= bits << (7 - number % 8)
-        rates[number] = bits.mean() ** len(SLOT_MULTIPLIERS)
-    return LanguageFilters(languages, masks, rates)
+    held_out = F.pmod(F.hash("text"), F.lit(HOLD_OUT_EVERY)) == 0
+    sample = materialize(bounded_sample(rows, texts_per_language, "lang").withColumn("held_out", held_out))
+    seen = map_batches(sample, _distinct_ngrams, "lang string, ngram long, held_out boolean")
+    ngrams = materialize(seen.groupBy("lang", "ngram").agg(F.bool_and("held_out").alias("held_out")))
+    if slot_bits is None:
+        (most,) = ngrams.groupBy("lang").count().agg(F.max("count")).first()
+        slot_bits = max((SLOTS_PER_NGRAM * (most or 0)).bit_length(), MIN_SLOT_BITS)
+
+    built = map_groups(ngrams, "lang", partial(_bloom_filters, 2**slot_bits), "lang string, full binary, trial binary")
+    full, trial = (dict.fromkeys(languages, bytes(2**slot_bits // 8)) for _ in range(2))
+    for row in built.collect():
+        full[row.lang], trial[row.lang] = row.full, row.trial
+    return replace(_side_by_side(full), min_scores=_min_scores(sample.where("held_out"), _side_by_side(trial)))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, from the whole `text` alone and without a shuffle.
 
-    A text that is null or has no letter is `und` with score 0, and so is every text if no language was learned. A tie
-    goes to the language with more training rows, then to the first by name. Repeated rows get equal results, and
-    columns of the same names are replaced.
+    A text that is null or has no letter is `und` with score 0, and so is every text if no language was learned. A very
+    long text is read whole, for which its task needs about 25 bytes a character. A tie goes to the language with more
+    training rows, then to the first by name. Repeated rows get equal results, columns of the same names are replaced,
+    and no rows give no rows.
     """
     return docs.withColumns(text_results(docs.sparkSession, filters.predict, "lang_pred string, score double"))
 
 
 def keep_identified(
-    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3, wanted: Collection[str] | None = None
+    docs: DataFrame, filters: LanguageFilters, min_score: float | None = None, wanted: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores `min_score` in a learned language, or in one of the `wanted`."""
-    found = text_results(docs.sparkSession, filters.predict, "lang_pred string, score double")
-    accepted = sorted(set(filters.languages if wanted is None else wanted) - {UNDETERMINED})
-    return docs.where(found["lang_pred"].isin(accepted) & (found["score"] >= min_score))
+    """The rows, unchanged, whose text is in a learned language, or in one of the `wanted`.
+
+    A text needs `min_score`, by default the one measured for its language. If no language was learned, there is nothing
+    to judge by, and every text with a letter is kept.
+    """
+    if min_score is not None:
+        filters = replace(filters, min_scores=np.full(len(filters.languages), min_score))
+    found = text_results(docs.sparkSession, filters.predict, "lang_pred string, accepted boolean")
+    return docs.where(found["accepted"] if wanted is None else found["accepted"] & found["lang_pred"].isin(*wanted))
+
+
+def _side_by_side(packed: dict[str, bytes]) -> LanguageFilters:
+    n_slots = 8 * max(map(len, packed.values()), default=0)
+    masks, rates = np.zeros((-(-len(packed) // 8), n_slots), np.uint8), np.zeros(len(packed))
+    for number, content in enumerate(packed.values()):
+        bits = np.unpackbits(np.frombuffer(content, np.uint8))
+        masks[number // 8] |= bits << (7 - number % 8)
+        rates[number] = bits.mean() ** len(SLOT_MULTIPLIERS)
+    return LanguageFilters(tuple(packed), masks, rates, np.full(len(packed), LENIENT_SCORE))
 
 
-def _common_ngrams(sample: DataFrame, min_share: float) -> DataFrame:
-    partial_counts = map_batches(sample, _count_ngrams, "lang string, ngram long, n long")
-    counts = materialize(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    return lookup(counts, totals, "lang").where(F.col("n") >= min_share * F.col("total")).select("lang", "ngram")
+def _min_scores(held_out: DataFrame, trial: LanguageFilters) -> np.ndarray:
+    unknown = F.percentile(1 - F.col("score"), USUAL_SHARE)
+    least = F.when(F.count("*") >= MIN_HELD_OUT, 1 - UNKNOWN_FACTOR * unknown - UNKNOWN_MARGIN)
+    measured = dict(identify_languages(held_out, trial).where("lang_pred = lang").groupBy("lang").agg(least).collect())
+    return np.array([measured.get(lang) or LENIENT_SCORE for lang in trial.languages])
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _distinct_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+        for lang, held_out in product(batch["lang"].unique(), (False, True)):
+            texts = batch["text"].filter(pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held_out"], held_out)))
             for part in slices(texts, COUNTING_BYTES):
                 for _, hashes in _ngrams(_padded(texts[part])):
-                    ngrams, counts = np.unique(hashes, return_counts=True)
-                    yield {"lang": pa.repeat(lang, len(ngrams)), "ngram": ngrams.view(np.int64), "n": counts}
+                    ngrams = pa.array(hashes.view(np.int64)).unique()
+                    yield {"lang": pa.repeat(lang, len(ngrams)), "ngram": ngrams, "held_out": [held_out] * len(ngrams)}
 
 
-def _bloom_filter(n_slots: int, ngrams: pa.Table) -> Columns:
-    bits = np.zeros(n_slots, bool)
+def _bloom_filters(n_slots: int, ngrams: pa.Table) -> Columns:
+    """One language's filter, and a trial filter without the n-grams that only held-out texts have."""
+    full, trial = np.zeros((2, n_slots), bool)
     for slots in _slots(ngrams["ngram"].to_numpy().view(np.uint64), n_slots):
-        bits[slots] = True
-    return {"lang": [ngrams["lang"][0].as_py()], "bits": [np.packbits(bits).tobytes()]}
+        full[slots] = trial[slots[~ngrams["held_out"].to_numpy()]] = True
+    packed = {"full": [np.packbits(full).tobytes()], "trial": [np.packbits(trial).tobytes()]}
+    return {"lang": [ngrams["lang"][0].as_py()], **packed}
 
 
 def _padded(texts: pa.Array) -> Characters:
@@ -149,17 +181,20 @@ def _padded(texts: pa.Array) -> Characters:
 
 
 def _ngrams(characters: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2 up: every n-gram's text and hash. Whatever stands between words counts as one gap."""
+    """Every n-gram's text and hash, some of one length at a time. Whatever stands between words counts as one gap."""
     in_word = characters.are(LETTER | MARK)
     kept = in_word | np.roll(in_word, 1)
     kept[characters.bounds[:-1]] = True
-    codes = np.where(in_word, characters.codes, ord(" "))[kept].astype(np.uint64)
-    owners = run_numbers(bounds_of(run_sums(kept, characters.bounds)))
-    hashes = codes
-    for last in range(1, LONGEST_NGRAM):
-        hashes = hashes[:-1] * ROLLING_MULTIPLIER + codes[last:]
-        within_text = owners[:-last] == owners[last:]
-        yield owners[last:][within_text], hashes[within_text]
+    bounds = bounds_of(run_sums(kept, characters.bounds))
+    all_codes = np.where(in_word, characters.codes, ord(" "))[kept]
+    for start in range(0, len(all_codes), NGRAMS_AT_ONCE):
+        hashes = codes = all_codes[start : start + NGRAMS_AT_ONCE + LONGEST_NGRAM].astype(np.uint64)
+        owners = run_numbers(np.clip(bounds, start, start + len(codes)))
+        for last in range(1, LONGEST_NGRAM):
+            hashes = hashes[:-1] * ROLLING_MULTIPLIER + codes[last:]
+            is_counted = owners[:-last] == owners[last:]
+            is_counted[NGRAMS_AT_ONCE:] = False
+            yield owners[last:][is_counted], hashes[is_counted]
 
 
 def _slots(hashes: np.ndarray, n_slots: int) -> list[np.ndarray]:

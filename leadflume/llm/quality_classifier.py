@@ -40,7 +40,7 @@ def fit_quality_classifier(
     vectors = vectors or learn_word_vectors(docs)
     valid = labels.select("doc_id", F.col("quality").cast("double")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
     targets = valid.groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    chosen = materialize(bounded_sample(targets, sample_size, targets.count()))
+    chosen = materialize(bounded_sample(targets, sample_size))
     examples = lookup_dimension(docs.select("doc_id", "text"), chosen, "doc_id", "inner")
 
     def pool(texts: pa.Array) -> Columns:
@@ -56,6 +56,7 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     """Add `score`, the probability of quality 1, and `predicted`, from the whole `text` alone and without a shuffle.
 
     `predicted` is 1 from a score of 0.5 up. Null, empty and blank texts pool to the zero vector and share one score.
-    Equal texts get equal scores, and columns of the same names are replaced.
+    A very long text is scored whole, for which its task needs about 35 bytes a character. Equal texts get equal scores,
+    columns of the same names are replaced, and no rows give no rows.
     """
     return docs.withColumns(text_results(docs.sparkSession, classifier.predict, "score double, predicted int"))

@@ -107,7 +107,7 @@ def fit_line_model(docs: DataFrame, line_labels: str | None = None, sample_size:
     """
     labels = F.col(line_labels) if line_labels else F.lit(None)
     rows = docs.select(whole_text().alias("text"), labels.cast("array<boolean>").alias("labels"))
-    sample = bounded_sample(rows, sample_size, rows.count())
+    sample = bounded_sample(rows, sample_size)
     runs = map_batches(sample, _training_runs, "features binary, labels binary")
     chains = [
         (np.frombuffer(features).reshape(-1, len(RULE_WEIGHTS)), np.frombuffer(known, np.int8))
@@ -125,8 +125,9 @@ def assess_quality(docs: DataFrame, model: ChainModel = RULE_MODEL, thresholds:
     too few words or too many repeated ones. `line_is_content` has a value per line, null for one without words, and
     `content_share` is the share of `word_chars` in content lines. Ties go to content and to keeping.
 
-    A null or empty text has zero counts and is not kept. Repeated rows get equal results, and columns of the same
-    names are replaced.
+    A null or empty text has zero counts and is not kept. A very long one is assessed whole, for which its task needs
+    about 35 bytes a character. Repeated rows get equal results, columns of the same names are replaced, and no rows
+    give no rows.
     """
     return docs.withColumns(_assessment(docs, model, thresholds))
 

@@ -1,22 +1,29 @@
 """Training samples of bounded size that depend on the rows alone, not on their order or partitioning."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The first cut keeps this many times the rows wanted, which leaves room for chance and for repeated rows.
-SURPLUS = 2
+from leadflume.operators.joins import lookup_dimension
+from leadflume.sources.scratch import materialize
 
+# The first cut aims at this many times the rows wanted, and this many more, which leaves ample room for chance.
+SURPLUS, MARGIN = 2, 64
 
-def bounded_sample(rows: DataFrame, size: int, population: Column | int, stratum: str | None = None) -> DataFrame:
-    """At most `size` distinct rows, or that many of each `stratum`: those with the lowest hash.
 
-    `population` is the number of rows, or of rows in a row's stratum. It sets a threshold on the hash that is applied
-    in the scan, so that little more than the sample is ever shuffled.
+def bounded_sample(rows: DataFrame, size: int, stratum: str | None = None) -> DataFrame:
+    """The `size` distinct rows with the lowest hash, or that many of each non-null `stratum`; all if there are fewer.
+
+    A first pass estimates the number of distinct rows, so copies count once however many they are. That sets a
+    threshold on the hash which is applied in the scan, and little more than the sample is ever shuffled.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / float(2**53)
-    candidates = rows.where(draw * population < SURPLUS * size).distinct()
+    population = F.approx_count_distinct(draw).alias("_population")
     if stratum is None:
-        return candidates.orderBy(draw).limit(size)
+        candidates = rows.where(draw * rows.agg(population).first()[0] < SURPLUS * size + MARGIN)
+        return candidates.distinct().orderBy(draw).limit(size)
+
+    counted = lookup_dimension(rows, materialize(rows.groupBy(stratum).agg(population)), stratum, "inner")
+    candidates = counted.where(draw * F.col("_population") < SURPLUS * size + MARGIN).drop("_population").distinct()
     place = F.row_number().over(Window.partitionBy(stratum).orderBy(draw))
     ranked = candidates.select(F.struct("*").alias("row"), place.alias("place"))
     return ranked.where(F.col("place") <= size).select("row.*")

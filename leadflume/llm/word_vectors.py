@@ -46,7 +46,7 @@ class WordVectors:
         For spellings and for shapes, it has the mean vector, that vector's length, the length that unrelated vectors
         would give, and the mean likeness of neighbouring vectors. The last three show repetition, of whichever words.
         """
-        bounds, kinds = _terms(texts, len(self.table))
+        bounds, kinds = word_terms(texts, len(self.table))
         pooled = np.zeros((len(texts), self.pooled_width), np.float32)
         for number in np.flatnonzero(np.diff(bounds)):
             pooled[number] = np.concatenate([self._pool(terms[bounds[number] : bounds[number + 1]]) for terms in kinds])
@@ -70,7 +70,7 @@ def learn_word_vectors(
     is, and the result does not depend on the partitioning. A term that never had a neighbour keeps its index vector.
     """
     n_slots = spelling_slots + SHAPE_SLOTS
-    places = np.random.default_rng(seed).random((dimensions, n_slots)).argsort(axis=0)[: len(SIGNS)].astype(np.int16)
+    places = index_places(n_slots, dimensions, seed)
     texts = docs.select(whole_text().alias("text"))
     partial_sums = map_batches(texts, partial(_sum_contexts, places, dimensions, window), "term long, sums array<long>")
     sums = partial_sums.groupBy("term").agg(*(F.expr(f"sum(sums[{place}])") for place in range(dimensions))).toArrow()
@@ -85,6 +85,29 @@ def learn_word_vectors(
     return WordVectors(_unit(_unit(context) + _unit(index)).astype(np.float32))
 
 
+def index_places(n_slots: int, dimensions: int, seed: int = 0) -> np.ndarray:
+    """For each of `SIGNS`, the place that it has in each slot's index vector."""
+    return np.random.default_rng(seed).random((dimensions, n_slots)).argsort(axis=0)[: len(SIGNS)].astype(np.int16)
+
+
+def word_terms(texts: pa.Array, n_slots: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Where each text's words start, and every word's spelling slot and shape slot."""
+    characters = Characters(texts)
+    starts, ends = characters.words
+    visible, cuts = ~characters.are(SPACE), bounds_of(ends - starts)
+    weighted = characters.codes[visible] * POSITION_MULTIPLIERS.take(run_positions(cuts) & 63)
+    traits = (
+        np.bitwise_or.reduceat(characters.classes[visible], cuts[:-1]),
+        characters.classes[starts],
+        characters.classes[ends - 1],
+        np.searchsorted(LENGTH_STEPS, ends - starts, "right"),
+    )
+    shapes = sum(trait.astype(np.uint64) * multiplier for trait, multiplier in zip(traits, POSITION_MULTIPLIERS))
+    spellings, spelling_slots = np.add.reduceat(weighted, cuts[:-1]), n_slots - SHAPE_SLOTS
+    slots = _slots(spellings, spelling_slots), spelling_slots + _slots(shapes, SHAPE_SLOTS)
+    return np.searchsorted(starts, characters.bounds), slots
+
+
 def _sum_contexts(
     places: np.ndarray, dimensions: int, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
@@ -100,7 +123,7 @@ def _sum_contexts(
 
 
 def _neighbours(texts: pa.Array, n_slots: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    bounds, kinds = _terms(texts, n_slots)
+    bounds, kinds = word_terms(texts, n_slots)
     owners = run_numbers(bounds)
     for distance in range(1, window + 1):
         within_text = owners[:-distance] == owners[distance:]
@@ -110,24 +133,6 @@ def _neighbours(texts: pa.Array, n_slots: int, window: int) -> Iterator[tuple[np
             yield later, earlier
 
 
-def _terms(texts: pa.Array, n_slots: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
-    """Where each text's words start, and every word's spelling slot and shape slot."""
-    characters = Characters(texts)
-    starts, ends = characters.words
-    visible, cuts = ~characters.are(SPACE), bounds_of(ends - starts)
-    weighted = characters.codes[visible] * POSITION_MULTIPLIERS.take(run_positions(cuts) & 63)
-    traits = (
-        np.bitwise_or.reduceat(characters.classes[visible], cuts[:-1]),
-        characters.classes[starts],
-        characters.classes[ends - 1],
-        np.searchsorted(LENGTH_STEPS, ends - starts, "right"),
-    )
-    shapes = sum(trait.astype(np.uint64) * multiplier for trait, multiplier in zip(traits, POSITION_MULTIPLIERS))
-    spellings, spelling_slots = np.add.reduceat(weighted, cuts[:-1]), n_slots - SHAPE_SLOTS
-    slots = _slots(spellings, spelling_slots), spelling_slots + _slots(shapes, SHAPE_SLOTS)
-    return np.searchsorted(starts, characters.bounds), slots
-
-
 def _slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
     return ((hashes >> 32) * n_slots >> 32).view(np.int64)
 

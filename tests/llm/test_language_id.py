@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from leadflume.llm import queries
+from leadflume.llm import language_id, queries
 from leadflume.llm.language_id import fit_language_filters, identify_languages, keep_identified
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, write_corpus
 from tests.support import frame, read_rows, rows_of
@@ -47,12 +47,54 @@ def test_scores_equal_those_of_exact_sets_even_in_crowded_filters(spark, slot_bi
     assert found["score"] == pytest.approx(np.mean([ngram in known for ngram in ngrams(mixed)]), abs=error)
 
 
+def test_hashing_in_windows_changes_no_score(filters, monkeypatch):
+    texts = pa.array([prose(80, 30), "", "x", prose(81, 30, "ru") + " καλημέρα"])
+    whole = filters.predict(texts)["score"]
+    monkeypatch.setattr(language_id, "NGRAMS_AT_ONCE", 7)
+    assert np.array_equal(filters.predict(texts)["score"], whole)
+
+
 def test_masks_grow_beyond_one_byte_and_ties_go_to_the_commoner_language(spark):
     rows = [(letter * 5, letter) for letter in "abcdefghijklmnopqrs"] + [("zzzzz", "rare"), *[("zzzzz", "usual")] * 2]
     found = identify_languages(labelled(spark, rows), fit_language_filters(labelled(spark, rows)))
     assert [row.lang_pred for row in found.collect()] == [*"abcdefghijklmnopqrs", *["usual"] * 3]
-    with pytest.raises(ValueError, match="more than 8"):
-        fit_language_filters(labelled(spark, rows), max_languages=8)
+
+
+def test_any_number_of_languages_is_learned(spark):
+    rows = [(chr(0x4E00 + number) * 6, f"language {number}") for number in range(600)]
+    found = identify_languages(labelled(spark, rows), fit_language_filters(labelled(spark, rows)))
+    assert rows_of(found.select("text", "lang_pred")) == rows
+
+
+def test_a_language_of_much_repeated_texts_is_learned(spark):
+    german = labelled(spark, [(prose(seed, 20, "de"), "de") for seed in range(5)])
+    repeated = german.selectExpr("*", "explode(sequence(1, 40000))").drop("col")
+    model = fit_language_filters(labelled(spark, TRAINING[:10]).union(repeated))
+    assert rows_of(identify_languages(german, model).select("lang_pred", "score")) == [("de", 1)] * 5
+
+
+def test_the_query_equals_exact_sets_of_ngrams(spark, tmp_path):
+    rows = [(number, f"{text} {prose(number, number, 'de')}", lang) for number, (text, lang) in enumerate(TRAINING)]
+    held_out = [zlib.crc32(str(number).encode()) % 4 == 2 for number in range(len(rows))]
+    known = {lang: set() for lang in SYLLABLES}
+    for number, text, lang in rows:
+        known[lang].update(() if held_out[number] else ngrams(text))
+    for number, *found in rows_of(queries.predicted_languages(spark, write_corpus(tmp_path, rows))):
+        share, lang = max((np.mean([n in own for n in ngrams(rows[number][1])]), lang) for lang, own in known.items())
+        assert found == [held_out[number], lang, pytest.approx(share, abs=0.005)]
+
+
+def test_unlearned_languages_in_the_same_script_are_dropped(spark, sample):
+    docs = queries.read_documents(spark, sample)
+    english = docs.where("lang = 'en'")
+    model = fit_language_filters(english.where("doc_id % 2 = 0"))
+    kept = dict(keep_identified(docs, model).groupBy("lang").count().collect())
+    assert kept.pop("en") >= 0.99 * english.count() and sum(kept.values()) <= 0.01 * docs.count()
+
+
+def test_with_nothing_learned_every_text_with_a_letter_is_kept(spark):
+    docs = labelled(spark, [(text, None) for text in (prose(1), "λέξη", "123", "", None)])
+    assert rows_of(keep_identified(docs, fit_language_filters(docs))) == [(prose(1), None), ("λέξη", None)]
 
 
 def test_unknown_and_unwanted_languages_are_dropped(spark, filters):

@@ -1,6 +1,8 @@
-"""The learned quality score, by held-out accuracy and calibration."""
+"""The learned quality score, by held-out accuracy and calibration, and against plain loops."""
 
 import zlib
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,8 @@ import pytest
 
 from leadflume.llm import queries
 from leadflume.llm.network import fit_network, fit_temperature
-from leadflume.llm.word_vectors import learn_word_vectors
+from leadflume.llm.quality_classifier import fit_quality_classifier
+from leadflume.llm.word_vectors import SIGNS, index_places, learn_word_vectors, word_terms
 from tests.llm.corpus import ODD_ROWS, documents, junk, prose, write_corpus
 from tests.support import read_rows, rows_of
 
@@ -69,3 +72,40 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, odd_corpus, no_corpus):
         assert held_out is not None and 0 <= score <= 1 and predicted == (score >= 0.5)
         assert scores.setdefault((text or "").strip(), score) == score
     assert rows_of(queries.quality_scores(spark, no_corpus)) == []
+
+
+def test_the_query_equals_plain_context_sums_pooling_and_layers(spark, tmp_path):
+    texts = [prose(number, 40) if number % 3 else junk(number) for number in range(30)] + ["one", prose(99, 5000)]
+    labels = [(number, int(number % 3 > 0)) for number in range(30) if zlib.crc32(str(number).encode()) % 3 != 1]
+    folder = write_corpus(tmp_path, [(*row, None) for row in enumerate(texts)], labels)
+    docs = queries.read_documents(spark, folder)
+    model = fit_quality_classifier(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    network, shape = model.network, model.vectors.table.shape
+
+    @cache
+    def terms(word):
+        return [int(slots[0]) for slots in word_terms(pa.array([word]), shape[0])[1]]
+
+    def unit(vector):
+        return vector / max(np.linalg.norm(vector), 1e-6)
+
+    index, context = np.zeros((2, *shape))
+    for places, sign in zip(index_places(*shape), SIGNS):
+        index[np.arange(shape[0]), places] = sign
+    for text in texts:
+        for before, after in pairwise(map(terms, text.split())):
+            context[before] += index[after]
+            context[after] += index[before]
+    shared = unit(context.sum(axis=0))
+
+    def score(text):
+        features = []
+        for kind in zip(*map(terms, text.split())):
+            vectors = [unit(unit(context[n] - context[n] @ shared * shared) + unit(index[n])) for n in kind]
+            mean, likeness = np.mean(vectors, axis=0), sum(a @ b for a, b in pairwise(vectors)) / len(kind)
+            features += [*mean, np.linalg.norm(mean), len(kind) ** -0.5, likeness]
+        hidden = np.maximum((features - network.centre) @ network.hidden_weights + network.hidden_bias, 0)
+        return 1 / (1 + np.exp(-(hidden @ network.output_weights + network.output_bias[0]) / network.temperature))
+
+    found = [row.score for row in queries.quality_scores(spark, folder).collect()]
+    assert found == pytest.approx(list(map(score, texts)), abs=1e-5)

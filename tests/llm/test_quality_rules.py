@@ -1,5 +1,8 @@
 """Counts against SQL, and the line labeller against enumeration of all labellings."""
 
+import re
+import unicodedata
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,7 +11,7 @@ import pytest
 from leadflume.llm import queries
 from leadflume.llm.crf import ChainModel, expected_counts
 from leadflume.llm.quality_rules import RULE_MODEL, assess_quality, content_text, fit_line_model, keep_content
-from tests.llm.corpus import documents, junk, prose, run_definition
+from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, run_definition, write_corpus
 from tests.support import assert_same_rows, frame, read_rows, rows_of
 
 
@@ -93,3 +96,46 @@ def test_filtering_keeps_rows_as_they_are(spark, odd_corpus, no_corpus):
 def test_bytes_that_are_not_utf8_count_as_one_character(spark):
     damaged = spark.sql("SELECT 1 AS doc_id, CAST(X'6120FF62' AS string) AS text")
     assert rows_of(assess_quality(damaged).select("n_words", "word_chars")) == [(2, 3)]
+
+
+def plain_verdict(model, text):
+    """The query's row for a text of few lines: counted by loops, and labelled by trying every labelling."""
+    lines = text.split("\n")
+    words = [(number, word) for number, line in enumerate(lines) for word in re.findall("[^ \t-\r]+", line)]
+    windows = [tuple(word for _, word in words[start : start + 3]) for start in range(len(words) - 2)]
+    repeated = {start + step for start, own in enumerate(windows) if windows.count(own) > 1 for step in range(3)}
+    filled, sizes, features = sorted({number for number, _ in words}), [], []
+    for number in filled:
+        own = [word for line, word in words if line == number]
+        chars, kinds = "".join(own), Counter(map(unicodedata.category, "".join(own)))
+        letters = sum(count for kind, count in kinds.items() if kind[0] == "L" or kind in ("Mn", "Mc"))
+        sizes.append(len(chars))
+        features.append(
+            [
+                1,
+                min(len(chars) / 80, 1),
+                chars[-1] in ".!?",
+                min(2 * len(re.findall("[#*$%&|<>]", chars)) / len(own), 1),
+                max(kinds["Lu"] + kinds["Lt"] - 1, 0) / max(letters, 1),
+                max(len(chars) - letters - 1, 0) / len(chars),
+                lines[number] in lines[:number],
+                sum(words[place][0] == number for place in repeated) / len(own),
+                sum(before == after for before, after in pairwise(own)) / len(own),
+            ]
+        )
+    table = np.array(features, float).reshape(-1, 9)
+    labels = max(product((True, False), repeat=len(filled)), key=lambda own: score(model, table, np.array(own, int)))
+    share = float(np.dot(sizes, labels)) / max(sum(sizes), 1)
+    failed = len(words) < 50 or 2 * len(repeated) > len(words)
+    counts = len(words), sum(sizes), len(re.findall("[#*$%&|<>]", text)), int(table[:, 6].sum()), len(repeated)
+    return *counts, failed, not failed and share >= 0.5, share, [*map(dict(zip(filled, labels)).get, range(len(lines)))]
+
+
+def test_the_query_equals_plain_loops_and_enumeration(spark, tmp_path):
+    lines = [*(prose(seed, 5 * seed + 2) for seed in range(5)), *(junk(seed)[:90] for seed in range(4)), "", "Hi"]
+    choose = np.random.default_rng(1)
+    texts = [*ODD_TEXTS[:-1], *("\n".join(choose.choice(lines, choose.integers(1, 9))) for _ in range(80))]
+    folder = write_corpus(tmp_path, [(*row, None) for row in enumerate(texts)])
+    model = fit_line_model(queries.read_documents(spark, folder))
+    expected = [(doc_id, *plain_verdict(model, text or "")) for doc_id, text in enumerate(texts)]
+    assert rows_of(queries.quality_verdicts(spark, folder)) == expected
