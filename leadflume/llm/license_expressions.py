@@ -21,6 +21,7 @@ LINKING_EXCEPTIONS = ("classpath", "gcc", "llvm", "linux-syscall", "autoconf", "
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 TOKEN = re.compile(rb"[ \t]*([()]|[0-9A-Za-z](?:[0-9A-Za-z.:-]*[0-9A-Za-z])?\+?)")
+BRACKETS = re.compile(rb"[ \t(]*")
 
 
 class MalformedExpression(ValueError):
@@ -105,6 +106,15 @@ def evaluate(postfix: list[str]) -> Terms:
 
 
 def _tokens(text: bytes, position: int) -> Iterator[tuple[str, int]]:
+    """An operator that is not in capitals is prose, as in `MIT and is free`, unless a known name follows it."""
     while match := TOKEN.match(text, position):
-        position = match.end()
-        yield match[1].decode().lower(), position
+        token, position = match[1].decode(), match.end()
+        if token.lower() in PRECEDENCE and not token.isupper() and not _known_name_follows(text, position):
+            return
+        yield token.lower(), position
+
+
+def _known_name_follows(text: bytes, position: int) -> bool:
+    following = TOKEN.match(text, BRACKETS.match(text, position).end())
+    name = following[1].decode().lower() if following else ""
+    return restriction_of(label_of(name)) < RESERVED or name.startswith(("licenseref-", *LINKING_EXCEPTIONS))

@@ -61,7 +61,9 @@ NOTICE_PHRASES = {
     "gnu affero general public license": "agpl",
     "gnu free documentation license": "gfdl",
     "open database license": "odbl",
-    "cc by": "cc-by",
+    "cc by license": "cc-by",
+    "cc by licence": "cc-by",
+    **{f"cc by {version}": "cc-by" for version in ("1 0", "2 0", "2 5", "3 0", "4 0")},
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
     "cc by nc": "cc-by-nc",
@@ -71,6 +73,10 @@ NOTICE_PHRASES = {
     "creative commons attribution sharealike": "cc-by-sa",
     "creative commons attribution share alike": "cc-by-sa",
     "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivative": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons attribution no derivs": "cc-by-nd",
     "creative commons attribution noncommercial": "cc-by-nc",
     "creative commons attribution non commercial": "cc-by-nc",
     "cc0 1 0": "cc0",
@@ -100,7 +106,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = NOTICE_PHRASES)
     A notice that lies within a longer one gives way to it. `licenses` holds the distinct, sorted labels of the others,
     and since all of them apply, `restriction` is their highest: from 0.1 for the public domain to 1 for reserved
     rights, unknown licences and unreadable expressions. It is 0 without any notice, as for a null or empty text.
-    Repeated rows get equal results, and columns of the same names are replaced.
+    A very long text is scanned whole, for which its task needs about 25 bytes a character. Repeated rows get equal
+    results, columns of the same names are replaced, and no rows give no rows.
     """
     return docs.withColumns(text_results(docs.sparkSession, partial(_scan, tuple(phrases.items())), SCAN))
 

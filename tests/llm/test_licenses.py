@@ -1,12 +1,15 @@
-"""Licence notices against SQL, and expressions against Python's own parser. All notices here are made up."""
+"""Licence notices against SQL and a plain search, and expressions against Python's own parser. All are made up."""
+
+import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadflume.llm import queries
-from leadflume.llm.license_expressions import MalformedExpression, evaluate, to_postfix
-from leadflume.llm.licenses import scan_licenses
+from leadflume.llm.license_expressions import MalformedExpression, evaluate, restriction_of, to_postfix
+from leadflume.llm.licenses import NOTICE_PHRASES, scan_licenses
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, run_definition, write_corpus
 from tests.support import assert_same_rows, rows_of
 
@@ -25,6 +28,11 @@ NOTICES = {
     "GNU General Public License, version 3. All rights reserved": ("all-rights-reserved,gpl-3", 1.0),
     "/* SPDX-License-Identifier: CC-BY-NC-4.0 OR MIT */": ("cc-by-nc,mit", 0.2),
     "# SPDX-License-Identifier: (MIT OR\nZlib)": ("unreadable-expression", 1.0),
+    "Creative Commons Attribution-NoDerivs 3.0": ("cc-by-nd", 0.8),
+    "I was put on cc by my manager": ("", 0.0),
+    "Photo: CC BY 4.0": ("cc-by", 0.2),
+    "SPDX-License-Identifier: MIT and is free": ("mit", 0.2),
+    "SPDX-License-Identifier: MIT and (GPL-3.0 or LicenseRef-Own)": ("gpl-3,licenseref-own,mit", 0.6),
     "about the SPDX license identifier tag": ("", 0.0),
     prose(1, 60_000) + " under the mit license": ("mit", 0.2),
 }
@@ -40,7 +48,8 @@ def test_the_restriction_is_the_least_that_satisfies_the_expression(expression):
     def satisfied(limit):
         return eval(expression, {name: level <= limit for name, level in LEVELS.items()})
 
-    assert terms(expression).restriction == min(filter(satisfied, LEVELS.values()))
+    in_capitals = expression.replace(" and ", " AND ").replace(" or ", " OR ")
+    assert terms(in_capitals).restriction == min(filter(satisfied, LEVELS.values()))
 
 
 @pytest.mark.parametrize(
@@ -89,3 +98,30 @@ def test_places_match_their_definition(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
     report = queries.license_report(spark, folder).drop("labels", "score")
     assert_same_rows(report, run_definition(folder, "base_license_places"))
+
+
+def plain_report(text):
+    words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda found: found[0].lower(), text))
+    places = [
+        (start, start + len(phrase.split()), phrase)
+        for start in range(len(words))
+        for phrase in NOTICE_PHRASES
+        if words[start : start + len(phrase.split())] == phrase.split()
+    ]
+    outermost = [own for own in places if not any(o != own and o[0] <= own[0] and own[1] <= o[1] for o in places)]
+    labels = {NOTICE_PHRASES[phrase] for *_, phrase in outermost}
+    starts = [start for start, _, phrase in places if phrase in queries.BASE_PHRASES]
+    base = {NOTICE_PHRASES[phrase] for *_, phrase in places if phrase in queries.BASE_PHRASES}
+    counts = len(words), len(starts), min(starts, default=None), max(starts, default=None)
+    score = max(map(restriction_of, labels), default=0.0)
+    return *counts, ",".join(sorted(base)), ",".join(sorted(base | labels)), score
+
+
+def test_the_report_equals_trying_every_phrase_at_every_word(spark, tmp_path):
+    choose, texts = random.Random(1), []
+    for _ in range(300):
+        phrases = choose.choices([*NOTICE_PHRASES, *queries.BASE_PHRASES * 9, "é", "x1"], k=choose.randrange(5))
+        words = [word for word in " ".join(phrases).split() if choose.random() < 0.9]
+        texts.append("".join(choose.choice([word, word.title()]) + choose.choice([*"  -_\n", ", "]) for word in words))
+    report = queries.license_report(spark, write_corpus(tmp_path, [(*row, None) for row in enumerate(texts)]))
+    assert_same_rows(report, [(doc_id, *plain_report(text)) for doc_id, text in enumerate(texts)])
