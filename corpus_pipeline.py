@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns of `documents`. Null and empty texts go with the first stage, and repeated rows with the third; a null in any
-other column is carried along. An empty table passes through as an empty table.
+columns of `documents`, further ones included, whatever their names. Null and empty texts go with the first stage, and
+repeated rows with the third; a null in any other column is carried along. Very long texts are judged whole, at the cost
+in memory that each operator states, and only packing cuts them. An empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflume.llm.language_id import fit_language_filters, keep_identified
+from leadflume.llm.language_id import LanguageFilters, fit_language_filters, keep_identified
 from leadflume.llm.packing import cut_pieces, pack
 from leadflume.llm.pii import pseudonymized_text
 from leadflume.llm.quality_rules import fit_line_model, keep_content
@@ -18,9 +19,14 @@ from leadflume.llm.tokens import tokenizer_path
 from leadflume.sources.scratch import materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its `lang` column, and drop the texts that are in none of them."""
-    return keep_identified(docs, fit_language_filters(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, filters: LanguageFilters | None = None
+) -> DataFrame:
+    """Drop the texts that are in none of the languages of `filters`, which by default are learned from `lang`.
+
+    A corpus without any `lang` teaches nothing, and then loses only its texts without a letter.
+    """
+    return keep_identified(docs, filters or fit_language_filters(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and keep `n_chars` true to the new text."""
-    rewritten = docs.withColumn("text", pseudonymized_text(spark, pseudonym_key(spark)))
+    rewritten = docs.withColumn("text", pseudonymized_text(spark, pseudonym_key(docs)))
     return rewritten.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rewritten
 
 
