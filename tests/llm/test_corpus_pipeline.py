@@ -42,3 +42,9 @@ def test_no_documents_give_no_pieces(spark, no_corpus, pseudonym_key):
     pieces = corpus_pipeline.run(spark, no_corpus)
     assert pieces.columns[:7] == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert rows_of(pieces) == []
+
+
+def test_a_corpus_without_language_labels_is_packed(spark, tmp_path, pseudonym_key):
+    rows = [*((number, prose(number), None) for number in range(8)), (8, prose(0), None), (9, None, None)]
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows))
+    assert sorted(rows_of(pieces.select("doc_id", "ids"))) == [(n, packed(expected_ids(prose(n)))) for n in range(8)]
