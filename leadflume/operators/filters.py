@@ -46,9 +46,7 @@ def select_segment(facts: DataFrame, selection: Selection) -> DataFrame:
 
 
 def select_facts(facts: DataFrame, selection: Selection) -> DataFrame:
-    """The facts of the selected dates, products and cities. Stored cohort months outside the range are not opened."""
-    if selection.date_basis == "cohort" and "cohort_month" in facts.columns:
-        facts = facts.where(F.col("cohort_month").between(selection.start.replace(day=1), selection.end))
+    """The facts of the selected dates, products and cities. Stored row groups outside the range are skipped."""
     return select_segment(facts, selection).where(in_range(selection.date_column, selection))
 
 

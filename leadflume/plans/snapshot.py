@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from leadflume.facts.layout import to_facts
 from leadflume.facts.scope import Scope, restrict
 from leadflume.facts.table import build_events
+from leadflume.operators.clustering import gather_tiles, row_group_options
+from leadflume.operators.differences import part_digests
+from leadflume.operators.joins import estimated_bytes
 from leadflume.rules import DEFAULT_RULES, Rules
 from leadflume.sources.extracts import Extracts, Tables, with_tables
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA
@@ -20,7 +23,8 @@ from leadflume.sources.store import Store, Version
 from leadflume.sources.warehouse import Warehouse, meeting_tables
 
 MAX_AGE = timedelta(hours=24)
-FACT_PARTITIONS = ["measure", "cohort_month"]
+DATE_AXES = ("funnel_date", "cohort_date")
+DIGEST_PARTS = ("measure", "funnel_month", "cohort_month")
 SALES_REP_TABLES = ("isr_summary", "isr_detail")
 SNAPSHOT_SCHEMAS = {"facts": FACT_SCHEMA, **{table: EXTRACT_SCHEMAS[table] for table in SALES_REP_TABLES}}
 
@@ -34,30 +38,48 @@ class Snapshot:
     isr_detail: DataFrame
     built_at: datetime
     scope: Scope | None = None
+    stored_digests: DataFrame | None = None
+
+    @property
+    def digests(self) -> DataFrame:
+        """A digest of the facts of each measure, event month and cohort month. Unless stored, they take one scan."""
+        return part_digests(self.facts, DIGEST_PARTS) if self.stored_digests is None else self.stored_digests
 
 
 def write_snapshot(
-    tables: Tables, snapshot_dir: str, built_at: datetime, rules: Rules = DEFAULT_RULES, scope: Scope | None = None
+    tables: Tables,
+    snapshot_dir: str,
+    built_at: datetime,
+    rules: Rules = DEFAULT_RULES,
+    scope: Scope | None = None,
+    digests: bool = False,
 ) -> None:
     """Build a snapshot and put it in place of any earlier one. Nothing changes for readers until it is complete.
 
-    Facts are partitioned by measure and cohort month, which nearly every report filters on, and sorted by event date
-    within. A large month is written by several tasks. A `scope` narrows the CRM facts and is stored with them.
+    Facts are partitioned by measure and clustered on both dates, so a report on either date basis skips most row
+    groups. A `scope` narrows the CRM facts and is stored with them. Storing `digests` takes a scan of the new facts,
+    and saves one in every comparison with another snapshot.
     """
     events = build_events(restrict(tables, scope) if scope else tables, rules=rules)
     # Events are shuffled before they widen into a fact per product, each with its calendar columns.
-    gathered = events.withColumn("month", F.trunc("cohort_date", "month")).hint("rebalance", "measure", "month")
-    facts = to_facts(gathered).sortWithinPartitions(*FACT_PARTITIONS, "funnel_date")
+    gathered = to_facts(gather_tiles(events, DATE_AXES, within=["measure"]), keep=["curve"])
+    facts = gathered.sortWithinPartitions("measure", "curve").drop("curve")
     contents = {"facts": facts, **{table: tables[table] for table in SALES_REP_TABLES}}
-    written = Store(facts.sparkSession, snapshot_dir).draft().write(contents, partition_by={"facts": FACT_PARTITIONS})
-    written.publish(built_at=built_at, scope=scope and asdict(scope))
+    row_groups = row_group_options(sum(estimated_bytes(tables[table]) for table in ("spend", "visits", "contacts")))
+
+    version = Store(facts.sparkSession, snapshot_dir).draft()
+    version.write(contents, partition_by={"facts": "measure"}, options={"facts": row_groups})
+    if digests:
+        version.write({"digests": part_digests(version.read("facts", FACT_SCHEMA), DIGEST_PARTS)})
+    version.publish(built_at=built_at, scope=scope and asdict(scope))
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
     """The latest complete snapshot, in its declared schemas. Raises FileNotFoundError if there is none."""
     version = Store(spark, snapshot_dir).current()
     tables = {table: version.read(table, schema) for table, schema in SNAPSHOT_SCHEMAS.items()}
-    return Snapshot(**tables, built_at=_built_at(version), scope=_scope(version))
+    digests = version.read("digests") if "digests" in version.schemas else None
+    return Snapshot(**tables, built_at=_built_at(version), scope=_scope(version), stored_digests=digests)
 
 
 def refresh_snapshot(
@@ -69,6 +91,7 @@ def refresh_snapshot(
     rules: Rules = DEFAULT_RULES,
     warehouse: Warehouse | None = None,
     scope: Scope | None = None,
+    digests: bool = False,
 ) -> bool:
     """Rebuild the snapshot unless a complete one has this `scope` and is within `max_age`, and tell whether it did.
 
@@ -82,7 +105,7 @@ def refresh_snapshot(
     if warehouse is not None:
         # Leads need more of each contact than the warehouse's meeting tables bring along.
         tables = with_tables(tables, **{**meeting_tables(spark, warehouse, rules), "contacts": tables["contacts"]})
-    write_snapshot(tables, snapshot_dir, now, rules, scope)
+    write_snapshot(tables, snapshot_dir, now, rules, scope, digests)
     return True
 
 

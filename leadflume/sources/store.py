@@ -62,12 +62,16 @@ class Version:
         return sorted(name.partition("=")[2] for name in names if "=" in name)
 
     def write(
-        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str | list[str]] | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, str | list[str]] | None = None,
+        options: Mapping[str, Mapping[str, Any]] | None = None,
     ) -> "Version":
-        """Write tables side by side into this unpublished version; `partition_by` maps a table to its columns."""
+        """Write tables side by side into this unpublished version, each with its partition columns and options."""
 
         def write_table(table: str) -> None:
-            tables[table].write.parquet(f"{self.folder}/{table}", partitionBy=(partition_by or {}).get(table))
+            writer = tables[table].write.options(**(options or {}).get(table, {}))
+            writer.parquet(f"{self.folder}/{table}", partitionBy=(partition_by or {}).get(table))
 
         first, *others = tables
         with ThreadPoolExecutor(len(tables)) as pool:

@@ -101,18 +101,6 @@ def test_one_broken_part_file_stops_a_build_or_check_before_it_writes(spark, wor
     assert not (tmp_path / "output").exists()
 
 
-def test_one_cohort_month_is_answered_from_its_own_files(spark, snapshot_dir, tmp_path):
-    march = Selection(date(2024, 3, 5), date(2024, 3, 31))
-    whole = read_snapshot(spark, snapshot_dir).facts
-    assert not whole.where("cohort_month IS NULL").isEmpty()
-    for file in shutil.copytree(snapshot_dir, tmp_path / "copy").rglob("cohort_month=*/*.parquet"):
-        if file.parent.name != "cohort_month=2024-03-01":
-            # Damaged on purpose, so that opening it would fail.
-            file.write_bytes(b"not Parquet")
-    found = rows_of(trend(read_snapshot(spark, tmp_path / "copy").facts, march))
-    assert found and found == rows_of(trend(whole.drop("cohort_month"), march))
-
-
 def test_a_large_month_is_written_by_several_tasks(spark, empty, tmp_path, settings):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     tables = Extracts(spark, empty)
