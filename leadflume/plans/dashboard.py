@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from leadflume.functions.numbers import total
+from leadflume.operators.filters import in_range
 from leadflume.operators.reshape import union_all, unpivot
 from leadflume.plans.snapshot import Snapshot, read_snapshot
 from leadflume.reports import funnel, kpis, sales_reps, tiles, trend
 from leadflume.rules import TRAFFIC
-from leadflume.selection import Selection
+from leadflume.selection import Selection, require_choice
 from leadflume.sources.csv import read_csv_file, write_csv_file
 from leadflume.sources.schemas import DATE, LONG, TEXT, declare
+from leadflume.sources.scratch import materialize
 from leadflume.sources.store import Store, Version
 
 ITEM_COLUMNS = ("stage", "kpi", "engagement_type", "isr_review")
@@ -54,7 +57,8 @@ def display_items(snapshot: Snapshot, selection: Selection, metric: str = TRAFFI
     The sections are `tile`, `stage`, `metric` with the chosen trend column per period, and the choices of the `product`
     and `city` filters, which ignore the selection. Raises a ValueError unless `metric` is one of `trend.METRICS`.
     """
-    facts, no_label = snapshot.facts, "CAST(NULL AS string)"
+    require_choice("metric", metric, trend.METRICS)
+    facts, no_label = _daily_totals(snapshot.facts, selection), "CAST(NULL AS string)"
     headline = sales_reps.headline(sales_reps.assigned_contacts(snapshot.isr_summary, selection))
     reps = tiles.sales_rep_tiles(headline, sales_reps.engagement_total(snapshot.isr_detail, selection))
     stages = funnel.with_labels(funnel.stage_funnel(facts, selection))
@@ -97,6 +101,18 @@ def export_trend(facts: DataFrame, selection: Selection, path: str) -> DataFrame
     return read_csv_file(facts.sparkSession, path, TREND_CSV_SCHEMA)
 
 
+def _daily_totals(facts: DataFrame, selection: Selection) -> DataFrame:
+    """A small table, from one scan, on which every report gives the same for this selection as on the facts.
+
+    It keeps the day of the selected date within the range. Of the event date, which the rates go by, it otherwise keeps
+    only whether it is in the range.
+    """
+    days = {"funnel_date": F.lit(selection.start), selection.date_column: F.col(selection.date_column)}
+    dates = (F.when(in_range(name, selection), day).alias(name) for name, day in days.items())
+    keys = dict.fromkeys(["measure", "city", "product", selection.product_column])
+    return materialize(facts.groupBy(*keys, *dates).agg(total("value").alias("value")))
+
+
 def _publish(results: Mapping[str, DataFrame], snapshot: Snapshot, selection: Selection, output_dir: str) -> Version:
     written = Store(snapshot.facts.sparkSession, output_dir).draft().write(results)
     scope = snapshot.scope and asdict(snapshot.scope)
