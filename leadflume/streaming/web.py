@@ -10,11 +10,11 @@ from leadflume.facts.geography import in_known_city
 from leadflume.facts.sessions import market_column, market_flags
 from leadflume.functions.calendar import period_start
 from leadflume.operators.filters import not_null
-from leadflume.operators.joins import lookup
 from leadflume.operators.reshape import fill_unspecified, union_all
 from leadflume.sources.schemas import DATE, LONG, TEXT, declare
 from leadflume.sources.tables import KeyedTable
 from leadflume.streaming.job import StreamJob, first_occurrences, upsert_into
+from leadflume.streaming.state import span_changes
 
 
 class DailyVisitors(StreamJob):
@@ -48,13 +48,6 @@ class DailyVisitors(StreamJob):
 class CohortSizes(StreamJob):
     """Per week of first visit, the number of visitors and of those seen on more than one day."""
 
-    @cached_property
-    def visitors(self) -> KeyedTable:
-        """Each visitor's first and last day so far."""
-        schema = declare(anonymous_id=TEXT, first_day=DATE, last_day=DATE)
-        combine = {"first_day": F.min, "last_day": F.max}
-        return KeyedTable(self.spark, f"{self.folder}/visitors", schema, ["anonymous_id"], combine)
-
     @cached_property
     def table(self) -> KeyedTable:
         """The stored sizes, to which each batch adds its gains and losses."""
@@ -65,38 +58,21 @@ class CohortSizes(StreamJob):
     def start(self, visits: DataFrame) -> StreamingQuery:
         """Follow a stream of visits.
 
-        A streaming aggregate cannot take a visitor out of the cohort that it was counted in. Each batch therefore looks
-        up its own visitors in a narrow stored table, withdraws them as they were and adds them as they are now.
+        Each visitor's days are kept in the state store. When a visit moves the first or the last, the visitor is
+        withdrawn as it was counted and added as it is now, so an earlier visit that arrives late changes its cohort.
         """
-        return self._start(not_null(visits, "dau_date").writeStream.foreachBatch(self._apply))
+        changes = span_changes(not_null(visits, "dau_date"), "anonymous_id", "dau_date")
+        return self._start(changes.writeStream.outputMode("update").foreachBatch(self._apply))
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("visitors") > 0)
 
-    def _apply(self, visits: DataFrame, batch: int) -> None:
-        days = F.min("dau_date").alias("first_day"), F.max("dau_date").alias("last_day")
-        seen = visits.groupBy("anonymous_id").agg(*days).persist()
-        try:
-            # Sizes go first: after a stop in between, the replay skips them and still has to add the visitors.
-            self.table.upsert(self._size_changes(seen), batch)
-            self.visitors.upsert(seen, batch)
-        finally:
-            seen.unpersist()
-
-    def _size_changes(self, seen: DataFrame) -> DataFrame:
-        def standing(first: Column, last: Column, weight: int) -> Column:
-            week = period_start(first, "week").alias("cohort_week")
-            return F.struct(week, F.lit(weight).alias("weight"), (last > first).cast("int").alias("returned"))
-
-        stored = self.visitors.read(only=seen).toDF("anonymous_id", "old_first", "old_last")
-        before = standing(F.col("old_first"), F.col("old_last"), -1)
-        after = standing(F.least("first_day", "old_first"), F.greatest("last_day", "old_last"), 1)
-        moves = lookup(seen, stored, "anonymous_id", match_nulls=True).select(F.inline(F.array(before, after)))
-        return (
-            not_null(moves, "cohort_week")
-            .groupBy("cohort_week")
-            .agg(F.sum("weight").alias("visitors"), F.expr("sum(weight * returned)").alias("returning_visitors"))
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        gains = changes.groupBy(period_start(F.col("first_day"), "week").alias("cohort_week")).agg(
+            F.sum("weight").alias("visitors"),
+            F.expr("sum(weight * int(last_day > first_day))").alias("returning_visitors"),
         )
+        upsert_into(self.table)(gains, batch)
 
 
 class SessionMarkets(StreamJob):

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,18 +68,33 @@ def test_daily_visitors(spark, awkward, stream, tmp_path, after):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-@pytest.mark.parametrize(("at", "after"), [(3, False), (4, False), (4, True)], ids=["before", "between", "after"])
-def test_cohort_sizes_with_a_kill_around_their_two_tables(spark, awkward, stream, tmp_path, at, after):
+@either_moment
+def test_cohort_sizes(spark, awkward, stream, tmp_path, after):
     days = defaultdict(set)
     for visit in read_rows(awkward, "visits"):
         if visit["dau_date"]:
             days[visit["anonymous_id"]].add(visit["dau_date"])
     sizes = Counter(monday(min(seen)) for seen in days.values())
     returning = Counter(monday(min(seen)) for seen in days.values() if len(seen) > 1)
-    result = run_with_a_kill(CohortSizes(spark, f"{tmp_path}/job"), stream("visits"), at=at, after=after)
+    result = run_with_a_kill(CohortSizes(spark, f"{tmp_path}/job"), stream("visits"), at=2, after=after)
     assert_same_rows(result, [(week, size, returning[week]) for week, size in sizes.items()])
 
 
+def test_a_batch_touches_only_its_own_visitors_and_a_hot_one_is_reduced_first(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    job, inbox = CohortSizes(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    late = [("0", "2024-01-03"), ("1", "2024-03-06"), *[("hot", f"2024-03-0{day}") for day in (4, 5)] * 4000]
+    for number, visits in enumerate([[(str(visitor), "2024-03-06") for visitor in range(300)], late]):
+        pq.write_table(arrow_table(EXTRACT_SCHEMAS["visits"], visits), inbox / f"{number}.parquet")
+        query = job.start(read_stream(spark, str(inbox), "visits"))
+        query.awaitTermination()
+    stores = query.lastProgress.stateOperators
+    assert sorted(store.numRowsUpdated for store in stores) == [2, 3]
+    assert all(store.customMetrics["rocksdbGetCount"] < 10 for store in stores)
+    assert_same_rows(job.read(), [(date(2024, 1, 1), 1, 1), (date(2024, 3, 4), 300, 1)])
+
+
 @either_moment
 def test_session_markets(spark, awkward, stream, tmp_path, after):
     tables, sources = Extracts(spark, awkward), ["medium", "source", "campaign", "continent"]
