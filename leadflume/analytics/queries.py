@@ -8,10 +8,12 @@ from leadflume.analytics import (
     anomalies,
     attribution,
     audience,
+    booking_paths,
     cohorts,
     comparisons,
     deal_book,
     journeys,
+    ordered_funnel,
     outlook,
     pacing,
     visitors,
@@ -19,7 +21,7 @@ from leadflume.analytics import (
 from leadflume.facts.queries import fact_session_traffic
 from leadflume.facts.table import build_events, build_facts, facts_for_totals
 from leadflume.presets import TODAY, YESTERDAY
-from leadflume.rules import LEADS, MEASURES, REVENUE, SPEND, TRAFFIC
+from leadflume.rules import DEFAULT_RULES, LEADS, MEASURES, REVENUE, SPEND, TRAFFIC, Rules
 from leadflume.sources.extracts import Extracts, read_extract
 from leadflume.sources.scratch import scratch_folder
 from leadflume.sources.store import Store
@@ -133,6 +135,14 @@ def contact_journeys(spark: SparkSession, input_dir: str) -> DataFrame:
     return journeys.milestones(Extracts(spark, input_dir))
 
 
+def ordered_journey_funnel(
+    spark: SparkSession, input_dir: str, through: date = YESTERDAY, max_days: int = 90, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The visitors of each monthly cohort who really pass from visit to lead, deal, tour and win, in order and time."""
+    furthest = ordered_funnel.furthest_stages(Extracts(spark, input_dir), through, max_days, rules)
+    return ordered_funnel.cohort_funnels(furthest)
+
+
 def deal_last_tour(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each won marketing deal with its contact's last tour before the close."""
     return journeys.last_tour_before_close(Extracts(spark, input_dir))
@@ -166,6 +176,13 @@ def page_conversion_probability(spark: SparkSession, input_dir: str) -> DataFram
     return attribution.page_values(read_extract(spark, input_dir, "hits"))
 
 
+def booking_path_patterns(
+    spark: SparkSession, input_dir: str, min_share: float = 0.01, min_bookings: int = 5
+) -> DataFrame:
+    """The page sequences that often come before a booking, and how much more often the sessions with them book."""
+    return booking_paths.booking_patterns(read_extract(spark, input_dir, "hits"), min_share, min_bookings)
+
+
 def channel_removal_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bookings credited to traffic media by how much the chance of booking falls without each."""
     tables = Extracts(spark, input_dir)

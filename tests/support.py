@@ -24,7 +24,7 @@ from leadflume.sources.schemas import DATE, DECIMAL, EXTRACT_SCHEMAS, TIME
 from leadflume.sources.store import Version
 
 PARSERS = {DATE: date.fromisoformat, TIME: datetime.fromisoformat, DECIMAL: Decimal}
-SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "array<string>": "VARCHAR[]"}
 
 
 def sample_dir(scale: str) -> str:
@@ -80,7 +80,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order. Doubles may differ by rounding error."""
-    found, wanted = (Counter(rows_of(side) if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    sides = (rows_of(side) if isinstance(side, DataFrame) else side for side in (actual, expected))
+    found, wanted = (Counter(map(_hashable, rows)) for rows in sides)
     surplus, missing = (sorted(rest.elements(), key=_order) for rest in (found - wanted, wanted - found))
     assert len(surplus) == len(missing), f"surplus rows {surplus[:3]}, missing rows {missing[:3]}"
     for left, right in zip(surplus, missing):
@@ -131,6 +132,10 @@ def stopped_at_publish(number: int, *, after: bool = False) -> Iterator[None]:
         yield
 
 
+def _hashable(row: tuple) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return [isinstance(value, float) for value in row], exact, [f"{v:.6e}" for v in row if isinstance(v, float)]
