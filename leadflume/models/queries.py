@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflume.facts.table import build_facts, facts_for_totals
 from leadflume.models import forecast, leads, lease_terms, product_split, rep_response, segments, spend_response
+from leadflume.models.intervals import kpi_intervals
 from leadflume.models.series import WEEK, last_full_week
+from leadflume.models.spend_placement import place_spend
 from leadflume.models.traits import load_model, publish_model
-from leadflume.presets import FIRST_FULL_WEEK, TODAY, TRAINING_END
-from leadflume.rules import LEADS, REVENUE, SPEND, TRAFFIC
+from leadflume.presets import FIRST_FULL_WEEK, PAST_YEAR, TODAY, TRAINING_END
+from leadflume.rules import DEFAULT_RULES, LEADS, REVENUE, SPEND, TRAFFIC, Rules
+from leadflume.selection import Selection
 from leadflume.sources.extracts import Extracts, read_extract
 from leadflume.sources.scratch import scratch_folder
 
@@ -86,3 +89,20 @@ def weekly_traffic_forecast(spark: SparkSession, input_dir: str, today: date = T
 def visitor_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every visitor in one of four segments, by frequency, length of interest and reliance on paid traffic."""
     return segments.with_segments(segments.visitor_behaviour(read_extract(spark, input_dir, "visits")))
+
+
+def kpi_confidence_intervals(
+    spark: SparkSession,
+    input_dir: str,
+    selection: Selection = PAST_YEAR,
+    level: float = 0.95,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """An interval around each conversion, unit-cost and return figure, to tell real differences from chance."""
+    return kpi_intervals(Extracts(spark, input_dir), selection, level, rules=rules)
+
+
+def unplaced_spend_allocation(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The spend that is booked to no city, shared among the cities whose paid traffic it bought."""
+    facts = facts_for_totals(Extracts(spark, input_dir), ["funnel_month", "true_paid"], [SPEND, TRAFFIC], rules)
+    return place_spend(facts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from leadflume.catalog import QUERIES
 from leadflume.definitions import STATEMENTS, definition
+from leadflume.reports.kpis import KPIS
 from tests.support import assert_matches_sql, initial_plan, rows_of, sample_dir
 
 CASES = [(data, name) for data in ("awkward", "sample", "empty") for name in QUERIES if name in STATEMENTS]
@@ -50,8 +51,11 @@ def test_a_query_matches_its_definition(comparisons, data, name):
 
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_estimates_and_models_of_nothing(spark, empty, name):
-    expected = [(0, 0, None, None, None)] if name == "isr_response_model" else []
-    assert rows_of(QUERIES[name](spark, empty)) == expected
+    expected = {
+        "isr_response_model": [(0, 0, None, None, None)],
+        "kpi_confidence_intervals": [(kpi, None, None, None) for kpi in KPIS],
+    }
+    assert rows_of(QUERIES[name](spark, empty)) == expected.get(name, [])
 
 
 def test_the_display_of_nothing_has_only_its_tiles(spark, empty):
