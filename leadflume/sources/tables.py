@@ -45,6 +45,10 @@ class KeyedTable:
         rows = self.store.read_parts(_parts(self.store.latest()), self._stored_schema)
         return self._merged(rows if only is None else with_keys_in(rows, only.select(*self._keys)))
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all upserts, for a reader that combines them itself or knows that no key comes twice."""
+        return self.store.read_parts(_parts(self.store.latest()), self._stored_schema).drop("_batch")
+
     def upsert(self, changes: DataFrame, batch: int | None = None, **notes: Any) -> bool:
         """Apply `changes`, which hold a key at most once. A `batch` number that was applied before returns False."""
         latest = self.store.latest()
