@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from leadflume import catalog
 from leadflume.facts.scope import Scope
-from leadflume.functions.calendar import GRAINS
+from leadflume.functions.calendar import GRAINS, clock_time
 from leadflume.plans import dashboard, quality
 from leadflume.plans import queries as jobs
 from leadflume.plans.cube import publish_cube
+from leadflume.plans.place_repair import MAX_DISTANCE, publish_repairs
+from leadflume.plans.restatement import publish_restatement
 from leadflume.plans.snapshot import MAX_AGE, read_snapshot, refresh_snapshot
+from leadflume.plans.visitor_index import VisitorIndex
 from leadflume.presets import PAST_YEAR, TODAY
 from leadflume.reports.trend import METRICS
 from leadflume.rules import DEFAULT_RULES, TRAFFIC, Rules
@@ -34,6 +37,7 @@ SWITCHES = {"date_basis": DATE_COLUMNS, "grain": GRAINS, "attribution": PRODUCT_
 PATHS = {
     "input": "folder with the extracts",
     "snapshot": "folder of the reporting snapshot",
+    "earlier": "folder of the snapshot to compare with",
     "output": "folder to publish in",
     "file": "CSV file to write",
     "folder": "folder that a job publishes in",
@@ -55,9 +59,8 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshot if it is missing or stale."""
     max_age = timedelta(hours=options.max_age_hours)
     warehouse = Warehouse(options.warehouse) if options.warehouse else None
-    rebuilt = refresh_snapshot(
-        spark, options.input, options.snapshot, options.now, max_age, options.rules, warehouse, options.scope
-    )
+    choices = {"warehouse": warehouse, "scope": options.scope, "digests": options.digests}
+    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, options.now, max_age, options.rules, **choices)
     print(f"{'Rebuilt' if rebuilt else 'Still fresh'}; data updated {read_snapshot(spark, options.snapshot).built_at}")
 
 
@@ -97,6 +100,26 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     _preview(quality.reconcile(facts, Extracts(spark, options.input), options.rules))
 
 
+def restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the facts in which the snapshot differs from an earlier one, and show how monthly totals moved."""
+    published = publish_restatement(spark, options.earlier, options.snapshot, options.output)
+    _preview(published.read("totals").orderBy(F.desc("funnel_month"), "measure"))
+
+
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the visits and contacts with misspelt places repaired, and show the commonest unknown spellings."""
+    published = publish_repairs(Extracts(spark, options.input), options.output, options.max_distance)
+    _preview(published.read("repairs").orderBy(F.desc("row_count"), "stated"))
+
+
+def index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add visits to the index from which audiences are counted and listed."""
+    visits = Extracts(spark, options.input)["visits"]
+    if options.since:
+        visits = visits.where(F.col("received_at") >= clock_time(options.since))
+    VisitorIndex(spark, options.output).add(visits)
+
+
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored spend facts, traffic facts and visitor cohorts up to date with newly received rows."""
     for name, job in {"spend": jobs.spend_late_backfill, "traffic": jobs.web_traffic_late_merge}.items():
@@ -154,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--max-age-hours", type=float, default=MAX_AGE / timedelta(hours=1))
     refreshing.add_argument("--warehouse", help="JDBC address of a database to take the meetings from")
     refreshing.add_argument("--scope", type=_scope_file, help="TOML file of the allowed locations and products")
+    refreshing.add_argument("--digests", action="store_true", help="store digests, so that restate reads less")
     _add_selection(command(report, "snapshot", "output"), now.date())
     displaying = command(display, "snapshot", "output")
     displaying.add_argument("--metric", choices=METRICS, default=TRAFFIC, help="the trend column to show")
@@ -163,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     validating = command(validate, "input", "output")
     validating.add_argument("--max-share", type=float, default=1.0, help="the share of rows that may fail a rule")
     reconciling = command(reconcile, "input", "snapshot")
+    command(restate, "earlier", "snapshot", "output")
+    repairing = command(repair, "input", "output")
+    repairing.add_argument("--max-distance", type=int, default=MAX_DISTANCE, help="the most edits in a misspelling")
+    indexing = command(index, "input", "output")
+    indexing.add_argument("--since", type=datetime.fromisoformat, help="add only the visits received from then")
     merging = command(merge, "input", "output")
     merging.add_argument("--since", type=datetime.fromisoformat, required=True, help="rows received from then are new")
     streaming = command(stream, "input", "output")

@@ -3,24 +3,29 @@
 Each writes below `output_dir`; without one, it takes a new folder in the cluster's shared working space.
 """
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflume.facts.geography import in_known_city
 from leadflume.facts.scope import Scope
 from leadflume.facts.table import facts_for_totals
 from leadflume.functions.calendar import clock_time
+from leadflume.operators.bitmaps import Segment
 from leadflume.plans import cube, dashboard, enrichment, quality
+from leadflume.plans.place_repair import MAX_DISTANCE, publish_repairs
+from leadflume.plans.restatement import publish_restatement
 from leadflume.plans.snapshot import read_snapshot, write_snapshot
 from leadflume.plans.spend_backfill import StoredSpend, month_changes
 from leadflume.plans.traffic_merge import StoredTraffic, changed_totals
 from leadflume.plans.visitor_cohorts import VisitorCohorts
-from leadflume.presets import DELIVERY_START, OPEN_LOCATIONS, PAST_YEAR, SOLD_PRODUCTS, TODAY, past_year
+from leadflume.plans.visitor_index import VisitorIndex, monthly_flow
+from leadflume.presets import DELIVERY_START, OPEN_LOCATIONS, PAST_YEAR, SOLD_PRODUCTS, TODAY, YESTERDAY, past_year
 from leadflume.reports.trend import METRICS
-from leadflume.rules import DEFAULT_RULES, Rules
+from leadflume.rules import DEFAULT_RULES, SHARED_COOKIE, Rules
 from leadflume.selection import Selection, require_choice
-from leadflume.sources.extracts import Extracts, read_extract
+from leadflume.sources.extracts import Extracts, as_known_before, read_extract
 from leadflume.sources.scratch import scratch_folder
 from leadflume.sources.store import Store
 from leadflume.sources.tables import in_months
@@ -61,6 +66,21 @@ def scoped_snapshot_build(
     return read_snapshot(spark, folder).facts
 
 
+def snapshot_restatement(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    since: date = DELIVERY_START.date(),
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store the snapshots of now and of the start of an earlier day, and return every fact in which they differ."""
+    folder, tables = output_dir or scratch_folder(spark, "restatement"), Extracts(spark, input_dir)
+    earlier, later = f"{folder}/earlier", f"{folder}/later"
+    write_snapshot(as_known_before(tables, since), earlier, datetime.combine(since, time()), rules, digests=True)
+    write_snapshot(tables, later, START_OF_TODAY, rules, digests=True)
+    return publish_restatement(spark, earlier, later, f"{folder}/results").read("differences")
+
+
 def snapshot_dashboard_display(
     spark: SparkSession,
     input_dir: str,
@@ -124,6 +144,14 @@ def extract_validation(spark: SparkSession, input_dir: str, output_dir: str | No
     return quality.validate_extracts(Extracts(spark, input_dir), output_dir or scratch_folder(spark, "validation"))
 
 
+def place_name_repair(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Store the visits and contacts with misspelt places repaired, and return what became of each unknown spelling."""
+    folder = output_dir or scratch_folder(spark, "places")
+    return publish_repairs(Extracts(spark, input_dir), folder, max_distance).read("repairs")
+
+
 def fact_reconciliation(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each measure's facts against their source, showing value lost in allocation or left without a date."""
     return quality.reconcile_rebuild(Extracts(spark, input_dir), rules)
@@ -147,6 +175,34 @@ def visitor_cohort_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     return cohorts.read()
 
 
+def visitor_audience_flow(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, through: date = YESTERDAY
+) -> DataFrame:
+    """Each city's exact new, retained, returned, exclusive and lapsed visitors per month, from a stored index."""
+    bitmaps = _indexed_visits(spark, input_dir, output_dir).bitmaps().where(F.col("dau_date") <= through)
+    return monthly_flow(in_known_city(bitmaps, read_extract(spark, input_dir, "geo"))).where(F.col("month") <= through)
+
+
+def retargeting_audience(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    through: date = YESTERDAY,
+    product: str = "Team",
+    recent_days: int = 90,
+    quiet_days: int = 28,
+) -> DataFrame:
+    """The visitors who recently viewed a product and came by an advertisement, but have since stayed away."""
+
+    def in_last(days: int) -> Column:
+        return F.col("dau_date").between(through - timedelta(days - 1), through)
+
+    interested = Segment.where(in_last(recent_days) & (F.col("product_orig") == product))
+    bought = Segment.where(in_last(recent_days) & (F.col("true_paid") == 1))
+    audience = (interested & bought) - Segment.where(in_last(quiet_days))
+    return _indexed_visits(spark, input_dir, output_dir).members(audience).where(F.col("anonymous_id") != SHARED_COOKIE)
+
+
 def web_traffic_late_merge(
     spark: SparkSession,
     input_dir: str,
@@ -186,3 +242,9 @@ def spend_late_backfill(
     before = stored.read()
     replaced = stored.backfill(tables["spend"], received_since)
     return month_changes(before, stored.read(), replaced)
+
+
+def _indexed_visits(spark: SparkSession, input_dir: str, output_dir: str | None) -> VisitorIndex:
+    index = VisitorIndex(spark, output_dir or scratch_folder(spark, "visitor-index"))
+    index.add(read_extract(spark, input_dir, "visits"))
+    return index

@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
+from datetime import date
 from functools import lru_cache
 from urllib.parse import unquote
 
@@ -13,6 +14,15 @@ from leadflume.sources.schemas import EXTRACT_SCHEMAS, SchemaError
 
 Tables = Mapping[str, DataFrame]
 
+# The tables that say when a row became known, and the column that does.
+ARRIVAL_COLUMNS = {
+    "spend": "received_at",
+    "visits": "received_at",
+    "contacts": "create_date",
+    "deals": "create_date",
+    "engagements": "created_at",
+}
+
 
 def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one extract with its declared schema.
@@ -65,3 +75,12 @@ class Extracts(Tables):
 def with_tables(tables: Tables, **replaced: DataFrame) -> Tables:
     """`tables` with some of them exchanged, without opening the others."""
     return ChainMap(replaced, tables)
+
+
+def as_known_before(tables: Tables, day: date) -> Tables:
+    """`tables` without the rows that were received or created on `day` or later. Rows without such a date stay."""
+    earlier = {
+        table: tables[table].where(f"{column} < DATE '{day:%Y-%m-%d}' OR {column} IS NULL")
+        for table, column in ARRIVAL_COLUMNS.items()
+    }
+    return with_tables(tables, **earlier)

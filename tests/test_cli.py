@@ -6,6 +6,7 @@ import pytest
 
 from leadflume.cli import main
 from leadflume.plans.snapshot import read_snapshot
+from leadflume.plans.visitor_index import VisitorIndex
 from leadflume.sources.store import Store
 from leadflume.streaming.crm import DealFacts
 from tests.support import rows_of
@@ -86,6 +87,21 @@ def test_late_rows_are_merged(leadflume, worked, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"spend", "traffic", "cohorts"}
 
 
+def test_two_snapshots_are_compared(spark, leadflume, worked, empty, tmp_path):
+    leadflume(f"refresh --input {empty} --snapshot {tmp_path}/old")
+    leadflume(f"refresh --input {worked} --snapshot {tmp_path}/new --digests")
+    shown = leadflume(f"restate --earlier {tmp_path}/old --snapshot {tmp_path}/new --output {tmp_path}/changes")
+    differences = Store(spark, f"{tmp_path}/changes").current().read("differences")
+    assert "deal_revenue" in shown and rows_of(differences.groupBy().sum("copies_before", "copies_after")) == [(0, 54)]
+
+
+def test_places_are_repaired_and_visitors_indexed(spark, leadflume, worked, tmp_path):
+    assert "candidates" in leadflume(f"repair --input {worked} --output {tmp_path}/places --max-distance 1")
+    assert Store(spark, f"{tmp_path}/places").current().notes == {"max_distance": 1}
+    leadflume(f"index --input {worked} --output {tmp_path}/index")
+    assert not VisitorIndex(spark, f"{tmp_path}/index").bitmaps().isEmpty()
+
+
 def test_a_stream_picks_up_each_new_file_once(spark, leadflume, worked, tmp_path):
     deliveries = tmp_path / "extracts" / "deals.parquet"
     deliveries.mkdir(parents=True)
