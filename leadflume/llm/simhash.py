@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from leadflume.llm.hamming import BITS, near_links
 from leadflume.llm.tasks import Columns, text_results, whole_text
 from leadflume.operators.components import connected_components
-from leadflume.operators.joins import lookup
+from leadflume.operators.joins import lookup, sift
 from leadflume.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -42,7 +42,8 @@ def near_duplicate_groups(docs: DataFrame, radius: int = RADIUS, shingle_words:
 
     Fingerprints that differ in at most `radius` bits are linked, and a group is all that links reach. It is named after
     its smallest doc_id, or null if none of its rows has one. Null, empty and blank texts have the fingerprint 0 and are
-    linked like any other. Rows that only share an id are not linked by that. Other columns are left behind.
+    linked like any other. Rows that only share an id are not linked by that. Other columns are left behind, and no
+    rows give no rows. A very long text is hashed whole, for which its task needs about 15 bytes a character.
 
     Copies are reduced to one fingerprint before the search, and texts are never shuffled.
     """
@@ -54,15 +55,29 @@ def near_duplicate_groups(docs: DataFrame, radius: int = RADIUS, shingle_words:
 def drop_near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Exactly one row, unchanged, of each group of `near_duplicate_groups`: that with the smallest doc_id.
 
-    A null id counts as the largest. Among rows of one id, a hash of the text and then the other columns decide.
+    A null id counts as the largest. Among rows of one id, a hash of the text and then the other columns decide. Rows
+    that have no copy before them stay where they are, and the texts of the others are shuffled once.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), radius).where("first = leader")
-    others = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns if name.lower() != "text"]
-    rows = docs.select(_identity(), F.to_json(F.struct(*others)).alias("tie_break"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("tie_break"))
+    prints = _fingerprints(docs, shingle_words)
+    counted = lookup(prints.groupBy("identity", "fingerprint").count(), _leaders(prints, radius), "fingerprint")
+    leads = (F.col("identity") == F.col("leader")).alias("leads")
+    doubtful = materialize(counted.where("count > 1 OR identity != leader").select(*_flat("identity"), leads))
+
+    keys = doubtful.drop("leads").columns
+    rows = docs.select(_identity(), F.struct("*").alias("row")).select(*_flat("identity"), "row")
+    suspects, cleared = sift(rows, doubtful.select(*keys))
+    others = [F.col("row")[name] for name in docs.columns if name.lower() != "text"]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.to_json(F.struct(*others))))
     # Spark applies a limit of one row per key before the shuffle too, so a much repeated row does not pile up.
-    distinct = rows.withColumn("place", place).where("place = 1")
-    return distinct.join(leaders.select(F.col("leader").alias("identity")), "identity", "left_semi").select("row.*")
+    distinct = suspects.withColumn("place", place).where("place = 1")
+    kept = distinct.join(doubtful.where("NOT leads"), keys, "left_anti")
+    return cleared.select("row.*").union(kept.select("row.*"))
+
+
+def _flat(identity: str) -> list[Column]:
+    """An identity as plain columns without nulls, so that a window and a join on them share one shuffle."""
+    parts = {"anonymous": F.lit(True), "doc_id": F.lit(0), "text_hash": F.lit(0)}
+    return [F.coalesce(F.col(identity)[name], blank).alias(name) for name, blank in parts.items()]
 
 
 def _identity() -> Column:

@@ -1,6 +1,7 @@
 """SimHash groups against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -95,5 +96,13 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark, copied):
     assert set(kept) <= set(rows_of(docs))
 
 
+def test_texts_are_in_one_shuffle_at_most(spark, copied, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(queries.read_documents(spark, copied[0]))
+    explained = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", explained)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_no_documents_have_no_groups(spark, no_corpus):
     assert rows_of(queries.near_duplicates(spark, no_corpus)) == []
