@@ -53,6 +53,7 @@ SECRET_NAME = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key
 ASSIGNED = r"""(?:= ?["']?|: ?["']|: ?(?=[^\s"':0-9]*+[0-9]))"""
 
 IBAN = r"[A-Za-z]{2}[0-9]{2}(?: ?[0-9A-Za-z]){11,30}"
+PRINTED_IBAN = re.compile("(?:[0-9A-Z]{4} ?)+[0-9A-Z]{1,4}")
 NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]?|[0-9]{3}[ .-][0-9]{3}[ .-])[0-9]{4}"
 
 YEAR, MONTH, DAY = r"(?P<year>[0-9]{4})", r"(?P<month>[0-9]{1,2})", r"(?P<day>[0-9]{1,2})"
@@ -122,10 +123,10 @@ def _iban(value: str, cipher: Cipher) -> str | None:
 
 
 def _iban_lengths(candidate: str) -> list[int]:
-    """Up to the word with which it has its country's length. Only in capitals are the other words tried as well."""
+    """Up to the word with which it has its country's length. Other ends are tried only for the printed form."""
     ends = [word.end() for word in re.finditer("[^ ]+", candidate)]
     usual = [end for end in ends if len(_bare(candidate[:end])) == IBAN_LENGTHS.get(candidate[:2].upper())]
-    return usual + [end for end in reversed(ends) if candidate[:end].isupper()]
+    return usual + [end for end in reversed(ends) if PRINTED_IBAN.fullmatch(candidate, 0, end)]
 
 
 def _card(value: str, cipher: Cipher) -> str | None:
