@@ -64,7 +64,7 @@ def prefix_trees(
 
     Conversations with the same first turn share a tree until it is full, and the next tree repeats their common turns.
     No turn is ever cut or dropped: a conversation that alone exceeds `max_tokens` gets a larger tree, which takes some
-    30 bytes a token in its task. One of more than `part_turns` turns is formatted in parts that each start afresh.
+    30 bytes a token in its task. One that `conversation_parts` cuts is formatted in parts that each start afresh.
 
     Nulls, ties, repeated rows, other columns and empty tables are as in `conversations`. Equal conversations share all
     their nodes, and an empty text is a node of marks only. Texts are shuffled once to gather conversations, and a

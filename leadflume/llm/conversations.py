@@ -15,7 +15,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflume.llm.tasks import Columns, map_batches, whole_text
@@ -24,6 +24,8 @@ from leadflume.operators.ranking import with_position
 from leadflume.sources.scratch import materialize
 
 PART_TURNS = 1024
+# A long turn takes the room of one more turn for this many bytes, so that a part also stays near 16 MB or below.
+TURN_BYTES = 16 * 1024
 PART_KEY = ("conv_id", "part", "n_parts")
 ROWS_AT_ONCE = 4096
 
@@ -31,14 +33,16 @@ ROWS_AT_ONCE = 4096
 def conversation_parts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Rows of `conv_id`, `part` (from 0), `n_parts` and the ordered `turns` of that part, as (turn, role, text).
 
-    Nearly every conversation is one part. One with more than `part_turns` turns is numbered across the cluster and cut
-    into consecutive parts of that many, so no task ever holds all of it. Rows are partitioned by `key`, a hash.
+    Nearly every conversation is one part. One with more than `part_turns` turns, or with fewer but very long ones, is
+    numbered across the cluster and cut into consecutive parts, so no task ever holds all of it. No turn is cut. Rows
+    are partitioned by `key`, a hash.
     """
     if part_turns < 2:
         raise ValueError("a part must have room for two turns")
     numbers = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
     rows = turns.select(*numbers, whole_text("role").alias("role"), whole_text().alias("text"))
-    sizes = materialize(rows.groupBy("conv_id").agg(F.count("*").alias("n_turns")).where(F.col("n_turns") > part_turns))
+    needed = rows.groupBy("conv_id").agg(F.sum(_room(part_turns)).alias("needed"))
+    sizes = materialize(needed.where(F.col("needed") > part_turns))
 
     placed = rows.selectExpr("*", "0L AS part", "1L AS n_parts", "1 AS copies")
     if not sizes.isEmpty():
@@ -64,19 +68,27 @@ def per_conversation(parts: DataFrame, digests: Sequence[str]) -> DataFrame:
     return map_batches(ordered, partial(_add_up, list(kinds), digests), schema)
 
 
+def _room(part_turns: int) -> Column:
+    return F.expr(f"least(1 + octet_length(text) div {TURN_BYTES}, {part_turns})")
+
+
 def _cut(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Each distinct row once for every part that its copies reach into, with the number of `copies` there."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    numbered = with_position(distinct, ["turn", "role", "text"], ["conv_id"], F.col("copies"))
-    reached = f"explode(sequence(position div {part_turns}, (position + copies - 1) div {part_turns})) AS part"
-    return numbered.selectExpr("*", reached).selectExpr(
+    """Each distinct row once for every part in which the room of a copy of it ends, with the number of `copies`."""
+
+    def copies_before(part: str) -> str:
+        return f"least(greatest(({part}) * {part_turns} - position, 0) div room, copies)"
+
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn("room", _room(part_turns))
+    numbered = with_position(distinct, ["turn", "role", "text"], ["conv_id"], F.col("copies") * F.col("room"))
+    first, last = (f"(position + {copies} * room - 1) div {part_turns}" for copies in ("1", "copies"))
+    return numbered.selectExpr("*", f"explode(sequence({first}, {last})) AS part").selectExpr(
         "conv_id",
         "turn",
         "role",
         "text",
         "part",
-        f"(n_turns - 1) div {part_turns} + 1 AS n_parts",
-        f"int(least(position + copies, (part + 1) * {part_turns}) - greatest(position, part * {part_turns})) AS copies",
+        f"(needed - 1) div {part_turns} + 1 AS n_parts",
+        f"int({copies_before('part + 1')} - {copies_before('part')}) AS copies",
     )
 
 

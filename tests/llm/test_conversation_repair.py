@@ -131,6 +131,13 @@ def test_one_huge_conversation_is_spread_in_parts_even_if_it_is_one_repeated_row
     assert rows_of(report) == [(100, *plain_repair(in_order(rows)[100])[0])]
 
 
+def test_a_few_very_long_turns_are_spread_in_parts_too(spark):
+    rows = [(1, number // 3, "user", "x" * size) for number, size in enumerate([40_000] * 6 + [900_000, 5, 5, 17_000])]
+    parts = sorted(rows_of(conversation_parts(turns_of(spark, rows), 8).select("part", "n_parts", "turns")))
+    assert [(*numbers, len(turns)) for *numbers, turns in parts] == [(0, 4, 2), (1, 4, 3), (2, 4, 3), (3, 4, 2)]
+    assert [tuple(turn.values()) for *_, turns in parts for turn in turns] == in_order(rows)[1]
+
+
 def test_texts_are_shuffled_once(spark):
     assert final_plan(repair_conversations(turns_of(spark, ROWS[-50:]))).count("Exchange") == 1
 
