@@ -25,18 +25,27 @@ def frequent_patterns(steps: DataFrame, min_support: int) -> DataFrame:
     items = materialize(held.where(F.col("support") >= min_support).select("item"))
     steps = materialize(lookup_dimension(steps, items, "item", "left_semi").distinct())
 
-    def earliest(matches: DataFrame) -> DataFrame:
-        return matches.groupBy("path", "marked", "pattern").agg(F.min("position").alias("end"))
-
-    last_item = F.element_at("pattern", -1)
-    is_later = (F.col("position") > F.col("end")) | ((F.col("position") == F.col("end")) & (F.col("item") > last_item))
     table, levels, matches = WorkingTable(), [], steps.withColumn("pattern", F.array("item"))
     while True:
-        ends = table.replace(earliest(matches))
+        ends = table.replace(matches.groupBy("path", "marked", "pattern").agg(F.min("position").alias("end")))
         counts = ends.groupBy("pattern").agg(F.count_if("marked").alias("support"), F.count("*").alias("paths"))
         levels.append(materialize(counts.where(F.col("support") >= min_support)))
         if levels[-1].isEmpty():
             return union_all(levels)
-        growing = lookup_dimension(ends, levels[-1].select("pattern"), "pattern", "left_semi").drop("marked")
-        extended = lookup(steps, growing, "path", "inner").where(is_later)
-        matches = extended.withColumn("pattern", F.concat("pattern", F.array("item")))
+        matches = longer_matches(steps, ends, levels[-1].select("pattern"))
+
+
+def longer_matches(steps: DataFrame, ends: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each step that continues a `frequent` pattern after its end in that path, with the longer `pattern`.
+
+    That one can only be frequent if it also is without its first item, which rules most steps and matches out.
+    """
+    last_item, position, end = F.element_at("pattern", -1), F.col("position"), F.col("end")
+    growing = lookup_dimension(ends, frequent, "pattern", "left_semi").drop("marked")
+    promising = lookup_dimension(steps, frequent.select(last_item.alias("item")), "item", "left_semi")
+    is_later = (position > end) | ((position == end) & (F.col("item") > last_item))
+    continued = lookup(promising, growing, "path", "inner").where(is_later)
+
+    longer = F.concat("pattern", F.array("item"))
+    matches = continued.withColumns({"pattern": longer, "rest": F.slice(longer, 2, F.size("pattern"))})
+    return lookup_dimension(matches, frequent.toDF("rest"), "rest", "left_semi").drop("rest")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflume.operators.components import connected_components, star_edges
-from leadflume.operators.joins import broadcast_if_small, lookup, with_keys_in
+from leadflume.operators.joins import broadcast_if_small, lookup, sift, with_keys_in
 from leadflume.operators.markov import goal_chances
 from leadflume.operators.paths import trace_paths
 from leadflume.operators.quantiles import exact_quantiles, value_counts
@@ -166,3 +166,10 @@ def test_keys_beyond_the_broadcast_limit_still_keep_other_rows_out_of_the_shuffl
     assert_same_rows(found, [("7", 7), (None, 0)])
     above_the_rows = final_plan(found).partition("Range (0, 50000")[0]
     assert "BroadcastHashJoin" in above_the_rows.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_sifting_puts_every_row_on_one_side_and_every_wanted_one_first(spark):
+    rows = spark.range(1000).selectExpr("nullif(string(id), '0') AS key", "id")
+    suspects, cleared = sift(rows, frame(spark, "key string", [("7",), (None,), ("none",)]))
+    assert_same_rows(suspects, [("7", 7), (None, 0)])
+    assert_same_rows(suspects.union(cleared), rows)

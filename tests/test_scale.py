@@ -5,6 +5,9 @@ import pytest
 from leadflume.catalog import QUERIES
 from leadflume.facts.meetings import contact_bookings
 from leadflume.facts.traffic import visitor_counts
+from leadflume.operators.clustering import gather_tiles
+from leadflume.operators.patterns import longer_matches
+from leadflume.sources.scratch import materialize
 from tests.datasets import AWKWARD_GEO
 from tests.support import final_plan, frame, initial_plan, write_extracts
 
@@ -110,3 +113,19 @@ def test_a_crowded_meeting_or_a_busy_agent_is_split_across_tasks(spark, settings
     }
     booked = contact_bookings(tables, ids.selectExpr("xxhash64(id) AS contact_id"))
     assert "skew=true" in final_plan(booked.selectExpr("max(hash(*))"))
+
+
+def test_a_crawler_is_split_across_tasks_when_patterns_grow(spark, settings):
+    settings(NO_AUTOMATIC_BROADCASTS | TINY_PARTITIONS)
+    ids, frequent = spark.range(0, 90_000, 1, 8), frame(spark, "pattern array<string>", [(["/"],)])
+    steps = ids.selectExpr("IF(id % 3 = 0, 0, id) AS path", "hash(id) AS position", "'/' AS item", "true AS marked")
+    ends = ids.selectExpr("id AS path", "true AS marked", "array('/') AS pattern", "0 AS end")
+    matches = longer_matches(materialize(steps), materialize(ends), frequent)
+    assert "skew=true" in final_plan(matches.selectExpr("max(hash(*))"))
+
+
+def test_a_large_tile_of_a_clustered_table_is_split_by_its_bytes(spark, settings):
+    settings(TINY_PARTITIONS)
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "DATE '2024-03-01' AS day", "DATE '2024-01-01' AS cohort")
+    tasks = gather_tiles(rows, ["day", "cohort"]).selectExpr("spark_partition_id()", "id").collect()
+    assert len({task for task, _ in tasks}) == 8
