@@ -37,7 +37,6 @@ SWITCHES = {"date_basis": DATE_COLUMNS, "grain": GRAINS, "attribution": PRODUCT_
 PATHS = {
     "input": "folder with the extracts",
     "snapshot": "folder of the reporting snapshot",
-    "earlier": "folder of the snapshot to compare with",
     "output": "folder to publish in",
     "file": "CSV file to write",
     "folder": "folder that a job publishes in",
@@ -59,8 +58,8 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshot if it is missing or stale."""
     max_age = timedelta(hours=options.max_age_hours)
     warehouse = Warehouse(options.warehouse) if options.warehouse else None
-    choices = {"warehouse": warehouse, "scope": options.scope, "digests": options.digests}
-    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, options.now, max_age, options.rules, **choices)
+    choices = {name: getattr(options, name) for name in ("now", "rules", "scope", "digests", "repair_places")}
+    rebuilt = refresh_snapshot(spark, options.input, options.snapshot, max_age=max_age, warehouse=warehouse, **choices)
     print(f"{'Rebuilt' if rebuilt else 'Still fresh'}; data updated {read_snapshot(spark, options.snapshot).built_at}")
 
 
@@ -178,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--warehouse", help="JDBC address of a database to take the meetings from")
     refreshing.add_argument("--scope", type=_scope_file, help="TOML file of the allowed locations and products")
     refreshing.add_argument("--digests", action="store_true", help="store digests, so that restate reads less")
+    refreshing.add_argument("--repair-places", action="store_true", help="count misspelt places where they belong")
     _add_selection(command(report, "snapshot", "output"), now.date())
     displaying = command(display, "snapshot", "output")
     displaying.add_argument("--metric", choices=METRICS, default=TRAFFIC, help="the trend column to show")
@@ -187,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     validating = command(validate, "input", "output")
     validating.add_argument("--max-share", type=float, default=1.0, help="the share of rows that may fail a rule")
     reconciling = command(reconcile, "input", "snapshot")
-    command(restate, "earlier", "snapshot", "output")
+    restating = command(restate, "snapshot", "output")
+    restating.add_argument("--earlier", help="folder of the snapshot to compare with; by default the one it replaced")
     repairing = command(repair, "input", "output")
     repairing.add_argument("--max-distance", type=int, default=MAX_DISTANCE, help="the most edits in a misspelling")
     indexing = command(index, "input", "output")

@@ -7,7 +7,7 @@ from leadflume.operators.filters import not_null
 from leadflume.operators.joins import lookup_dimension
 from leadflume.operators.reshape import conform, union_all
 from leadflume.operators.similarity import nearest_targets
-from leadflume.sources.extracts import Tables
+from leadflume.sources.extracts import Tables, with_tables
 from leadflume.sources.scratch import materialize
 from leadflume.sources.store import Store, Version
 
@@ -47,6 +47,11 @@ def apply_repairs(tables: Tables, repairs: DataFrame) -> dict[str, DataFrame]:
     return {table: repaired(table, column) for table, (column, _) in PLACE_COLUMNS.items()}
 
 
+def with_repaired_places(tables: Tables, max_distance: int = MAX_DISTANCE) -> Tables:
+    """All `tables`, with the places of visits and contacts repaired, for any job that takes extracts."""
+    return with_tables(tables, **apply_repairs(tables, materialize(place_repairs(tables, max_distance))))
+
+
 def publish_repairs(tables: Tables, output_dir: str, max_distance: int = MAX_DISTANCE) -> Version:
     """Publish the list of `repairs` together with the repaired `visits` and `contacts`."""
     repairs = place_repairs(tables, max_distance)

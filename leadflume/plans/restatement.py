@@ -14,7 +14,7 @@ from leadflume.functions.numbers import AMOUNT, total_or_zero
 from leadflume.operators.differences import differing_parts, multiset_difference
 from leadflume.operators.joins import with_keys_in
 from leadflume.operators.reshape import union_all
-from leadflume.plans.snapshot import Snapshot, read_snapshot
+from leadflume.plans.snapshot import Snapshot, read_snapshot, snapshot_of
 from leadflume.sources.scratch import materialize
 from leadflume.sources.store import Store, Version
 
@@ -50,9 +50,13 @@ def restated_totals(differences: DataFrame) -> DataFrame:
     )
 
 
-def publish_restatement(spark: SparkSession, before_dir: str, after_dir: str, output_dir: str) -> Version:
-    """Compare two stored snapshots, changing neither, and publish the tables `differences` and `totals`."""
-    before, after = read_snapshot(spark, before_dir), read_snapshot(spark, after_dir)
+def publish_restatement(spark: SparkSession, before_dir: str | None, after_dir: str, output_dir: str) -> Version:
+    """Compare two stored snapshots, changing neither, and publish the tables `differences` and `totals`.
+
+    Without `before_dir`, the snapshot in `after_dir` is compared with the one that it replaced there.
+    """
+    earlier = Store(spark, after_dir).previous() if before_dir is None else Store(spark, before_dir).current()
+    before, after = snapshot_of(earlier), read_snapshot(spark, after_dir)
     version = Store(spark, output_dir).draft().write({"differences": restated_facts(before, after)})
     version.write({"totals": restated_totals(version.read("differences"))})
     return version.publish(built_before=before.built_at, built_after=after.built_at)

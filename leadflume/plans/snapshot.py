@@ -16,6 +16,7 @@ from leadflume.facts.table import build_events
 from leadflume.operators.clustering import gather_tiles, row_group_options
 from leadflume.operators.differences import part_digests
 from leadflume.operators.joins import estimated_bytes
+from leadflume.plans.place_repair import with_repaired_places
 from leadflume.rules import DEFAULT_RULES, Rules
 from leadflume.sources.extracts import Extracts, Tables, with_tables
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA
@@ -76,7 +77,11 @@ def write_snapshot(
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
     """The latest complete snapshot, in its declared schemas. Raises FileNotFoundError if there is none."""
-    version = Store(spark, snapshot_dir).current()
+    return snapshot_of(Store(spark, snapshot_dir).current())
+
+
+def snapshot_of(version: Version) -> Snapshot:
+    """The snapshot that any published version of a snapshot folder holds."""
     tables = {table: version.read(table, schema) for table, schema in SNAPSHOT_SCHEMAS.items()}
     digests = version.read("digests") if "digests" in version.schemas else None
     return Snapshot(**tables, built_at=_built_at(version), scope=_scope(version), stored_digests=digests)
@@ -92,11 +97,13 @@ def refresh_snapshot(
     warehouse: Warehouse | None = None,
     scope: Scope | None = None,
     digests: bool = False,
+    repair_places: bool = False,
 ) -> bool:
     """Rebuild the snapshot unless a complete one has this `scope` and is within `max_age`, and tell whether it did.
 
     A scheduler can call this as often as it likes. A rebuild that was stopped leaves the earlier snapshot in place,
     still stale, so the next call tries again. With a `warehouse`, meetings are taken from there instead of from files.
+    With `repair_places`, visits and leads whose place is misspelt count where they belong.
     """
     latest = Store(spark, snapshot_dir).latest()
     if latest is not None and now - _built_at(latest) <= max_age and _scope(latest) == scope:
@@ -105,6 +112,8 @@ def refresh_snapshot(
     if warehouse is not None:
         # Leads need more of each contact than the warehouse's meeting tables bring along.
         tables = with_tables(tables, **{**meeting_tables(spark, warehouse, rules), "contacts": tables["contacts"]})
+    if repair_places:
+        tables = with_repaired_places(tables)
     write_snapshot(tables, snapshot_dir, now, rules, scope, digests)
     return True
 

@@ -107,7 +107,7 @@ class Store:
     def latest(self) -> Version | None:
         """The newest published version, if there is one."""
         number = max(self._numbers(), default=None)
-        return None if number is None else Version(self, number, **json.loads(self.marker(number).read_text()))
+        return None if number is None else self._version(number)
 
     def current(self) -> Version:
         """The newest published version. Raises FileNotFoundError if there is none."""
@@ -116,6 +116,13 @@ class Store:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return version
 
+    def previous(self) -> Version:
+        """The version that the newest one replaced. Raises FileNotFoundError if there is none."""
+        numbers = self._numbers()
+        if len(numbers) < 2:
+            raise FileNotFoundError(f"there is no earlier version in {self.root}")
+        return self._version(numbers[-2])
+
     def draft(self, number: int | None = None) -> Version:
         """An empty version to write into, by default with the next number."""
         if number is None:
@@ -141,6 +148,9 @@ class Store:
         """The rows of some Parquet folders below the root, as one table."""
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
 
+    def _version(self, number: int) -> Version:
+        return Version(self, number, **json.loads(self.marker(number).read_text()))
+
     def _numbers(self) -> list[int]:
         names = Location(self.spark, f"{self.root}/{MARKERS}").names()
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))

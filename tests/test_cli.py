@@ -9,7 +9,7 @@ from leadflume.plans.snapshot import read_snapshot
 from leadflume.plans.visitor_index import VisitorIndex
 from leadflume.sources.store import Store
 from leadflume.streaming.crm import DealFacts
-from tests.support import rows_of
+from tests.support import rows_of, write_extracts
 
 
 @pytest.fixture
@@ -87,12 +87,19 @@ def test_late_rows_are_merged(leadflume, worked, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"spend", "traffic", "cohorts"}
 
 
-def test_two_snapshots_are_compared(spark, leadflume, worked, empty, tmp_path):
-    leadflume(f"refresh --input {empty} --snapshot {tmp_path}/old")
-    leadflume(f"refresh --input {worked} --snapshot {tmp_path}/new --digests")
-    shown = leadflume(f"restate --earlier {tmp_path}/old --snapshot {tmp_path}/new --output {tmp_path}/changes")
+def test_a_rebuild_with_repaired_places_is_compared_with_the_one_it_replaced(spark, leadflume, tmp_path):
+    visits = [(city, "2024-03-01", None, city, "Team") for city in ("London", "london ", "Paris")]
+    folder = write_extracts(tmp_path / "input", geo=[("L1", "Unit", "London", "UK", "Europe")], visits=visits)
+    refresh = f"refresh --input {folder} --snapshot {tmp_path}/snapshot --now"
+    restate = f"restate --snapshot {tmp_path}/snapshot --output {tmp_path}/changes"
+    leadflume(f"{refresh} 2024-04-01")
+    with pytest.raises(FileNotFoundError, match="no earlier version"):
+        leadflume(restate)
+    leadflume(f"{refresh} 2024-04-03 --digests --repair-places")
+    assert "value_change" in leadflume(restate)
     differences = Store(spark, f"{tmp_path}/changes").current().read("differences")
-    assert "deal_revenue" in shown and rows_of(differences.groupBy().sum("copies_before", "copies_after")) == [(0, 54)]
+    changes = differences.select("product", "value", "copies_before", "copies_after")
+    assert sorted(rows_of(changes)) == [("Team", 1, 1, 0), ("Team", 2, 0, 1)]
 
 
 def test_places_are_repaired_and_visitors_indexed(spark, leadflume, worked, tmp_path):
