@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 DAY_BITS, MONTH_BITS = 5, 11
 # Rows travel in tiles of 2 ** 3 months on each axis.
 TILE_BITS = DAY_BITS + 3
+# Less input than this fills so few files that there is none to be skipped as a whole.
+MIN_GATHERED_BYTES = 2**30
 
 # A row group gets a row for this many bytes of input, within these limits: a small table needs small ones to skip any.
 INPUT_BYTES_PER_ROW = 1024
@@ -30,14 +32,18 @@ def with_curve_position(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
     return rows.withColumns(axes).selectExpr(*(f"`{name}`" for name in rows.columns), f"{' | '.join(bits)} AS curve")
 
 
-def gather_tiles(rows: DataFrame, dates: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add `curve`, and bring the rows of each tile of it together. Sort by it before writing.
+def cluster(rows: DataFrame, dates: Sequence[str], input_bytes: int, within: Sequence[str] = ()) -> DataFrame:
+    """Add `curve`, by which each task should sort before it writes. A large table is first gathered by tiles of it.
 
-    Adaptive execution measures the tiles, joins small ones and splits large ones, so a task gets about
-    `spark.sql.adaptive.advisoryPartitionSizeInBytes` however the rows are skewed. Nothing is sampled or read twice.
+    Sorting alone lets a reader skip row groups, and gathering lets it skip whole files too. Adaptive execution measures
+    the tiles, joins small ones and splits large ones, so a file holds `spark.sql.adaptive.advisoryPartitionSizeInBytes`
+    of shuffled rows however they are skewed. Nothing is sampled or read twice.
     """
-    placed = with_curve_position(rows, dates).withColumn("_tile", F.shiftright("curve", TILE_BITS * len(dates)))
-    return placed.hint("rebalance", *within, "_tile").drop("_tile")
+    placed = with_curve_position(rows, dates)
+    if input_bytes < MIN_GATHERED_BYTES:
+        return placed
+    tiled = placed.withColumn("_tile", F.shiftright("curve", TILE_BITS * len(dates)))
+    return tiled.hint("rebalance", *within, "_tile").drop("_tile")
 
 
 def row_group_options(input_bytes: int) -> dict[str, int]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadflume.facts.layout import to_facts
 from leadflume.facts.scope import Scope, restrict
 from leadflume.facts.table import build_events
-from leadflume.operators.clustering import gather_tiles, row_group_options
+from leadflume.operators.clustering import cluster, row_group_options
 from leadflume.operators.differences import part_digests
 from leadflume.operators.joins import estimated_bytes
 from leadflume.plans.place_repair import with_repaired_places
@@ -62,14 +62,14 @@ def write_snapshot(
     and saves one in every comparison with another snapshot.
     """
     events = build_events(restrict(tables, scope) if scope else tables, rules=rules)
-    # Events are shuffled before they widen into a fact per product, each with its calendar columns.
-    gathered = to_facts(gather_tiles(events, DATE_AXES, within=["measure"]), keep=["curve"])
-    facts = gathered.sortWithinPartitions("measure", "curve").drop("curve")
+    input_bytes = sum(estimated_bytes(tables[table]) for table in ("spend", "visits", "contacts", "deals"))
+    # Events are clustered before they widen into a fact per product, each with its calendar columns.
+    placed = to_facts(cluster(events, DATE_AXES, input_bytes, within=["measure"]), keep=["curve"])
+    facts = placed.sortWithinPartitions("measure", "curve").drop("curve")
     contents = {"facts": facts, **{table: tables[table] for table in SALES_REP_TABLES}}
-    row_groups = row_group_options(sum(estimated_bytes(tables[table]) for table in ("spend", "visits", "contacts")))
 
     version = Store(facts.sparkSession, snapshot_dir).draft()
-    version.write(contents, partition_by={"facts": "measure"}, options={"facts": row_groups})
+    version.write(contents, partition_by={"facts": "measure"}, options={"facts": row_group_options(input_bytes)})
     if digests:
         version.write({"digests": part_digests(version.read("facts", FACT_SCHEMA), DIGEST_PARTS)})
     version.publish(built_at=built_at, scope=scope and asdict(scope))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadflume import Extracts, Selection
 from leadflume.definitions import definition, expand
 from leadflume.facts.queries import fact_spend, fact_web_traffic
+from leadflume.operators import clustering
 from leadflume.plans import cube, dashboard, quality, queries
 from leadflume.plans.snapshot import read_snapshot, refresh_snapshot, write_snapshot
 from leadflume.plans.spend_backfill import StoredSpend
@@ -101,7 +102,8 @@ def test_one_broken_part_file_stops_a_build_or_check_before_it_writes(spark, wor
     assert not (tmp_path / "output").exists()
 
 
-def test_a_large_month_is_written_by_several_tasks(spark, empty, tmp_path, settings):
+def test_a_large_month_is_written_by_several_tasks(spark, empty, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(clustering, "MIN_GATHERED_BYTES", 0)
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     tables = Extracts(spark, empty)
     march = "DATE '2024-03-01' + int(id % 31) AS campaign_date"

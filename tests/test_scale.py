@@ -5,7 +5,7 @@ import pytest
 from leadflume.catalog import QUERIES
 from leadflume.facts.meetings import contact_bookings
 from leadflume.facts.traffic import visitor_counts
-from leadflume.operators.clustering import gather_tiles
+from leadflume.operators.clustering import cluster
 from leadflume.operators.patterns import longer_matches
 from leadflume.sources.scratch import materialize
 from tests.datasets import AWKWARD_GEO
@@ -127,5 +127,5 @@ def test_a_crawler_is_split_across_tasks_when_patterns_grow(spark, settings):
 def test_a_large_tile_of_a_clustered_table_is_split_by_its_bytes(spark, settings):
     settings(TINY_PARTITIONS)
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "DATE '2024-03-01' AS day", "DATE '2024-01-01' AS cohort")
-    tasks = gather_tiles(rows, ["day", "cohort"]).selectExpr("spark_partition_id()", "id").collect()
+    tasks = cluster(rows, ["day", "cohort"], input_bytes=2**40).selectExpr("spark_partition_id()", "id").collect()
     assert len({task for task, _ in tasks}) == 8

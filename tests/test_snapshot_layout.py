@@ -4,12 +4,14 @@ import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from leadflume import Extracts, Selection
+from leadflume.operators import clustering
 from leadflume.operators.clustering import with_curve_position
 from leadflume.operators.differences import differing_parts, multiset_difference, part_digests
 from leadflume.plans.restatement import publish_restatement, restated_facts, restated_totals
@@ -23,11 +25,20 @@ MARCH = Selection(date(2024, 3, 1), date(2024, 3, 31))
 
 @pytest.fixture(scope="module")
 def stored(spark, sample, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("clustered")
+    folder = tmp_path_factory.mktemp("sorted")
     write_snapshot(Extracts(spark, sample), folder, datetime(2025, 2, 13), digests=True)
     return folder
 
 
+@pytest.fixture(scope="module")
+def gathered(spark, sample, tmp_path_factory):
+    """The same snapshot, laid out as a large one is."""
+    folder = tmp_path_factory.mktemp("gathered")
+    with patch.object(clustering, "MIN_GATHERED_BYTES", 0):
+        write_snapshot(Extracts(spark, sample), folder, datetime(2025, 2, 13))
+    return folder
+
+
 def damage_all_but_march(folder, *columns):
     """Overwrite each row group that has no March in any of these columns, and return the share left intact."""
     intact = []
@@ -57,8 +68,9 @@ def test_the_curve_interleaves_months_and_days(spark):
 
 
 @pytest.mark.parametrize(("report", "basis"), [(trend, "cohort"), (trend, "event"), (scorecard, "cohort")])
-def test_a_month_on_either_date_basis_skips_most_row_groups(spark, stored, tmp_path, report, basis):
-    selection, copy = replace(MARCH, date_basis=basis), copy_of(stored, tmp_path)
+@pytest.mark.parametrize("layout", ["stored", "gathered"])
+def test_a_month_on_either_date_basis_skips_most_row_groups(spark, stored, request, tmp_path, layout, report, basis):
+    selection, copy = replace(MARCH, date_basis=basis), copy_of(request.getfixturevalue(layout), tmp_path)
     columns = [selection.date_column, "funnel_date"] if report is scorecard else [selection.date_column]
     assert damage_all_but_march(copy, *columns) < 0.4
     found = rows_of(report(read_snapshot(spark, copy).facts, selection))
@@ -101,9 +113,7 @@ def test_only_the_parts_that_differ_are_read(spark, stored, tmp_path):
     assert rows_of(restated_totals(differences)) == [("web_traffic", MARCH.start, n_moved, n_moved, 2 * total)]
 
 
-def test_equal_snapshots_have_no_differences_whatever_their_layout_and_stay_untouched(spark, stored, tmp_path):
-    files, snapshot = file_states(stored), read_snapshot(spark, stored)
-    assert publish_restatement(spark, stored, stored, tmp_path).read("differences").isEmpty()
-    assert file_states(stored) == files
-    shuffled = replace(snapshot, facts=snapshot.facts.repartition(5), stored_digests=None)
-    assert restated_facts(snapshot, shuffled).isEmpty()
+def test_equal_snapshots_do_not_differ_whatever_their_layout_and_stay_untouched(spark, stored, gathered, tmp_path):
+    files = file_states(stored) | file_states(gathered)
+    assert publish_restatement(spark, stored, gathered, tmp_path).read("differences").isEmpty()
+    assert file_states(stored) | file_states(gathered) == files
