@@ -19,8 +19,8 @@ from tokenizers.pre_tokenizers import Split
 
 from leadflume.llm.bpe_vocabulary import Seams, Vocabulary
 from leadflume.llm.expressions import large_literal, let, repeat_until
-from leadflume.llm.tasks import Columns, full_blocks, ids_and_texts, in_large_tasks, map_batches, slices
-from leadflume.llm.tokens import BLOCK_BYTES, SPLIT_PATTERN, distinct_fragments, raw_bytes, spell_out
+from leadflume.llm.tasks import Columns, full_blocks, ids_and_texts, map_batches, slices
+from leadflume.llm.tokens import SPLIT_PATTERN, distinct_fragments, raw_bytes, spell_out
 
 # Spark searches a map from its start, so the rank map is cut into as many small maps as there are ids. A pair lies in
 # map (left * PAIR_STRIDE + right) % ids, and within it the left id alone identifies the pair.
@@ -31,6 +31,8 @@ LONG_WORD = 256
 STRIDES = [32, 512, 2**30 - 1]
 NO_ID = -1
 
+# A block is one Spark row. A larger one folds each frequent word less often, but takes more memory on both sides.
+BLOCK_BYTES = 16 * 1024 * 1024
 BLOCK = "doc_ids array<long>, word_numbers array<array<int>>, words array<array<smallint>>"
 
 
@@ -39,9 +41,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 
     A null or empty text has no ids, and the strings of special tokens are ordinary text. Where a merge fits in places
     that overlap, the leftmost wins. Null and repeated ids are carried along, and other columns are left behind.
+    A very long text is a block of its own, and no rows give no rows.
     """
-    texts = in_large_tasks(ids_and_texts(docs), 2 * BLOCK_BYTES)
-    blocks = map_batches(texts, partial(_word_blocks, pattern, Seams(vocabulary)), BLOCK)
+    blocks = map_batches(ids_and_texts(docs), partial(_word_blocks, pattern, Seams(vocabulary)), BLOCK)
 
     def spelled_out(encoded: Column) -> Column:
         def document(doc_id: Column, word_numbers: Column) -> Column:

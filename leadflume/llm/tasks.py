@@ -49,12 +49,6 @@ def slices_by_size(sizes: np.ndarray, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
-def in_large_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
-    """Join small partitions into tasks of about `task_bytes` of input, without a shuffle and keeping all cores busy."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.coalesce(min(max(size // task_bytes, rows.sparkSession.sparkContext.defaultParallelism), 2**31 - 1))
-
-
 def full_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of up to `max_bytes` of `text`, however they arrive. A longer text is a block alone."""
     waiting, size = [], 0
