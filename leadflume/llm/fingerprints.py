@@ -63,7 +63,8 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH, s
     `n_cells` is the size that worked.
 
     Null, empty and blank texts have no paragraphs, and two such are alike (1). A repeated paragraph counts once.
-    Repeated rows get equal results, and columns of the same names are replaced.
+    A very long text is sketched whole, and its tables grow only with the paragraphs that differ. Repeated rows get
+    equal results, columns of the same names are replaced, and no rows give no rows.
     """
 
     def sketches(size: Column) -> Column:

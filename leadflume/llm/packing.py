@@ -71,6 +71,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: Capacity = Capaci
     A row per piece has `doc_id`, `piece` from 0, its `start` in the document, its `length`, and its `ids` as
     little-endian 32-bit integers. All pieces but a document's first are as long as fits. A null or empty text is the
     end id alone, every row gets its own pieces also where ids repeat or are null, and other columns are left behind.
+    A very long text is encoded whole by one task, and no rows give no pieces.
     """
     cut = partial(_pieces, Path(tokenizer_file).read_text(encoding="utf-8"), capacity.longest_piece, end_id)
     return map_batches(ids_and_texts(docs), cut, PIECES)

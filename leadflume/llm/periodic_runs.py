@@ -58,7 +58,7 @@ def collapse_runs(docs: DataFrame, limits: RunLimits = RunLimits()) -> DataFrame
     in code points, all from 0. Runs can overlap, and are listed by start and then by period. A word is dropped, with
     the white space before it, if any run holds it after its first period; all else stays as it is.
 
-    A null or empty text has no runs and collapses to an empty one. A task needs about 20 bytes for each byte of its
+    A null or empty text has no runs and collapses to an empty one. A task needs about 10 bytes for each byte of its
     longest text. Repeated rows get equal results, columns of the same names are replaced, and no rows give no rows.
     """
     found = text_results(docs.sparkSession, partial(_collapse, limits), f"runs array<{RUN}>, changed_text string")

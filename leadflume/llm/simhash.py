@@ -43,7 +43,7 @@ def near_duplicate_groups(docs: DataFrame, radius: int = RADIUS, shingle_words:
     Fingerprints that differ in at most `radius` bits are linked, and a group is all that links reach. It is named after
     its smallest doc_id, or null if none of its rows has one. Null, empty and blank texts have the fingerprint 0 and are
     linked like any other. Rows that only share an id are not linked by that. Other columns are left behind, and no
-    rows give no rows. A very long text is hashed whole, for which its task needs about 15 bytes a character.
+    rows give no rows. A very long text is hashed whole, for which its task needs about 20 bytes a character.
 
     Copies are reduced to one fingerprint before the search, and texts are never shuffled.
     """

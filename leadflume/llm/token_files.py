@@ -82,7 +82,8 @@ def write_token_files(
     as shuffle partitions. A folder that already holds token files is an error and is left alone.
 
     A null or empty text is the end id alone. Null ids come first; rows of one id are all stored, in the order of a hash
-    of their text. Other columns are not stored, and an empty table gives files without ids.
+    of their text. A very long text is encoded whole by one task. Other columns are not stored, and an empty table gives
+    files without ids.
     """
     spark, order = docs.sparkSession, ["doc_id", "tie_break"]
     rows = ids_and_texts(docs).withColumn("tie_break", F.xxhash64("text"))
