@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import Split
 
 from leadflume.llm.bpe_vocabulary import Seams, Vocabulary
 from leadflume.llm.expressions import large_literal, let, repeat_until
-from leadflume.llm.tasks import Columns, full_blocks, ids_and_texts, map_batches, slices
+from leadflume.llm.tasks import Columns, full_blocks, ids_and_texts, map_batches, slices, without_tiny_tasks
 from leadflume.llm.tokens import SPLIT_PATTERN, distinct_fragments, raw_bytes, spell_out
 
 # Spark searches a map from its start, so the rank map is cut into as many small maps as there are ids. A pair lies in
@@ -43,7 +43,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     that overlap, the leftmost wins. Null and repeated ids are carried along, and other columns are left behind.
     A very long text is a block of its own, and no rows give no rows.
     """
-    blocks = map_batches(ids_and_texts(docs), partial(_word_blocks, pattern, Seams(vocabulary)), BLOCK)
+    # Every task has to load the vocabulary, which takes longer than encoding a very small file.
+    texts = ids_and_texts(without_tiny_tasks(docs, BLOCK_BYTES // 4))
+    blocks = map_batches(texts, partial(_word_blocks, pattern, Seams(vocabulary)), BLOCK)
 
     def spelled_out(encoded: Column) -> Column:
         def document(doc_id: Column, word_numbers: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from leadflume.operators.joins import estimated_bytes
 from leadflume.sources.shipping import ship_library
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
@@ -49,6 +50,12 @@ def slices_by_size(sizes: np.ndarray, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def without_tiny_tasks(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """Join partitions until each has about `min_bytes` of input, without a shuffle and keeping all cores busy."""
+    n_tasks = max(estimated_bytes(rows) // min_bytes, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(min(n_tasks, 2**31 - 1))
+
+
 def full_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of up to `max_bytes` of `text`, however they arrive. A longer text is a block alone."""
     waiting, size = [], 0

@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from leadflume.llm.tasks import full_blocks
+from leadflume.llm.tasks import full_blocks, without_tiny_tasks
 
 
 def test_blocks_fill_up_across_batches_and_keep_every_row_in_order():
@@ -12,3 +12,10 @@ def test_blocks_fill_up_across_batches_and_keep_every_row_in_order():
     assert pa.Table.from_batches(blocks).equals(rows)
     assert [len(block) for block in blocks] == [10, 10, 5, 1, 2]
     assert list(full_blocks(iter([]), max_bytes=1050)) == []
+
+
+def test_only_small_partitions_are_joined(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000 * cores, numPartitions=5 * cores)
+    assert without_tiny_tasks(rows, min_bytes=2**30).rdd.getNumPartitions() == cores
+    assert without_tiny_tasks(rows, min_bytes=100).rdd.getNumPartitions() == 5 * cores
