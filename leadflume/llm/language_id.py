@@ -34,7 +34,7 @@ MIN_SLOT_BITS = 16
 # One sampled text in five is scored by filters of the others. A language then demands of a text that it has no more
 # unknown n-grams than 1.5 times the share that 98% of those stay within, plus 5%.
 HOLD_OUT_EVERY, USUAL_SHARE, UNKNOWN_FACTOR, UNKNOWN_MARGIN = 5, 0.98, 1.5, 0.05
-# With too few such texts to tell, it only turns away those in another script.
+# If those texts are too few or too unlike to tell, it still turns away texts in another script.
 MIN_HELD_OUT, LENIENT_SCORE = 4, 0.3
 
 # Odd 64-bit multipliers: one rolls characters into an n-gram's hash, and each of the others picks a slot for it.
@@ -154,7 +154,7 @@ def _min_scores(held_out: DataFrame, trial: LanguageFilters) -> np.ndarray:
     unknown = F.percentile(1 - F.col("score"), USUAL_SHARE)
     least = F.when(F.count("*") >= MIN_HELD_OUT, 1 - UNKNOWN_FACTOR * unknown - UNKNOWN_MARGIN)
     measured = dict(identify_languages(held_out, trial).where("lang_pred = lang").groupBy("lang").agg(least).collect())
-    return np.array([measured.get(lang) or LENIENT_SCORE for lang in trial.languages])
+    return np.array([max(measured.get(lang) or 0, LENIENT_SCORE) for lang in trial.languages])
 
 
 def _distinct_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
