@@ -151,9 +151,11 @@ def _side_by_side(packed: dict[str, bytes]) -> LanguageFilters:
 
 
 def _min_scores(held_out: DataFrame, trial: LanguageFilters) -> np.ndarray:
-    unknown = F.percentile(1 - F.col("score"), USUAL_SHARE)
-    least = F.when(F.count("*") >= MIN_HELD_OUT, 1 - UNKNOWN_FACTOR * unknown - UNKNOWN_MARGIN)
-    measured = dict(identify_languages(held_out, trial).where("lang_pred = lang").groupBy("lang").agg(least).collect())
+    # A filter would score every text a second time, in a second Python process for each task.
+    unknown = F.when(F.col("lang_pred") == F.col("lang"), 1 - F.col("score"))
+    usual = F.when(F.count(unknown) >= MIN_HELD_OUT, F.percentile(unknown, USUAL_SHARE))
+    least = identify_languages(held_out, trial).groupBy("lang").agg(1 - UNKNOWN_FACTOR * usual - UNKNOWN_MARGIN)
+    measured = dict(least.collect())
     return np.array([max(measured.get(lang) or 0, LENIENT_SCORE) for lang in trial.languages])
 
 
