@@ -5,13 +5,15 @@ valid value, written in the same way. Email addresses and credentials keep their
 
 A pseudonym depends only on the key and on the value, not on its separators or its document. Equal values therefore stay
 linked across a corpus, and different ones apart, with no table of them to shuffle or to guard. Names and street
-addresses have no format to validate and are not found.
+addresses have no format to validate and are not found. Neither are values that run over a line break, such as key
+files, or dates with a year of two digits or of eight digits alone, which cannot be told from other numbers.
 """
 
 import re
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflume.llm.feistel import Cipher
-from leadflume.llm.pii_formats import FORMATS
+from leadflume.llm.pii_formats import FORMATS, plainly_spaced
 from leadflume.llm.tasks import Columns, text_results, whole_text
 from leadflume.sources.shipping import ship_library
 
@@ -27,7 +29,7 @@ KINDS = frozenset(entry.kind for entry in FORMATS)
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 # Whatever a format finds has one of these on its line.
-CLUE = re.compile("""[0-9@=_"]|: ?'|AKIA|xox""")
+CLUE = re.compile(r"""[0-9@=_"]|:\s*'|AKIA|AIza|xox""")
 
 Replacement = tuple[int, int, str, str]
 
@@ -117,16 +119,17 @@ def _pseudonymize_texts(cipher: Cipher, kinds: Collection[str], texts: pa.Array)
 
 
 def _replacements(line: str, cipher: Cipher, kinds: Collection[str]) -> Iterator[Replacement]:
+    """A typeset dash or space may stand within a value or between two, so a line with one is read both ways."""
     taken = bytearray(len(line) + 1)
-    for entry in FORMATS:
+    for entry, reading in product(FORMATS, dict.fromkeys([line, plainly_spaced(line)])):
         position = 0
-        while entry.kind in kinds and (match := entry.pattern.search(line, position)):
+        while entry.kind in kinds and (match := entry.pattern.search(reading, position)):
             start, candidate = match.start("value"), match["value"]
             # A valid value may begin inside a candidate that is not, but not inside a value that was replaced.
             position = taken.find(0, start) if taken[start] else match.start() + 1
             for length in entry.lengths(candidate):
                 is_free = taken.find(1, start, start + length) < 0
-                if is_free and (pseudonym := entry.permute(candidate[:length], cipher)):
+                if is_free and (pseudonym := entry.permute(line[start : start + length], cipher)):
                     position = start + length
                     taken[start:position] = b"\1" * length
                     yield start, position, entry.kind, pseudonym

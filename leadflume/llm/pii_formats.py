@@ -2,15 +2,22 @@
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from leadflume.llm.feistel import Cipher
 
-MONTHS = "january february march april may june july august september october november december".split()
-MONTH_NUMBERS = {name: number for number, month in enumerate(MONTHS, 1) for name in (month, month[:3])} | {"sept": 9}
+# The names of the months by language.
+MONTHS = {
+    "en": "january february march april may june july august september october november december".split(),
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "de": "januar februar märz april mai juni juli august september oktober november dezember".split(),
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+}
+SHORT_MONTHS = {month[:3]: number for number, month in enumerate(MONTHS["en"], 1)} | {"sept": 9}
+MONTH_NUMBERS = {month: number for months in MONTHS.values() for number, month in enumerate(months, 1)} | SHORT_MONTHS
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 # The values of an address's octet by its number of digits.
@@ -41,24 +48,44 @@ IBAN_COUNTRIES = {
 }
 IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 
+# What typeset text has in place of a space or a hyphen: tabs, fixed and thin spaces, short dashes and the minus sign.
+TYPESET_SPACES, TYPESET_DASHES = re.compile(r"[\t\u00a0\u2000-\u200a\u202f]"), re.compile(r"[\u2010-\u2013\u2212]")
+
 # A number is no part of a longer word or number.
-BEFORE = r"(?<![0-9A-Za-z_])(?<![0-9][.-])"
-AFTER = r"(?![0-9A-Za-z_])(?![.-][0-9])"
+BEFORE = r"(?<![0-9A-Za-z])(?<![0-9][.-])"
+AFTER = r"(?![0-9A-Za-z])(?![.-][0-9])"
 # A value with a strong check may be joined to others by a dash, but is still no part of a decimal fraction.
 LOOSELY_BEFORE, LOOSELY_AFTER = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?!\.?[0-9])"
 AFTER_NO_COUNTRY_CODE = r"(?<!\+[0-9] )(?<!\+[0-9]{2} )(?<!\+[0-9]{3} )"
 
 # A credential stands after its name. After a colon, which prose has too, it needs quotes or a digit.
-SECRET_NAME = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
-ASSIGNED = r"""(?:= ?["']?|: ?["']|: ?(?=[^\s"':0-9]*+[0-9]))"""
-
-IBAN = r"[A-Za-z]{2}[0-9]{2}(?: ?[0-9A-Za-z]){11,30}"
+PASSWORD_NAME = "(?i:password|passwd|passphrase|pwd)"
+SECRET_NAME = rf"""(?:{PASSWORD_NAME}|(?i:secret|token|(?:api|access|secret|private)[_-]?key))["']?\s*+"""
+ASSIGNED = r"(?:=>|:=|[=:])\s*+"
+ASSIGNED_WORD = r"""(?:(?:=>|:?=)\s*+["']?|:\s*+(?:["']|(?=[^\s"':0-9]*+[0-9])))"""
+# A quote belongs to an unquoted credential if the word goes on after it, unless it opens the value of another name.
+IN_SECRET = r"""(?:[^\s"']|(?<![=:>\s])["'](?=\w))"""
+# What the keys of common services start with. A start that words have too must be followed by a digit somewhere.
+KEY_PREFIX = r"\b(?:AKIA|AIza|gh[oprsu]_|github_pat_|[sr]k_(?:live|test)_|xox[abp]-)"
+COMMON_PREFIX = r"(?<![\w.~+/-])(?:sk-|glpat-|eyJ|(?i:bearer|authorization: basic) )(?=[A-Za-z_.~+/-]*+[0-9])"
+
+# Nine or ten bare digits could be anything, so they count only after a word that says what they are.
+SSN_LABEL = r"\b(?i:ssn|social security(?: number| no)?)[ .:#=]{1,4}"
+PHONE_LABEL = r"\b(?i:tel|(?:tele)?phone|mobile|fax)(?i: number| no)?[ .:#=]{1,4}"
+
+IBAN = r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[0-9A-Za-z]){11,30}"
 PRINTED_IBAN = re.compile("(?:[0-9A-Z]{4} ?)+[0-9A-Z]{1,4}")
-NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]?|[0-9]{3}[ .-][0-9]{3}[ .-])[0-9]{4}"
+NORTH_AMERICAN_PHONE = (
+    r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?|[0-9]{3}[ ./-][0-9]{3}[ .-])[0-9]{4}|\+1[0-9]{10}"
+)
+INTERNATIONAL_PHONE = r"(?:\+|(?<![0-9] )00(?=[0-9]{1,3} ))[1-9](?:[ ./()-]{0,2}[0-9]){7,14}"
+AFTER_PHONE = rf"(?:{AFTER}|(?=(?:x|ext\.?) ?[0-9]))"
 
 YEAR, MONTH, DAY = r"(?P<year>[0-9]{4})", r"(?P<month>[0-9]{1,2})", r"(?P<day>[0-9]{1,2})"
-MONTH_NAME = rf"(?P<month>(?ai:{'|'.join(MONTH_NUMBERS)}))"
-ORDINAL_DAY = rf"{DAY}(?P<suffix>st|nd|rd|th)?"
+MONTH_NAME = rf"(?P<month>(?ai:{'|'.join([*MONTHS['en'], *SHORT_MONTHS])}))"
+ORDINAL_DAY = rf"{DAY}(?P<suffix>st|nd|rd|th|ST|ND|RD|TH)?"
+# Logs and forms write a short month and a day of two digits.
+FIXED_MONTH, FIXED_DAY = rf"(?P<fixed>)(?P<month>(?ai:{'|'.join(SHORT_MONTHS)}))", r"(?P<day>[0-9]{2})"
 
 
 @dataclass(frozen=True)
@@ -74,6 +101,11 @@ class Format:
     lengths: Callable[[str], Iterable[int]]
 
 
+def plainly_spaced(text: str) -> str:
+    """`text` with plain spaces and hyphens for typeset ones. Every character keeps its place."""
+    return TYPESET_DASHES.sub("-", TYPESET_SPACES.sub(" ", text))
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that makes a card number of `digits`."""
     total = sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(reversed(digits)))
@@ -124,7 +156,7 @@ def _iban(value: str, cipher: Cipher) -> str | None:
 
 def _iban_lengths(candidate: str) -> list[int]:
     """Up to the word with which it has its country's length. Other ends are tried only for the printed form."""
-    ends = [word.end() for word in re.finditer("[^ ]+", candidate)]
+    ends = [word.end() for word in re.finditer("[^ -]+", candidate)]
     usual = [end for end in ends if len(_bare(candidate[:end])) == IBAN_LENGTHS.get(candidate[:2].upper())]
     return usual + [end for end in reversed(ends) if PRINTED_IBAN.fullmatch(candidate, 0, end)]
 
@@ -158,6 +190,8 @@ def _international_phone(value: str, cipher: Cipher) -> str:
 
 
 def _phone(value: str, cipher: Cipher) -> str | None:
+    if re.match("00[1-9]", value):
+        return "00" + _phone(f"+{value[2:]}", cipher)[1:]
     if value.startswith("+") and not re.fullmatch("1[2-9]..[2-9].{6}", _bare(value)):
         return _international_phone(value, cipher)
     return _north_american_phone(value, cipher)
@@ -188,8 +222,8 @@ def _ip_address(value: str, cipher: Cipher) -> str | None:
     return ".".join(str(number).zfill(len(octet)) for number, octet in zip(moved, octets))
 
 
-def _date(layouts: tuple[re.Pattern, ...], value: str, cipher: Cipher) -> str | None:
-    """Another day in the first layout that reads `value` as a real one.
+def _date(layouts: Mapping[re.Pattern, str], value: str, cipher: Cipher) -> str | None:
+    """Another day in the first layout that reads `value` as a real one, and in that layout's language.
 
     A date that only a later layout reads, such as 25/12/2020, stays among those, so that no two dates become one.
     """
@@ -199,13 +233,14 @@ def _date(layouts: tuple[re.Pattern, ...], value: str, cipher: Cipher) -> str |
     fields, day = reading
     while True:
         (day,) = cipher.choices("date", [day], [DAYS])
-        written = _write_date(date.fromordinal(day), fields)
+        written = _write_date(date.fromordinal(day), fields, value, MONTHS[layouts[fields.re]])
         if _read_date(layouts, written)[0].re is fields.re:
             return written
 
 
-def _read_date(layouts: tuple[re.Pattern, ...], value: str) -> tuple[re.Match, int] | None:
-    for fields in filter(None, (layout.fullmatch(value) for layout in layouts)):
+def _read_date(layouts: Iterable[re.Pattern], value: str) -> tuple[re.Match, int] | None:
+    plain = plainly_spaced(value)
+    for fields in filter(None, (layout.fullmatch(plain) for layout in layouts)):
         month = MONTH_NUMBERS.get(fields["month"].lower()) or int(fields["month"])
         try:
             day = date(int(fields["year"]), month, int(fields["day"])).toordinal()
@@ -216,20 +251,21 @@ def _read_date(layouts: tuple[re.Pattern, ...], value: str) -> tuple[re.Match, i
     return None
 
 
-def _write_date(day: date, like: re.Match) -> str:
-    month = like["month"]
+def _write_date(day: date, like: re.Match, written: str, months: list[str]) -> str:
+    """`written` with the fields of `day` in place of those that `like` found in it."""
+    month, is_fixed = like["month"], "fixed" in like.groupdict()
     if month.isdigit():
         width = min(len(month), len(like["day"]))
         new_month = str(day.month).zfill(width)
     else:
-        width = 2 if like["day"].startswith("0") else 1
-        name = MONTHS[day.month - 1][: None if month.lower() in MONTHS else 3]
+        width = 2 if is_fixed or like["day"].startswith("0") else 1
+        name = months[day.month - 1][: None if month.lower() in months and not is_fixed else 3]
         new_month = name.upper() if month.isupper() else name if month.islower() else name.title()
     suffix = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(day.day, "th")
     values = {"year": str(day.year), "month": new_month, "day": str(day.day).zfill(width), "suffix": suffix}
-    written = like.string
     for name in sorted((name for name, old in like.groupdict().items() if old), key=like.start, reverse=True):
-        written = written[: like.start(name)] + values[name] + written[like.end(name) :]
+        value = values[name].upper() if like[name].isupper() else values[name]
+        written = written[: like.start(name)] + value + written[like.end(name) :]
     return written
 
 
@@ -243,36 +279,59 @@ def _format(
     return Format(kind, re.compile(f"{before}(?P<value>{value}){after}"), permute, lengths)
 
 
-def _date_format(*layouts: str) -> Format:
-    anonymous = "|".join(re.sub(r"\?P<\w+>", "?:", layout) for layout in layouts)
-    return _format("date", anonymous, partial(_date, tuple(map(re.compile, layouts))), LOOSELY_BEFORE, LOOSELY_AFTER)
+def _secret_format(before: str, value: str, after: str = "") -> Format:
+    return _format("secret", value, _secret, before, after)
+
+
+def _date_format(**by_language: list[str]) -> Format:
+    layouts = {re.compile(layout): language for language, own in by_language.items() for layout in own}
+    anonymous = "|".join(re.sub(r"\?P<\w+>", "?:", layout.pattern) for layout in layouts)
+    return _format("date", anonymous, partial(_date, layouts), LOOSELY_BEFORE, LOOSELY_AFTER)
+
+
+def _month_in(language: str) -> str:
+    return f"(?P<month>{'|'.join(f'{name}|{name.title()}|{name.upper()}' for name in MONTHS[language])})"
 
 
 def _card_format(*groups: str) -> Format:
-    value = "[ .-]".join(f"[0-9]{{{digits}}}" for digits in groups)
+    value = "(?:[ .-]|  | - )".join(f"[0-9]{{{digits}}}" for digits in groups)
     return _format("card", value, _card, "(?<![0-9A-Za-z])", "(?![0-9])")
 
 
 # Where two values overlap, the one whose format is listed first is replaced.
 FORMATS = (
-    _format("secret", r"[^\s\"']{6,}", _secret, SECRET_NAME + ASSIGNED, ""),
-    _format("secret", r"[0-9A-Za-z-]{16,}", _secret, r"\b(?:AKIA|gh[opsu]_|[sr]k_live_|xox[abp]-)", ""),
+    _secret_format(rf"""{SECRET_NAME}{ASSIGNED}(["'])""", r"(?:\\.|(?!\1).)++", r"(?=\1)"),
+    _secret_format(SECRET_NAME + ASSIGNED_WORD, IN_SECRET + "{6,}+"),
+    _secret_format(PASSWORD_NAME + "=", IN_SECRET + "++"),
+    _secret_format(KEY_PREFIX, "[0-9A-Za-z_-]{16,}"),
+    _secret_format(COMMON_PREFIX, "[0-9A-Za-z_.~+/-]{15,}[0-9A-Za-z]"),
+    _secret_format(r"://[^\s:/@]*+:", r"""[^\s/?#"']+""", "(?=@)"),
     _format("email", r"[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}", _email, r"(?<![\w.%+-])", ""),
     _format("iban", IBAN, _iban, "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])", _iban_lengths),
     _format("ip_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address, LOOSELY_BEFORE, LOOSELY_AFTER),
     _format("ip_address", r"(?ai:[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)", _ip_address, r"(?<!\w)", r"(?!\w)"),
-    _format("phone", NORTH_AMERICAN_PHONE, _phone, BEFORE + AFTER_NO_COUNTRY_CODE),
-    _format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
+    _format("phone", NORTH_AMERICAN_PHONE, _north_american_phone, BEFORE + AFTER_NO_COUNTRY_CODE, AFTER_PHONE),
+    _format("phone", "1?[0-9]{10}", _north_american_phone, PHONE_LABEL, AFTER_PHONE),
+    _format("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
+    _format("ssn", "[0-9]{3}[ .]?[0-9]{2}[ .]?[0-9]{4}", _social_security_number, SSN_LABEL),
     _date_format(
-        rf"{YEAR}[-/.]{MONTH}[-/.]{DAY}",
-        rf"{MONTH}[-/]{DAY}[-/]{YEAR}",
-        rf"{DAY}[-/.]{MONTH}[-/.]{YEAR}",
-        rf"{MONTH_NAME}\.? {ORDINAL_DAY},? {YEAR}",
-        rf"{ORDINAL_DAY}[ -]{MONTH_NAME}[.,]?[ -]{YEAR}",
+        en=[
+            rf"{YEAR}[-/.]{MONTH}[-/.]{DAY}",
+            rf"{MONTH}[-/]{DAY}[-/]{YEAR}",
+            rf"{DAY}[-/.]{MONTH}[-/.]{YEAR}",
+            rf"{MONTH_NAME}\.? {ORDINAL_DAY}(?:, ?| ){YEAR}",
+            rf"{ORDINAL_DAY}(?: of |[ -]){MONTH_NAME}[.,]?[ -]{YEAR}",
+            rf"{FIXED_DAY}/?{FIXED_MONTH}/?{YEAR}",
+            rf"{YEAR}[-/]{FIXED_MONTH}[-/]{FIXED_DAY}",
+        ],
+        fr=[rf"{DAY} {_month_in('fr')} {YEAR}"],
+        de=[rf"{DAY}\. ?{_month_in('de')} {YEAR}"],
+        es=[rf"{DAY} de {_month_in('es')} del? {YEAR}"],
     ),
-    _format("phone", r"\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}", _phone),
+    _format("phone", INTERNATIONAL_PHONE, _phone, after=AFTER_PHONE),
     _format("card", "[0-9]{13,19}", _card, LOOSELY_BEFORE, rf"(?![A-Za-z]){LOOSELY_AFTER}"),
     _card_format("4", "4", "4", "4"),
     _card_format("4", "4", "4", "4", "3"),
     _card_format("4", "6", "4,5"),
+    _card_format("4", "4", "4", "3"),
 )
