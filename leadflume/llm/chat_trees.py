@@ -25,7 +25,9 @@ from leadflume.llm.chat_template import format_turn, parse_turns, unescape
 from leadflume.llm.conversations import PART_KEY, PART_TURNS, conversation_parts, per_conversation
 from leadflume.llm.tasks import Columns, bounds_of, map_batches, slices_by_size
 from leadflume.llm.tokens import encode_texts, raw_bytes, token_pieces
-from leadflume.operators.joins import lookup
+from leadflume.operators.joins import broadcast_if_small, lookup
+from leadflume.operators.ranking import with_position
+from leadflume.sources.scratch import materialize
 
 # Up to this many conversations with one first turn stay in one task. More are split where their sorted range is.
 SMALL_FAMILY = 256
@@ -34,7 +36,7 @@ TOKENS_AT_ONCE = 2**19
 
 NODE = "struct<start: int, end: int, parent: int, weight: int, ancestors: array<struct<start: int, end: int>>>"
 MEMBER = "struct<conv_id: long, part: long, n_parts: long, node: int>"
-TREE = f"""ids array<int>, position_ids array<int>, loss_mask array<boolean>, nodes array<{NODE}>,
+TREE = f"""ids array<int>, position_ids array<long>, loss_mask array<boolean>, nodes array<{NODE}>,
     conversations array<{MEMBER}>"""
 READ_BACK = """conv_id long, part long, n_parts long, formatted string, turns array<struct<role: string, text: string>>,
     loss_text string"""
@@ -64,7 +66,9 @@ def prefix_trees(
 
     Conversations with the same first turn share a tree until it is full, and the next tree repeats their common turns.
     No turn is ever cut or dropped: a conversation that alone exceeds `max_tokens` gets a larger tree, which takes some
-    30 bytes a token in its task. One that `conversation_parts` cuts is formatted in parts that each start afresh.
+    40 bytes a token in its task. Of one that `conversation_parts` cuts, each part after the first is a row of its own,
+    whose positions go on from the part before and whose tokens also attend to all earlier parts. Joined in order, the
+    parts give exactly the ids, positions and mask of the whole.
 
     Nulls, ties, repeated rows, other columns and empty tables are as in `conversations`. Equal conversations share all
     their nodes, and an empty text is a node of marks only. Texts are shuffled once to gather conversations, and a
@@ -72,8 +76,9 @@ def prefix_trees(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     token_pieces(definition)
-    parts = conversation_parts(turns, part_turns)
-    parts = parts.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
+    all_parts = conversation_parts(turns, part_turns)
+    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    parts = all_parts.where("part = 0").withColumn("path", path)
 
     openings = parts.select("key", F.col("path")[0].alias("opening"))
     shared = lookup(openings, openings.groupBy("opening").count().where("count > 1"), "opening", "inner")
@@ -85,7 +90,10 @@ def prefix_trees(
     columns = F.struct(*PART_KEY).alias("member"), "turns"
     in_order = related.sortWithinPartitions("path", "conv_id", "part").select(*columns)
     alone = parts.join(families, "key", "left_anti").select(*columns)
-    return map_batches(alone.union(in_order), partial(_grow_trees, definition, options), TREE)
+    members = alone.union(in_order).withColumn("position", F.lit(0).cast("long"))
+    if not (cut := all_parts.where("n_parts > 1")).isEmpty():
+        members = members.union(_continuations(materialize(cut), definition).select(*columns, "position"))
+    return map_batches(members, partial(_grow_trees, definition, options), TREE)
 
 
 def read_trees(trees: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -116,6 +124,20 @@ def chat_report(conversations: DataFrame) -> DataFrame:
     return per_conversation(figures, ["turns_sha256", "loss_sha256"])
 
 
+def _continuations(cut: DataFrame, definition: str) -> DataFrame:
+    """The parts after a conversation's first, each with the `position` of its first token."""
+    members = cut.select(F.struct(*PART_KEY).alias("member"), "turns")
+    sizes = map_batches(members, partial(_count_tokens, definition), "conv_id long, part long, n_tokens long")
+    starts = materialize(with_position(materialize(sizes), ["part"], ["conv_id"], F.col("n_tokens")))
+    return lookup(cut.where("part > 0"), broadcast_if_small(starts), ["conv_id", "part"], match_nulls=True)
+
+
+def _count_tokens(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        sizes = [sum(len(turn.ids) for turn in turns) for _, turns in _encoded(definition, TreeOptions(), batch)]
+        yield {"conv_id": batch["member"].field("conv_id"), "part": batch["member"].field("part"), "n_tokens": sizes}
+
+
 class _Turn(NamedTuple):
     """A turn's role and text, its ids, and how many of those lie before, under and after the loss mask."""
 
@@ -145,7 +167,8 @@ class _Node:
 class _Tree:
     """Grows by conversations in sorted order, each of which can only branch off the path of the one before."""
 
-    def __init__(self) -> None:
+    def __init__(self, first_position: int) -> None:
+        self.first_position = first_position
         self.nodes: list[_Node] = []
         self.members: list[tuple] = []
         self.n_tokens = 0
@@ -160,7 +183,7 @@ class _Tree:
     def add(self, key: tuple, turns: list[_Turn]) -> None:
         del self._path[self._shared(turns) :]
         for turn in turns[len(self._path) :]:
-            node = _Node(turn, self.n_tokens, self.n_tokens + len(turn.ids), 0, None, [])
+            node = _Node(turn, self.n_tokens, self.n_tokens + len(turn.ids), self.first_position, None, [])
             if self._path:
                 above = self.nodes[self._path[-1]]
                 node.parent, node.ancestors = self._path[-1], above.lineage
@@ -180,13 +203,14 @@ class _Tree:
 def _grow_trees(definition: str, options: TreeOptions, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     trees, n_tokens = [], 0
     for batch in batches:
-        for key, turns in _encoded(definition, options, batch):
-            if not trees or not trees[-1].takes(turns, options):
+        for (key, turns), position in zip(_encoded(definition, options, batch), batch["position"].to_pylist()):
+            # A later part follows turns of its own, so it shares no node even with a conversation that starts like it.
+            if not trees or position or trees[-1].first_position or not trees[-1].takes(turns, options):
                 n_tokens += trees[-1].n_tokens + len(trees[-1].members) if trees else 0
                 if n_tokens >= TOKENS_AT_ONCE:
                     yield _columns(trees)
                     trees, n_tokens = [], 0
-                trees.append(_Tree())
+                trees.append(_Tree(position))
             trees[-1].add(key, turns)
     if trees:
         yield _columns(trees)

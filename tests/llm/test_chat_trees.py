@@ -118,6 +118,20 @@ def test_conversations_are_read_back_from_stored_trees(spark, tmp_path, part_tur
     assert_same_rows(report, [(conv_id, *plain_report(turns)) for conv_id, turns in in_order(ROWS).items()])
 
 
+def test_the_parts_of_a_long_conversation_join_to_the_ids_positions_and_mask_of_the_whole(spark):
+    # Every part of conversation 7 starts like conversation 8, with which only the first may share a node.
+    rows = [*ROWS, *((conv_id, turn, "user", "Again.") for conv_id, n in ((7, 9), (8, 2)) for turn in range(n))]
+    joined = {}
+    trees = grow(spark, rows, part_turns=2).toArrow().to_pylist()
+    members = [(member, tree) for tree in trees for member in tree["conversations"]]
+    for member, tree in sorted(members, key=lambda pair: pair[0]["part"]):
+        assert member["part"] == 0 or tree["conversations"] == [member]
+        tokens = list(zip(tree["position_ids"], zip(tree["ids"], tree["loss_mask"])))
+        joined.setdefault(member["conv_id"], []).extend(tokens[at] for at in attended(tree["nodes"][member["node"]]))
+    assert joined == {conv_id: list(enumerate(on_its_own(turns))) for conv_id, turns in in_order(rows).items()}
+    assert [7, 8] in [[member["conv_id"] for member in tree["conversations"]] for tree in trees]
+
+
 def test_one_shuffle_of_the_turns_serves_all_steps(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     turns_of(spark, [*ODD_TURNS[-5:], *branching_turns(3, 20)]).write.parquet(f"{tmp_path}/turns")
