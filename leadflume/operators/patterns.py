@@ -1,29 +1,36 @@
 """Mining frequent sequences by growing their prefixes (Pei and others, 2001), one length at a time.
 
 A path contains a pattern if it has its items in that order, with any gaps. All that matters for growing the pattern is
-where its earliest such match ends, so one row per path and pattern is kept. Paths are never gathered or sorted: the
-next ends come from a join with the later steps, which can be split where one path holds a large part of them.
+where its earliest such match ends, so one row per path and pattern is kept. Paths are never gathered: the next ends
+come from a join with the later steps. A long path, such as a crawler's, contains nearly every pattern, so it is first
+thinned to the steps that can be a next end. Their number depends on the patterns and not on its length.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflume.operators.joins import lookup, lookup_dimension
+from leadflume.operators.ranking import with_position
 from leadflume.operators.reshape import union_all
 from leadflume.sources.scratch import WorkingTable, materialize
 
+LONG_PATH = 1024
 
-def frequent_patterns(steps: DataFrame, min_support: int) -> DataFrame:
+
+def frequent_patterns(steps: DataFrame, min_support: int, long_path: int = LONG_PATH) -> DataFrame:
     """Each `pattern`, of any length, whose `support` among the marked paths is enough, with all `paths` that have it.
 
     `steps` has a `path`, a `position`, an `item` that also breaks ties, and whether its path is `marked`, all without
-    nulls. Repeated steps count once.
+    nulls. Repeated steps count once. Paths of more than `long_path` steps are thinned, which changes no result.
     """
     if min_support < 1:
         raise ValueError("a pattern must be required to occur")
     held = steps.where("marked").groupBy("item").agg(F.count_distinct("path").alias("support"))
     items = materialize(held.where(F.col("support") >= min_support).select("item"))
     steps = materialize(lookup_dimension(steps, items, "item", "left_semi").distinct())
+    long_paths = materialize(steps.groupBy("path").count().where(F.col("count") > long_path))
+    of_short, of_long = (lookup_dimension(steps, long_paths, "path", how) for how in ("left_anti", "left_semi"))
+    all_are_short = long_paths.isEmpty()
 
     table, levels, matches = WorkingTable(), [], steps.withColumn("pattern", F.array("item"))
     while True:
@@ -32,7 +39,26 @@ def frequent_patterns(steps: DataFrame, min_support: int) -> DataFrame:
         levels.append(materialize(counts.where(F.col("support") >= min_support)))
         if levels[-1].isEmpty():
             return union_all(levels)
-        matches = longer_matches(steps, ends, levels[-1].select("pattern"))
+        frequent = levels[-1].select("pattern")
+        if not all_are_short:
+            long_ends = lookup_dimension(ends, long_paths, "path", "left_semi")
+            growing = lookup_dimension(long_ends, frequent, "pattern", "left_semi")
+            steps = of_short.unionByName(first_steps_after(of_long, growing))
+        matches = longer_matches(steps, ends, frequent)
+
+
+def first_steps_after(steps: DataFrame, ends: DataFrame) -> DataFrame:
+    """Of the steps of a path between one of its `ends` and the next, the first with each item.
+
+    No other step is the earliest with its item after any end. Steps and ends are numbered together, across the cluster,
+    so this costs one sort of both and pairs nothing.
+    """
+    marks = ends.selectExpr("path", "marked", "end AS place", "element_at(pattern, -1) AS item", "1 AS is_end")
+    moments = steps.selectExpr("path", "marked", "position AS place", "item", "0 AS is_end").union(marks.distinct())
+    numbered = with_position(moments, ["place", "item", "is_end"], ["path"], F.col("is_end"))
+    stretches = numbered.withColumnRenamed("position", "ends_before").where("is_end = 0 AND ends_before > 0")
+    firsts = stretches.groupBy("path", "marked", "ends_before", "item").agg(F.min("place").alias("position"))
+    return firsts.drop("ends_before")
 
 
 def longer_matches(steps: DataFrame, ends: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from leadflume.analytics.booking_paths import booking_patterns
 from leadflume.analytics.queries import ordered_journey_funnel
+from leadflume.operators.patterns import first_steps_after, frequent_patterns
 from leadflume.operators.sequences import match_in_order
 from leadflume.rules import BOOKING_PAGE, SHARED_COOKIE
 from tests.support import assert_same_rows, final_plan, frame, rows_of, write_extracts
@@ -97,6 +98,29 @@ def test_supports_equal_enumeration_and_a_crawler_is_followed_to_its_end(spark):
     assert_same_rows(booking_patterns(rows, min_share=0, min_bookings=3), expected)
 
 
+def test_thinning_paths_loses_no_match_among_ties_and_repeats(spark):
+    choose = random.Random(2)
+    steps = [(path, choose.randrange(5), choose.choice("abc")) for path in range(200) for _ in range(path % 8)]
+    supports, totals = Counter(), Counter()
+    for path in range(200):
+        items = [item for own, _, item in sorted(set(steps)) if own == path]
+        contained = {pattern for n in range(len(items)) for pattern in combinations(items, n + 1)}
+        totals.update(contained)
+        supports.update(contained if path % 3 == 0 else ())
+    expected = [(pattern, support, totals[pattern]) for pattern, support in supports.items() if support >= 7]
+    assert max(len(row[0]) for row in expected) > 2
+    rows = frame(spark, "path long, position int, item string", steps).selectExpr("*", "path % 3 = 0 AS marked")
+    assert_same_rows(frequent_patterns(rows, min_support=7, long_path=2), expected)
+
+
+def test_a_crawler_is_thinned_to_a_step_per_end_and_item(spark):
+    steps = spark.range(200_000).selectExpr("0 AS path", "true AS marked", "id AS position", "string(id % 3) AS item")
+    ends = frame(spark, "path int, marked boolean, pattern array<string>, end long", [(0, True, ["1"], 10)] * 2)
+    ends = ends.union(ends.selectExpr("path", "marked", "array('1', '0')", "150000"))
+    kept = first_steps_after(steps, ends).select("position")
+    assert_same_rows(kept, [(11,), (12,), (13,), (150_001,), (150_002,), (150_003,)])
+
+
 @pytest.mark.parametrize(("share", "bookings", "found"), [(0.07, 7, True), (0.071, 1, False), (0, 8, False)])
 def test_both_thresholds_are_met_by_equality_and_empty_paths_count(spark, share, bookings, found):
     hits = [*((visit, BOOKING_PAGE, 2) for visit in range(100)), *((visit, "/a", 1) for visit in range(93, 107))]
