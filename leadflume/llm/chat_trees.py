@@ -5,7 +5,8 @@ its own conversations, and attends to the intervals of its node's ancestors and
 computes for every conversation exactly what it would for that conversation alone.
 
 Sorting conversations by their turns puts them in depth-first order, so trees are built in one pass over sorted rows,
-and a system prompt that a third of all conversations share is spread over as many tasks as they need.
+and a system prompt that a third of all conversations share is spread over as many tasks as they need. Those that have
+no more than such a prompt in common are not even brought together, since every task has enough of them to fill trees.
 """
 
 from collections.abc import Iterator
@@ -72,7 +73,7 @@ def prefix_trees(
 
     Nulls, ties, repeated rows, other columns and empty tables are as in `conversations`. Equal conversations share all
     their nodes, and an empty text is a node of marks only. Texts are shuffled once to gather conversations, and a
-    second time only if another conversation has the same first turn.
+    second time only to meet another conversation that starts alike, as `families_to_gather` decides.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     token_pieces(definition)
@@ -80,22 +81,36 @@ def prefix_trees(
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
     parts = all_parts.where("part = 0").withColumn("path", path)
 
-    openings = parts.select("key", F.col("path")[0].alias("opening"))
-    shared = lookup(openings, openings.groupBy("opening").count().where("count > 1"), "opening", "inner")
-    families = shared.groupBy("key").agg(F.max("count").alias("family")).hint("shuffle_hash")
+    families = families_to_gather(parts).hint("shuffle_hash")
     within_family = F.when(F.col("family") > SMALL_FAMILY, F.struct("path", "key"))
     related = parts.join(families, "key").repartitionByRange(F.col("path")[0], within_family)
 
     # All branches must read the very same shuffle. A bare `conv_id` in the union would leave an alias in one of them.
     columns = F.struct(*PART_KEY).alias("member"), "turns"
-    in_order = related.sortWithinPartitions("path", "conv_id", "part").select(*columns)
-    alone = parts.join(families, "key", "left_anti").select(*columns)
-    members = alone.union(in_order).withColumn("position", F.lit(0).cast("long"))
+    staying, gathered = (
+        rows.sortWithinPartitions(F.col("path")[0], "path", "conv_id").select(*columns)
+        for rows in (parts.join(families, "key", "left_anti"), related)
+    )
+    members = staying.union(gathered).withColumn("position", F.lit(0).cast("long"))
     if not (cut := all_parts.where("n_parts > 1")).isEmpty():
         members = members.union(_continuations(materialize(cut), definition).select(*columns, "position"))
     return map_batches(members, partial(_grow_trees, definition, options), TREE)
 
 
+def families_to_gather(parts: DataFrame) -> DataFrame:
+    """The `key` of each `path` of turn hashes that must move to meet others, and the `family` with its first turn.
+
+    A first turn so common that each partition has `SMALL_FAMILY` conversations with it is no reason to move: leaving
+    them where they are repeats it once more per task. A second turn in common always is one.
+    """
+    first_two = F.array(F.col("path")[0], F.xxhash64(F.slice("path", 1, 2)))
+    openings = parts.select("key", F.explode(F.slice(first_two, 1, F.size("path"))).alias("opening"))
+    shared = lookup(openings, openings.groupBy("opening").count().where("count > 1"), "opening", "inner")
+    families = shared.groupBy("key").agg(F.max("count").alias("family"), F.count("*").alias("shared_turns"))
+    everywhere = SMALL_FAMILY * int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return families.where((F.col("family") < everywhere) | (F.col("shared_turns") > 1)).drop("shared_turns")
+
+
 def read_trees(trees: DataFrame, tokenizer_file: str) -> DataFrame:
     """Every conversation, or part of one, as a model sees it: decoded from the tokens that its last node attends to.
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import strategies as st
 
 from leadflume.llm.chat_template import CONTROL_STRINGS, escape, format_turn, parse_turns, unescape
-from leadflume.llm.chat_trees import TreeOptions, chat_report, prefix_trees, read_trees
+from leadflume.llm.chat_trees import TreeOptions, chat_report, families_to_gather, prefix_trees, read_trees
 from leadflume.llm.queries import TOKENIZER
 from leadflume.llm.tokens import tokenizer_path
 from tests.llm.chats import ODD_TURNS, in_order, turns_of
@@ -111,6 +111,26 @@ def test_a_hot_first_turn_is_spread_over_tasks_and_bounded_trees(spark, settings
     assert all(len(tree["ids"]) <= 250 and len(tree["conversations"]) <= 50 for tree in trees)
 
 
+def test_under_a_prompt_that_every_task_has_later_turns_are_still_shared(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = []
+    for conv_id in range(600):
+        question = f"Question {conv_id if conv_id >= 30 else conv_id % 10}?"
+        turns = [("system", "Be brief."), ("user", question), ("assistant", f"Answer {conv_id % 20}.")]
+        rows += [(conv_id, number, *turn) for number, turn in enumerate(turns[: 1 if conv_id >= 590 else 3])]
+    trees = grow(spark, rows).toArrow().to_pylist()
+    assert_each_sees_itself(trees, rows)
+    below_the_prompt = {tuple(turns[: n + 1]) for turns in in_order(rows).values() for n in range(1, len(turns))}
+    # The one cut between the two ranges of gathered conversations can repeat a question and its answer.
+    assert len(trees) <= 4 and sum(len(tree["nodes"]) - 1 for tree in trees) - len(below_the_prompt) <= 2
+
+
+def test_a_common_first_turn_alone_moves_no_conversation(spark):
+    path = "CASE WHEN id < 2 THEN array(1L, 0L) WHEN id < 5 THEN array(2L, id) ELSE array(1L, id) END AS path"
+    moving = families_to_gather(spark.range(3003).selectExpr("id AS key", path))
+    assert_same_rows(moving, [(0, 3000), (1, 3000), (2, 3), (3, 3), (4, 3)])
+
+
 @pytest.mark.parametrize("part_turns", [1024, 2])
 def test_conversations_are_read_back_from_stored_trees(spark, tmp_path, part_turns):
     grow(spark, ROWS, part_turns).write.parquet(f"{tmp_path}/trees")
