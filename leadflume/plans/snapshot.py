@@ -53,13 +53,17 @@ def write_snapshot(
     rules: Rules = DEFAULT_RULES,
     scope: Scope | None = None,
     digests: bool = False,
+    repair_places: bool = False,
 ) -> None:
     """Build a snapshot and put it in place of any earlier one. Nothing changes for readers until it is complete.
 
     Facts are partitioned by measure and clustered on both dates, so a report on either date basis skips most row
     groups. A `scope` narrows the CRM facts and is stored with them. Storing `digests` takes a scan of the new facts,
-    and saves one in every comparison with another snapshot.
+    and saves one in every comparison with another snapshot. With `repair_places`, visits and leads whose place is
+    misspelt count where they belong, and the snapshot notes that.
     """
+    if repair_places:
+        tables = with_repaired_places(tables)
     events = build_events(restrict(tables, scope) if scope else tables, rules=rules)
     input_bytes = sum(estimated_bytes(tables[table]) for table in ("spend", "visits", "contacts", "deals"))
     # Events are clustered before they widen into a fact per product, each with its calendar columns.
@@ -71,7 +75,7 @@ def write_snapshot(
     version.write(contents, partition_by={"facts": "measure"}, options={"facts": row_group_options(input_bytes)})
     if digests:
         version.write({"digests": part_digests(version.read("facts", FACT_SCHEMA), DIGEST_PARTS)})
-    version.publish(built_at=built_at, scope=scope and asdict(scope))
+    version.publish(built_at=built_at, scope=scope and asdict(scope), places_repaired=repair_places)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
@@ -102,18 +106,17 @@ def refresh_snapshot(
 
     A scheduler can call this as often as it likes. A rebuild that was stopped leaves the earlier snapshot in place,
     still stale, so the next call tries again. With a `warehouse`, meetings are taken from there instead of from files.
-    With `repair_places`, visits and leads whose place is misspelt count where they belong.
+    Like the scope, `repair_places` changes the facts, so a snapshot that was built the other way never counts as fresh.
     """
     latest = Store(spark, snapshot_dir).latest()
-    if latest is not None and now - _built_at(latest) <= max_age and _scope(latest) == scope:
+    is_recent = latest is not None and now - _built_at(latest) <= max_age
+    if is_recent and _scope(latest) == scope and latest.notes.get("places_repaired", False) == repair_places:
         return False
     tables: Tables = Extracts(spark, input_dir)
     if warehouse is not None:
         # Leads need more of each contact than the warehouse's meeting tables bring along.
         tables = with_tables(tables, **{**meeting_tables(spark, warehouse, rules), "contacts": tables["contacts"]})
-    if repair_places:
-        tables = with_repaired_places(tables)
-    write_snapshot(tables, snapshot_dir, now, rules, scope, digests)
+    write_snapshot(tables, snapshot_dir, now, rules, scope, digests, repair_places)
     return True
 
 
