@@ -14,6 +14,8 @@ from leadflume.sources.shipping import ship_library
 
 # A Newton step changes the logarithm of no factor by more than this.
 MAX_STEP = 2.0
+# Shares pass through this type, so that floating-point noise does not decide which way an exact half is rounded.
+WITHOUT_NOISE = "decimal(24,7)"
 
 
 def fit_margins(cells: DataFrame, by: Sequence[str], row: str, column: str) -> DataFrame:
@@ -66,7 +68,7 @@ def with_shares(rows: DataFrame, name: str, total: str, weight: str, by: Sequenc
         return aggregate.over(group.rowsBetween(Window.unboundedPreceding, end))
 
     so_far, in_all = (over(end, F.sum(weight)) for end in (Window.currentRow, Window.unboundedFollowing))
-    reached = F.when(so_far < in_all, F.least((so_far / in_all * F.col(total)).cast(AMOUNT), total))
+    reached = F.when(so_far < in_all, F.least((so_far / in_all * F.col(total)).cast(WITHOUT_NOISE).cast(AMOUNT), total))
     running = rows.withColumn(name, F.coalesce(reached, total))
     return running.withColumn(name, (F.col(name) - or_zero(F.lag(name).over(group))).cast(AMOUNT))
 
