@@ -1,20 +1,22 @@
 """Web traffic as daily distinct visitors, dated by the visit and by the visitor's first visit.
 
 Visits are by far the largest input, and one id (browsers that refuse cookies, or a bot) can hold a large part of them.
-No step here brings a visitor's rows into one task: repeats are removed by a shuffle on the whole row, first visits are
-a partial aggregate, and the join between the two can be split. Null ids count as one visitor.
+No step here brings such an id's rows into one task: repeats are removed by a shuffle on the whole row, first visits are
+a partial aggregate, and the join between the two can be split. For an ordinary visitor, one shuffle and a sort do all
+three. Null ids count as one visitor.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflume.facts.geography import in_known_city, places
 from leadflume.facts.layout import as_events
 from leadflume.functions.allocation import visit_credit
+from leadflume.operators.hot_keys import split_hot
 from leadflume.operators.joins import lookup, lookup_dimension
-from leadflume.operators.reshape import conform
+from leadflume.operators.reshape import conform, union_all
 from leadflume.rules import TRAFFIC
 from leadflume.selection import Selection
 
@@ -41,6 +43,16 @@ def with_cohort(views: DataFrame, visits: DataFrame) -> DataFrame:
     return lookup(views, first_visits(visits), "anonymous_id", "inner", match_nulls=True)
 
 
+def cohort_views(visits: DataFrame) -> DataFrame:
+    """The `distinct_views` of `visits`, each with its `cohort_date`. An ordinary visitor's rows are shuffled once."""
+    ordinary, hot = split_hot(visits.select("anonymous_id", *VIEW_COLUMNS), "anonymous_id")
+    in_order = Window.partitionBy("anonymous_id").orderBy(*map(F.asc_nulls_last, VIEW_COLUMNS))
+    first_day = F.first("dau_date").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_repeat = F.row_number().over(in_order) > F.rank().over(in_order)
+    views = ordinary.withColumns({"cohort_date": first_day, "is_repeat": is_repeat}).where("NOT is_repeat")
+    return union_all([views.drop("is_repeat"), with_cohort(distinct_views(hot), hot)])
+
+
 def count_views(views: DataFrame, visits: DataFrame, added_over: Collection[str] = ()) -> DataFrame:
     """The `visitors` per view and cohort among `distinct_views`, with cohorts from all `visits`.
 
@@ -49,6 +61,11 @@ def count_views(views: DataFrame, visits: DataFrame, added_over: Collection[str]
     """
     if "cohort_date" not in added_over:
         views = with_cohort(views, visits)
+    return count_cohort_views(views, added_over)
+
+
+def count_cohort_views(views: DataFrame, added_over: Collection[str] = ()) -> DataFrame:
+    """`count_views` for views that have their cohort already."""
     kept = [name for name in COUNT_KEY if name not in added_over]
     counts = views.groupBy(*kept).agg(F.count("*").alias("visitors"))
     blanks = {name: F.lit(None).cast(DETAIL_TYPES[name]) for name in added_over}
@@ -64,6 +81,8 @@ def visitor_counts(
     data: a view is never earlier than its cohort, so views before the start and first visits after the end cannot
     matter. First visits before the start do matter, since they keep their visitors out of the range's cohorts.
     """
+    if within is None and "cohort_date" not in added_over:
+        return count_cohort_views(in_known_city(cohort_views(visits), geo), added_over)
     viewed, day = visits, F.col("dau_date")
     if within is not None:
         viewed, visits = visits.where((day >= within.start) | day.isNull()), visits.where(day <= within.end)

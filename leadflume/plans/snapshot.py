@@ -19,7 +19,7 @@ from leadflume.plans.place_repair import with_repaired_places
 from leadflume.rules import DEFAULT_RULES, Rules
 from leadflume.sources.extracts import Extracts, Tables, with_tables
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA
-from leadflume.sources.store import Store, Version
+from leadflume.sources.store import Store, Version, unsorted_writes
 from leadflume.sources.warehouse import Warehouse, meeting_tables
 
 MAX_AGE = timedelta(hours=24)
@@ -66,13 +66,14 @@ def write_snapshot(
         tables = with_repaired_places(tables)
     events = build_events(restrict(tables, scope) if scope else tables, rules=rules)
     input_bytes = sum(estimated_bytes(tables[table]) for table in ("spend", "visits", "contacts", "deals"))
-    # Events are clustered before they widen into a fact per product, each with its calendar columns.
-    placed = to_facts(cluster(events, DATE_AXES, input_bytes, within=["measure"]), keep=["curve"])
-    facts = placed.sortWithinPartitions("measure", "curve").drop("curve")
+    # Events are clustered and sorted before they widen into a fact per product, each with its calendar columns.
+    placed = cluster(events, DATE_AXES, input_bytes, within=["measure"])
+    facts = to_facts(placed.sortWithinPartitions("measure", "curve"))
     contents = {"facts": facts, **{table: tables[table] for table in SALES_REP_TABLES}}
 
     version = Store(facts.sparkSession, snapshot_dir).draft()
-    version.write(contents, partition_by={"facts": "measure"}, options={"facts": row_group_options(input_bytes)})
+    with unsorted_writes(facts.sparkSession):
+        version.write(contents, partition_by={"facts": "measure"}, options={"facts": row_group_options(input_bytes)})
     if digests:
         version.write({"digests": part_digests(version.read("facts", FACT_SCHEMA), DIGEST_PARTS)})
     version.publish(built_at=built_at, scope=scope and asdict(scope), places_repaired=repair_places)

@@ -11,8 +11,9 @@ reading one version while the next is published.
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -27,6 +28,8 @@ from leadflume.sources.schemas import check_schema
 
 MARKERS = "_published"
 VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 16
 
 
 @dataclass
@@ -159,3 +162,17 @@ class Store:
 def next_number(version: Version | None) -> int:
     """The number of the version that follows `version`."""
     return 0 if version is None else version.number + 1
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within this block, tasks write rows as they come, to an open file per partition, instead of sorting them first.
+
+    It suits rows that are laid out already. A task that meets more than `OPEN_FILES` partitions sorts the rest.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, max(int(before), OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
