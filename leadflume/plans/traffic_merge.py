@@ -19,15 +19,23 @@ from pyspark.sql.types import StructType
 
 from leadflume.facts.geography import in_known_city
 from leadflume.facts.layout import FACT_COLUMNS, allocate, to_facts
-from leadflume.facts.traffic import COUNT_KEY, VIEW_COLUMNS, count_views, distinct_views, first_visits, traffic_events
+from leadflume.facts.traffic import (
+    COUNT_KEY,
+    VIEW_COLUMNS,
+    cohort_views,
+    count_cohort_views,
+    distinct_views,
+    first_visits,
+    traffic_events,
+)
 from leadflume.functions.numbers import or_zero, total_or_zero
 from leadflume.operators.joins import lookup, with_keys_in
 from leadflume.operators.reshape import conform, union_all
 from leadflume.rules import DEFAULT_RULES, PRODUCTS, Rules
 from leadflume.sources.schemas import EXTRACT_SCHEMAS, FACT_SCHEMA, LONG, TEXT, declare
 from leadflume.sources.scratch import materialize
-from leadflume.sources.store import Store
-from leadflume.sources.tables import UNDATED, MonthlyTable, months_of
+from leadflume.sources.store import Store, unsorted_writes
+from leadflume.sources.tables import UNDATED, MonthlyTable, gather_months, months_of
 
 VIEW_SCHEMA = StructType([EXTRACT_SCHEMAS["visits"][name] for name in ("anonymous_id", *VIEW_COLUMNS)])
 FIRST_DAYS = "first-days"
@@ -55,21 +63,24 @@ class StoredTraffic:
         The visits and the restated months are published in one step, so a merge that was stopped is simply run again.
         """
         store = self.table.store
-        latest, arrived = store.latest(), materialize(distinct_views(visits))
+        latest = store.latest()
         history = _History(store, latest.notes["shelves"] if latest else {})
         if latest:
+            arrived = materialize(distinct_views(visits))
             views = materialize(_old_and_new_views(history.relevant_to(arrived), arrived))
             cohorts = materialize(_old_and_new_cohorts(views))
             changes = materialize(self._count_changes(views, cohorts))
             months = months_of(changes, "dau_date")
             counts = self._restated_counts(changes, months)
             moved = cohorts.where("old_cohort IS DISTINCT FROM new_cohort").select("anonymous_id", "new_cohort")
-            shelves = history.extended(views.where("NOT counted").drop("counted"), moved)
+            shelves = history.extended(views.where("NOT counted").drop("counted"), moved.hint("rebalance"))
         else:
-            months = []
-            counts = count_views(in_known_city(arrived, self._geo), arrived)
-            shelves = history.extended(arrived, first_visits(arrived))
-        self.table.replace_months(self._facts(counts), months, shelves=shelves)
+            months, views = [], materialize(cohort_views(visits))
+            counts = count_cohort_views(in_known_city(views, self._geo))
+            shelves = history.extended(views.drop("cohort_date"), first_visits(views))
+        # Counts are gathered before they widen into a fact per product, each with its calendar columns.
+        facts = self._facts(gather_months(counts, "dau_date"))
+        self.table.replace_months(facts, months, gathered=True, shelves=shelves)
         return months
 
     def _count_changes(self, views: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -141,11 +152,13 @@ class _History:
         crowded = [name for name, parts in self.shelves.items() if len(parts) >= MAX_PARTS]
         added = [
             views.withColumn("shelf", month),
-            first_days.toDF("anonymous_id", "dau_date").withColumn("shelf", F.lit(FIRST_DAYS)),
             *(self._read([name]).withColumn("shelf", F.lit(name)) for name in crowded),
         ]
-        rows = union_all(added, pad=True).hint("rebalance", "shelf")
-        delivery = self.store.draft().write({"views": rows}, partition_by={"views": "shelf"})
+        # First days all go to one shelf, so they need not be gathered.
+        firsts = first_days.toDF("anonymous_id", "dau_date").withColumn("shelf", F.lit(FIRST_DAYS))
+        rows = union_all([union_all(added).hint("rebalance", "shelf"), firsts], pad=True)
+        with unsorted_writes(self.store.spark):
+            delivery = self.store.draft().write({"views": rows}, partition_by={"views": "shelf"})
         shelves = {name: [] if name in crowded else list(parts) for name, parts in self.shelves.items()}
         for name in delivery.partitions("views"):
             shelves.setdefault(name, []).append(f"{delivery.name}/views/shelf={name}")

@@ -1,6 +1,7 @@
 """Stored tables that change a little at a time, where an update costs what it changes and not what is stored."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 from typing import Any
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from leadflume.operators.joins import with_keys_in
 from leadflume.operators.reshape import conform
 from leadflume.sources.schemas import LONG
-from leadflume.sources.store import Store, Version, next_number
+from leadflume.sources.store import Store, Version, next_number, unsorted_writes
 
 UNDATED = "undated"
 
@@ -91,12 +92,20 @@ class MonthlyTable:
         wanted = folders.keys() if months is None else folders.keys() & {_month_name(month) for month in months}
         return self.store.read_parts([folders[month] for month in sorted(wanted)], self._schema)
 
-    def replace_months(self, rows: DataFrame, months: Collection[date | None] = (), **notes: Any) -> None:
-        """Replace the months that `rows` fall in. Any further `months` are left with no rows."""
+    def replace_months(
+        self, rows: DataFrame, months: Collection[date | None] = (), *, gathered: bool = False, **notes: Any
+    ) -> None:
+        """Replace the months that `rows` fall in. Any further `months` are left with no rows.
+
+        Rows that are `gathered`, having been derived from `gather_months`, are neither shuffled nor sorted again.
+        """
         latest = self.store.latest()
         month = F.coalesce(F.col(self._month_column).cast("string"), F.lit(UNDATED))
-        laid_out = conform(rows, [*self._schema.names, "month"], month=month).hint("rebalance", "month")
-        version = self.store.draft(next_number(latest)).write({"rows": laid_out}, {"rows": "month"})
+        laid_out = conform(rows, [*self._schema.names, "month"], month=month)
+        if not gathered:
+            laid_out = laid_out.hint("rebalance", "month")
+        with unsorted_writes(self.store.spark) if gathered else nullcontext():
+            version = self.store.draft(next_number(latest)).write({"rows": laid_out}, {"rows": "month"})
 
         emptied = {_month_name(month) for month in months}
         folders = {month: folder for month, folder in _month_folders(latest).items() if month not in emptied}
@@ -104,6 +113,11 @@ class MonthlyTable:
         version.publish(months=folders, **notes)
 
 
+def gather_months(rows: DataFrame, date_column: str) -> DataFrame:
+    """Bring the rows of each calendar month together. Small months share a task, and a large one gets several."""
+    return rows.withColumn("_month", F.trunc(date_column, "month")).hint("rebalance", "_month").drop("_month")
+
+
 def months_of(rows: DataFrame, date_column: str) -> list[date | None]:
     """The calendar months that `rows` fall in, with None for undated rows."""
     return [month for (month,) in rows.select(F.trunc(date_column, "month")).distinct().collect()]
