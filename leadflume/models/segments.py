@@ -11,23 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflume.analytics.visitors import visitor_days
+from leadflume.operators.hot_keys import split_hot
+from leadflume.operators.joins import estimated_bytes
 from leadflume.sources.scratch import materialize
 
 BEHAVIOUR = ("active_days", "span_days", "paid_share")
 SHORT_SPAN_DAYS = 14
+# A task sums up the visitors of this many stored bytes, which take some twenty times as much in its hash tables.
+TASK_BYTES = 8 * 1024 * 1024
+MAX_TASKS = 2**15
 
 
 def visitor_behaviour(visits: DataFrame) -> DataFrame:
-    """Per visitor: the days seen, the days from first to last, and the share of days brought by an advertisement."""
-    return (
-        visitor_days(visits)
-        .groupBy("anonymous_id")
-        .agg(
-            F.count("*").alias("active_days"),
-            F.datediff(F.max("dau_date"), F.min("dau_date")).alias("span_days"),
-            F.avg(F.col("paid").cast("int")).alias("paid_share"),
-        )
-    )
+    """Per visitor: the days seen, the days from first to last, and the share of days brought by an advertisement.
+
+    More visits make more tasks, not larger ones. A hot visitor's rows are reduced to days where they are read.
+    """
+    ordinary, hot = split_hot(visits, "anonymous_id")
+    return _behaviour(ordinary.repartition(_task_count(visits), "anonymous_id")).unionByName(_behaviour(hot))
 
 
 def with_segments(behaviour: DataFrame, min_gain: float = 0.001) -> DataFrame:
@@ -54,6 +55,26 @@ def with_segments(behaviour: DataFrame, min_gain: float = 0.001) -> DataFrame:
     return behaviour.withColumn("segment", segment)
 
 
+def _behaviour(visits: DataFrame) -> DataFrame:
+    return (
+        visitor_days(visits)
+        .groupBy("anonymous_id")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.datediff(F.max("dau_date"), F.min("dau_date")).alias("span_days"),
+            F.avg(F.col("paid").cast("int")).alias("paid_share"),
+        )
+    )
+
+
+def _task_count(visits: DataFrame) -> int:
+    """A size beyond `MAX_TASKS` cannot be told from an unknown one, so the session's own number decides then."""
+    spark, tasks = visits.sparkSession, estimated_bytes(visits) // TASK_BYTES + 1
+    if tasks > MAX_TASKS:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def _starting_segment() -> Column:
     span = F.col("span_days")
     return F.when(span > SHORT_SPAN_DAYS, 3).when(span > 0, 2).when(F.col("paid_share") > 0, 1).otherwise(0)
