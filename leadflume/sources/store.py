@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -31,6 +32,10 @@ VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 16
 
+# Per session, its own value of the setting, once for each `unsorted_writes` block that is open.
+_open_blocks: dict[SparkSession, list[str]] = {}
+_open_blocks_lock = Lock()
+
 
 @dataclass
 class Version:
@@ -169,10 +174,17 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """Within this block, tasks write rows as they come, to an open file per partition, instead of sorting them first.
 
     It suits rows that are laid out already. A task that meets more than `OPEN_FILES` partitions sorts the rest.
+    Blocks of several threads may overlap: the last one to end restores the session's setting.
     """
-    before = spark.conf.get(OPEN_FILES_SETTING)
-    spark.conf.set(OPEN_FILES_SETTING, max(int(before), OPEN_FILES))
+    with _open_blocks_lock:
+        before = _open_blocks[spark][0] if spark in _open_blocks else spark.conf.get(OPEN_FILES_SETTING)
+        spark.conf.set(OPEN_FILES_SETTING, max(int(before), OPEN_FILES))
+        _open_blocks.setdefault(spark, []).append(before)
     try:
         yield
     finally:
-        spark.conf.set(OPEN_FILES_SETTING, before)
+        with _open_blocks_lock:
+            _open_blocks[spark].pop()
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                spark.conf.set(OPEN_FILES_SETTING, before)

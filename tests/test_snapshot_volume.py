@@ -9,7 +9,7 @@ from leadflume import Extracts
 from leadflume.facts.traffic import cohort_views, distinct_views, visitor_counts, with_cohort
 from leadflume.operators import hot_keys
 from leadflume.plans.snapshot import write_snapshot
-from leadflume.sources.store import Version
+from leadflume.sources.store import OPEN_FILES, OPEN_FILES_SETTING, Version, unsorted_writes
 from tests.datasets import AWKWARD_GEO
 from tests.support import Stopped, assert_same_rows, frame, initial_plan
 
@@ -64,3 +64,13 @@ def test_facts_are_not_sorted_once_they_have_widened(spark, worked, tmp_path, mo
     widened, _, narrow = seen["plan"].partition("Expand")
     assert "Sort" not in widened and "Sort [measure" in narrow
     assert seen["open_files"] > 8 and spark.conf.get(setting) == "0"
+
+
+def test_overlapping_writes_restore_the_setting_when_the_last_one_ends(spark, settings):
+    settings({OPEN_FILES_SETTING: "2"})
+    first, second = unsorted_writes(spark), unsorted_writes(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        while_writing = spark.conf.get(OPEN_FILES_SETTING)
+    assert (while_writing, spark.conf.get(OPEN_FILES_SETTING)) == (str(OPEN_FILES), "2")
