@@ -13,7 +13,7 @@ import json
 import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any
@@ -32,7 +32,7 @@ VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 16
 
-# Per session, its own value of the setting, once for each `unsorted_writes` block that is open.
+# Per session, its own value of the setting, once for each `_hold_open_files` block that is open.
 _open_blocks: dict[SparkSession, list[str]] = {}
 _open_blocks_lock = Lock()
 
@@ -82,7 +82,8 @@ class Version:
             writer.parquet(f"{self.folder}/{table}", partitionBy=(partition_by or {}).get(table))
 
         first, *others = tables
-        with ThreadPoolExecutor(len(tables)) as pool:
+        held = _hold_open_files(self.store.spark) if partition_by else nullcontext()
+        with held, ThreadPoolExecutor(len(tables)) as pool:
             jobs = [pool.submit(inheritable_thread_target(self.store.spark)(write_table), table) for table in others]
             write_table(first)
         for job in jobs:
@@ -169,16 +170,27 @@ def next_number(version: Version | None) -> int:
     return 0 if version is None else version.number + 1
 
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, tasks write rows as they come, to an open file per partition, instead of sorting them first.
 
     It suits rows that are laid out already. A task that meets more than `OPEN_FILES` partitions sorts the rest.
-    Blocks of several threads may overlap: the last one to end restores the session's setting.
+    Blocks of several threads may overlap: the last one to end restores the session's setting. Other partitioned writes
+    that run meanwhile should go through `Version.write` or use a session of their own.
+    """
+    return _hold_open_files(spark, at_least=OPEN_FILES)
+
+
+@contextmanager
+def _hold_open_files(spark: SparkSession, at_least: int = 0) -> Iterator[None]:
+    """Keep the session's limit of open files from falling until all such blocks have ended.
+
+    Spark reads the limit when it plans a write and again when it runs it. A write that was planned without a sort
+    fails if the limit is back at zero by then.
     """
     with _open_blocks_lock:
-        before = _open_blocks[spark][0] if spark in _open_blocks else spark.conf.get(OPEN_FILES_SETTING)
-        spark.conf.set(OPEN_FILES_SETTING, max(int(before), OPEN_FILES))
+        current = spark.conf.get(OPEN_FILES_SETTING)
+        before = _open_blocks[spark][0] if spark in _open_blocks else current
+        spark.conf.set(OPEN_FILES_SETTING, max(int(current), at_least))
         _open_blocks.setdefault(spark, []).append(before)
     try:
         yield

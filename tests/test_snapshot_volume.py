@@ -1,7 +1,9 @@
 """How much a snapshot build shuffles and sorts, and that ordinary and hot visitors count alike."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import product
+from time import sleep
 
 import pytest
 
@@ -9,7 +11,7 @@ from leadflume import Extracts
 from leadflume.facts.traffic import cohort_views, distinct_views, visitor_counts, with_cohort
 from leadflume.operators import hot_keys
 from leadflume.plans.snapshot import write_snapshot
-from leadflume.sources.store import OPEN_FILES, OPEN_FILES_SETTING, Version, unsorted_writes
+from leadflume.sources.store import OPEN_FILES, OPEN_FILES_SETTING, Store, Version, unsorted_writes
 from tests.datasets import AWKWARD_GEO
 from tests.support import Stopped, assert_same_rows, frame, initial_plan
 
@@ -74,3 +76,24 @@ def test_overlapping_writes_restore_the_setting_when_the_last_one_ends(spark, se
         first.__exit__(None, None, None)
         while_writing = spark.conf.get(OPEN_FILES_SETTING)
     assert (while_writing, spark.conf.get(OPEN_FILES_SETTING)) == (str(OPEN_FILES), "2")
+
+
+def test_a_write_that_starts_during_an_unsorted_one_can_outlast_it(spark, tmp_path):
+    started, released = tmp_path / "started", tmp_path / "released"
+
+    def hold(batches):
+        started.touch()
+        while not released.exists():
+            sleep(0.05)
+        yield from batches
+
+    rows = spark.range(0, 20, 1, 1).selectExpr("id", "id % 2 AS part")
+    held = rows.mapInArrow(hold, rows.schema).repartition(1)
+    with ThreadPoolExecutor(1) as pool:
+        with unsorted_writes(spark):
+            job = pool.submit(Store(spark, tmp_path / "store").replace, {"rows": held}, {"rows": "part"})
+            while not (started.exists() or job.done()):
+                sleep(0.05)
+        released.touch()
+    assert_same_rows(job.result().read("rows"), rows)
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
